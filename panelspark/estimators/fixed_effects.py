@@ -5,6 +5,7 @@ is left is a system of equations over the periods alone. Nothing iterates over t
 """
 
 from collections.abc import Sequence
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -34,9 +35,8 @@ def two_way_fixed_effects(panel: DataFrame, unit: str, time: str, outcome: str,
     periods, period_effects, beta = _solve_periods(units)
 
     def net_of_periods(name: str) -> Column:
-        effect = F.map_from_arrays(
-            constant(periods, units.schema["t"].dataType.simpleString()), constant(period_effects[name], "array<double>")
-        )
+        keys, values = constant(periods, dict(units.dtypes)["t"]), constant(period_effects[name], "array<double>")
+        effect = F.map_from_arrays(keys, values)
         return F.zip_with(name, "t", lambda value, period: value - effect[period])
 
     residuals = _demeaned(units.withColumns({name: net_of_periods(name) for name in ("d", "y")}), "d", "y")
@@ -51,6 +51,35 @@ def two_way_fixed_effects(panel: DataFrame, unit: str, time: str, outcome: str,
     )
 
 
+def timing_comparisons(panel: DataFrame, time: str, outcome: str, cohort: str) -> DataFrame:
+    """Split the two-way estimate on a balanced, staggered panel into its comparisons (Goodman-Bacon, 2021).
+
+    A comparison sets a cohort that becomes treated against one whose status stays the same meanwhile. The weights
+    add up to 1, and the weighted estimates to the coefficient. Only the mean of each cohort and period is needed.
+    """
+
+    def compare(cells: pd.DataFrame) -> pd.DataFrame:
+        means = cells.pivot(index=time, columns=cohort, values="mean")
+        sizes = cells.groupby(cohort)["n_units"].max().astype(float)
+        status = {first: (first > 0) & (means.index >= first) for first in means.columns}
+        rows = []
+        for treated, control in permutations(status, 2):
+            is_earlier = 0 < control < treated
+            steady = status[control] == is_earlier
+            gap = means[treated] - means[control]
+            before, after = gap[steady & ~status[treated]], gap[steady & status[treated]]
+            kind = "already_treated" if is_earlier else "not_yet_treated" if status[control].any() else "never_treated"
+            if weight := sizes[treated] * sizes[control] * len(before) * len(after):
+                rows.append((treated, control, kind, after.mean() - before.mean(), weight))
+        comparisons = pd.DataFrame(rows, columns=["cohort", "control_cohort", "control_kind", "estimate", "weight"])
+        return comparisons.assign(weight=comparisons["weight"] / comparisons["weight"].sum())
+
+    cells = panel.groupBy(cohort, time).agg(F.avg(outcome).alias("mean"), F.count("*").alias("n_units"))
+    return cells.groupBy().applyInPandas(
+        compare, "cohort int, control_cohort int, control_kind string, estimate double, weight double"
+    )
+
+
 def poisson_fixed_effects(panel: DataFrame, by: str, unit: str, time: str, cohort: str, count: str) -> DataFrame:
     """Per ``by``, the Poisson coefficient ``beta`` of being treated, with ``n_units`` and ``n_obs``.
 

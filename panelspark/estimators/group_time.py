@@ -12,9 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.estimators.contrasts import group_means, mean_contrast
+from panelspark.estimators.contrasts import mean_contrast
 from panelspark.estimators.regression import fit_logistic
-from panelspark.estimators.resampling import signed_sums
 from panelspark.functions.numeric import constant, finite, flag
 from panelspark.operators.ranking import rank_rows
 from panelspark.sources.scratch import materialize
@@ -24,7 +23,13 @@ CELL = ("cohort", "period")
 
 
 def unit_histories(
-    panel: DataFrame, unit: str, time: str, outcome: str, cohort: str, by: Sequence[str] = (), covariate: str | None = None
+    panel: DataFrame,
+    unit: str,
+    time: str,
+    outcome: str,
+    cohort: str,
+    by: Sequence[str] = (),
+    covariate: str | None = None,
 ) -> DataFrame:
     """One row per ``unit`` and ``by``, with its ``own_cohort`` and the ``history`` of its finite outcomes.
 
@@ -79,9 +84,9 @@ def summaries_of_cell() -> Column:
         return F.struct(F.lit(kind).alias("kind"), at_value.alias("at_value"))
 
     cohort, period = F.col("cohort"), F.col("period")
-    by_event_time = summary("event", period - cohort)
-    after_treatment = [summary("overall", F.lit(0)), summary("cohort", cohort), summary("calendar", period)]
-    return F.inline(F.when(period >= cohort, F.array(by_event_time, *after_treatment)).otherwise(F.array(by_event_time)))
+    always = summary("event", period - cohort)
+    once_treated = [summary("overall", F.lit(0)), summary("cohort", cohort), summary("calendar", period)]
+    return F.inline(F.when(period >= cohort, F.array(always, *once_treated)).otherwise(F.array(always)))
 
 
 def summarize_effects(effects: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -96,39 +101,6 @@ def summarize_effects(effects: DataFrame, sizes: DataFrame) -> DataFrame:
     )
 
 
-def with_influence(changes: DataFrame, effects: DataFrame) -> DataFrame:
-    """Join changes to their cell, and add each one's ``influence``: its term in the error of the cell's effect.
-
-    ``effects`` must carry the ``group_means`` of the changes.
-    """
-    change = F.col("change")
-    influence = F.when(F.col("treated"), (change - F.col("mean_treated")) / F.col("n_treated")).otherwise(
-        (F.col("mean_control") - change) / F.col("n_control")
-    )
-    return changes.join(effects, list(CELL)).withColumn("influence", influence)
-
-
-def simultaneous_bands(changes: DataFrame, alpha: float = 0.05, draws: int = 2_048, seed: int = 0) -> DataFrame:
-    """Bands that cover the effects of all cells at once, by a multiplier bootstrap over units.
-
-    Cells without sampling error are left out. ``changes`` is read twice.
-    """
-    effects = materialize(mean_contrast(changes, CELL, *group_means("change")).where(F.col("se") > 0))
-    scores = with_influence(changes, effects).withColumn("score", F.col("influence") / F.col("se"))
-    deviations = materialize(signed_sums(scores, "unit", CELL, "score", draws, seed))
-
-    greatest = deviations.groupBy("draw").agg(F.max(F.abs("total")).alias("greatest"))
-    critical_value = greatest.agg(F.percentile("greatest", 1 - alpha)).first()[0]
-    spreads = deviations.groupBy(*CELL).agg(F.stddev_samp("total").alias("spread"))
-    margin = F.col("crit") * F.col("se_boot")
-    return (
-        effects.join(spreads, list(CELL))
-        .select(*CELL, "att", "se", (F.col("spread") * F.col("se")).alias("se_boot"))
-        .withColumn("crit", F.lit(critical_value).cast("double"))
-        .withColumns({"band_low": F.col("att") - margin, "band_high": F.col("att") + margin})
-    )
-
-
 def doubly_robust_cells(changes: DataFrame) -> DataFrame:
     """Cell effects adjusted for the covariate of the base period (Sant'Anna and Zhao, 2020).
 
@@ -150,11 +122,18 @@ def doubly_robust_cells(changes: DataFrame) -> DataFrame:
     cells = rank_rows(cells.where(F.least("n_treated", "n_control") > 0), CELL, "model").rows
 
     centred = x - F.col("centre")
-    fitted = rows.join(cells.where("has_fit"), list(CELL)).withColumn("z", centred / F.col("scale"))
-    odds = F.when(~treated, F.exp(fit_logistic(fitted, treated, ["z"], F.col("model").cast("int"))))
-    # The linear model's intercept is common to both groups, and drops out of the difference.
-    residual = change - F.col("slope") * centred
-    effects = fitted.groupBy(*CELL).agg(
+    fitted = materialize(
+        rows.join(cells.where("has_fit"), list(CELL)).select(
+            F.col("model").cast("int"),
+            treated,
+            (centred / F.col("scale")).alias("z"),
+            # The linear model's intercept is common to both groups, and drops out of their difference.
+            (change - F.col("slope") * centred).alias("residual"),
+        )
+    )
+    odds = F.when(~treated, F.exp(fit_logistic(fitted, treated, ["z"], F.col("model"))))
+    residual = F.col("residual")
+    effects = fitted.groupBy("model").agg(
         (F.avg(F.when(treated, residual)) - F.try_divide(F.sum(odds * residual), F.sum(odds))).alias("att")
     )
-    return cells.select(*CELL, "n_treated", "n_control").join(effects, list(CELL), "left")
+    return cells.join(effects, "model", "left").select(*CELL, "n_treated", "n_control", "att")

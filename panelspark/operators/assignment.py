@@ -18,6 +18,7 @@ from panelspark.operators.points import (
     Edges,
     Points,
     distances_between,
+    no_pairs,
     pair_within_blocks,
     squared_distances,
     strata_of,
@@ -44,16 +45,21 @@ def optimal_pairs(units: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """
     strata = strata_of(units)
     census = take_census(units)
+    if not census.most_pairs:
+        return no_pairs(units)
     if census.largest_side <= task_rows:
         return pair_within_blocks(units, strata, [], _assign_block, census.n_units)
 
     with scratch_tables(units.sparkSession) as keep:
         units = keep(units)
         pairs = _arbitrary_pairs(units, keep)
+        dims = len(units.first()["position"])
         history = []
         for step in count():
+            parties = keep(_parties(units, pairs, dims, step))
             tile_rows = max(census.largest_side // 4**step, task_rows // 2)
-            blocks = _deal_into_blocks(units, pairs, step, tile_rows, task_rows, keep)
+            tiling = plan_tiles(parties, strata, census.n_units - census.most_pairs, tile_rows)
+            blocks = _deal_into_blocks(keep(with_tile(parties, strata, tiling)), strata, step, task_rows, keep)
             pairs = keep(pair_within_blocks(blocks, strata, ["tile", "part"], _assign_block, census.n_units))
             if tile_rows < task_rows:
                 history.append(pairs)
@@ -72,10 +78,8 @@ def _arbitrary_pairs(units: DataFrame, keep: Keep) -> DataFrame:
     return seekers.join(targets, [*strata, "place"])
 
 
-def _deal_into_blocks(
-    units: DataFrame, pairs: DataFrame, step: int, tile_rows: int, task_rows: int, keep: Keep
-) -> DataFrame:
-    """Give the units a ``tile`` and ``part``. Partners stay together, so every block can keep its number of pairs."""
+def _parties(units: DataFrame, pairs: DataFrame, dims: int, step: int) -> DataFrame:
+    """One row per pair or unpaired unit, placed at its midpoint in axes that are turned anew at every step."""
     strata = strata_of(units)
     partners = pairs.select(*strata, F.col("target_id").alias("id"), "seeker_id")
     parties = (
@@ -83,12 +87,13 @@ def _deal_into_blocks(
         .groupBy(*strata, F.coalesce("seeker_id", "id").alias("id"))
         .agg(F.collect_list(F.struct(*UNIT_COLUMNS)).alias("members"))
     )
-    dims = len(units.first()["position"])
     rotation = np.linalg.qr(np.random.default_rng(step).normal(size=(dims, dims)))[0]
-    midpoint = [f"(members[0].position[{i}] + element_at(members, -1).position[{i}])" for i in range(dims)]
-    parties = keep(parties.withColumn("position", linear_map(midpoint, rotation)))
+    midpoint = [f"(members[0].position[{i}] + element_at(members, -1).position[{i}]) / 2" for i in range(dims)]
+    return parties.withColumn("position", linear_map(midpoint, rotation))
 
-    tiled = keep(with_tile(parties, strata, plan_tiles(parties, strata, parties.count(), tile_rows)))
+
+def _deal_into_blocks(tiled: DataFrame, strata: list[str], step: int, task_rows: int, keep: Keep) -> DataFrame:
+    """The parties' units with their ``tile`` and ``part``. Partners stay together, so no block can lose a pair."""
     parts = keep(tiled.groupBy(*strata, "tile").agg(F.ceil(F.count("*") / task_rows).alias("n_parts")))
     part = F.pmod(F.xxhash64("id", F.lit(step)), "n_parts").alias("part")
     return tiled.join(parts, [*strata, "tile"]).select(*strata, "tile", part, F.inline("members"))

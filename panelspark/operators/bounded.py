@@ -1,10 +1,12 @@
-"""Small summaries brought into the application, behind a check of their size."""
+"""Collecting and broadcasting, each behind a check of the size."""
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from panelspark.errors import InvalidInputError
 
 MAX_AXIS_LENGTH = 20_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -24,3 +26,11 @@ def observed_axes(rows: DataFrame, *columns: str, limit: int = MAX_AXIS_LENGTH)
     """``distinct_values`` of several columns in one scan."""
     cells = collect_bounded(rows.select(*columns).distinct(), limit, f"values of {', '.join(columns)}")
     return {column: sorted({cell[column] for cell in cells} - {None}) for column in columns}
+
+
+def prefilter(rows: DataFrame, keys: DataFrame, n_keys: int, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Drop at the scan the rows that a later inner join to the ``n_keys`` ``keys`` would drop anyway.
+
+    With more than ``limit`` keys nothing is broadcast, and the rows are left for that join.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if n_keys <= limit else rows

@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from panelspark.operators.neighbours import BLOCK_ROWS, nearest
 from panelspark.operators.panel import stack
-from panelspark.operators.points import Edges, Points, closest_targets, pair_within_blocks, strata_of, take_census
+from panelspark.operators.points import (
+    Edges,
+    Points,
+    closest_targets,
+    no_pairs,
+    pair_within_blocks,
+    strata_of,
+    take_census,
+)
 from panelspark.operators.ranking import rank_rows
 from panelspark.sources.scratch import Keep, materialize, scratch_tables
 
@@ -34,6 +42,8 @@ def greedy_pairs(units: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """
     strata = strata_of(units)
     census = take_census(units)
+    if not census.most_pairs:
+        return no_pairs(units)
     if census.largest_side <= task_rows:
         return pair_within_blocks(units, strata, [], _match_block, census.n_units)
 

@@ -17,6 +17,7 @@ from panelspark.operators.points import (
     DISTANCE_DECIMALS,
     Points,
     closest_targets,
+    no_pairs,
     pair_within_blocks,
     strata_of,
     take_census,
@@ -46,6 +47,8 @@ def nearest(
     """
     strata = strata_of(units)
     census = take_census(units)
+    if not census.most_pairs:
+        return _best(no_pairs(units), strata, k)
     if census.largest_side <= block_rows:
         edges = pair_within_blocks(units, strata, [], partial(closest_targets, k=k), census.n_units)
         edges = edges.where(F.col("distance") < within)

@@ -50,10 +50,11 @@ class Points(NamedTuple):
 
 
 class Census(NamedTuple):
-    """How many units there are, in all and on the larger side of the largest stratum."""
+    """The number of units, of those on the largest side of any stratum, and of one-to-one pairs that they allow."""
 
     n_units: int
     largest_side: int
+    most_pairs: int
 
 
 def strata_of(units: DataFrame) -> list[str]:
@@ -61,17 +62,16 @@ def strata_of(units: DataFrame) -> list[str]:
     return [column for column in units.columns if column not in UNIT_COLUMNS]
 
 
-def stratum_sizes(units: DataFrame) -> DataFrame:
-    """``n_seekers`` and ``n_targets`` of every stratum."""
-    return units.groupBy(*strata_of(units)).agg(
-        F.count_if("seeker").alias("n_seekers"), F.count_if(~F.col("seeker")).alias("n_targets")
-    )
-
-
 def take_census(units: DataFrame) -> Census:
     """Measure the strata, to learn whether each of them fits in one task."""
-    sizes = stratum_sizes(units).selectExpr("sum(n_seekers + n_targets)", "max(greatest(n_seekers, n_targets))")
-    return Census(*(size or 0 for size in sizes.first()))
+    sides = units.groupBy(*strata_of(units)).agg(F.expr("count_if(seeker) AS a"), F.expr("count_if(NOT seeker) AS b"))
+    (sizes,) = sides.selectExpr("sum(a + b)", "max(greatest(a, b))", "sum(least(a, b))").collect()
+    return Census(*(size or 0 for size in sizes))
+
+
+def no_pairs(units: DataFrame) -> DataFrame:
+    """An empty table with the columns of ``pair_within_blocks``."""
+    return units.limit(0).selectExpr(*strata_of(units), "id AS seeker_id", "id AS target_id", "0D AS distance")
 
 
 def pair_within_blocks(

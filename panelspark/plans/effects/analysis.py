@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from panelspark.estimators.contrasts import before_after_changes
 from panelspark.functions.numeric import flag, log_stock, or_zero, share_of_positive, total
 from panelspark.functions.sectors import SECTORS, SECTORS_AND_TOTAL, TOTAL
+from panelspark.operators.bounded import prefilter
 from panelspark.operators.panel import add_total, balance, require_balanced, stack
 from panelspark.plans.design import CUTS, FIRST_POST_YEAR, STUDY_YEARS
 from panelspark.plans.employment.extracts import JOBS, sum_by_sector
-from panelspark.plans.firms.flows import FLOWS, with_stock, yearly_flows
+from panelspark.plans.firms.flows import FLOWS, count_events, count_flows, members, with_stock
 from panelspark.plans.sample.master import build_master
 from panelspark.plans.sample.selection import flag_matches
 from panelspark.plans.workspace import Workspace
@@ -27,7 +28,9 @@ def is_after_launch() -> Column:
     return F.col("ano") >= FIRST_POST_YEAR
 
 
-def outcome_panel(workspace: Workspace, units: DataFrame, with_jobs: bool = True, only_with_firms: bool = False) -> DataFrame:
+def outcome_panel(
+    workspace: Workspace, units: DataFrame, with_jobs: bool = True, only_with_firms: bool = False
+) -> DataFrame:
     """Firm outcomes, and job outcomes if asked, for every sector and study year of the ``units`` in the directory.
 
     ``units`` has one row per ``id_municipio``, and its other columns go on all of that municipality's rows. What a
@@ -35,13 +38,18 @@ def outcome_panel(workspace: Workspace, units: DataFrame, with_jobs: bool = True
     The sources are linked while sparse and cut down to the units; the dense panel is made once, at the end.
     """
     codes = workspace.raw("municipalities").select("id_municipio", F.col("id_municipio_rf").alias("mun"))
-    linked = units.join(codes, "id_municipio")
-    facts = linked.join(yearly_flows(workspace), "mun", "inner" if only_with_firms else "left").drop("mun")
+    linked = materialize(units.join(codes, "id_municipio"))
+    n_units = linked.count()
+
+    sites = prefilter(workspace.raw("firm_sites"), linked.select("mun"), n_units)
+    flows = count_flows(count_events(members(workspace.raw("firm_registry"))), sites)
+    facts = linked.join(flows, "mun", "inner" if only_with_firms else "left").drop("mun")
     labels = [column for column in units.columns if column != "id_municipio"]
     values = list(FLOWS)
     if with_jobs:
         values.append("vinculos")
-        jobs = sum_by_sector(workspace.raw("job_records")).select(*PANEL_KEYS, F.col(JOBS).alias("vinculos"))
+        records = prefilter(workspace.raw("job_records"), linked.select("id_municipio"), n_units)
+        jobs = sum_by_sector(records).select(*PANEL_KEYS, F.col(JOBS).alias("vinculos"))
         both = stack([facts, linked.drop("mun").join(jobs, "id_municipio")]).repartition("id_municipio")
         facts = both.groupBy(*PANEL_KEYS, *labels).agg(*(total(value).alias(value) for value in values))
 
@@ -61,7 +69,7 @@ def analysis_panel(spark: SparkSession, source_dir: str, output_dir: str | None
     """The one table that estimations need: outcomes, treatment labels and the sample flag, checked for balance."""
     workspace = Workspace(spark, source_dir, output_dir)
     labels = ["cod_regiao", "populacao", *(f"treat_{cut}" for cut in CUTS), "keep_match_quintil"]
-    units = materialize(flag_matches(build_master(workspace)).select("id_municipio", *labels))
+    units = flag_matches(build_master(workspace)).select("id_municipio", *labels)
     panel = outcome_panel(workspace, units).select(
         *PANEL_KEYS,
         *labels,

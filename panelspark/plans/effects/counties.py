@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.estimators.contrasts import with_interval
-from panelspark.estimators.fixed_effects import two_way_fixed_effects
+from panelspark.estimators.fixed_effects import timing_comparisons, two_way_fixed_effects
 from panelspark.estimators.group_time import (
     cell_changes,
     cell_effects,
     cohort_sizes,
     doubly_robust_cells,
-    simultaneous_bands,
     summarize_effects,
     unit_histories,
 )
+from panelspark.estimators.joint_inference import pretrend_wald_test, simultaneous_bands, summaries_with_errors
 from panelspark.functions.numeric import finite, flag
 from panelspark.operators.bounded import distinct_values
 from panelspark.operators.panel import require_balanced
@@ -63,6 +63,18 @@ def effect_aggregates(spark: SparkSession, source_dir: str) -> DataFrame:
     return summarize_effects(cell_effects(_changes(panel)), cohort_sizes(_histories(panel)))
 
 
+def effect_aggregate_intervals(spark: SparkSession, source_dir: str, alpha: float = 0.05) -> DataFrame:
+    """``effect_aggregates`` with errors and intervals that allow for the counties which their cells share."""
+    histories = materialize(_histories(_panel(spark, source_dir)))
+    changes = cell_changes(histories, distinct_values(histories, "own_cohort"))
+    return with_interval(summaries_with_errors(changes, cohort_sizes(histories)), alpha)
+
+
+def pretrend_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A joint test of parallel trends before treatment, for each cohort and, as cohort 0, for all together."""
+    return pretrend_wald_test(_reusable_changes(_panel(spark, source_dir)))
+
+
 def effect_bootstrap_bands(
     spark: SparkSession, source_dir: str, alpha: float = 0.05, draws: int = 2_048, seed: int = 0
 ) -> DataFrame:
@@ -82,6 +94,15 @@ def twfe_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     return estimate.withColumn("n_dropped", histories.count() - F.col("n_units"))
 
 
+def twfe_decomposition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The two-by-two comparisons of cohorts that ``twfe_effect`` averages, with their weights.
+
+    Much weight on controls that are already treated warns that effects which grow over time bias that estimate.
+    """
+    histories = materialize(_histories(_panel(spark, source_dir)))
+    return timing_comparisons(_complete_counties(histories), "period", "y", "own_cohort")
+
+
 def twfe_unbalanced(spark: SparkSession, source_dir: str) -> DataFrame:
     """The two-way fixed-effects estimate on all observations, keeping the counties that have gaps."""
     return _twfe(_observations(_histories(_panel(spark, source_dir))))

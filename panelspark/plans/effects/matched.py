@@ -88,8 +88,8 @@ def treatment_cut_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame
     """The effect on firm stock under each treatment cut, in its matched sample and among all whom it labels."""
     workspace = Workspace(spark, source_dir)
     treatments = [f"treat_{cut}" for cut in CUTS]
-    flagged = flag_matches(build_master(workspace), treatments)
-    units = flagged.select("id_municipio", *treatments, *(f"keep_match_{cut}" for cut in CUTS)).dropna("all", subset=treatments)
+    labelled = flag_matches(build_master(workspace), treatments).dropna("all", subset=treatments)
+    units = labelled.select("id_municipio", *treatments, *(f"keep_match_{cut}" for cut in CUTS))
 
     samples = [
         F.struct(
@@ -115,6 +115,6 @@ def matched_permutation_test(spark: SparkSession, source_dir: str, draws: int =
 
 def _both_outcomes(workspace: Workspace) -> DataFrame:
     """The matched municipalities' panel with one row per ``outcome``, whose log is ``value``."""
-    units = materialize(matched_units(build_master(workspace)).drop("pair_id"))
-    outcomes = [F.struct(F.lit(name).alias("outcome"), F.col(column).alias("value")) for name, column in OUTCOMES.items()]
-    return outcome_panel(workspace, units).select("id_municipio", "treated", "setor", "ano", F.inline(F.array(*outcomes)))
+    panel = outcome_panel(workspace, matched_units(build_master(workspace)).drop("pair_id"))
+    outcomes = F.map_from_arrays(F.lit(list(OUTCOMES)), F.array(*OUTCOMES.values()))
+    return panel.select("id_municipio", "treated", "setor", "ano", F.explode(outcomes).alias("outcome", "value"))

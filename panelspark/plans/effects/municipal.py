@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelspark.estimators.contrasts import mean_contrast
 from panelspark.estimators.fixed_effects import poisson_fixed_effects
 from panelspark.estimators.group_time import cell_changes, cell_effects, unit_histories
 from panelspark.estimators.heterogeneity import learn_effects
@@ -13,10 +14,10 @@ from panelspark.functions.sectors import SECTORS_AND_TOTAL, TOTAL
 from panelspark.operators.bounded import distinct_values
 from panelspark.operators.panel import grid_of
 from panelspark.operators.spatial import nearest_place
-from panelspark.plans.design import COVARIATE_YEAR, MAIN_TREATMENT
+from panelspark.plans.design import COVARIATE_YEAR, CUTS, MAIN_TREATMENT
 from panelspark.plans.effects.analysis import outcome_panel, stock_changes
 from panelspark.plans.employment.extracts import JOBS, sum_by_sector
-from panelspark.plans.payments.adoption import build_cohorts
+from panelspark.plans.payments.adoption import build_cohorts, intensity_ranks
 from panelspark.plans.sample.geography import is_located
 from panelspark.plans.sample.master import build_master
 from panelspark.plans.workspace import Workspace
@@ -43,6 +44,20 @@ def poisson_entry_effects(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.withColumn("pct_change", F.expm1("beta") * 100)
 
 
+def adoption_dose_response(spark: SparkSession, source_dir: str, cut: str = "quintil") -> DataFrame:
+    """Firm growth across the launch in every higher bin of early adoption, against the lowest bin.
+
+    The main estimate uses only the two outer bins. If adoption is the cause, the effect should rise through the
+    bins between them.
+    """
+    workspace = Workspace(spark, source_dir)
+    units = intensity_ranks(spark, source_dir).select("id_municipio", F.col(cut).alias("own_bin")).dropna()
+    is_higher = F.col("own_bin") > 1
+    compared_in = F.when(is_higher, F.array("own_bin")).otherwise(F.sequence(F.lit(2), F.lit(CUTS[cut])))
+    changes = stock_changes(workspace, units).withColumn("treated", is_higher)
+    return mean_contrast(changes.withColumn("bin", F.explode(compared_in)), ["setor", "bin"])
+
+
 def spillover_rings(spark: SparkSession, source_dir: str, rings_km: Sequence[int] = (0, 15, 30, 60)) -> DataFrame:
     """Firm growth of controls by distance to the nearest treated municipality.
 

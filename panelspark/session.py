@@ -10,6 +10,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # A metropolis or a retail chain can own a third of a join's rows: split it even at the cost of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small shuffle of sparse facts grows into a dense panel, so it is worth keeping every core busy with it.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The jobs run many short, similar queries. Keep their compiled code, and compile it without per-session loaders.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -18,6 +18,9 @@ from panelspark.sources import filesystem
 
 Keep = Callable[[DataFrame], DataFrame]
 
+# Names this process's own corner of the shared folder.
+_RUN_FOLDER = f"panelspark-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may fall back on a temporary one."""
@@ -34,12 +37,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/panelspark-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, "table"))
+    return _write_and_read(rows, new_folder(rows.sparkSession, "materialized/table"))
+
+
+def discard_materialized(spark: SparkSession) -> None:
+    """Remove the tables that ``materialize`` wrote in this process. Call it once all results are stored."""
+    _remove(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}/materialized")
 
 
 @contextmanager
@@ -49,8 +57,12 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     try:
         yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
     finally:
-        files, location = filesystem.resolve(spark, folder)
-        files.delete(location, True)
+        _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    files, location = filesystem.resolve(spark, own_folder)
+    files.delete(location, True)
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -25,6 +26,24 @@ def run_duckdb(sql: str, source_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def raw_table(spark: SparkSession, name: str, columns: str, rows: list[tuple]) -> DataFrame:
+    """A raw table with the given space-separated ``columns`` filled in and all others null."""
+    filled = [dict(zip(columns.split(), row, strict=True)) for row in rows]
+    return spark.createDataFrame(filled, RAW_SCHEMAS[name]).coalesce(2)
+
+
+def write_raw(folder: Path, **tables: DataFrame) -> str:
+    """Store raw tables where jobs will look for them."""
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def file_stamps(folder: Path) -> dict[Path, int]:
+    """Every file under a folder, with the time at which it was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     rows = (table.select(*columns) if columns else table).collect()
@@ -33,7 +52,8 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order. Doubles may differ by rounding; all else must be exact."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     order = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     actual, expected = (table.sort_by([(field.name, "ascending") for field in order]) for table in (actual, expected))
