@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelspark.estimators.contrasts import group_means, mean_contrast
 from panelspark.estimators.group_time import CELL, summaries_of_cell
 from panelspark.estimators.resampling import signed_sums
-from panelspark.operators.bounded import collect_bounded
+from panelspark.operators.bounded import collect_bounded, small_table
 from panelspark.operators.ranking import rank_rows
 from panelspark.sources.scratch import materialize
 
@@ -80,7 +80,7 @@ def pretrend_wald_test(changes: DataFrame) -> DataFrame:
         solved, _, degrees, _ = np.linalg.lstsq(correlation[np.ix_(tested, tested)], t_values[tested], rcond=1e-10)
         wald = float(t_values[tested] @ solved)
         tests.append((cohort, int(tested.sum()), int(degrees), wald, chi_squared_tail(wald, int(degrees))))
-    return changes.sparkSession.createDataFrame(tests, "cohort int, n_cells int, degrees int, wald double, p_value double")
+    return small_table(changes.sparkSession, tests, "cohort int, n_cells int, degrees int, wald double, p_value double")
 
 
 def chi_squared_tail(statistic: float, degrees: int) -> float:

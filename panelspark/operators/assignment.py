@@ -9,6 +9,7 @@ and then in tiles cut from new directions until the total stops falling.
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from panelspark.functions.numeric import linear_map
 from panelspark.operators.points import (
     UNIT_COLUMNS,
     Edges,
-    Points,
+    as_matrix,
     distances_between,
     no_pairs,
     pair_within_blocks,
@@ -28,7 +29,7 @@ from panelspark.operators.ranking import rank_rows
 from panelspark.operators.tiling import plan_tiles, with_tile
 from panelspark.sources.scratch import Keep, materialize, scratch_tables
 
-TASK_ROWS = 20_000
+TASK_ROWS = 50_000
 # A block's total distance exceeds its optimum by this share at most.
 BLOCK_TOLERANCE = 0.008
 
@@ -106,12 +107,13 @@ def _best_gain(earlier: DataFrame, later: DataFrame, strata: list[str]) -> float
     return totals.agg(F.max(1 - F.try_divide("total", "before"))).first()[0] or 0.0
 
 
-def _assign_block(seekers: Points, targets: Points) -> Edges:
-    if seekers.size <= targets.size:
-        seeker, target = _auction(seekers.position, targets.position)
+def _assign_block(*sides: pa.Table) -> Edges:
+    seekers, targets = (as_matrix(side["position"]) for side in sides)
+    if len(seekers) <= len(targets):
+        seeker, target = _auction(seekers, targets)
     else:
-        target, seeker = _auction(targets.position, seekers.position)
-    return seeker, target, distances_between(seekers.position[seeker], targets.position[target])
+        target, seeker = _auction(targets, seekers)
+    return seeker, target, distances_between(seekers[seeker], targets[target])
 
 
 def _auction(bidders: np.ndarray, lots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,9 +1,13 @@
-"""Collecting and broadcasting, each behind a check of the size."""
+"""Small tables: collecting and broadcasting them, each behind a check of the size, and making them."""
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelspark.errors import InvalidInputError
+from panelspark.functions.numeric import constant
 
 MAX_AXIS_LENGTH = 20_000
 MAX_BROADCAST_KEYS = 1_000_000
@@ -28,6 +32,13 @@ def observed_axes(rows: DataFrame, *columns: str, limit: int = MAX_AXIS_LENGTH)
     return {column: sorted({cell[column] for cell in cells} - {None}) for column in columns}
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows of the application as a table. Unlike ``createDataFrame``, this starts no Python workers."""
+    names = StructType.fromDDL(schema).names
+    records = constant([dict(zip(names, row)) for row in rows], f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(records))
+
+
 def prefilter(rows: DataFrame, keys: DataFrame, n_keys: int, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Drop at the scan the rows that a later inner join to the ``n_keys`` ``keys`` would drop anyway.
 

@@ -28,11 +28,11 @@ from panelspark.operators.points import (
 from panelspark.operators.ranking import rank_rows
 from panelspark.sources.scratch import Keep, materialize, scratch_tables
 
-TASK_ROWS = 50_000
+TASK_ROWS = 200_000
 _TURNS_AT_ONCE = 64
 _FIRST_LIST_LENGTH = 16
 _MAX_LIST_LENGTH = 512
-_LIST_ENTRIES_PER_TASK_ROW = 40
+_LIST_ENTRIES_PER_TASK_ROW = 16
 
 
 def greedy_pairs(units: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
@@ -68,25 +68,30 @@ def _take_turns(seekers: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return np.array(chosen, dtype=int)
 
 
-def _match_block(seekers: Points, targets: Points) -> Edges:
+def _match_block(*sides: pa.Table) -> Edges:
     """A few seekers at a time list as many free targets as they number, so that no list can run out."""
-    free = np.arange(targets.size)
+    seekers, targets = map(Points.of, sides)
+    spot, copy_no = targets.number_copies()
+    n_taken = np.zeros_like(spot)
     pairs = []
     for first in range(0, seekers.size, _TURNS_AT_ONCE):
+        # Targets on one spot are taken in id order, so only the next few of them need to be on offer.
+        ahead = copy_no - n_taken[spot]
+        free = np.flatnonzero((ahead >= 0) & (ahead < _TURNS_AT_ONCE))
+        if not free.size:
+            break
         choosing = seekers.take(slice(first, first + _TURNS_AT_ONCE))
         seeker, target, distance = closest_targets(choosing, targets.take(free), _TURNS_AT_ONCE)
         chosen = _take_turns(seeker, target)
         pairs.append((first + seeker[chosen], free[target[chosen]], distance[chosen]))
-        free = np.delete(free, target[chosen])
-        if not free.size:
-            break
+        np.add.at(n_taken, spot[free[target[chosen]]], 1)
     return tuple(np.concatenate(parts) for parts in zip(*pairs))
 
 
 def _match_in_passes(pool: DataFrame, task_rows: int, keep: Keep) -> DataFrame:
     strata, columns = strata_of(pool), pool.columns
     is_seeker, number = F.col("seeker"), F.col("id")
-    window, list_length = task_rows, _FIRST_LIST_LENGTH
+    window, list_length = min(task_rows, BLOCK_ROWS), _FIRST_LIST_LENGTH
     settled = []
     while not (queues := keep(_open_queues(pool))).isEmpty():
         with scratch_tables(pool.sparkSession) as scratch:
@@ -105,7 +110,7 @@ def _match_in_passes(pool: DataFrame, task_rows: int, keep: Keep) -> DataFrame:
             pool = keep(waiting.join(settled[-1].select(F.col("target_id").alias("id")), "id", "left_anti"))
 
             advance, n_stalled = ends.agg(F.max(F.col("end") - F.col("head")), F.count("stall")).first()
-        window = 3 * advance
+        window = 2 * advance
         if n_stalled:
             list_length = min(4 * list_length, _MAX_LIST_LENGTH)
     return stack(settled)
@@ -130,11 +135,11 @@ def _settle_claims(lists: DataFrame, group_size: int, keep: Keep) -> DataFrame:
         entries = entries.sort_by([("seeker_id", "ascending"), ("place", "ascending")])
         return entries.take(_take_turns(entries["seeker_id"].to_numpy(), entries["target_id"].to_numpy()))
 
-    lists = lists.withColumn("group", F.floor(F.col("seeker_id") / group_size))
+    remaining = lists = lists.withColumn("group", F.floor(F.col("seeker_id") / group_size))
     while True:
-        claims = keep(lists.groupBy("group").applyInArrow(claim, lists.schema))
+        claims = keep(remaining.groupBy("group").applyInArrow(claim, lists.schema))
         holders = claims.groupBy("target_id").agg(F.min("seeker_id").alias("holder"), F.count("*").alias("n_claims"))
         if holders.where(F.col("n_claims") > 1).isEmpty():
             return claims
         may_win = F.col("holder").isNull() | (F.col("seeker_id") <= F.col("holder"))
-        lists = keep(lists.join(holders, "target_id", "left").where(may_win).select(lists.columns))
+        remaining = lists.join(keep(holders), "target_id", "left").where(may_win).select(lists.columns)

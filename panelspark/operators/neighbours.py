@@ -7,14 +7,16 @@ only the tiles within that bound. No task gets more than a block of either side,
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelspark.operators.panel import stack
 from panelspark.operators.points import (
     DISTANCE_DECIMALS,
+    Edges,
     Points,
     closest_targets,
     no_pairs,
@@ -26,8 +28,8 @@ from panelspark.operators.skew import BLOCK_COLUMNS, split_hot_keys
 from panelspark.operators.tiling import Tiling, measure_tiles, plan_tiles, stratum_key, with_tile
 from panelspark.sources.scratch import Keep, materialize, scratch_tables
 
-BLOCK_ROWS = 8_192
-_TILES_PER_BLOCK = 4
+BLOCK_ROWS = 32_768
+_TILE_ROWS = 2_048
 _ROUTING_ROWS = 1_024
 
 
@@ -49,32 +51,48 @@ def nearest(
     census = take_census(units)
     if not census.most_pairs:
         return _best(no_pairs(units), strata, k)
-    if census.largest_side <= block_rows:
-        edges = pair_within_blocks(units, strata, [], partial(closest_targets, k=k), census.n_units)
-        edges = edges.where(F.col("distance") < within)
-        return edges.withColumn("place", F.lit(1)) if k == 1 else _best(edges, strata, k)
-
-    with scratch_tables(units.sparkSession) as scratch:
-
-        def search(seekers: DataFrame, targets: DataFrame) -> DataFrame:
-            seekers, targets = split_hot_keys(seekers, targets, [*strata, "tile"], block_rows, scratch)
-            blocks = seekers.unionByName(targets)
-            edges = pair_within_blocks(
-                blocks, strata, ["tile", *BLOCK_COLUMNS], partial(closest_targets, k=k), census.n_units
-            )
-            return edges.where(F.col("distance") < within)
-
-        seekers, targets = units.where("seeker"), scratch(_first_copies(units.where(~F.col("seeker")), k))
-        tiling = plan_tiles(targets, strata, targets.count(), max(1, block_rows // _TILES_PER_BLOCK))
-        tiled = scratch(with_tile(seekers.unionByName(targets), strata, tiling))
-        seekers, targets = tiled.where("seeker"), tiled.where(~F.col("seeker"))
-
-        at_home = scratch(_best(search(seekers, targets), strata, k))
-        bounds = at_home.where(F.col("place") == k).select(*strata, F.col("seeker_id").alias("id"), "distance")
-        reach = F.coalesce(F.col("distance") / (1 + tolerance), F.lit(within)) + 10.0 ** (1 - DISTANCE_DECIMALS)
-        bounded = seekers.join(bounds, [*strata, "id"], "left").select(*seekers.columns, reach.alias("reach"))
-        visits = scratch(_visit_other_tiles(bounded, strata, measure_tiles(tiling, targets)))
-        return keep(_best(at_home.drop("place").unionByName(search(visits, targets)), strata, k))
+    if census.largest_side > block_rows:
+        with scratch_tables(units.sparkSession) as scratch:
+            return keep(_search_tiles(units, k, within, tolerance, block_rows, census.n_units, scratch))
+
+    edges = _search_blocks(units.withColumn("reach", F.lit(within)), strata, [], k, census.n_units)
+    return edges.withColumn("place", F.lit(1)) if k == 1 else _best(edges, strata, k)
+
+
+def _search_blocks(units: DataFrame, strata: list[str], block_keys: list[str], k: int, n_units: int) -> DataFrame:
+    """In every block, each seeker's ``k`` nearest targets that are strictly within its ``reach``."""
+
+    def search(seekers: pa.Table, targets: pa.Table) -> Edges:
+        reach, candidates = seekers["reach"].to_numpy(), Points.of(targets)
+        offered = np.flatnonzero(candidates.number_copies()[1] < k)
+        seeker, target, distance = closest_targets(Points.of(seekers), candidates.take(offered), k, reach)
+        near = distance < reach[seeker]
+        return seeker[near], offered[target[near]], distance[near]
+
+    return pair_within_blocks(units, strata, block_keys, search, n_units)
+
+
+def _search_tiles(
+    units: DataFrame, k: int, within: float, tolerance: float, block_rows: int, n_units: int, keep: Keep
+) -> DataFrame:
+    strata = strata_of(units)
+    distinct_targets = keep(_first_copies(units.where("NOT seeker"), k))
+    tile_rows = min(_TILE_ROWS, math.ceil(block_rows / 4))
+    tiling = plan_tiles(distinct_targets, strata, distinct_targets.count(), tile_rows)
+    tiled = keep(with_tile(units.where("seeker").unionByName(distinct_targets), strata, tiling))
+    seekers, targets = tiled.where("seeker"), tiled.where("NOT seeker")
+
+    def search(visitors: DataFrame) -> DataFrame:
+        blocks = stack(split_hot_keys(visitors, targets, [*strata, "tile"], block_rows, keep))
+        return _search_blocks(blocks, strata, ["tile", *BLOCK_COLUMNS], k, n_units)
+
+    at_home = keep(_best(search(seekers.withColumn("reach", F.lit(within))), strata, k))
+    bounds = at_home.where(F.col("place") == k).select(*strata, F.col("seeker_id").alias("id"), "distance")
+    # The reach extends just past the bound, because a target at the same distance may win by its id.
+    reach = F.least(F.col("distance") / (1 + tolerance) + 10.0 ** (1 - DISTANCE_DECIMALS), F.lit(within))
+    bounded = seekers.join(bounds, [*strata, "id"], "left").select(*seekers.columns, reach.alias("reach"))
+    visits = keep(_visit_other_tiles(bounded, strata, measure_tiles(tiling, targets)))
+    return _best(at_home.drop("place").unionByName(search(visits)), strata, k)
 
 
 def _first_copies(targets: DataFrame, k: int) -> DataFrame:
@@ -91,8 +109,7 @@ def _best(edges: DataFrame, strata: list[str], k: int) -> DataFrame:
 def _visit_other_tiles(seekers: DataFrame, strata: list[str], tiling: Tiling) -> DataFrame:
     """A copy of each seeker for every tile within its ``reach`` other than its own."""
     shared = seekers.sparkSession.sparkContext.broadcast(tiling)
-    schema = seekers.drop("reach").schema
-    names = schema.names
+    names = seekers.columns
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,6 +118,7 @@ def _visit_other_tiles(seekers: DataFrame, strata: list[str], tiling: Tiling) ->
                 keys, reach, home = (part[name].to_numpy() for name in ("stratum_key", "reach", "tile"))
                 rows, tiles = shared.value.in_reach(keys, Points.of(part), reach)
                 away = tiles != home[rows]
-                yield part.select(names).take(rows[away]).set_column(names.index("tile"), "tile", pa.array(tiles[away]))
+                copies = part.select(names).take(rows[away])
+                yield copies.set_column(names.index("tile"), "tile", pa.array(tiles[away]))
 
-    return seekers.select("*", stratum_key(strata)).mapInArrow(route, schema.toNullable())
+    return seekers.select("*", stratum_key(strata)).mapInArrow(route, seekers.schema.toNullable())

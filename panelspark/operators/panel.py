@@ -7,7 +7,7 @@ empty cells, totals and running sums are all produced inside that partitioning.
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import and_
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -56,18 +56,19 @@ def balance(
 
     The facts must be unique per unit and cell, which also bounds the list that is gathered per unit.
     """
-    domains = _domains(facts, axes)
-    cell = F.struct(*axes)
-    known = F.map_from_entries(F.collect_list(F.when(_on_grid(domains), F.struct(cell, F.struct(*values)))))
-    grid = facts.groupBy(unit).agg(known.alias("_known"), *(F.min(label).alias(label) for label in labels))
-    for axis, domain in domains.items():
-        grid = grid.withColumn(axis, F.explode(domain))
+    cell_no = _cell_number(facts, axes)
+    known = F.map_from_entries(F.collect_list(F.when(cell_no.isNotNull(), F.struct(cell_no, F.struct(*values)))))
+    units = facts.groupBy(unit).agg(known.alias("_known"), *(F.min(label).alias(label) for label in labels))
+
+    cells = [dict(zip(axes, cell)) for cell in product(*axes.values())]
+    cell_type = facts.select(*axes).schema.simpleString()
+    grid = units.select("*", F.posexplode(constant(cells, f"array<{cell_type}>")).alias("_cell_no", "_cell"))
 
     fact = F.col("_fact")
     filled = [F.when(fact.isNull(), 0).otherwise(fact[value]).alias(value) for value in values]
     if marker:
         filled.append(flag(fact.isNull()).alias(marker))
-    return grid.withColumn("_fact", F.try_element_at("_known", cell)).select(unit, *axes, *labels, *filled)
+    return grid.withColumn("_fact", F.try_element_at("_known", "_cell_no")).select(unit, "_cell.*", *labels, *filled)
 
 
 def balance_observed(rows: DataFrame, unit: str, group: str, time: str, value: str) -> DataFrame:
@@ -104,7 +105,7 @@ def require_balanced(panel: DataFrame, unit: str, axes: Axes, what: str) -> None
     n_cells = math.prod(len(domain) for domain in axes.values())
     counts = panel.groupBy(unit).agg(
         F.count("*").alias("n_rows"),
-        F.size(F.collect_set(F.when(_on_grid(_domains(panel, axes)), F.struct(*axes)))).alias("n_cells"),
+        F.size(F.collect_set(_cell_number(panel, axes))).alias("n_cells"),
     )
     odd = counts.where((F.col("n_rows") != n_cells) | (F.col("n_cells") != n_cells)).first()
     if odd:
@@ -126,10 +127,11 @@ def summarize(panel: DataFrame, unit: str, group: str, time: str, value: str) ->
     )
 
 
-def _domains(panel: DataFrame, axes: Axes) -> dict[str, Column]:
+def _cell_number(panel: DataFrame, axes: Axes) -> Column:
+    """The place, from 0, of a row's cell in the product of the axes; null if the row lies outside them."""
     types = dict(panel.dtypes)
-    return {axis: constant(list(domain), f"array<{types[axis]}>") for axis, domain in axes.items()}
-
-
-def _on_grid(domains: Mapping[str, Column]) -> Column:
-    return reduce(and_, (F.array_contains(domain, F.col(axis)) for axis, domain in domains.items()))
+    number = F.lit(0)
+    for axis, domain in axes.items():
+        place = F.array_position(constant(list(domain), f"array<{types[axis]}>"), F.col(axis))
+        number = number * len(domain) + F.nullifzero(place) - 1
+    return number.cast("int")

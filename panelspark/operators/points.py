@@ -48,6 +48,14 @@ class Points(NamedTuple):
     def take(self, rows: np.ndarray | slice) -> "Points":
         return Points(self.position[rows], self.gauge[rows])
 
+    def number_copies(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each row, a number for the spot that it lies on, and how many earlier rows lie on the same spot."""
+        spot = np.unique(np.hstack(self), axis=0, return_inverse=True)[1].ravel()
+        by_spot = np.argsort(spot, kind="stable")
+        copy_no = np.empty_like(spot)
+        copy_no[by_spot] = _places_in_runs(spot[by_spot])
+        return spot, copy_no
+
 
 class Census(NamedTuple):
     """The number of units, of those on the largest side of any stratum, and of one-to-one pairs that they allow."""
@@ -78,7 +86,7 @@ def pair_within_blocks(
     units: DataFrame,
     strata: Sequence[str],
     block_keys: Sequence[str],
-    choose: Callable[[Points, Points], Edges],
+    choose: Callable[[pa.Table, pa.Table], Edges],
     n_units: int,
 ) -> DataFrame:
     """Apply ``choose`` to the seekers and targets, each in id order, of every block of a stratum.
@@ -92,7 +100,7 @@ def pair_within_blocks(
         rows = columns = np.empty(0, int)
         distances = np.empty(0)
         if len(seekers) and len(targets):
-            rows, columns, distances = choose(Points.of(seekers), Points.of(targets))
+            rows, columns, distances = choose(seekers, targets)
         pairs = {"seeker_id": seekers["id"].take(rows), "target_id": targets["id"].take(columns), "distance": distances}
         return pa.table({name: seekers[name].take(rows) for name in strata} | pairs)
 
@@ -129,20 +137,32 @@ def squared_distances(seekers: np.ndarray, targets: np.ndarray) -> Iterator[tupl
         yield rows, squared
 
 
-def closest_targets(seekers: Points, targets: Points, k: int) -> Edges:
-    """Each seeker's ``k`` nearest eligible targets, ordered by seeker, distance and target."""
+def closest_targets(seekers: Points, targets: Points, k: int, reach: np.ndarray | None = None) -> Edges:
+    """Each seeker's ``k`` nearest eligible targets, ordered by seeker, distance and target.
+
+    Targets that are clearly beyond a seeker's ``reach`` are left out.
+    """
+    target_gauges = np.ascontiguousarray(targets.gauge.T)
     found = []
     for rows, squared in squared_distances(seekers.position, targets.position):
-        for own, other in zip(seekers.gauge[rows].T, targets.gauge.T):
-            squared[np.abs(own[:, None] - other) > 1] = np.inf
+        if target_gauges.size:
+            eligible = np.ones(squared.shape, bool)
+            for own, other in zip(seekers.gauge[rows].T[:, :, None], target_gauges):
+                eligible &= (own - 1 <= other) & (other <= own + 1)
+            squared = np.where(eligible, squared, np.inf)
         last = min(k, targets.size) - 1
         kth = np.partition(squared, last, axis=1)[:, last] if last else squared.min(axis=1)
+        if reach is not None:
+            kth = np.minimum(kth, np.square(reach[rows]))
         noise = 1e-10 * (1 + kth + np.square(seekers.position[rows]).sum(axis=1))
         seeker, target = np.nonzero(squared < (kth + noise)[:, None])
         seeker += rows.start
 
         distance = distances_between(seekers.position[seeker], targets.position[target])
-        place = np.arange(len(seeker)) - np.searchsorted(seeker, seeker)
-        best = np.lexsort((distance, seeker))[place < k]
+        best = np.lexsort((distance, seeker))[_places_in_runs(seeker) < k]
         found.append((seeker[best], target[best], distance[best]))
     return tuple(np.concatenate(parts) for parts in zip(*found))
+
+
+def _places_in_runs(sorted_values: np.ndarray) -> np.ndarray:
+    return np.arange(len(sorted_values)) - np.searchsorted(sorted_values, sorted_values)

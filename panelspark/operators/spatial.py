@@ -18,6 +18,9 @@ from panelspark.operators.neighbours import BLOCK_ROWS, nearest
 from panelspark.operators.skew import BLOCK_COLUMNS, split_hot_keys
 from panelspark.sources.scratch import materialize
 
+# A cell with more places than this on a side is split over several tasks when it is opened.
+CELL_ROWS = 4_096
+
 _AXES = ("x", "y", "z")
 # An area is this many cells wide, which exceeds twice the radius: a circle touches at most two areas per axis.
 _AREA_WIDTH = 4
@@ -50,23 +53,24 @@ def nearest_place(
     )
 
 
-def pairs_within(places: DataFrame, others: DataFrame, km: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def pairs_within(places: DataFrame, others: DataFrame, km: float, block_rows: int = CELL_ROWS) -> DataFrame:
     """``id``, ``other_id`` and ``km`` of every pair of a place and another that are strictly under ``km`` apart."""
     members = _on_grid(others, km).withColumnRenamed("id", "other_id")
-    visits = materialize(_cells_in_reach(_on_grid(places, km).drop("cell"), members, km).select("id", *_AXES, "cell"))
+    visits = materialize(_cells_in_reach(_on_grid(places, km).select("id", *_AXES), members, km))
     return _open_cells(visits, members, km, block_rows).select("id", "other_id", "km")
 
 
-def count_within(places: DataFrame, others: DataFrame, km: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def count_within(places: DataFrame, others: DataFrame, km: float, block_rows: int = CELL_ROWS) -> DataFrame:
     """``n_close``, the number of ``others`` strictly under ``km`` away, for every ``id`` that has any."""
     members = _on_grid(others, km).groupBy(*_AXES, "cell").agg(F.count("*").alias("weight"))
-    visits = materialize(_cells_in_reach(_on_grid(places, km).drop("cell"), members, km, F.sum("weight").alias("weight")))
+    cell_weight = F.sum("weight").alias("weight")
+    visits = materialize(_cells_in_reach(_on_grid(places, km).select("id", *_AXES), members, km, cell_weight))
     one_by_one = _open_cells(visits.where(~F.col("whole")).drop("weight"), members, km, block_rows)
     close = visits.where("whole").select("id", "weight").unionByName(one_by_one.select("id", "weight"))
     return close.groupBy("id").agg(F.sum("weight").alias("n_close"))
 
 
-def link_places(places: DataFrame, km: float, block_rows: int = BLOCK_ROWS, task_links: int = TASK_LINKS) -> DataFrame:
+def link_places(places: DataFrame, km: float, block_rows: int = CELL_ROWS, task_links: int = TASK_LINKS) -> DataFrame:
     """Add ``component``, equal for places that a chain of steps strictly under ``km`` connects.
 
     The places in a cell are all linked, so the graph to be solved has a node per cell, not per place.
@@ -102,8 +106,9 @@ def _on_grid(places: DataFrame, km: float) -> DataFrame:
 def _cells_in_reach(places: DataFrame, members: DataFrame, km: float, *summaries: Column) -> DataFrame:
     """Each place with every ``cell`` whose members' bounding box is within ``km``, and whether it is so ``whole``."""
     chord, area_side = chord_of_km(km), _AREA_WIDTH * _cell_side(km)
-    corners = [F.min(axis).alias(f"low_{axis}") for axis in _AXES] + [F.max(axis).alias(f"high_{axis}") for axis in _AXES]
-    cells = members.groupBy("cell", _box_name(area_side).alias("area")).agg(*corners, *summaries)
+    lows = [F.min(axis).alias(f"low_{axis}") for axis in _AXES]
+    highs = [F.max(axis).alias(f"high_{axis}") for axis in _AXES]
+    cells = members.groupBy("cell", _box_name(area_side).alias("area")).agg(*lows, *highs, *summaries)
 
     probes = places
     for axis in _AXES:

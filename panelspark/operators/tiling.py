@@ -51,7 +51,7 @@ class Tiling:
         rows, tiles = [row[:0]], [node[:0]]
         while row.size:
             gap = np.maximum(np.maximum(self.low[node] - coordinates[row], coordinates[row] - self.high[node]), 0)
-            near = (np.linalg.norm(gap[:, :dims], axis=1) < reach[row]) & (gap[:, dims:] <= 1).all(axis=1)
+            near = (np.linalg.norm(gap[:, :dims], axis=1) < reach[row]) & (gap[:, dims:] < 1 + 1e-9).all(axis=1)
             is_leaf = self.child[node] == 0
             rows.append(row[near & is_leaf])
             tiles.append(node[near & is_leaf])

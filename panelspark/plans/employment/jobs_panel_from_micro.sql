@@ -5,7 +5,7 @@ grid AS (
     FROM (SELECT DISTINCT id_municipio FROM filings), (SELECT DISTINCT ano FROM filings),
          unnest(['Agro', 'Industria', 'Servicos', 'Setor Publico']) AS sectors(setor)
 )
-SELECT *, ln(1 + quantidade_vinculos_ativos) AS log_estoque
+SELECT *, CASE WHEN quantidade_vinculos_ativos > -1 THEN ln(1 + quantidade_vinculos_ativos) END AS log_estoque
 FROM (
     SELECT id_municipio, setor, ano, coalesce(sum(quantidade_vinculos_ativos), 0)::DOUBLE AS quantidade_vinculos_ativos
     FROM grid LEFT JOIN filings USING (id_municipio, setor, ano)

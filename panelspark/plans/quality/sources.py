@@ -57,7 +57,7 @@ def failing_firm_rows(registry: DataFrame, sites: DataFrame, municipalities: Dat
     Checks across rows are first reduced to tables of just the offending keys. Those are written out, so Spark
     knows their size: it broadcasts them if they are small, and otherwise can split the hot keys of the join.
     """
-    rows_per_firm = stack([registry.select("cnpj_basico", F.lit(True).alias("is_registry")), sites.select("cnpj_basico")])
+    rows_per_firm = stack([registry.selectExpr("cnpj_basico", "true AS is_registry"), sites.select("cnpj_basico")])
     unusual_firms = materialize(
         rows_per_firm.groupBy("cnpj_basico")
         .agg(F.count("is_registry").alias("n_registered"), F.count_if(F.col("is_registry").isNull()).alias("n_sites"))
@@ -102,10 +102,12 @@ def municipality_id_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         # Counting by raw code first means that each code is parsed once, not once per row.
         codes = workspace.raw(source).groupBy(column).count()
         parse = id_from_text if dict(codes.dtypes)[column] == "string" else id_from_number
-        return codes.select(F.nullif(parse(F.col(column)), F.lit(UNREADABLE_ID)).alias("id"), F.col("count").alias(source))
+        usable_id = F.nullif(parse(F.col(column)), F.lit(UNREADABLE_ID))
+        return codes.select(usable_id.alias("id"), F.col("count").alias(source))
 
     columns = {"municipalities": "id_municipio", **ID_COLUMNS}
-    per_id = stack(ids_of(*entry) for entry in columns.items()).groupBy("id").agg(*(total(name).alias(name) for name in columns))
+    ids = stack(ids_of(source, column) for source, column in columns.items())
+    per_id = ids.groupBy("id").agg(*(total(source).alias(source) for source in columns))
 
     usable, listed = F.col("id").isNotNull(), F.col("municipalities") > 0
     audits = [
@@ -132,7 +134,8 @@ def sector_rule_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy(or_zero(leading_division(F.col("code"))).alias("division"))
         .agg(total("sites").alias("n_sites"), total(JOBS).alias("n_jobs"))
     )
-    strict, default, merged = (rule.classify(F.col("division")) for rule in (STRICT, DEFAULT_TO_SERVICES, MERGED_SERVICES))
+    rules = (STRICT, DEFAULT_TO_SERVICES, MERGED_SERVICES)
+    strict, default, merged = (rule.classify(F.col("division")) for rule in rules)
     return sizes.select(
         "division",
         strict.alias("setor_strict"),

@@ -42,11 +42,12 @@ def covariate_balance(
             F.var_samp(control).alias("variance_control"),
         )
     )
-    report = grid_of(spark, stage=["before", *stages], covariate=COVARIATES).join(moments, ["stage", "covariate"], "left")
     variance_before = F.max(F.when(F.col("stage") == "before", F.col("variance_treated")))
     deviation = F.sqrt(variance_before.over(Window.partitionBy("covariate")))
     return (
-        report.fillna(0, ["n_treated", "n_control"])
+        grid_of(spark, stage=["before", *stages], covariate=COVARIATES)
+        .join(moments, ["stage", "covariate"], "left")
+        .fillna(0, ["n_treated", "n_control"])
         .withColumn("smd", F.try_divide(F.col("mean_treated") - F.col("mean_control"), deviation))
         .withColumn("variance_ratio", F.try_divide("variance_treated", "variance_control"))
         .drop("variance_treated", "variance_control")

@@ -44,7 +44,9 @@ def spatial_buffer(
     return kept.select("id_municipio", treatment, "cod_regiao", "longitude", "latitude")
 
 
-def buffer_sensitivity(spark: SparkSession, source_dir: str, radii_km: Sequence[int] = (10, 20, 30, 50, 100)) -> DataFrame:
+def buffer_sensitivity(
+    spark: SparkSession, source_dir: str, radii_km: Sequence[int] = (10, 20, 30, 50, 100)
+) -> DataFrame:
     """How many controls the buffer removes, for each treatment cut and radius. One search serves all of them."""
     treatments = [f"treat_{cut}" for cut in CUTS]
     labelled = with_treated_neighbour(build_master(Workspace(spark, source_dir)), treatments, max(radii_km))
@@ -100,10 +102,13 @@ def treated_spatial_clusters(
     alone = treated.where(~is_located()).withColumn("component", F.col("id"))
     members = materialize(link_places(treated.where(is_located()), radius_km).unionByName(alone))
     clusters = members.groupBy("component").agg(
-        F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size"), F.sum("populacao").alias("cluster_populacao")
+        F.min("id").alias("cluster_id"),
+        F.count("*").alias("cluster_size"),
+        F.sum("populacao").alias("cluster_populacao"),
     )
     # With the totals written out, the join can broadcast them or split a giant cluster.
-    return members.select(F.col("id").alias("id_municipio"), "component").join(materialize(clusters), "component").drop("component")
+    clustered = members.join(materialize(clusters), "component")
+    return clustered.select(F.col("id").alias("id_municipio"), "cluster_id", "cluster_size", "cluster_populacao")
 
 
 def _places(master: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ class MatchingSample:
         """
         moments = {name: each for name, each in self.moments.items() if each.size >= _SMALLEST_SAMPLE}
         if gauge is None:
-            gauge = _by_treatment({} if caliper is None else {name: each.gauge(caliper) for name, each in moments.items()})
+            gauge = _by_treatment({name: each.gauge(caliper) for name, each in moments.items() if caliper is not None})
         return self.rows.where(F.col("treatment").isin(list(moments))).select(
             "treatment",
             "cod_regiao",

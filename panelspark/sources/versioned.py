@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.operators.bounded import distinct_values
+from panelspark.operators.bounded import distinct_values, small_table
 from panelspark.sources import filesystem
 from panelspark.sources.scratch import scratch_tables
 
@@ -37,7 +37,7 @@ class VersionedTable:
         wanted = folders if partitions is None else {str(value) for value in partitions}
         paths = [f"{self.path}/data/{folder}" for value, folder in folders.items() if value in wanted]
         if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return small_table(self.spark, [], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def last_batches(self) -> dict[str, int]:
@@ -83,7 +83,8 @@ class VersionedTable:
         return {name.removeprefix("part="): f"{folder}/{name}" for name in names if name.startswith("part=")}
 
     def _current(self) -> dict:
-        markers = [name for name in filesystem.list_names(self.spark, f"{self.path}/versions") if name.endswith(".json")]
+        names = filesystem.list_names(self.spark, f"{self.path}/versions")
+        markers = [name for name in names if name.endswith(".json")]
         if not markers:
             return {"version": 0, "folders": {}, "feeds": {}}
         return filesystem.read_marker(self.spark, f"{self.path}/versions/{markers[-1]}")

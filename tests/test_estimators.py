@@ -65,7 +65,13 @@ def test_doubly_robust_effects_equal_plain_fits(spark, county_changes):
 
 @pytest.mark.parametrize(
     ("treated_x", "control_x", "has_fit"),
-    [([3, 4], [1, 2], False), ([2, 4], [1, 2], False), ([1, 3], [2, 2], False), ([2, 2], [1, 4], True), ([1.999, 9], [-7, 1, 2], True)],
+    [
+        ([3, 4], [1, 2], False),
+        ([2, 4], [1, 2], False),
+        ([1, 3], [2, 2], False),
+        ([2, 2], [1, 4], True),
+        ([1.999, 9], [-7, 1, 2], True),
+    ],
 )
 def test_doubly_robust_effects_are_null_without_a_finite_fit(spark, treated_x, control_x, has_fit):
     cell = pd.DataFrame({"x": treated_x + control_x, "treated": [True] * len(treated_x) + [False] * len(control_x)})
@@ -106,7 +112,8 @@ def test_chi_squared_tail_at_tabulated_values(degrees, critical):
 
 def test_unbalanced_fixed_effects_equal_a_regression_on_dummies(spark):
     panel = run_duckdb(statement("county_outcomes"), data_dir("sf0.001")).to_pandas()
-    panel = panel.assign(unit=panel.countyreal, period=panel.ano, y=panel.lemp, d=panel.own_cohort.between(1, panel.ano))
+    panel = panel.rename(columns={"countyreal": "unit", "ano": "period", "lemp": "y"})
+    panel["d"] = panel.own_cohort.between(1, panel.period)
     expected = (*brute_force.two_way_regression(panel), panel.unit.nunique(), len(panel))
     assert rows_of(counties.twfe_unbalanced(spark, data_dir("sf0.001"))) == [pytest.approx(expected, abs=1e-10)]
 
@@ -182,7 +189,8 @@ def test_sign_flips_approach_the_exact_test_under_any_partitioning(spark):
     gaps = {"mixed": [0.9, -0.2, 0.4, 0.1, 0.7, -0.3, 0.5, 0.0], "equal": [0.1] * 3, "none": [0.0] * 4, "single": [2.0]}
     rows = [(name, pair, gap) for name, values in gaps.items() for pair, gap in enumerate(values)]
     table = spark.createDataFrame(rows, "name string, pair int, gap double")
-    once, again = (rows_of(sign_flip_test(table.repartition(n), "pair", ["name"], "gap"), "name", "p_value") for n in (1, 5))
+    results = (sign_flip_test(table.repartition(n), "pair", ["name"], "gap") for n in (1, 5))
+    once, again = (rows_of(result, "name", "p_value") for result in results)
 
     assert once == again and len(once) == len(gaps)
     for name, p_value in once:
@@ -199,7 +207,8 @@ def test_the_permutation_test_is_of_the_main_estimate(spark):
 
 def test_planted_effects_are_recovered_for_held_out_units_despite_confounding(spark):
     rng = np.random.default_rng(3)
-    units = pd.DataFrame(rng.normal(size=(4_000, 3)), columns=["wealth", "jobs", "noise"]).assign(id=range(4_000), same=1.0)
+    units = pd.DataFrame(rng.normal(size=(4_000, 3)), columns=["wealth", "jobs", "noise"])
+    units = units.assign(id=units.index, same=1.0)
     treated = rng.random(len(units)) < 1 / (1 + np.exp(-units.wealth))
     units["truth"] = 0.2 - 0.3 * units.jobs
     units["change"] = units.wealth + treated * units.truth + rng.normal(0, 0.2, len(units))

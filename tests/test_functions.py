@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from panelspark.functions import geo, numeric, parsing, periods, sectors
 
 
-def apply(spark, function, values, data_type="string"):
-    return spark.range(1).select(F.transform(F.lit(list(values)).cast(f"array<{data_type}>"), lambda v: function(v))).first()[0]
-
-
 def check(spark, function, expected: dict, data_type="string"):
-    assert dict(zip(expected, apply(spark, function, expected, data_type))) == expected
+    inputs = spark.range(1).select(F.explode(F.lit(list(expected)).cast(f"array<{data_type}>")).alias("value"))
+    results = [result for (result,) in inputs.select(function(F.col("value"))).collect()]
+    assert dict(zip(expected, results)) == expected
 
 
 def test_clean_id(spark):
@@ -53,14 +51,17 @@ def test_sector_rules(spark, rule, unknown, public):
 
 
 def test_divisions(spark):
-    check(spark, sectors.leading_division, {"0111301": 1, "111301": 11, "47X": 47, " 4711": None, "4": None, "+4": None})
-    check(spark, sectors.numeric_division, {"01113": 1, " 1113 ": 1, "999": 0, "-5": -1, "1113.0": None, "9" * 30: None})
+    check(spark, sectors.leading_division, {"0111301": 1, "111301": 11, "47X": 47})
+    check(spark, sectors.leading_division, dict.fromkeys([" 4711", "4", "+4"]))
+    check(spark, sectors.numeric_division, {"01113": 1, " 1113 ": 1, "999": 0, "-5": -1})
+    check(spark, sectors.numeric_division, dict.fromkeys(["1113.0", "9" * 30]))
     check(spark, lambda code: sectors.numeric_division(code, digits=7), {"111301": 1, "8411600": 84})
 
 
 def test_point_coordinates(spark):
     points = {"POINT(-46.5 -23)": [-46.5, -23], " point ( 1e1  +.5 ) ": [10, 0.5]}
-    others = dict.fromkeys(["POINT EMPTY", "POINT(1)", "POINT(1 2 3)", "POINT(1,2)", "POINT(NaN 1)", None], [None, None])
+    others = {text: [None, None] for text in ("POINT EMPTY", "POINT(1)", "POINT(1 2 3)", "POINT(1,2)", "POINT(NaN 1)")}
+    others[None] = [None, None]
     check(spark, lambda text: F.array(*geo.point_coordinates(text)), points | others)
 
 

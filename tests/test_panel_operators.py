@@ -37,7 +37,8 @@ def test_a_balanced_panel_has_every_cell_and_right_totals(spark, facts):
 
 
 def test_balancing_keeps_nulls_of_existing_rows_and_spreads_labels(spark):
-    sparse = spark.createDataFrame([(1, "a", 1, None, None), (1, "a", 9, 5, "Z"), (1, None, 2, 5, "Y")], f"{SCHEMA}, name string")
+    rows = [(1, "a", 1, None, None), (1, "a", 9, 5, "Z"), (1, None, 2, 5, "Y")]
+    sparse = spark.createDataFrame(rows, f"{SCHEMA}, name string")
     panel = balance(sparse, "unit", {"kind": ["a"], "year": [1, 2]}, ["n"], ["name"], "inserted")
     assert rows_of(panel) == [(1, "a", 1, "Y", None, 0), (1, "a", 2, "Y", 0, 1)]
 
@@ -74,14 +75,18 @@ def test_ranks_are_exact_under_any_partitioning(spark, partitions):
 
 def test_quantile_bins_follow_exact_arithmetic(spark):
     cases = list(product([2, 3, 7, 8, 10, 31], [3, 4, 5]))
-    bins = spark.range(1, 32, numPartitions=1).select([quantile_bin(F.col("id"), size, k) for size, k in cases]).collect()
+    ranks = spark.range(1, 32, numPartitions=1)
+    bins = ranks.select([quantile_bin(F.col("id"), size, k) for size, k in cases]).collect()
     for column, (size, k) in enumerate(cases):
         expected = [max(1, math.ceil(Fraction(rank * k, size - 1))) for rank in range(size)]
         assert [row[column] for row in bins[:size]] == expected
-    assert rows_of(spark.range(1, 2).select(quantile_bin(F.col("id"), 1, 3), quantile_bin(F.lit(None).cast("int"), 8, 3))) == [(None, None)]
+    alone, unranked = quantile_bin(F.lit(1), 1, 3), quantile_bin(F.lit(None).cast("int"), 8, 3)
+    assert ranks.select(alone, unranked).first() == (None, None)
 
 
-@pytest.mark.parametrize(("values", "median"), [([], None), ([4.0], 4), ([9.0, 1.0, 2.0], 2), ([9.0, 1.0, 2.0, 3.0], 2.5)])
+@pytest.mark.parametrize(
+    ("values", "median"), [([], None), ([4.0], 4), ([9.0, 1.0, 2.0], 2), ([9.0, 1.0, 2.0, 3.0], 2.5)]
+)
 def test_exact_median(spark, values, median):
     assert exact_median(spark.createDataFrame(list(enumerate(values)), "id int, x double"), "x", "id") == median
 

@@ -25,7 +25,8 @@ def fetches(spark, rows):
 
 
 def population(spark, residents: dict):
-    return raw_table(spark, "municipal_population", "ano id_municipio populacao", [(2020, *row) for row in residents.items()])
+    rows = [(2020, town, count) for town, count in residents.items()]
+    return raw_table(spark, "municipal_population", "ano id_municipio populacao", rows)
 
 
 def test_only_one_complete_json_object_is_a_body(spark):
@@ -37,7 +38,8 @@ def test_only_one_complete_json_object_is_a_body(spark):
     outcomes = rows_of(parse_responses(responses(spark, broken + trailing + empty + filled)), "response_id", "outcome")
     assert [outcome for _, outcome in outcomes] == ["malformed"] * 12 + ["empty"] * 6 + ["filled"] * 2
     for status in (500, None):
-        assert rows_of(parse_responses(responses(spark, filled, status=status)), "outcome", "records") == [("failed", None)] * 2
+        parsed = parse_responses(responses(spark, filled, status=status))
+        assert rows_of(parsed, "outcome", "records") == [("failed", None)] * 2
 
 
 def test_members_of_another_type_are_null_and_positions_count_all_elements(spark):
@@ -104,7 +106,10 @@ def test_adoption_and_gaps_follow_the_newest_counts(spark, tmp_path):
 
 @pytest.mark.parametrize("order", ["aba", "ba"])
 def test_an_older_fetch_never_replaces_a_newer_one(spark, tmp_path, order):
-    batches = {"a": [(1.0, 202101, 9, EARLY), (1.0, 202102, 4, EARLY), (None, 202101, 1, EARLY)], "b": [(1.0, 202101, None, LATE)]}
+    batches = {
+        "a": [(1.0, 202101, 9, EARLY), (1.0, 202102, 4, EARLY), (None, 202101, 1, EARLY)],
+        "b": [(1.0, 202101, None, LATE)],
+    }
     for name in order:
         table = upsert_fetch(fetches(spark, batches[name]), str(tmp_path), name)
     assert rows_of(table) == [("0000001", 202101, None, LATE), ("0000001", 202102, 4, EARLY)]
@@ -112,7 +117,8 @@ def test_an_older_fetch_never_replaces_a_newer_one(spark, tmp_path, order):
 
 
 def test_approximate_cutoffs_lie_at_their_quantiles(spark):
-    values = run_duckdb(statement("adoption_treatment"), data_dir("sf0.1"))["intensidade_relativa"].drop_null().to_numpy()
+    towns = run_duckdb(statement("adoption_treatment"), data_dir("sf0.1"))
+    values = towns["intensidade_relativa"].drop_null().to_numpy()
     cutoffs = rows_of(approx_treatment_cutoffs(spark, data_dir("sf0.1")))
     assert len(cutoffs) == 6
     for k, side, n, cutoff in cutoffs:

@@ -68,8 +68,8 @@ def test_joins_that_keep_every_row_split_their_hot_key(spark, workspace):
     sites = with_hot_key(workspace.raw("firm_sites"), "mun", 1)
     with settings(spark, AS_IF_LARGE):
         assert "skew=true" in executed_plan(run_sql_file(spark, EXTRACT_QUERY, first_year=2016))
-        checks = executed_plan(failing_firm_rows(workspace.raw("firm_registry"), sites, workspace.raw("municipalities")))
-    assert re.search(r"skew=true\) \[mun", checks)
+        checks = failing_firm_rows(workspace.raw("firm_registry"), sites, workspace.raw("municipalities"))
+        assert "skew=true) [mun" in executed_plan(checks)
 
 
 def test_a_response_is_parsed_once(workspace):

@@ -23,7 +23,8 @@ from tests.support import data_dir, rows_of, run_duckdb
 
 def master_of(spark, towns):
     """Towns as (id, label, latitude, population, education), on one meridian and alike in all else."""
-    rows = spark.createDataFrame(towns, "id_municipio string, treat_x int, latitude double, populacao double, idhm_e double")
+    schema = "id_municipio string, treat_x int, latitude double, populacao double, idhm_e double"
+    rows = spark.createDataFrame(towns, schema)
     constants = ["0D AS longitude", "80D AS densidade_tel", "9D AS pib_per_capita", "0D AS taxa_homicidio"]
     return rows.selectExpr("*", "left(id_municipio, 1) AS cod_regiao", *constants)
 
@@ -86,7 +87,8 @@ def test_the_master_file_takes_the_homicide_export(spark, tmp_path):
     workspace.store("adoption_treatment", labels)
     values = "1D longitude, 2D latitude, double(NULL) densidade_tel, 0.5D idhm_e, 9D pib_per_capita, 99L populacao"
     workspace.store("covariate_table", spark.sql(f"SELECT '12.0' id_municipio, {values}"))
-    (tmp_path / "rates.csv").write_text('Title\nCódigo,Município,2019\n12,A,3.5\n 12 ,A,4.5\n12,A,"9,5"\n', encoding="utf-8")
+    export = 'Title\nCódigo,Município,2019\n12,A,3.5\n 12 ,A,4.5\n12,A,"9,5"\n'
+    (tmp_path / "rates.csv").write_text(export, encoding="utf-8")
     assert rows_of(store_matching_master(workspace, f"{tmp_path}/rates.csv")) == [
         ("0000012", 0, 1, 2, 0, 0.5, 9, 4.5, "0"),
         ("3000000", 5, 0, 0, 0, 0, 0, 0, "3"),
@@ -124,7 +126,8 @@ def test_optimal_matching_lists_all_treated_and_nearly_reaches_the_optimum(spark
         cost = edges.pivot(index="seeker_id", columns="target_id", values="distance")
         found = pairs[pairs.cod_regiao == region].dropna()
         assert len(found) == min(cost.shape)
-        assert list(found.distance) == pytest.approx([cost.at[pair] for pair in zip(found.treated_id, found.control_id)])
+        true_distances = [cost.at[pair] for pair in zip(found.treated_id, found.control_id)]
+        assert list(found.distance) == pytest.approx(true_distances)
         assert found.distance.sum() <= 1.01 * brute_force.least_total(cost.to_numpy())
 
 

@@ -34,11 +34,14 @@ def make_units(n: int, seed: int, caliper: float | None = None, shift: float = 0
 
 
 def on_a_line(spark, *units):
+    """Units as (stratum, name, position). Names that start with t seek, and those with u are targets."""
     return spark.createDataFrame([(stratum, name, name < "u", [x], []) for stratum, name, x in units], UNIT_SCHEMA)
 
 
 @pytest.mark.parametrize("block_rows", [ONE_TASK, 40])
-@pytest.mark.parametrize(("k", "caliper", "within"), [(1, None, np.inf), (5, None, np.inf), (3, 0.4, np.inf), (2, None, 0.5)])
+@pytest.mark.parametrize(
+    ("k", "caliper", "within"), [(1, None, np.inf), (5, None, np.inf), (3, 0.4, np.inf), (2, None, 0.5)]
+)
 def test_nearest_equals_brute_force(spark, block_rows, k, caliper, within):
     units = make_units(500, seed=k, caliper=caliper)
     edges = brute_force.all_edges(units)
@@ -63,9 +66,8 @@ def test_nearest_with_tolerance_keeps_its_bound_on_every_row(spark):
 
 
 def test_an_earlier_seeker_keeps_its_target_and_strata_never_mix(spark):
-    units = on_a_line(
-        spark, ("a", "t1", 1.0), ("a", "t2", 1.4), ("a", "t3", 9.0), ("a", "u1", 1.5), ("a", "u2", 0.0), ("b", "u3", 9.0)
-    )
+    seekers = [("a", "t1", 1.0), ("a", "t2", 1.4), ("a", "t3", 9.0)]
+    units = on_a_line(spark, *seekers, ("a", "u1", 1.5), ("a", "u2", 0.0), ("b", "u3", 9.0))
     assert rows_of(greedy_pairs(units)) == [("a", "t1", "u1", 0.5), ("a", "t2", "u2", 1.4)]
 
 
@@ -98,7 +100,8 @@ def test_optimal_pairs_are_within_a_percent_of_the_optimum(spark, task_rows):
 
 
 def test_optimal_pairs_find_a_total_of_zero(spark):
-    units = on_a_line(spark, *[("a", f"{side}{i}", float(i % 3)) for side in "tu" for i in range(9)], ("a", "u9", 0.001))
+    twins = [("a", f"{side}{i}", float(i % 3)) for side in "tu" for i in range(9)]
+    units = on_a_line(spark, *twins, ("a", "u9", 0.001))
     assert rows_of(optimal_pairs(units), "distance") == [(0.0,)] * 9
 
 
@@ -140,7 +143,8 @@ def test_positions_give_mahalanobis_distances(spark, degenerate):
 
 
 def test_calipers_apply_to_all_covariates_or_to_those_named(spark):
-    sample = spark.createDataFrame([(0, 1, 0.0, 5.0), (0, 0, 2.0, 7.0), (0, 0, 4.0, 9.0)], "s int, g int, a double, b double")
+    rows = [(0, 1, 0.0, 5.0), (0, 0, 2.0, 7.0), (0, 0, 4.0, 9.0)]
+    sample = spark.createDataFrame(rows, "s int, g int, a double, b double")
     moments = sample_moments(sample, "s", "g", ["a", "b"])[0]
 
     assert rows_of(sample.select(moments.gauge(0.5))) == [([-2, -2],), ([0, 0],), ([2, 2],)]

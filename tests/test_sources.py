@@ -1,5 +1,7 @@
 """Readers and writers. All file contents here, the broken ones included, are made up for the tests."""
 
+import csv
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -16,7 +18,12 @@ from panelspark.sources.scratch import materialize, scratch_tables, shared_folde
 from panelspark.sources.sinks import overwrite_table, overwrite_table_unless_empty
 from panelspark.sources.tables import is_complete, read_stored
 from panelspark.sources.versioned import VersionedTable, adding, replacing
-from tests.support import file_stamps, rows_of
+from tests.support import file_stamps, rows_of, settings
+
+
+def awkward_texts(separator: str) -> list[str]:
+    """Every short mix of the characters that mean something to a CSV parser."""
+    return ["".join(letters) for length in (1, 2, 3) for letters in product(f'a{separator}"\\ ', repeat=length)]
 
 
 def site_line(firm: str, name: str, cnae: str, mun: str) -> str:
@@ -25,14 +32,20 @@ def site_line(firm: str, name: str, cnae: str, mun: str) -> str:
 
 
 def test_site_shards_come_back_as_written(spark, tmp_path, caplog):
-    names = ["São João", "A;B", '"QUOTED"', "ENDS IN \\", 'A\\";"B', '"', "  padded ", " ", "#1", "x" * 9000]
-    for shard, lines in {"Sites0": [site_line("00000007", name, "0111301", "7107") for name in names], "Sites12": [site_line("9999999999", "", "", "")] * 2}.items():
+    names = ["São João", "#1", "x" * 9000, *awkward_texts(";")]
+    shards = {
+        "Sites0": [site_line("00000007", name, "0111301", "7107") for name in names],
+        "Sites12": [site_line("9999999999", "", "", "")] * 2,
+    }
+    for shard, lines in shards.items():
         (tmp_path / shard).mkdir()
         (tmp_path / shard / "part.csv").write_text("".join(lines), encoding="latin-1")
     paths = [f"{tmp_path}/Sites{number}" for number in (0, 5, 12)]
 
     expected = [(7, name, "0111301", 7107, 0) for name in sorted(names)] + [(9999999999, None, None, None, 12)] * 2
-    assert rows_of(read_site_shards(spark, paths, allow_missing=True)) == expected
+    sites = read_site_shards(spark, paths, allow_missing=True)
+    assert rows_of(sites) == expected
+    assert sites.where("mun = 7107").count() == len(names)
     assert "Sites5" in caplog.text
     assert read_site_shards(spark, paths[1:2], allow_missing=True).isEmpty()
     with pytest.raises(MissingInputError, match="Sites5"):
@@ -47,7 +60,7 @@ def test_registry_fields_are_picked_by_position(spark, tmp_path):
 def test_each_export_file_is_read_by_its_own_header(spark, tmp_path):
     header = "Sigla,Código,Município,2018,2019\n"
     (tmp_path / "a.csv").write_text(f'A "title, with commas\n{header}SP,3550308.0,"Vila ""X"", Sul ",1,2.5\n{header}')
-    (tmp_path / "b.csv").write_text('﻿Title\r\n"2019","Município","Código",\r\n"12,5",B\\,n/d,\r\n,,,\r\n')
+    (tmp_path / "b.csv").write_text('\ufeffTitle\r\n"2019","Município","Código",\r\n"12,5",B\\,n/d,\r\n,,,\r\n')
     assert rows_of(read_homicide_export(spark, str(tmp_path))) == [
         ("0000000", None, None),
         ("0000000", "B\\", None),
@@ -59,8 +72,18 @@ def test_each_export_file_is_read_by_its_own_header(spark, tmp_path):
         read_homicide_export(spark, str(tmp_path))
 
 
+def test_export_values_come_back_as_written(spark, tmp_path):
+    names = sorted([*awkward_texts(","), "\uffff", "\u2028"])
+    with open(tmp_path / "rates.csv", "w", encoding="utf-8", newline="") as file:
+        rows = [[], ["Sigla", "Município", "Código", "2019"], *(["", name, 1, 2] for name in names)]
+        csv.writer(file, quoting=csv.QUOTE_ALL).writerows(rows)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert rows_of(read_homicide_export(spark, str(tmp_path))) == [("0000001", name, 2.0) for name in names]
+
+
 def test_county_csv_with_a_dotted_column(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("first.treat,year,countyreal,lpop,lemp\n0,2017,8001,,NaN\n2019,2018,8001,,0.1\n0,2019,1,,Infinity\n")
+    lines = ["first.treat,year,countyreal,lpop,lemp", "0,2017,8001,,NaN", "2019,2018,8001,,0.1", "0,2019,1,,Infinity"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
     counties = read_county_csv(spark, str(tmp_path))
     assert dict(counties.dtypes)["lpop"] == "double"
     assert rows_of(counties) == [(1, 2019, None, None, 0), (8001, 2017, None, None, 0), (8001, 2018, None, 0.1, 2019)]

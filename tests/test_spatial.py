@@ -17,8 +17,8 @@ BLOCK_SIZES = [10_000, 12]
 def places() -> pd.DataFrame:
     """Clusters at mid-latitude, on the date line and at the pole, and a third of all places on one spot."""
     rng = np.random.default_rng(1)
-    longitude = np.concatenate([rng.normal(-46, 0.5, 120), (rng.normal(0, 0.4, 60) % 360) - 180, rng.uniform(-180, 180, 40)])
-    latitude = np.concatenate([rng.normal(-22, 0.5, 120), rng.normal(60, 0.3, 60), rng.uniform(89.5, 90, 40)])
+    longitude = [*rng.normal(-46, 0.5, 120), *(rng.normal(0, 0.4, 60) % 360 - 180), *rng.uniform(-180, 180, 40)]
+    latitude = [*rng.normal(-22, 0.5, 120), *rng.normal(60, 0.3, 60), *rng.uniform(89.5, 90, 40)]
     table = pd.DataFrame({"longitude": [*longitude, *[-46.1] * 110], "latitude": [*latitude, *[-22.2] * 110]})
     return table.assign(id=rng.permutation(len(table)), treated=rng.random(len(table)) < 0.4).sort_values("id")
 

@@ -42,7 +42,8 @@ def test_firm_flows(spark, tmp_path):
     spells = [(1, "S", "20160101", "20180101"), (1, "S", "20160101", "00000000"), (2, "N", "20160101", None)]
     registry = raw_table(spark, "firm_registry", "cnpj_basico opcao_mei data_ini data_fim", spells)
     first, second = [(1, "01", 7), (2, "01", 7)], [(1, "01", 7), (1, None, None), (1, None, 8)]
-    assert deliver(spark, tmp_path, track_firm_flows, "firm_sites", "cnpj_basico cnae mun", first, second, registry) == [
+    table = deliver(spark, tmp_path, track_firm_flows, "firm_sites", "cnpj_basico cnae mun", first, second, registry)
+    assert table == [
         (7, "Agro", 2016, 4, 0),
         (7, "Agro", 2018, 0, 2),
         (8, "Servicos", 2016, 2, 0),
@@ -63,8 +64,10 @@ def test_jobs_by_sector(spark, tmp_path):
 def test_annual_payments(spark, tmp_path):
     # Made-up responses, one of them cut off.
     page = '{"value":[{"MunicipioIBGE":1,"SiglaUF":"SP","Quantidade":%d}]}'
-    first, second = [(202101, 200, page % 2)], [(202101, 200, page % 2), (202101, 200, page[:20]), (202102, 200, page % 3)]
-    table = deliver(spark, tmp_path, track_annual_payments, "payment_responses", "data_base http_status payload", first, second)
+    columns = "data_base http_status payload"
+    first = [(202101, 200, page % 2)]
+    second = [*first, (202101, 200, page[:20]), (202102, 200, page % 3)]
+    table = deliver(spark, tmp_path, track_annual_payments, "payment_responses", columns, first, second)
     assert table == [(1, "SP", 2021, 5, 0.0)]
 
 
