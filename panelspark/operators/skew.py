@@ -1,7 +1,8 @@
-"""Salting for steps that compare the rows of two tables within a key."""
+"""Help with hot keys in the steps that Spark neither pre-aggregates nor splits by itself."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +38,16 @@ def split_hot_keys(
         )
 
     return into_blocks(left, "left", "right"), into_blocks(right, "right", "left")
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Every row once, of a table or of a stream.
+
+    A stream would shuffle all copies of a row to one task, so its copies are first thinned out where they lie.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return (rows.mapInArrow(thin_out, rows.schema.toNullable()) if rows.isStreaming else rows).dropDuplicates()

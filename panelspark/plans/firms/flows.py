@@ -6,7 +6,8 @@ sides are counted per firm first and the counts are multiplied, so a chain with
 times, costs little more than any other firm.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,16 @@ def count_flows(events: DataFrame, sites: DataFrame, keys: Sequence[str] = FLOW_
     return site_counts.join(events, "cnpj_basico").groupBy(*keys).agg(*weighted)
 
 
+@contextmanager
+def resident_events(registry: DataFrame) -> Iterator[DataFrame]:
+    """The members' ``count_events``, cached by firm, so that many batches of sites can join them without a shuffle."""
+    events = count_events(members(registry)).repartition("cnpj_basico").sortWithinPartitions("cnpj_basico").persist()
+    try:
+        yield events
+    finally:
+        events.unpersist()
+
+
 def yearly_flows(workspace: Workspace) -> DataFrame:
     """The members' entries and exits by municipality, sector and year, from the raw tables."""
     return count_flows(count_events(members(workspace.raw("firm_registry"))), workspace.raw("firm_sites"))

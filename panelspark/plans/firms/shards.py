@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators.bounded import distinct_values
-from panelspark.plans.firms.flows import FLOW_KEYS, count_events, count_flows, members
+from panelspark.plans.firms.flows import FLOW_KEYS, count_flows, resident_events
 from panelspark.plans.workspace import Workspace
-from panelspark.sources.scratch import scratch_tables
 from panelspark.sources.versioned import VersionedTable, adding
 
 log = logging.getLogger(__name__)
@@ -24,8 +23,7 @@ def merge_shards(registry: DataFrame, shards: Mapping[int, DataFrame], table_dir
     again: each counts exactly once. ``n_shards`` tells how many of them contributed to a row.
     """
     table = VersionedTable(registry.sparkSession, table_dir, SCHEMA)
-    with scratch_tables(registry.sparkSession) as keep:
-        events = keep(count_events(members(registry)))
+    with resident_events(registry) as events:
         for shard_no, sites in shards.items():
             counts = count_flows(events, sites).withColumn("n_shards", F.lit(1))
             if not table.merge(counts, adding(*FLOW_KEYS), feed=f"shard-{shard_no}"):

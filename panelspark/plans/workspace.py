@@ -1,5 +1,7 @@
 """Where a job reads its raw tables and keeps the tables that it writes."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from panelspark.errors import MissingInputError
@@ -18,7 +20,12 @@ class Workspace:
     def __init__(self, spark: SparkSession, source_dir: str | None, output_dir: str | None = None):
         self.spark = spark
         self.source_dir = source_dir
-        self.output_dir = output_dir or new_folder(spark, "output")
+        self._output_dir = output_dir
+
+    @cached_property
+    def output_dir(self) -> str:
+        """The folder of the outputs."""
+        return self._output_dir or new_folder(self.spark, "output")
 
     def raw(self, name: str) -> DataFrame:
         """A raw table."""

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -12,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small shuffle of sparse facts grows into a dense panel, so it is worth keeping every core busy with it.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Lists and sketches are small per key here, so many keys fit in memory before Spark has to sort instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The jobs run many short, similar queries. Keep their compiled code, and compile it without per-session loaders.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -26,7 +27,5 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
     No result depends on these settings, so the jobs also accept any existing session.
     """
-    conf = SparkConf().setAppName("panelspark").setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("panelspark").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

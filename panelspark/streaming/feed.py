@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from panelspark.sources.tables import RAW_SCHEMAS
 from panelspark.sources.versioned import VersionedTable
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Feed:
     """Files land in ``landing_dir``. The tables and the stream's checkpoint live together in ``table_dir``.
 
     ``files_per_batch`` bounds a micro-batch. Without a ``poll_interval``, such as ``"5 minutes"``, a job returns
-    once it has caught up; with one it runs until it is stopped.
+    once it has caught up; with one it runs until it is stopped. ``state_partitions`` sizes a stateful stream, which
+    adaptive execution cannot do. It is fixed at the first start, by default to the session's shuffle partitions.
     """
 
     spark: SparkSession
@@ -22,6 +25,7 @@ class Feed:
     table_dir: str
     files_per_batch: int | None = None
     poll_interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, source: str) -> DataFrame:
         """The landed files as a stream with the schema of the raw table ``source``."""
@@ -43,4 +47,14 @@ class Feed:
         """
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-        writer.start(checkpointLocation=f"{self.table_dir}/checkpoint").awaitTermination()
+        # A stream copies the session's settings as it starts, so the session can have its own back at once.
+        partitions = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or partitions)
+        try:
+            query = writer.start(checkpointLocation=f"{self.table_dir}/checkpoint")
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from panelspark.plans.employment.extracts import SECTOR_KEYS, sum_by_sector, with_municipality_name
-from panelspark.plans.firms.flows import FLOW_KEYS, count_events, count_flows, members
-from panelspark.sources.scratch import scratch_tables
+from panelspark.plans.firms.flows import FLOW_KEYS, count_flows, resident_events
 from panelspark.sources.versioned import adding, replacing
 from panelspark.streaming.feed import Feed
 
@@ -22,8 +21,7 @@ def track_firm_flows(feed: Feed, registry: DataFrame) -> DataFrame:
     chain. The counts are then added to the table, which records the batch so that none is added twice.
     """
     table = feed.table("firm_flows", FLOW_SCHEMA)
-    with scratch_tables(feed.spark) as keep:
-        events = keep(count_events(members(registry)))
+    with resident_events(registry) as events:
 
         def add_batch(sites: DataFrame, batch: int) -> None:
             table.merge(count_flows(events, sites), adding(*FLOW_KEYS), feed="sites", batch=batch)

@@ -145,3 +145,10 @@ def test_distinct_firms_are_estimated_within_five_percent(spark):
     both = approx_distinct_firms(spark, data_dir("sf0.1")).toPandas().merge(truth, how="outer")
     assert (both.n_sites == both.sites).all()
     assert ((both.n_firms - both.firms).abs() <= (0.05 * both.firms).clip(lower=2)).all()
+
+
+def test_repeating_rows_in_another_order_changes_no_estimate(spark, tmp_path):
+    sites = Workspace(spark, data_dir("sf0.1")).raw("firm_sites")
+    doubled = write_raw(tmp_path, firm_sites=sites.union(sites).repartition(5))
+    once, twice = (approx_distinct_firms(spark, source).drop("n_sites") for source in (data_dir("sf0.1"), doubled))
+    assert rows_of(once) == rows_of(twice)

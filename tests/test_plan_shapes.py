@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark.plans.effects.counties import group_time_effects
 from panelspark.plans.employment.extracts import EXTRACT_QUERY, sum_by_sector
-from panelspark.plans.firms.flows import count_events, count_sites, members, yearly_flows
+from panelspark.plans.firms.flows import count_events, count_flows, count_sites, members, resident_events, yearly_flows
 from panelspark.plans.firms.panels import stock_panel
 from panelspark.plans.payments.responses import annual_totals
 from panelspark.plans.quality.sources import failing_firm_rows
@@ -62,6 +62,13 @@ def test_a_hot_firm_reaches_the_join_as_few_rows(workspace):
     assert count_sites(sites, ["setor"]).where("cnpj_basico = 1").count() == 4
 
 
+def test_a_batch_of_sites_does_not_shuffle_the_registry_again(spark, workspace):
+    with settings(spark, AS_IF_LARGE), resident_events(workspace.raw("firm_registry")) as events:
+        plan = executed_plan(count_flows(events, workspace.raw("firm_sites")))
+    between_the_inputs = plan[plan.index("FileScan") : plan.index("InMemoryTableScan")]
+    assert "SortMergeJoin" in plan and "Exchange" not in between_the_inputs
+
+
 def test_joins_that_keep_every_row_split_their_hot_key(spark, workspace):
     workspace.named("municipalities")
     with_hot_key(workspace.raw("job_records"), "id_municipio", "1").createOrReplaceTempView("job_records")
