@@ -108,7 +108,6 @@ def _best(edges: DataFrame, strata: list[str], k: int) -> DataFrame:
 
 def _visit_other_tiles(seekers: DataFrame, strata: list[str], tiling: Tiling) -> DataFrame:
     """A copy of each seeker for every tile within its ``reach`` other than its own."""
-    shared = seekers.sparkSession.sparkContext.broadcast(tiling)
     names = seekers.columns
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +115,7 @@ def _visit_other_tiles(seekers: DataFrame, strata: list[str], tiling: Tiling) ->
             for start in range(0, len(batch), _ROUTING_ROWS):
                 part = batch.slice(start, _ROUTING_ROWS)
                 keys, reach, home = (part[name].to_numpy() for name in ("stratum_key", "reach", "tile"))
-                rows, tiles = shared.value.in_reach(keys, Points.of(part), reach)
+                rows, tiles = tiling.in_reach(keys, Points.of(part), reach)
                 away = tiles != home[rows]
                 copies = part.select(names).take(rows[away])
                 yield copies.set_column(names.index("tile"), "tile", pa.array(tiles[away]))

@@ -3,13 +3,46 @@
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.functions.numeric import constant
 from panelspark.sources.scratch import Keep, materialize
 
 BLOCK_COLUMNS = ("left_part", "right_part")
 
+ROWS_PER_SALT = 50_000
+MAX_SALTED_KEYS = 100
+_SAMPLED_PER_SALT = 50
+
+
+def count_salts(rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> dict[int, int]:
+    """How many ways to split each of the hottest keys, by the key's hash, as judged from a sample.
+
+    The answer only spreads work, and never changes a result. Further hot keys are left to adaptive execution.
+    """
+    share = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)
+    sample = rows.select(*keys).sample(share, seed=0)
+    salts = sample.groupBy(F.xxhash64(*keys)).agg(F.ceil(F.count("*") / (share * rows_per_salt)).alias("salts"))
+    return dict(salts.where("salts > 1").orderBy(F.desc("salts")).take(MAX_SALTED_KEYS))
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salts: dict[int, int], spread: Column, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which the rows of a key in ``count_salts`` are dealt out by the number ``spread``.
+
+    Adaptive execution judges skew by bytes, and so misses a hot key whose rows compress well or multiply in the
+    join. The lookup's rows for such a key are repeated for each salt, so it must have few rows per key.
+    """
+    if not salts:
+        return rows.join(lookup, list(keys), how)
+    by_hash = F.map_from_arrays(*(constant(list(part), "array<bigint>") for part in zip(*salts.items())))
+    key_hash = F.xxhash64(*(F.col(key).cast(dict(rows.dtypes)[key]) for key in keys))
+    n_salts = F.coalesce(F.try_element_at(by_hash, key_hash), F.lit(1))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return rows.withColumn("_salt", F.pmod(spread, n_salts)).join(repeated, [*keys, "_salt"], how).drop("_salt")
+
 
 def split_hot_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int, keep: Keep = materialize

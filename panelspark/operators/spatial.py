@@ -7,6 +7,7 @@ is. Only where that does not settle the question is it compared with a cell's me
 
 import math
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,14 @@ from panelspark.errors import InvalidInputError
 from panelspark.functions.geo import chord_of_km, great_circle_km, km_of_chord, unit_vector, vector_length
 from panelspark.operators.components import TASK_LINKS, connected_components
 from panelspark.operators.neighbours import BLOCK_ROWS, nearest
+from panelspark.operators.panel import stack
 from panelspark.operators.skew import BLOCK_COLUMNS, split_hot_keys
 from panelspark.sources.scratch import materialize
 
 # A cell with more places than this on a side is split over several tasks when it is opened.
 CELL_ROWS = 4_096
 
+_CROWDED_SPOTS = 128
 _AXES = ("x", "y", "z")
 # An area is this many cells wide, which exceeds twice the radius: a circle touches at most two areas per axis.
 _AREA_WIDTH = 4
@@ -57,17 +60,30 @@ def pairs_within(places: DataFrame, others: DataFrame, km: float, block_rows: in
     """``id``, ``other_id`` and ``km`` of every pair of a place and another that are strictly under ``km`` apart."""
     members = _on_grid(others, km).withColumnRenamed("id", "other_id")
     visits = materialize(_cells_in_reach(_on_grid(places, km).select("id", *_AXES), members, km))
-    return _open_cells(visits, members, km, block_rows).select("id", "other_id", "km")
+    distance = great_circle_km([F.col(axis) for axis in _AXES], [F.col(f"other_{axis}") for axis in _AXES])
+    return _open_cells(visits, members, km, block_rows).select("id", "other_id", distance.alias("km"))
 
 
 def count_within(places: DataFrame, others: DataFrame, km: float, block_rows: int = CELL_ROWS) -> DataFrame:
-    """``n_close``, the number of ``others`` strictly under ``km`` away, for every ``id`` that has any."""
+    """``n_close``, the number of ``others`` strictly under ``km`` away, for every ``id`` that has any.
+
+    A cell that lies wholly within the radius adds its size. A crowded cell on the circle's edge is cut into finer
+    ones, again and again, so that even in a dense city only a thin band of places is looked at one by one.
+    """
     members = _on_grid(others, km).groupBy(*_AXES, "cell").agg(F.count("*").alias("weight"))
-    cell_weight = F.sum("weight").alias("weight")
-    visits = materialize(_cells_in_reach(_on_grid(places, km).select("id", *_AXES), members, km, cell_weight))
-    one_by_one = _open_cells(visits.where(~F.col("whole")).drop("weight"), members, km, block_rows)
-    close = visits.where("whole").select("id", "weight").unionByName(one_by_one.select("id", "weight"))
-    return close.groupBy("id").agg(F.sum("weight").alias("n_close"))
+    sizes = F.sum("weight").alias("weight"), (F.count("*") > min(_CROWDED_SPOTS, block_rows)).alias("crowded")
+    visits = materialize(_cells_in_reach(_on_grid(places, km).select("id", *_AXES), members, km, *sizes))
+    close = []
+    for depth in count(1):
+        sparse = visits.where("NOT whole AND NOT crowded").drop("weight")
+        close += [visits.where("whole"), _open_cells(sparse, members, km, block_rows)]
+        probes = visits.where("NOT whole AND crowded").select("id", *_AXES, F.col("cell").alias("area"))
+        if probes.isEmpty():
+            break
+        members = members.withColumns({"area": F.col("cell"), "cell": _box_name(_cell_side(km) / _AREA_WIDTH**depth)})
+        probes, cells = split_hot_keys(probes, _cell_boxes(members, *sizes), ["area"], block_rows)
+        visits = materialize(_in_reach(probes.join(cells, ["area", *BLOCK_COLUMNS]), km).drop(*BLOCK_COLUMNS))
+    return stack(part.select("id", "weight") for part in close).groupBy("id").agg(F.sum("weight").alias("n_close"))
 
 
 def link_places(places: DataFrame, km: float, block_rows: int = CELL_ROWS, task_links: int = TASK_LINKS) -> DataFrame:
@@ -103,33 +119,37 @@ def _on_grid(places: DataFrame, km: float) -> DataFrame:
     return places.withColumns(vector).withColumn("cell", _box_name(_cell_side(km)))
 
 
-def _cells_in_reach(places: DataFrame, members: DataFrame, km: float, *summaries: Column) -> DataFrame:
-    """Each place with every ``cell`` whose members' bounding box is within ``km``, and whether it is so ``whole``."""
-    chord, area_side = chord_of_km(km), _AREA_WIDTH * _cell_side(km)
+def _cell_boxes(members: DataFrame, *summaries: Column) -> DataFrame:
+    """The bounding box of the members of each ``cell`` of each ``area``."""
     lows = [F.min(axis).alias(f"low_{axis}") for axis in _AXES]
     highs = [F.max(axis).alias(f"high_{axis}") for axis in _AXES]
-    cells = members.groupBy("cell", _box_name(area_side).alias("area")).agg(*lows, *highs, *summaries)
+    return members.groupBy("cell", "area").agg(*lows, *highs, *summaries)
+
+
+def _in_reach(visits: DataFrame, km: float) -> DataFrame:
+    """Of places joined to cell boxes, the pairs within ``km``, and whether the ``whole`` box is."""
+    offsets = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in _AXES]
+    to_nearest_point = vector_length(F.greatest(*offset, F.lit(0)) for offset in offsets)
+    to_farthest_corner = vector_length(F.least(*offset) for offset in offsets)
+    reached = visits.where(to_nearest_point < chord_of_km(km)).withColumn("whole", to_farthest_corner < chord_of_km(km))
+    return reached.drop("area", *(f"{corner}_{axis}" for corner in ("low", "high") for axis in _AXES))
 
+
+def _cells_in_reach(places: DataFrame, members: DataFrame, km: float, *summaries: Column) -> DataFrame:
+    """Each place with every ``cell`` that may have members within ``km``, found through the areas around it."""
+    chord, area_side = chord_of_km(km), _AREA_WIDTH * _cell_side(km)
     probes = places
     for axis in _AXES:
         ends = (F.floor((F.col(axis) + offset) / area_side) for offset in (-chord, chord))
         probes = probes.withColumn(f"area_{axis}", F.explode(F.sequence(*ends)))
     probes = probes.select(*places.columns, F.concat_ws(":", *(f"area_{axis}" for axis in _AXES)).alias("area"))
-
-    offsets = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in _AXES]
-    to_nearest_corner = vector_length(F.greatest(*offset, F.lit(0)) for offset in offsets)
-    to_farthest_corner = vector_length(F.least(*offset) for offset in offsets)
-    visits = probes.join(cells, "area").where(to_nearest_corner < chord).withColumn("whole", to_farthest_corner < chord)
-    return visits.drop("area", *(f"{corner}_{axis}" for corner in ("low", "high") for axis in _AXES))
+    return _in_reach(probes.join(_cell_boxes(members.withColumn("area", _box_name(area_side)), *summaries), "area"), km)
 
 
 def _open_cells(visits: DataFrame, members: DataFrame, km: float, block_rows: int, how: str = "inner") -> DataFrame:
     """Join visits to the members of their cell that are strictly within ``km``."""
-    members = members.withColumnsRenamed({axis: f"other_{axis}" for axis in _AXES})
     visits, members = split_hot_keys(visits, members, ["cell"], block_rows)
     keys = ["cell", *BLOCK_COLUMNS]
-    members = members.withColumnsRenamed({key: f"other_{key}" for key in keys})
-
-    distance = great_circle_km([F.col(axis) for axis in _AXES], [F.col(f"other_{axis}") for axis in _AXES])
-    close = visits.join(members, [*(F.col(key) == F.col(f"other_{key}") for key in keys), distance < km], how)
-    return close.withColumn("km", distance) if how == "inner" else close
+    members = members.withColumnsRenamed({column: f"other_{column}" for column in (*keys, *_AXES)})
+    is_close = vector_length(F.col(axis) - F.col(f"other_{axis}") for axis in _AXES) < chord_of_km(km)
+    return visits.join(members, [*(F.col(key) == F.col(f"other_{key}") for key in keys), is_close], how)

@@ -1,6 +1,6 @@
 """Cuts each stratum's space into compact tiles of similar size, as range partitioning does in one dimension.
 
-The cuts come from a sample of bounded size, so the tiling that is broadcast stays below about 30 MB however many
+The cuts come from a sample of bounded size, so the tiling that goes to the tasks stays at some 20 MB however many
 units there are. It decides only where rows meet, never what the result is.
 """
 
@@ -96,11 +96,10 @@ def plan_tiles(units: DataFrame, strata: list[str], n_units: int, tile_rows: int
 
 def with_tile(units: DataFrame, strata: list[str], tiling: Tiling) -> DataFrame:
     """Add the ``tile`` that each unit's position lies in."""
-    shared = units.sparkSession.sparkContext.broadcast(tiling)
 
     @F.arrow_udf("bigint")
     def locate(stratum_keys: pa.Array, position: pa.Array) -> pa.Array:
-        return pa.array(shared.value.locate(stratum_keys.to_numpy(), as_matrix(position)))
+        return pa.array(tiling.locate(stratum_keys.to_numpy(), as_matrix(position)))
 
     return units.withColumn("tile", locate(stratum_key(strata), "position"))
 

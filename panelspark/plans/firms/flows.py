@@ -16,6 +16,7 @@ from panelspark.functions.numeric import flag, or_zero, total
 from panelspark.functions.periods import date_number, event_date, year_of_date
 from panelspark.functions.sectors import DEFAULT_TO_SERVICES, leading_division
 from panelspark.operators.panel import running_sum
+from panelspark.operators.skew import count_salts, salted_join
 from panelspark.plans.design import STUDY_YEARS
 from panelspark.plans.workspace import Workspace
 
@@ -54,10 +55,12 @@ def count_sites(sites: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def count_flows(events: DataFrame, sites: DataFrame, keys: Sequence[str] = FLOW_KEYS) -> DataFrame:
-    """Entries and exits by ``keys``, counting each of a firm's ``count_events`` once per establishment."""
+    """Entries and exits by ``keys``, which include ``mun``. A firm's ``count_events`` count once per site."""
     site_counts = count_sites(sites, [key for key in keys if key not in events.columns])
     weighted = [F.sum(F.col(flow) * F.col("n_sites")).alias(flow) for flow in FLOWS]
-    return site_counts.join(events, "cnpj_basico").groupBy(*keys).agg(*weighted)
+    # A chain still has a row for every municipality that it is in, so the largest chains are split by municipality.
+    salts = count_salts(sites, ["cnpj_basico"])
+    return salted_join(site_counts, events, ["cnpj_basico"], salts, F.xxhash64("mun")).groupBy(*keys).agg(*weighted)
 
 
 @contextmanager

@@ -10,6 +10,7 @@ from panelspark.functions.parsing import UNREADABLE_ID, id_from_number, id_from_
 from panelspark.functions.periods import event_date
 from panelspark.functions.sectors import DEFAULT_TO_SERVICES, MERGED_SERVICES, STRICT, leading_division
 from panelspark.operators.panel import stack
+from panelspark.operators.skew import count_salts, salted_join
 from panelspark.plans.employment.extracts import JOBS
 from panelspark.plans.firms.flows import MEMBER_FLAGS
 from panelspark.plans.workspace import Workspace
@@ -54,8 +55,8 @@ def site_checks() -> dict[str, Column]:
 def failing_firm_rows(registry: DataFrame, sites: DataFrame, municipalities: DataFrame) -> DataFrame:
     """The rows of both registries that fail a check, with their ``source_table`` and ``failed_checks``.
 
-    Checks across rows are first reduced to tables of just the offending keys. Those are written out, so Spark
-    knows their size: it broadcasts them if they are small, and otherwise can split the hot keys of the join.
+    Checks across rows are first reduced to tables of just the offending keys. Those are written out, so that
+    Spark can broadcast them if they turn out small.
     """
     rows_per_firm = stack([registry.selectExpr("cnpj_basico", "true AS is_registry"), sites.select("cnpj_basico")])
     unusual_firms = materialize(
@@ -69,12 +70,9 @@ def failing_firm_rows(registry: DataFrame, sites: DataFrame, municipalities: Dat
     known_places = municipalities.select(F.col("id_municipio_rf").alias("mun"))
     unknown_places = materialize(sites.select("mun").distinct().join(known_places, "mun", "left_anti"))
 
-    marked_sites = (
-        keyed_sites.join(unusual_firms, "cnpj_basico", "left")
-        .join(repeated_sites, "site", "left")
-        .join(unknown_places.withColumn("is_unknown", F.lit(True)), "mun", "left")
-    )
-    marked_registry = registry.join(unusual_firms, "cnpj_basico", "left")
+    unknown_places = unknown_places.withColumn("is_unknown", F.lit(True))
+    marked_sites = _marked(keyed_sites, cnpj_basico=unusual_firms, site=repeated_sites, mun=unknown_places)
+    marked_registry = _marked(registry, cnpj_basico=unusual_firms)
     return stack(
         [
             _failing(marked_registry, "firm_registry", registry_checks(), registry.columns),
@@ -147,6 +145,17 @@ def sector_rule_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _marked(rows: DataFrame, **markers: DataFrame) -> DataFrame:
+    """Left-join each table of markers on the column that names it.
+
+    The rows of a hot key may be exact copies, which no hash tells apart, so they are spread by input split.
+    """
+    marked = rows.withColumn("split", F.spark_partition_id())
+    for key, table in markers.items():
+        marked = salted_join(marked, table, [key], count_salts(rows, [key]), F.col("split"), "left")
+    return marked
+
+
 def _failing(rows: DataFrame, source: str, checks: Mapping[str, Column], columns: list[str]) -> DataFrame:
     failed = F.concat_ws(",", *(F.when(condition, name) for name, condition in checks.items()))
     return rows.where(failed != "").select(

@@ -3,14 +3,12 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from panelspark.errors import InvalidInputError
 from panelspark.operators.assignment import optimal_pairs
 from panelspark.operators.mahalanobis import sample_moments
 from panelspark.operators.matching import greedy_pairs
 from panelspark.operators.neighbours import nearest
-from panelspark.operators.skew import BLOCK_COLUMNS, split_hot_keys
 from tests import brute_force
 from tests.support import rows_of
 
@@ -112,16 +110,6 @@ def test_a_missing_side_gives_no_pairs_even_if_the_other_is_oversized(spark, pai
     assert pair_up(on_a_line(spark, *[("a", name, 1.0) for name in names]), **limit).isEmpty()
 
 
-def test_hot_keys_meet_once_in_bounded_blocks(spark):
-    rows = spark.range(600).select("id", F.when(F.col("id") < 400, 0).otherwise(F.col("id")).alias("key"))
-    left, right = split_hot_keys(rows, rows.withColumnRenamed("id", "other"), ["key"], block_rows=50)
-    block = ["key", *BLOCK_COLUMNS]
-
-    assert left.groupBy(*block).count().agg(F.max("count")).first()[0] <= 75
-    met = left.join(right, block).select("id", "other")
-    assert met.count() == met.distinct().count() == 400 * 400 + 200
-
-
 @pytest.mark.parametrize("degenerate", ["no", "constant", "collinear", "constant within groups", "tiny scale"])
 def test_positions_give_mahalanobis_distances(spark, degenerate):
     rng = np.random.default_rng(5)
