@@ -2,10 +2,11 @@
 
 A block of bounded size is solved by auction (Bertsekas, 1988), which proves its own distance from the optimum.
 A stratum that fits in a block needs nothing more. A larger one starts from arbitrary pairs, which are dealt into
-blocks and solved again: at first at random, which gets the large-scale flow right, then in ever smaller tiles,
-and then in tiles cut from new directions until the total stops falling.
+blocks and solved again: first at random, which gets the large-scale flow right, then in ever smaller tiles. That
+cycle repeats, with tiles cut from new directions, until the total stops falling.
 """
 
+import math
 from itertools import count
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.numeric import linear_map
+from panelspark.operators.panel import stack
 from panelspark.operators.points import (
     UNIT_COLUMNS,
     Edges,
@@ -34,9 +36,8 @@ TASK_ROWS = 50_000
 BLOCK_TOLERANCE = 0.008
 
 _LIST_LENGTH = 32
-_LEAST_RAISE = 1e-9
-_QUIET_PASSES = 3
-_QUIET_GAIN = 0.001
+_FINEST_RAISE = 1e-7
+_NOTICEABLE_GAIN = 0.001
 
 
 def optimal_pairs(units: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
@@ -52,31 +53,44 @@ def optimal_pairs(units: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
         return pair_within_blocks(units, strata, [], _assign_block, census.n_units)
 
     with scratch_tables(units.sparkSession) as keep:
-        units = keep(units)
-        pairs = _arbitrary_pairs(units, keep)
-        dims = len(units.first()["position"])
-        history = []
-        for step in count():
+        # By the triangle inequality, pairing off the units that coincide never costs anything.
+        twins = keep(_pair_in_order(units, [*strata, "position"], keep).withColumn("distance", F.lit(0.0)))
+        paired = twins.select(*strata, F.explode(F.array("seeker_id", "target_id")).alias("id"))
+        others = _improve_in_blocks(keep(units.join(paired, [*strata, "id"], "left_anti")), task_rows, keep)
+        return materialize(others.unionByName(twins.select(others.columns)))
+
+
+def _improve_in_blocks(units: DataFrame, task_rows: int, keep: Keep) -> DataFrame:
+    strata = strata_of(units)
+    census = take_census(units)
+    if not census.most_pairs:
+        return no_pairs(units)
+    n_levels = max(0, math.ceil(math.log(census.largest_side / task_rows, 4)))
+    cycle = [census.largest_side // 4**level for level in range(n_levels)] + [math.ceil(0.75 * task_rows)] * 2
+    dims = len(units.first()["position"])
+
+    pairs, steps, earlier = _pair_in_order(units, strata, keep), count(), []
+    while True:
+        for tile_rows, step in zip(cycle, steps):
             parties = keep(_parties(units, pairs, dims, step))
-            tile_rows = max(census.largest_side // 4**step, task_rows // 2)
             tiling = plan_tiles(parties, strata, census.n_units - census.most_pairs, tile_rows)
             blocks = _deal_into_blocks(keep(with_tile(parties, strata, tiling)), strata, step, task_rows, keep)
             pairs = keep(pair_within_blocks(blocks, strata, ["tile", "part"], _assign_block, census.n_units))
-            if tile_rows < task_rows:
-                history.append(pairs)
-            if len(history) > _QUIET_PASSES and _best_gain(history[-1 - _QUIET_PASSES], pairs, strata) < _QUIET_GAIN:
-                return materialize(pairs)
+        totals = keep(pairs.groupBy(*strata).agg(F.sum("distance").alias("total")))
+        if earlier and _has_settled(totals, stack(earlier), strata):
+            return pairs
+        earlier.append(totals)
 
 
-def _arbitrary_pairs(units: DataFrame, keep: Keep) -> DataFrame:
-    """The n-th seeker of each stratum with its n-th target."""
-    strata = strata_of(units)
-    numbered = rank_rows(units.select("seeker", *strata, "id"), ["seeker", *strata, "id"], "number", keep).rows
-    firsts = keep(numbered.groupBy("seeker", *strata).agg(F.min("number").alias("first")))
-    placed = numbered.join(firsts, ["seeker", *strata]).withColumn("place", F.col("number") - F.col("first"))
-    seekers = placed.where("seeker").select(*strata, "place", F.col("id").alias("seeker_id"))
-    targets = placed.where("NOT seeker").select(*strata, "place", F.col("id").alias("target_id"))
-    return seekers.join(targets, [*strata, "place"])
+def _pair_in_order(units: DataFrame, keys: list[str], keep: Keep) -> DataFrame:
+    """Among the units with equal ``keys``, the n-th seeker with the n-th target."""
+    side = ["seeker", *keys]
+    numbered = rank_rows(units.select(*side, "id"), [*side, "id"], "number", keep).rows
+    firsts = keep(numbered.groupBy(*side).agg(F.min("number").alias("first")))
+    placed = numbered.join(firsts, side).withColumn("place", F.col("number") - F.col("first"))
+    seekers = placed.where("seeker").select(*keys, "place", F.col("id").alias("seeker_id"))
+    targets = placed.where("NOT seeker").select(*keys, "place", F.col("id").alias("target_id"))
+    return seekers.join(targets, [*keys, "place"])
 
 
 def _parties(units: DataFrame, pairs: DataFrame, dims: int, step: int) -> DataFrame:
@@ -100,11 +114,10 @@ def _deal_into_blocks(tiled: DataFrame, strata: list[str], step: int, task_rows:
     return tiled.join(parts, [*strata, "tile"]).select(*strata, "tile", part, F.inline("members"))
 
 
-def _best_gain(earlier: DataFrame, later: DataFrame, strata: list[str]) -> float:
-    """The greatest share by which any stratum's total distance fell."""
-    before, after = (pairs.groupBy(*strata).agg(F.sum("distance").alias("total")) for pairs in (earlier, later))
-    totals = before.withColumnRenamed("total", "before").join(after, strata)
-    return totals.agg(F.max(1 - F.try_divide("total", "before"))).first()[0] or 0.0
+def _has_settled(totals: DataFrame, earlier: DataFrame, strata: list[str]) -> bool:
+    """Whether no stratum's total is noticeably below the best of its earlier ones."""
+    best = earlier.groupBy(*strata).agg(F.min("total").alias("best"))
+    return totals.join(best, strata).where(F.col("total") < F.col("best") * (1 - _NOTICEABLE_GAIN)).isEmpty()
 
 
 def _assign_block(*sides: pa.Table) -> Edges:
@@ -117,62 +130,84 @@ def _assign_block(*sides: pa.Table) -> Edges:
 
 
 def _auction(bidders: np.ndarray, lots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sell a lot to every bidder, whose cost is distance plus price. Returns the row numbers of both.
+    """Sell a lot to every bidder, and return the row numbers of both once prices prove the total nearly least.
 
-    Each bid overpays by a small raise, so the total exceeds the optimum by at most one raise per bidder. The raise
-    is set from a lower bound on that optimum, which the prices give by duality. Bidders work from short lists of
-    their cheapest lots, and draw up a new one when a lot that is not on it may have become cheaper.
+    The first sale moves prices in coarse raises. Each further one starts a little below the last one's prices,
+    with finer raises. If the finest does not give the proof, prices are cut deeper; from zero it always does.
     """
     if len(lots) == 1:
         return np.zeros(1, int), np.zeros(1, int)
-    length = min(_LIST_LENGTH, len(lots) - 1)
-    price, owner = np.zeros(len(lots)), np.full(len(lots), -1)
-    listed, distance = np.zeros((len(bidders), length), int), np.zeros((len(bidders), length))
-    cheapest_unlisted = np.zeros(len(bidders))
-
-    stale = np.arange(len(bidders))
-    while stale.size:
-        for rows, squared in squared_distances(bidders[stale], lots):
-            cost = np.sqrt(np.maximum(squared, 0)) + price
+    price = np.zeros(len(lots))
+    least_raise = max(distances_between(bidders, lots[: len(bidders)]).max() / 64, _FINEST_RAISE)
+    lower_bound = discount = 0.0
+    while True:
+        sale = _Sale(bidders, lots, price, least_raise)
+        sale.run()
+        sold = np.flatnonzero(sale.owner >= 0)
+        total = distances_between(bidders[sale.owner[sold]], lots[sold]).sum()
+        lower_bound = max(lower_bound, sale.lower_bound())
+        if total <= (1 + BLOCK_TOLERANCE) * lower_bound + 2 * _FINEST_RAISE * len(bidders):
+            return sale.owner[sold], sold
+
+        fine_enough = max(0.75 * BLOCK_TOLERANCE * total / len(bidders), _FINEST_RAISE)
+        discount = 4 * (least_raise if least_raise > fine_enough else max(discount, least_raise))
+        least_raise = min(least_raise, max(least_raise / 4, 0.9 * fine_enough))
+        price = np.where(sale.owner >= 0, np.maximum(sale.price - discount, 0), 0)
+
+
+class _Sale:
+    """One ascending auction. A bidder's cost for a lot is their distance plus the lot's price.
+
+    Bidders work from short lists of their cheapest lots, and draw up a new one when a lot that is not on it may
+    have become cheaper. In the end each owns a lot that costs at most ``least_raise`` more than its cheapest.
+    """
+
+    def __init__(self, bidders: np.ndarray, lots: np.ndarray, price: np.ndarray, least_raise: float):
+        self.bidders, self.lots, self.least_raise = bidders, lots, least_raise
+        self.price, self.owner = price.copy(), np.full(len(lots), -1)
+        self.listed = np.zeros((len(bidders), min(_LIST_LENGTH, len(lots) - 1)), int)
+        self.distance = np.zeros(self.listed.shape)
+        self.cheapest_unlisted = np.zeros(len(bidders))
+
+    def run(self) -> None:
+        waiting = np.arange(len(self.bidders))
+        while waiting.size:
+            self._draw_up_lists(waiting)
+            waiting = self._bid(waiting)
+
+    def lower_bound(self) -> float:
+        """By duality, no assignment has a smaller total than the bidders' least costs less all prices."""
+        least_costs = np.minimum((self.distance + self.price[self.listed]).min(axis=1), self.cheapest_unlisted)
+        return least_costs.sum() - self.price.sum()
+
+    def _draw_up_lists(self, bidders: np.ndarray) -> None:
+        length = self.listed.shape[1]
+        for rows, squared in squared_distances(self.bidders[bidders], self.lots):
+            cost = np.sqrt(np.maximum(squared, 0)) + self.price
             cheapest = np.argpartition(cost, length, axis=1)[:, : length + 1]
             cost = np.take_along_axis(cost, cheapest, axis=1)
-            listed[stale[rows]], distance[stale[rows]] = cheapest[:, :-1], (cost - price[cheapest])[:, :-1]
-            cheapest_unlisted[stale[rows]] = cost[:, -1]
-        lower_bound = np.minimum((distance + price[listed]).min(axis=1), cheapest_unlisted).sum() - price.sum()
-        least_raise = max(BLOCK_TOLERANCE * lower_bound / len(bidders), _LEAST_RAISE)
-        stale = _bid(stale, listed, distance, cheapest_unlisted, price, owner, least_raise)
-
-    sold = np.flatnonzero(owner >= 0)
-    return owner[sold], sold
-
-
-def _bid(
-    active: np.ndarray,
-    listed: np.ndarray,
-    distance: np.ndarray,
-    cheapest_unlisted: np.ndarray,
-    price: np.ndarray,
-    owner: np.ndarray,
-    least_raise: float,
-    max_sweeps: int = 200,
-) -> np.ndarray:
-    """Let the ``active`` bidders bid and outbid, updating ``price`` and ``owner``. Returns those left without a lot."""
-    stale = []
-    while active.size and len(stale) < max_sweeps:
-        cost = distance[active] + price[listed[active]]
-        choice = (np.arange(active.size), cost.argmin(axis=1))
-        best = cost[choice]
-        cost[choice] = np.inf
-        margin = np.minimum(cost.min(axis=1), cheapest_unlisted[active]) - best
-
-        can_bid = margin > -least_raise / 2
-        stale.append(active[~can_bid])
-        bidder, lot = active[can_bid], listed[active, choice[1]][can_bid]
-        offer = price[lot] + margin[can_bid] + least_raise
-        by_offer = np.argsort(-offer, kind="stable")
-        winning = by_offer[np.unique(lot[by_offer], return_index=True)[1]]
-
-        outbid = owner[lot[winning]]
-        owner[lot[winning]], price[lot[winning]] = bidder[winning], offer[winning]
-        active = np.concatenate([np.delete(bidder, winning), outbid[outbid >= 0]])
-    return np.concatenate([*stale, active])
+            self.listed[bidders[rows]] = cheapest[:, :-1]
+            self.distance[bidders[rows]] = (cost - self.price[cheapest])[:, :-1]
+            self.cheapest_unlisted[bidders[rows]] = cost[:, -1]
+
+    def _bid(self, active: np.ndarray) -> np.ndarray:
+        """Let the ``active`` bidders, and all whom they outbid, bid until each owns a lot or needs a new list."""
+        stale = []
+        while active.size:
+            cost = self.distance[active] + self.price[self.listed[active]]
+            row, choice = np.arange(active.size), cost.argmin(axis=1)
+            best = cost[row, choice]
+            cost[row, choice] = np.inf
+            margin = np.minimum(cost.min(axis=1), self.cheapest_unlisted[active]) - best
+
+            can_bid = margin > -self.least_raise / 2
+            stale.append(active[~can_bid])
+            bidder, lot = active[can_bid], self.listed[active, choice][can_bid]
+            offer = self.price[lot] + margin[can_bid] + self.least_raise
+            by_offer = np.argsort(-offer, kind="stable")
+            winning = by_offer[np.unique(lot[by_offer], return_index=True)[1]]
+
+            outbid = self.owner[lot[winning]]
+            self.owner[lot[winning]], self.price[lot[winning]] = bidder[winning], offer[winning]
+            active = np.concatenate([np.delete(bidder, winning), outbid[outbid >= 0]])
+        return np.concatenate(stale)

@@ -97,6 +97,16 @@ def test_optimal_pairs_are_within_a_percent_of_the_optimum(spark, task_rows):
         assert found.distance.sum() <= 1.01 * brute_force.least_total(cost)
 
 
+def test_optimal_pairs_between_tight_clusters_of_unequal_size(spark):
+    rng = np.random.default_rng(4)
+    position = rng.normal(size=(6, 3))[rng.integers(0, 6, 400)] + rng.normal(0, 1e-6, (400, 3))
+    rows = [("a", str(i), i < 200, point, []) for i, point in enumerate(position.tolist())]
+
+    pairs = optimal_pairs(spark.createDataFrame(rows, UNIT_SCHEMA)).toPandas()
+    cost = brute_force.distance_matrix(position[:200], position[200:])
+    assert len(pairs) == 200 and pairs.distance.sum() <= 1.01 * brute_force.least_total(cost)
+
+
 def test_optimal_pairs_find_a_total_of_zero(spark):
     twins = [("a", f"{side}{i}", float(i % 3)) for side in "tu" for i in range(9)]
     units = on_a_line(spark, *twins, ("a", "u9", 0.001))
