@@ -1,4 +1,4 @@
-"""The command line: ``python -m panelspark {list,run,study}``."""
+"""The command line: ``python -m panelspark {list,run,study,ingest,stream}``."""
 
 import argparse
 import inspect
@@ -7,21 +7,43 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from panelspark.errors import InvalidInputError, PanelsparkError
+from panelspark.plans.firms.files import ingest_registry, ingest_sites
 from panelspark.plans.index import all_jobs
+from panelspark.plans.payments.months import ingest_month_folders
 from panelspark.plans.study import run_study
 from panelspark.plans.workspace import Workspace
 from panelspark.session import build_session
 from panelspark.sources.scratch import discard_materialized
+from panelspark.streaming import payments, registries
+from panelspark.streaming.feed import Feed
+
+# Each stream, with the raw tables that it needs besides its landing folder.
+STREAMS = {
+    "firm_flows": (registries.track_firm_flows, ["firm_registry"]),
+    "jobs_by_sector": (registries.track_jobs_by_sector, ["municipalities"]),
+    "annual_payments": (payments.track_annual_payments, []),
+    "regional_payments": (payments.track_regional_payments, []),
+    "early_intensity": (payments.track_early_intensity, []),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return the process's exit status."""
+    """Run a command, show the first rows of its result, and return the process's exit status."""
     arguments = _parser().parse_args(argv)
+    if arguments.command == "list":
+        for name, job in all_jobs().items():
+            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        return 0
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("panelspark").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        arguments.command(arguments)
+        arguments.action(spark, arguments).show(truncate=False)
+        discard_materialized(spark)
     except PanelsparkError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -29,22 +51,39 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="panelspark")
-    commands = parser.add_subparsers(required=True)
-    folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("--source", help="folder of the raw Parquet tables; by default they come from the catalog")
-    folders.add_argument("--output", required=True, help="folder for the tables that are written")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", required=True, help="folder for the tables that are written")
+    source = argparse.ArgumentParser(add_help=False)
+    source.add_argument("--source", help="folder of the raw Parquet tables; by default they come from the catalog")
 
-    commands.add_parser("list", help="describe the jobs").set_defaults(command=_list_jobs)
+    parser = argparse.ArgumentParser(prog="panelspark")
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="describe the jobs")
 
-    run = commands.add_parser("run", parents=[folders], help="run one job and store its result")
+    run = commands.add_parser("run", parents=[source, output], help="run one job and store its result")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a job parameter")
-    run.set_defaults(command=_run_job)
+    run.set_defaults(action=_run_job)
 
-    study = commands.add_parser("study", parents=[folders], help="run or resume the ten stages of the study")
+    study = commands.add_parser("study", parents=[source, output], help="run or resume the ten stages of the study")
     study.add_argument("--stop-after", type=int, metavar="STAGE_NO")
-    study.set_defaults(command=_run_study)
+    study.set_defaults(action=_run_study)
+
+    ingest = commands.add_parser("ingest", help="load published files into a raw table")
+    kinds = ingest.add_subparsers(dest="kind", required=True)
+    kinds.add_parser("registry", parents=[output], help="the tax-regime CSV").add_argument("path")
+    kinds.add_parser("months", parents=[output], help="a folder of anomes=YYYYMM folders of JSON").add_argument("path")
+    sites = kinds.add_parser("sites", parents=[output], help="the establishment CSV shards")
+    sites.add_argument("paths", nargs="+")
+    sites.add_argument("--allow-missing", action="store_true", help="skip absent shards")
+    ingest.set_defaults(action=_ingest)
+
+    stream = commands.add_parser("stream", parents=[source, output], help="keep a table current as files land")
+    stream.add_argument("table", choices=STREAMS)
+    stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
+    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--every", metavar="INTERVAL", help="keep polling, such as '5 minutes'; else stop once current")
+    stream.set_defaults(action=_run_stream)
     return parser
 
 
@@ -57,29 +96,31 @@ def _option(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _list_jobs(_arguments: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
-
-
-def _run_job(arguments: argparse.Namespace) -> None:
+def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job, options = all_jobs()[arguments.job], dict(arguments.set)
     parameters = list(inspect.signature(job).parameters)
     settable = [name for name in parameters if name not in ("spark", "source_dir", "output_dir")]
     if unknown := sorted(set(options) - set(settable)):
         raise InvalidInputError(f"{arguments.job} has no parameter {', '.join(unknown)}; it takes {settable}")
 
-    spark = build_session()
     if "output_dir" in parameters:
-        result = job(spark, arguments.source, output_dir=arguments.output, **options)
-    else:
-        workspace = Workspace(spark, arguments.source, arguments.output)
-        result = workspace.store(arguments.job, job(spark, arguments.source, **options))
-    result.show(truncate=False)
-    discard_materialized(spark)
+        return job(spark, arguments.source, output_dir=arguments.output, **options)
+    workspace = Workspace(spark, arguments.source, arguments.output)
+    return workspace.store(arguments.job, job(spark, arguments.source, **options))
 
 
-def _run_study(arguments: argparse.Namespace) -> None:
-    spark = build_session()
-    run_study(spark, arguments.source, arguments.output, arguments.stop_after).show(truncate=False)
-    discard_materialized(spark)
+def _run_study(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return run_study(spark, arguments.source, arguments.output, arguments.stop_after)
+
+
+def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    if arguments.kind == "sites":
+        return ingest_sites(spark, arguments.paths, arguments.output, arguments.allow_missing)
+    load = ingest_registry if arguments.kind == "registry" else ingest_month_folders
+    return load(spark, arguments.path, arguments.output)
+
+
+def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    track, inputs = STREAMS[arguments.table]
+    feed = Feed(spark, arguments.landing, arguments.output, arguments.files_per_batch, arguments.every)
+    return track(feed, *map(Workspace(spark, arguments.source).raw, inputs))

@@ -1,8 +1,9 @@
 """Exact nearest neighbours within strata of any size.
 
-Strata that fit in a block are searched where they are. Otherwise the targets are cut into tiles and the search
-takes two steps. A seeker first searches its own tile, which bounds how far its neighbours can be. It then visits
-only the tiles within that bound. No task gets more than a block of either side, and no candidate is ever lost.
+If every stratum fits in a block, its seekers are dealt into lanes that each get a copy of its targets. Otherwise
+the targets are cut into tiles and the search takes two steps. A seeker first searches its own tile, which bounds
+how far its neighbours can be. It then visits only the tiles within that bound. No group holds more than a block of
+either side, and no candidate is ever lost.
 """
 
 import math
@@ -29,6 +30,7 @@ from panelspark.operators.tiling import Tiling, measure_tiles, plan_tiles, strat
 from panelspark.sources.scratch import Keep, materialize, scratch_tables
 
 BLOCK_ROWS = 32_768
+_SEEKERS_PER_LANE = 4_096
 _TILE_ROWS = 2_048
 _ROUTING_ROWS = 1_024
 
@@ -55,7 +57,11 @@ def nearest(
         with scratch_tables(units.sparkSession) as scratch:
             return keep(_search_tiles(units, k, within, tolerance, block_rows, census.n_units, scratch))
 
-    edges = _search_blocks(units.withColumn("reach", F.lit(within)), strata, [], k, census.n_units)
+    n_lanes = 2 + census.largest_side // _SEEKERS_PER_LANE
+    own_lane = F.array(F.pmod(F.hash("id"), F.lit(n_lanes)))
+    lanes = F.when(F.col("seeker"), own_lane).otherwise(F.sequence(F.lit(0), F.lit(n_lanes - 1)))
+    blocks = units.select("*", F.lit(within).alias("reach"), F.explode(lanes).alias("lane"))
+    edges = _search_blocks(blocks, strata, ["lane"], k, census.n_units)
     return edges.withColumn("place", F.lit(1)) if k == 1 else _best(edges, strata, k)
 
 

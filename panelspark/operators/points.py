@@ -25,6 +25,7 @@ UNIT_COLUMNS = ("id", "seeker", "position", "gauge")
 DISTANCE_DECIMALS = 12
 
 _MATRIX_CELLS = 1 << 19
+_FEWEST_TASKS = 4
 _ROWS_WORTH_A_TASK = 2_000
 
 # Row numbers of seekers and targets, and the distances between them.
@@ -110,7 +111,7 @@ def pair_within_blocks(
     # The blocks are small in bytes but costly to work on, so adaptive execution must not merge them into few tasks.
     most_tasks = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [*strata, *block_keys]
-    spread = units.repartition(max(1, min(n_units // _ROWS_WORTH_A_TASK, most_tasks)), *keys)
+    spread = units.repartition(min(_FEWEST_TASKS + n_units // _ROWS_WORTH_A_TASK, most_tasks), *keys)
     return spread.groupBy(*keys).applyInArrow(pair_block, schema)
 
 

@@ -74,11 +74,13 @@ def plan_tiles(units: DataFrame, strata: list[str], n_units: int, tile_rows: int
     share = min(SAMPLE_ROWS_PER_TILE / tile_rows, MAX_SAMPLE_ROWS / n_units, 1)
     drawn = units.select(stratum_key(strata), "position", (F.xxhash64("id", *strata) / 2.0**64 + 0.5).alias("draw"))
     sample = drawn.where(F.col("draw") <= share).orderBy("draw").limit(MAX_SAMPLE_ROWS).toArrow()
-    keys, position = sample["stratum_key"].to_numpy(), as_matrix(sample["position"])
+    sample = sample.sort_by("stratum_key")
+    position = as_matrix(sample["position"])
 
     leaf_rows = min(SAMPLE_ROWS_PER_TILE, tile_rows)
-    large = [key for key, count in zip(*np.unique(keys, return_counts=True)) if count > leaf_rows]
-    members = [position[:0], *(position[keys == key] for key in large)]
+    keys, starts = np.unique(sample["stratum_key"].to_numpy(), return_index=True)
+    large = {key: rows for key, rows in zip(keys.tolist(), np.split(position, starts[1:])) if len(rows) > leaf_rows}
+    members = [position[:0], *large.values()]
     nodes = []
     while len(nodes) < len(members):
         points, members[len(nodes)] = members[len(nodes)], None
@@ -90,7 +92,7 @@ def plan_tiles(units: DataFrame, strata: list[str], n_units: int, tile_rows: int
         cut = min(np.median(values), values[values < values.max()].max())
         nodes.append((axis, cut, len(members)))
         members += [points[values <= cut], points[values > cut]]
-    roots = {int(key): node for node, key in enumerate(large, start=1)}
+    roots = {key: node for node, key in enumerate(large, start=1)}
     return Tiling(roots, *(np.array(field) for field in zip(*nodes)))
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.errors import InvalidInputError
 from panelspark.functions.numeric import constant, flag
 from panelspark.functions.parsing import region_of
 from panelspark.operators.panel import grid_of
@@ -28,6 +29,8 @@ def with_treated_neighbour(master: DataFrame, treatments: Sequence[str], within_
     ``neighbour_km`` is a control's distance to the nearest treated municipality of any region, if that is strictly
     under ``within_km``. It is null on all other rows, which are those that a buffer of that radius keeps.
     """
+    if unknown := sorted(set(treatments) - set(master.columns)):
+        raise InvalidInputError(f"The master file has no treatment column {', '.join(unknown)}")
     labels = [F.struct(F.lit(column).alias("treatment"), F.col(column).alias("arm")) for column in treatments]
     labelled = master.select("*", F.inline(F.array(*labels))).where(F.col("arm").isNotNull())
     close = nearest_place(_places(labelled), F.col("arm") == 0, ["treatment"], within_km)

@@ -1,11 +1,17 @@
 """Path checks and small marker files on whichever file system Spark reads from."""
 
 import json
+import logging
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from panelspark.errors import MissingInputError
+
+log = logging.getLogger(__name__)
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that serves ``path``, and the path as that file system takes it."""
@@ -25,6 +31,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def present_paths(spark: SparkSession, paths: Sequence[str], allow_missing: bool = False) -> list[str]:
+    """The paths that exist. An absent one is reported and skipped if allowed, and an error otherwise."""
+    present = []
+    for path in paths:
+        if exists(spark, path):
+            present.append(str(path))
+        elif allow_missing:
+            log.warning("Skipping absent input %s", path)
+        else:
+            raise MissingInputError(f"Input {path} is missing")
+    return present
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries of ``folder``; none if it is absent."""
     filesystem, location = resolve(spark, folder)

@@ -35,10 +35,12 @@ RAW_SCHEMAS = {
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the raw table ``<folder>/<name>.parquet`` with its declared schema."""
+    """Read a raw table with its declared schema: ``<name>.parquet`` as delivered, or ``<name>`` as ingested."""
     path = f"{folder}/{name}.parquet"
     if not filesystem.exists(spark, path):
-        raise MissingInputError(f"Input table {name} is missing: nothing at {path}")
+        path = f"{folder}/{name}"
+        if not is_complete(spark, path):
+            raise MissingInputError(f"Input table {name} is missing from {folder}")
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
 
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.sources.filesystem import present_paths
 from panelspark.sources.tables import RAW_SCHEMAS
 from panelspark.sources.versioned import VersionedTable
 
@@ -13,7 +14,7 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 @dataclass(frozen=True)
 class Feed:
-    """Files land in ``landing_dir``. The tables and the stream's checkpoint live together in ``table_dir``.
+    """Files land in ``landing_dir``. The tables and the stream's checkpoint live in ``table_dir``, its own folder.
 
     ``files_per_batch`` bounds a micro-batch. Without a ``poll_interval``, such as ``"5 minutes"``, a job returns
     once it has caught up; with one it runs until it is stopped. ``state_partitions`` sizes a stateful stream, which
@@ -34,7 +35,7 @@ class Feed:
         reader = reader.option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.landing_dir)
+        return reader.parquet(*present_paths(self.spark, [self.landing_dir]))
 
     def table(self, name: str, schema: str, partition_by: str | None = None) -> VersionedTable:
         """One of the tables that the feed maintains."""

@@ -6,6 +6,8 @@ from panelspark.cli import main
 from panelspark.errors import MissingInputError
 from panelspark.plans.statements import statement
 from panelspark.plans.study import STAGES, run_study
+from panelspark.sources.versioned import VersionedTable
+from panelspark.streaming.registries import FLOW_SCHEMA
 from tests.support import assert_same_table, data_dir, file_stamps, rows_of, run_duckdb
 
 
@@ -45,3 +47,18 @@ def test_the_command_line_runs_a_job_with_parameters(spark, tmp_path, capsys):
     assert "no parameter colour" in capsys.readouterr().err
     assert main(["list"]) == 0
     assert "firm_stock_panel: The balanced" in capsys.readouterr().out
+
+
+def test_ingested_files_feed_the_jobs_and_the_streams(spark, tmp_path):
+    (tmp_path / "registry.csv").write_text('"1";"";"";"";"S";"20200101";"00000000"\n')
+    (tmp_path / "sites.csv").write_text(";".join({0: "1", 11: "0111301", 20: "7"}.get(i, "") for i in range(30)))
+    raw, out = f"{tmp_path}/raw", f"{tmp_path}/out"
+
+    assert main(["ingest", "registry", f"{tmp_path}/registry.csv", "--output", raw]) == 0
+    assert main(["ingest", "sites", f"{tmp_path}/sites.csv", "--output", raw]) == 0
+    assert main(["run", "firm_flows", "--source", raw, "--output", out]) == 0
+    assert rows_of(spark.read.parquet(f"{out}/firm_flows")) == [(7, "Agro", 2020, 1, 0, 1)]
+
+    landing = ["--landing", f"{raw}/firm_sites"]
+    assert main(["stream", "firm_flows", *landing, "--source", raw, "--output", f"{out}/stream"]) == 0
+    assert rows_of(VersionedTable(spark, f"{out}/stream/firm_flows", FLOW_SCHEMA).read()) == [(7, "Agro", 2020, 1, 0)]
