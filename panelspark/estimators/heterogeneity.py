@@ -51,6 +51,5 @@ def learn_effects(
     )
     effect = cross_fit(rows, unit, "_ratio", list(scaled), weight=surprise * surprise, ridge=ridge)
     untreated = F.col("_expected") - F.col("propensity") * F.col("predicted_effect")
-    return rows.withColumn("predicted_effect", effect).withColumn("predicted_change", untreated).select(
-        *units.columns, *learned
-    )
+    predicted = rows.withColumn("predicted_effect", effect).withColumn("predicted_change", untreated)
+    return predicted.select(*units.columns, *learned)

@@ -35,6 +35,7 @@ TASK_ROWS = 50_000
 # A block's total distance exceeds its optimum by this share at most.
 BLOCK_TOLERANCE = 0.008
 
+_BIDDING_DECIMALS = 6
 _LIST_LENGTH = 32
 _FINEST_RAISE = 1e-7
 _NOTICEABLE_GAIN = 0.001
@@ -122,10 +123,12 @@ def _has_settled(totals: DataFrame, earlier: DataFrame, strata: list[str]) -> bo
 
 def _assign_block(*sides: pa.Table) -> Edges:
     seekers, targets = (as_matrix(side["position"]) for side in sides)
+    # Bids often tie. Noise in the positions' last digits, which depends on partitioning, must not decide them.
+    rounded = [side.round(_BIDDING_DECIMALS) for side in (seekers, targets)]
     if len(seekers) <= len(targets):
-        seeker, target = _auction(seekers, targets)
+        seeker, target = _auction(*rounded)
     else:
-        target, seeker = _auction(targets, seekers)
+        target, seeker = _auction(*reversed(rounded))
     return seeker, target, distances_between(seekers[seeker], targets[target])
 
 

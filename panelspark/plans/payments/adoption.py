@@ -14,6 +14,8 @@ from panelspark.plans.workspace import Workspace
 # A municipality has adopted once it makes this many payments per resident in a month.
 ADOPTION_THRESHOLD = 10
 
+NAMES = ("municipio", "estado")
+
 
 def population_in(population: DataFrame, year: int = POPULATION_YEAR) -> DataFrame:
     """One population per clean id for ``year``; the greatest, should several codes clean to the same id."""
@@ -27,9 +29,10 @@ def population_in(population: DataFrame, year: int = POPULATION_YEAR) -> DataFra
 def measure_intensity(fetches: DataFrame, population: DataFrame, n_months: int = EARLY_MONTHS) -> DataFrame:
     """Mean monthly payments over each municipality's first months, in all and per resident.
 
-    The ratio is capped at 1, which is also what payments without residents give.
+    The ratio is capped at 1, which is also what payments without residents give. Of the ``NAMES`` that the fetches
+    have, the smallest is kept.
     """
-    names = [F.min(name).alias(name) for name in ("municipio", "estado")]
+    names = [F.min(name).alias(name) for name in NAMES if name in fetches.columns]
     early = earliest_months(latest_versions(identified(fetches), *names), n_months, *names).drop("months")
     payments, residents = F.col("intensidade_bruta"), F.col("populacao")
     ratio = F.when((residents == 0) & (payments > 0), 1.0).otherwise(clip(F.try_divide(payments, residents), upper=1.0))
@@ -103,4 +106,4 @@ def adoption_cohorts(spark: SparkSession, source_dir: str, threshold: float = AD
 
 
 def _raw_intensity(workspace: Workspace) -> DataFrame:
-    return measure_intensity(workspace.raw("payment_months"), workspace.raw("municipal_population"))
+    return measure_intensity(workspace.raw("payment_months").drop(*NAMES), workspace.raw("municipal_population"))

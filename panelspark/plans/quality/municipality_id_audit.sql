@@ -13,7 +13,9 @@ ids AS (
     SELECT 'payment_months', printf('%07d', coalesce(TRY_CAST(trunc(municipio_ibge) AS BIGINT), 0)) FROM payment_months
 ),
 directory AS (
-    SELECT DISTINCT clean_id AS listed FROM municipalities JOIN clean_ids ON code = id_municipio WHERE clean_id <> '0000000'
+    SELECT DISTINCT clean_id AS listed
+    FROM municipalities JOIN clean_ids ON code = id_municipio
+    WHERE clean_id <> '0000000'
 )
 SELECT source_table, count(id) AS n_rows, count(*) FILTER (id = '0000000') AS n_unreadable,
        count(DISTINCT nullif(id, '0000000')) AS n_ids, n_ids - count(DISTINCT listed) AS n_unknown,

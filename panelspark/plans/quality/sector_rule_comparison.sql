@@ -13,7 +13,8 @@ SELECT division,
        coalesce(goods, services, 'Outros') AS setor_last_wins,
        (setor_strict = setor_default AND setor_strict = setor_last_wins)::INT AS rules_agree, n_sites, n_jobs
 FROM (
-    SELECT *, CASE WHEN division BETWEEN 1 AND 3 THEN 'Agro' WHEN division BETWEEN 5 AND 33 THEN 'Industria' END AS goods,
+    SELECT *,
+           CASE WHEN division BETWEEN 1 AND 3 THEN 'Agro' WHEN division BETWEEN 5 AND 33 THEN 'Industria' END AS goods,
            CASE WHEN division = 84 THEN 'Setor Publico' END AS government,
            CASE WHEN division >= 35 THEN 'Servicos' END AS services
     FROM divisions

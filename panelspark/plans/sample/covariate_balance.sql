@@ -20,6 +20,7 @@ moments AS (
     GROUP BY ALL
 )
 SELECT * EXCLUDE (v1, v0),
-       (mean_treated - mean_control) / sqrt(nullif(max(v1) FILTER (stage = 'before') OVER (PARTITION BY covariate), 0)) AS smd,
+       (mean_treated - mean_control)
+       / sqrt(nullif(max(v1) FILTER (stage = 'before') OVER (PARTITION BY covariate), 0)) AS smd,
        v1 / nullif(v0, 0) AS variance_ratio
 FROM moments

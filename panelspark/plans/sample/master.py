@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.parsing import clean_id, region_of
 from panelspark.plans.municipalities.covariates import build_covariates, store_covariate_table
 from panelspark.plans.municipalities.homicides import clean_homicide_rates, read_homicide_export
-from panelspark.plans.payments.adoption import assign_treatment, store_adoption_treatment
+from panelspark.plans.payments.adoption import NAMES, assign_treatment, store_adoption_treatment
 from panelspark.plans.workspace import Workspace
 from panelspark.sources.scratch import materialize
 
@@ -30,8 +30,8 @@ def assemble_master(treatment: DataFrame, covariates: DataFrame, homicides: Data
 
 
 def build_master(workspace: Workspace) -> DataFrame:
-    """The master file from the raw tables, materialized for the several reads that follow."""
-    treatment = assign_treatment(workspace.raw("payment_months"), workspace.raw("municipal_population"))
+    """The master file from the raw tables, materialized for the reads that follow, none of which needs the names."""
+    treatment = assign_treatment(workspace.raw("payment_months").drop(*NAMES), workspace.raw("municipal_population"))
     homicides = clean_homicide_rates(workspace.raw("homicide_rates"))
     return materialize(assemble_master(treatment, build_covariates(workspace), homicides))
 

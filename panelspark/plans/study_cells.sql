@@ -1,2 +1,3 @@
 SELECT setor, ano::INT AS ano
-FROM unnest(['Agro', 'Industria', 'Servicos', 'Setor Publico', 'Total']) AS sectors(setor), range(2016, 2025) AS years(ano)
+FROM unnest(['Agro', 'Industria', 'Servicos', 'Setor Publico', 'Total']) AS sectors(setor),
+     range(2016, 2025) AS years(ano)

@@ -107,6 +107,14 @@ def test_optimal_pairs_between_tight_clusters_of_unequal_size(spark):
     assert len(pairs) == 200 and pairs.distance.sum() <= 1.01 * brute_force.least_total(cost)
 
 
+def test_optimal_pairs_ignore_row_order_and_rounding_noise(spark):
+    units = make_units(900, seed=5)
+    noise = np.random.default_rng(0).normal(0, 1e-15, (len(units), 3))
+    noisy = units.assign(position=(units.position.tolist() + noise).tolist()).iloc[::-1]
+    once, again = (optimal_pairs(spark.createDataFrame(table, UNIT_SCHEMA)) for table in (units, noisy))
+    assert rows_of(once, "seeker_id", "target_id") == rows_of(again, "seeker_id", "target_id")
+
+
 def test_optimal_pairs_find_a_total_of_zero(spark):
     twins = [("a", f"{side}{i}", float(i % 3)) for side in "tu" for i in range(9)]
     units = on_a_line(spark, *twins, ("a", "u9", 0.001))
