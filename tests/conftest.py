@@ -1,8 +1,8 @@
 import pytest
 
 from panelspark.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import data_dir
+from tests.toy_study import write_toy_study
 
 
 @pytest.fixture(scope="session")
@@ -15,3 +15,9 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session", params=["toy", "sf0.01"])
+def study(request, tmp_path_factory) -> str:
+    """A folder of raw tables: a small one full of odd rows, and then the shared test data."""
+    return write_toy_study(tmp_path_factory.mktemp("toy")) if request.param == "toy" else data_dir(request.param)

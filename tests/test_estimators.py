@@ -21,8 +21,8 @@ from tests import brute_force
 from tests.support import data_dir, rows_of, run_duckdb
 
 
-def stated(name: str) -> pd.DataFrame:
-    return run_duckdb(statement(name), data_dir("sf0.01")).to_pandas()
+def stated(name: str, study: str) -> pd.DataFrame:
+    return run_duckdb(statement(name), study).to_pandas()
 
 
 def changes_of(spark, units):
@@ -33,8 +33,8 @@ def changes_of(spark, units):
 
 
 @pytest.fixture(scope="module")
-def county_changes() -> pd.DataFrame:
-    changes = stated("county_changes").query("own_cohort == 0 or own_cohort == cohort")
+def county_changes(study) -> pd.DataFrame:
+    changes = stated("county_changes", study).query("own_cohort == 0 or own_cohort == cohort")
     peers = changes.groupby(["cohort", "ano", "arm"]).change
     centred = (changes.change - peers.transform("mean")) / peers.transform("size")
     return changes.assign(influence=(2 * changes.arm - 1) * centred, treated=changes.arm == 1, x=changes.lpop)
@@ -54,9 +54,9 @@ def test_group_time_effects_by_hand(spark):
     ]
 
 
-def test_doubly_robust_effects_equal_plain_fits(spark, county_changes):
+def test_doubly_robust_effects_equal_plain_fits(spark, study, county_changes):
     cells = county_changes.dropna(subset="x").groupby(["cohort", "ano"])
-    found = rows_of(counties.doubly_robust_effects(spark, data_dir("sf0.01")))
+    found = rows_of(counties.doubly_robust_effects(spark, study))
     assert found == [
         (*key, cell.treated.sum(), (~cell.treated).sum(), pytest.approx(brute_force.doubly_robust(cell), abs=1e-9))
         for key, cell in cells
@@ -81,22 +81,22 @@ def test_doubly_robust_effects_are_null_without_a_finite_fit(spark, treated_x, c
     assert att == (pytest.approx(brute_force.doubly_robust(cell)) if has_fit else None)
 
 
-def test_bootstrap_bands_agree_with_a_large_plain_bootstrap(spark, county_changes):
+def test_bootstrap_bands_agree_with_a_large_plain_bootstrap(spark, study, county_changes):
     influence = influence_matrix(county_changes).to_numpy()
     draws = np.random.default_rng(0).choice([-1.0, 1.0], (20_000, len(influence))) @ influence
     low, high = np.percentile(np.abs(draws / np.linalg.norm(influence, axis=0)).max(axis=1), [92, 98])
 
-    bands = counties.effect_bootstrap_bands(spark, data_dir("sf0.01")).toPandas()
+    bands = counties.effect_bootstrap_bands(spark, study).toPandas()
     assert len(bands) == influence.shape[1] and bands.crit.nunique() == 1
     assert low < bands.crit[0] < high
     np.testing.assert_allclose(bands.se_boot, bands.se, rtol=0.15)
     np.testing.assert_allclose(bands.band_high - bands.att, bands.crit * bands.se_boot)
 
 
-def test_the_pretrend_test_equals_a_dense_wald_test(spark, county_changes):
+def test_the_pretrend_test_equals_a_dense_wald_test(spark, study, county_changes):
     influence = influence_matrix(county_changes.query("ano < cohort"))
-    effects = stated("group_time_effects").set_index(["cohort", "ano"]).att
-    tests = rows_of(counties.pretrend_test(spark, data_dir("sf0.01")), "cohort", "degrees", "wald")
+    effects = stated("group_time_effects", study).set_index(["cohort", "ano"]).att
+    tests = rows_of(counties.pretrend_test(spark, study), "cohort", "degrees", "wald")
 
     assert [cohort for cohort, _, _ in tests] == [0, *influence.columns.unique("cohort")]
     for cohort, degrees, wald in tests:
@@ -135,11 +135,11 @@ def test_fixed_effects_that_absorb_the_treatment_give_null(spark, treatment):
     assert rows_of(two_way_fixed_effects(panel, "unit", "period", "y", F.expr(treatment))) == [(None, None, 6, 17)]
 
 
-def test_the_comparisons_average_to_the_fixed_effects_estimate(spark):
-    comparisons = counties.twfe_decomposition(spark, data_dir("sf0.01")).toPandas()
+def test_the_comparisons_average_to_the_fixed_effects_estimate(spark, study):
+    comparisons = counties.twfe_decomposition(spark, study).toPandas()
     assert set(comparisons.control_kind) == {"never_treated", "not_yet_treated", "already_treated"}
     assert comparisons.weight.sum() == pytest.approx(1)
-    assert comparisons.weight @ comparisons.estimate == pytest.approx(stated("twfe_effect").beta[0], abs=1e-10)
+    assert comparisons.weight @ comparisons.estimate == pytest.approx(stated("twfe_effect", study).beta[0], abs=1e-10)
 
 
 def test_poisson_effects_equal_a_regression_on_dummies(spark):
@@ -198,9 +198,9 @@ def test_sign_flips_approach_the_exact_test_under_any_partitioning(spark):
         assert p_value == pytest.approx(np.mean(np.abs(totals) >= abs(sum(gaps[name])) - 1e-9), abs=0.03)
 
 
-def test_the_permutation_test_is_of_the_main_estimate(spark):
-    main = stated("matched_did_by_sector").query("outcome == 'firms'").sort_values("setor")
-    tests = matched.matched_permutation_test(spark, data_dir("sf0.01")).toPandas().sort_values("setor")
+def test_the_permutation_test_is_of_the_main_estimate(spark, study):
+    main = stated("matched_did_by_sector", study).query("outcome == 'firms'").sort_values("setor")
+    tests = matched.matched_permutation_test(spark, study).toPandas().sort_values("setor")
     assert list(tests.n_pairs) == list(main.n_treated) and tests.p_value.between(0, 1).all()
     np.testing.assert_allclose(tests.att, main.att, atol=1e-12)
 
@@ -224,7 +224,7 @@ def test_planted_effects_are_recovered_for_held_out_units_despite_confounding(sp
     assert learn_effects(table.where("arm = 1"), "id", "arm", "change", ["jobs"]).dropna().isEmpty()
 
 
-def test_every_municipality_gets_a_predicted_effect(spark):
-    model = municipal.municipal_effect_model(spark, data_dir("sf0.01")).toPandas()
-    assert sorted(model.id_municipio) == sorted(stated("matching_master").id_municipio)
+def test_every_municipality_gets_a_predicted_effect(spark, study):
+    model = municipal.municipal_effect_model(spark, study).toPandas()
+    assert sorted(model.id_municipio) == sorted(stated("matching_master", study).id_municipio)
     assert np.isfinite(model.predicted_effect).all() and model.predicted_effect.std() > 0

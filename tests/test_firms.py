@@ -152,3 +152,15 @@ def test_repeating_rows_in_another_order_changes_no_estimate(spark, tmp_path):
     doubled = write_raw(tmp_path, firm_sites=sites.union(sites).repartition(5))
     once, twice = (approx_distinct_firms(spark, source).drop("n_sites") for source in (data_dir("sf0.1"), doubled))
     assert rows_of(once) == rows_of(twice)
+
+
+def test_a_firm_in_several_groups_counts_once_in_their_total(spark, tmp_path):
+    rows = [(1, "SP", "01"), (1, "SP", "01"), (1, None, None), (2**40, "SP", "")]
+    source = write_raw(tmp_path, firm_sites=raw_table(spark, "firm_sites", "cnpj_basico uf cnae", rows))
+    assert rows_of(approx_distinct_firms(spark, source).where("setor != 'Servicos'")) == [
+        ("SP", "Agro", 2, 1),
+        ("SP", "Total", 3, 2),
+        ("Total", "Agro", 2, 1),
+        ("Total", "Total", 4, 2),
+        ("unknown", "Total", 1, 1),
+    ]

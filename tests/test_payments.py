@@ -11,6 +11,7 @@ from panelspark.plans.payments.months import payment_month_gaps, upsert_fetch
 from panelspark.plans.payments.responses import annual_totals, parse_responses, payments_ingest, typed_records
 from panelspark.plans.statements import statement
 from tests.support import data_dir, raw_table, rows_of, run_duckdb, write_raw
+from tests.toy_study import write_toy_study
 
 EARLY, LATE = datetime(2021, 1, 1), datetime(2021, 2, 1)
 
@@ -48,13 +49,15 @@ def test_members_of_another_type_are_null_and_positions_count_all_elements(spark
         3, null, [{"Valor": 1}],
         {"MunicipioIBGE": "12", "SiglaUF": 5, "Quantidade": 1.0, "Valor": "NaN"},
         {"municipioibge": 12, "SiglaUF": ["SP"], "Quantidade": true, "Valor": 1.5e2},
-        {"Quantidade": 99999999999999999999, "SiglaUF": "", "Valor": 0.10}
+        {"Quantidade": 99999999999999999999, "SiglaUF": "", "Valor": 0.10},
+        {"Valor": true}, {"Valor": [1]}, {"Valor": {"Valor": 1}}, {"Valor": null}
     ]}"""
     assert rows_of(typed_records(parse_responses(responses(spark, [body]))).drop("response_id", "data_base")) == [
         (0, 12, " sp", 5_000_000_000, 7.0),
         (4, None, None, None, None),
         (5, None, None, None, 150.0),
         (6, None, "", None, 0.1),
+        *((position, None, None, None, None) for position in range(7, 11)),
     ]
 
 
@@ -116,10 +119,12 @@ def test_an_older_fetch_never_replaces_a_newer_one(spark, tmp_path, order):
     assert rows_of(spark.read.parquet(f"{tmp_path}/unidentified"), "fetch", "qt_pagadorpf") == [("a", 1)]
 
 
-def test_approximate_cutoffs_lie_at_their_quantiles(spark):
-    towns = run_duckdb(statement("adoption_treatment"), data_dir("sf0.1"))
+@pytest.mark.parametrize("scale", ["toy", "sf0.1"])
+def test_approximate_cutoffs_lie_at_their_quantiles(spark, tmp_path, scale):
+    source = write_toy_study(tmp_path) if scale == "toy" else data_dir(scale)
+    towns = run_duckdb(statement("adoption_treatment"), source)
     values = towns["intensidade_relativa"].drop_null().to_numpy()
-    cutoffs = rows_of(approx_treatment_cutoffs(spark, data_dir("sf0.1")))
+    cutoffs = rows_of(approx_treatment_cutoffs(spark, source))
     assert len(cutoffs) == 6
     for k, side, n, cutoff in cutoffs:
         share = 1 / k if side == "control" else 1 - 1 / k

@@ -36,9 +36,9 @@ def paired(master, **options):
 
 
 @pytest.fixture(scope="module")
-def sample() -> pd.DataFrame:
+def sample(study) -> pd.DataFrame:
     """The matching sample of the test data as a table of units, with its propensity scores."""
-    rows = run_duckdb(statement("matching_samples"), data_dir("sf0.01")).to_pandas().query("cut == 'quintil'")
+    rows = run_duckdb(statement("matching_samples"), study).to_pandas().query("cut == 'quintil'")
     x, treated = rows[list(COVARIATES)].to_numpy(), rows.arm.to_numpy() == 1
     score = brute_force.logistic((x - x.mean(0)) / x.std(0, ddof=1), treated, ridge=1)
     position = brute_force.whitened(x, treated).tolist()
@@ -101,8 +101,8 @@ def test_the_population_job_needs_its_query_file(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_propensity_scores_equal_a_plain_fit(spark, sample):
-    scores = propensity_scores(spark, data_dir("sf0.01")).toPandas().sort_values("id_municipio")
+def test_propensity_scores_equal_a_plain_fit(spark, study, sample):
+    scores = propensity_scores(spark, study).toPandas().sort_values("id_municipio")
     np.testing.assert_allclose(scores.score, sample.score, atol=1e-9)
     assert scores.score.sum() == pytest.approx(sample.seeker.sum(), abs=1e-8)
     for arm, own in scores.groupby("treat_quintil"):
@@ -110,15 +110,15 @@ def test_propensity_scores_equal_a_plain_fit(spark, sample):
         assert list(own.in_support) == list(own.score.between(other.min(), other.max()))
 
 
-def test_matching_within_a_propensity_caliper_equals_brute_force(spark, sample):
+def test_matching_within_a_propensity_caliper_equals_brute_force(spark, study, sample):
     gauged = sample.assign(gauge=[[score] for score in sample.score / (0.25 * sample.score.std())])
-    pairs = match_propensity_caliper(spark, data_dir("sf0.01")).toPandas().sort_values("treated_id")
+    pairs = match_propensity_caliper(spark, study).toPandas().sort_values("treated_id")
     assert list(zip(pairs.treated_id, pairs.control_id)) == brute_force.greedy(brute_force.all_edges(gauged))
     np.testing.assert_allclose(pairs.score_control, sample.set_index("id").score[pairs.control_id], atol=1e-9)
 
 
-def test_optimal_matching_lists_all_treated_and_nearly_reaches_the_optimum(spark, sample):
-    pairs = match_optimal(spark, data_dir("sf0.01")).toPandas()
+def test_optimal_matching_lists_all_treated_and_nearly_reaches_the_optimum(spark, study, sample):
+    pairs = match_optimal(spark, study).toPandas()
     assert sorted(pairs.treated_id) == list(sample.id[sample.seeker])
     assert pairs.control_id.dropna().is_unique
     all_edges = brute_force.all_edges(sample)
@@ -131,9 +131,9 @@ def test_optimal_matching_lists_all_treated_and_nearly_reaches_the_optimum(spark
         assert found.distance.sum() <= 1.01 * brute_force.least_total(cost.to_numpy())
 
 
-def test_approximate_controls_are_close_to_the_nearest(spark, sample):
+def test_approximate_controls_are_close_to_the_nearest(spark, study, sample):
     best = brute_force.all_edges(sample).groupby("seeker_id").distance.min()
-    found = approx_nearest_controls(spark, data_dir("sf0.01")).toPandas().set_index("treated_id").sort_index()
+    found = approx_nearest_controls(spark, study).toPandas().set_index("treated_id").sort_index()
     assert found.distance.between(best - 1e-9, 1.1 * best).all()
 
 
