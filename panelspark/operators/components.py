@@ -2,11 +2,12 @@
 
 from itertools import count
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.sources.scratch import materialize, scratch_tables
+from panelspark.sources.scratch import counted, materialize, scratch_tables
 
 TASK_LINKS = 1_000_000
 
@@ -16,13 +17,14 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
 
     Each step merges every node into the neighbour that comes first in a freshly hashed order. That removes a
     constant share of the nodes, however long their chains are. The last ``task_links`` links go to one task.
+    The label is one of the component's own nodes.
     """
     with scratch_tables(links.sparkSession) as keep:
         merges = []
         for step in count():
             ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-            links = keep(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
-            if links.count() <= task_links:
+            links, n_links = counted(links.where(F.col("a") != F.col("b")).select(*ends).distinct(), keep)
+            if n_links <= task_links:
                 break
             first = F.least(*(F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("node")) for end in "ab"))
             candidates = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
@@ -32,21 +34,30 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
                 links = renamed.withColumn(end, F.col("into")).drop("into")
 
         node_type = links.dtypes[0][1]
-        labels = links.groupBy().applyInPandas(_label_components, f"node {node_type}, component {node_type}")
+        labels = links.groupBy().applyInArrow(_label_components, f"node {node_type}, component {node_type}")
         for merge in reversed(merges):
-            inherited = merge.join(labels.withColumnRenamed("node", "into"), "into", "left")
-            labels = keep(inherited.select("node", F.coalesce("component", "into").alias("component")))
+            inherited = merge.join(keep(labels).withColumnRenamed("node", "into"), "into", "left")
+            labels = inherited.select("node", F.coalesce("component", "into").alias("component"))
         return materialize(labels)
 
 
-def _label_components(links: pd.DataFrame) -> pd.DataFrame:
-    parent = {}
+def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add links to a union-find forest in which every node points straight at the least node of its set."""
+    roots = roots.copy()
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+    return roots
 
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = node = parent[parent[node]]
-        return node
 
-    for a, b in zip(links["a"], links["b"]):
-        parent[root(a)] = root(b)
-    return pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
+def local_components(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ends of links that fit in memory, and the least node that each of them reaches."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    return nodes, nodes[unite(np.arange(len(nodes)), ends[: len(a)], ends[len(a) :])]
+
+
+def _label_components(links: pa.Table) -> pa.Table:
+    labels = local_components(links["a"].to_numpy(), links["b"].to_numpy())
+    return pa.table([pa.array(column, links["a"].type) for column in labels], ["node", "component"])

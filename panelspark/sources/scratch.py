@@ -10,29 +10,31 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache, wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from panelspark.errors import PanelsparkError
+from panelspark.session import releasing_shuffles
 from panelspark.sources import filesystem
 
 Keep = Callable[[DataFrame], DataFrame]
 
 # Names this process's own corner of the shared folder.
 _RUN_FOLDER = f"panelspark-{uuid.uuid4().hex}"
+_scope: ContextVar[Keep | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share. Only a local session may fall back on a temporary one."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    """The folder that all executors share. A local session without one gets a folder that ends with the process."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise PanelsparkError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="panelspark-"))
-    return context.getCheckpointDir()
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise PanelsparkError("Set spark.checkpoint.dir to a folder that all executors share")
+    return _local_folder().name
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -41,30 +43,86 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them without their lineage."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, "materialized/table"))
+    """Compute ``rows`` once and return them without their lineage. They last as long as the ``scratch_scope``."""
+    keep = _scope.get()
+    return keep(rows) if keep else _write_and_read(rows, new_folder(rows.sparkSession, "materialized/table"))
+
+
+def measured(rows: DataFrame, keep: Keep = materialize, **figures: Column) -> tuple[DataFrame, dict]:
+    """Materialize ``rows``, and take aggregate ``figures`` of them during the write."""
+    observation = Observation()
+    kept = keep(rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
+    return kept, observation.get
+
+
+def counted(rows: DataFrame, keep: Keep = materialize) -> tuple[DataFrame, int]:
+    """Materialize ``rows``, and count them during the write."""
+    kept, figures = measured(rows, keep, n_rows=F.count("*"))
+    return kept, figures["n_rows"]
 
 
 def discard_materialized(spark: SparkSession) -> None:
-    """Remove the tables that ``materialize`` wrote in this process. Call it once all results are stored."""
+    """Remove the tables that this process materialized outside any scope. Call it once all results are stored."""
     _remove(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}/materialized")
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """Yield a form of ``materialize`` whose tables are removed when the block ends."""
+    with scratch_folder(spark) as folder:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Yield a new shared path, and remove whatever was written under it when the block ends."""
     folder = new_folder(spark, "scratch")
     try:
-        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield folder
     finally:
         _remove(spark, folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove all that is materialized in this block when it ends. Store or collect results inside it."""
+    with scratch_tables(spark) as keep, _materializing_by(keep):
+        yield
+
+
+def cleans_up(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a job leave nothing behind but its result: that is written, and its intermediate tables are removed."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        with scratch_tables(spark) as keep:
+            with _materializing_by(keep):
+                result = job(spark, *args, **kwargs)
+            return materialize(result)
+
+    return run
+
+
+@contextmanager
+def _materializing_by(keep: Keep) -> Iterator[None]:
+    token = _scope.set(keep)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="panelspark-", ignore_cleanup_errors=True)
+
+
 def _remove(spark: SparkSession, own_folder: str) -> None:
     files, location = filesystem.resolve(spark, own_folder)
     files.delete(location, True)
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, mode="errorifexists")
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path, mode="errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
