@@ -39,6 +39,11 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.range(1, numPartitions=1).select(F.inline(records))
 
 
+def broadcast_if_small(table: DataFrame, size: int, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Ask for a broadcast of a table whose measured ``size`` is within ``limit``. A larger one is shuffled."""
+    return F.broadcast(table) if size <= limit else table
+
+
 def prefilter(rows: DataFrame, keys: DataFrame, n_keys: int, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Drop at the scan the rows that a later inner join to the ``n_keys`` ``keys`` would drop anyway.
 

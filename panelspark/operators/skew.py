@@ -6,42 +6,85 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.functions.numeric import constant
-from panelspark.sources.scratch import Keep, materialize
+from panelspark.operators.bounded import broadcast_if_small
+from panelspark.sources.scratch import Keep, counted, materialize
 
 BLOCK_COLUMNS = ("left_part", "right_part")
 
 ROWS_PER_SALT = 50_000
-MAX_SALTED_KEYS = 100
 _SAMPLED_PER_SALT = 50
 
 
-def count_salts(rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> dict[int, int]:
-    """How many ways to split each of the hottest keys, by the key's hash, as judged from a sample.
+class Salts:
+    """A table of all hot keys, with the number of ways in which each is split.
 
-    The answer only spreads work, and never changes a result. Further hot keys are left to adaptive execution.
+    It only spreads work, and never changes a result. Adaptive execution cannot take its place: that judges skew
+    by bytes, and so misses a hot key whose rows compress well or multiply in a join.
     """
+
+    def __init__(self, sizes: DataFrame, keys: Sequence[str], n_rows: Column, rows_per_salt: int = ROWS_PER_SALT):
+        """``sizes`` has at most one row per key, from which ``n_rows`` gives that key's size."""
+        self.keys = list(keys)
+        hot = sizes.select(*keys, F.ceil(n_rows / rows_per_salt).alias("_salts")).where("_salts > 1")
+        self.table, self.n_hot = counted(hot.dropna(subset=self.keys))
+
+    def __bool__(self) -> bool:
+        return self.n_hot > 0
+
+    def deal(self, rows: DataFrame, spread: Column) -> DataFrame:
+        """Add the ``_salt`` that the number ``spread`` picks for each row."""
+        return self._marked(rows).withColumn("_salt", F.pmod(spread, F.col("_salts"))).drop("_salts")
+
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every ``_salt`` of its key."""
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+        return self._marked(rows).withColumn("_salt", every_salt).drop("_salts")
+
+    def presummed(self, rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+        """Sum the ``measures`` of the hot keys' rows over all other columns. Other rows pass without a shuffle."""
+        marked = self._marked(rows)
+        hot, ordinary = (marked.where(side).drop("_salts") for side in ("_salts > 1", "_salts = 1"))
+        return ordinary.unionByName(summed(hot, measures))
+
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        return rows.join(broadcast_if_small(self.table, self.n_hot), self.keys, "left").fillna({"_salts": 1})
+
+
+def count_salts(rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> Salts:
+    """The hot keys of ``rows``, as judged from a sample."""
     share = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)
-    sample = rows.select(*keys).sample(share, seed=0)
-    salts = sample.groupBy(F.xxhash64(*keys)).agg(F.ceil(F.count("*") / (share * rows_per_salt)).alias("salts"))
-    return dict(salts.where("salts > 1").orderBy(F.desc("salts")).take(MAX_SALTED_KEYS))
+    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg(F.count("*").alias("_sampled"))
+    return Salts(sizes, keys, F.col("_sampled") / share, rows_per_salt)
+
 
+def summed(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The sums of ``measures`` over all other columns."""
+    others = [name for name in rows.columns if name not in measures]
+    return rows.groupBy(*others).agg(*(F.sum(name).alias(name) for name in measures))
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salts: dict[int, int], spread: Column, how: str = "inner"
-) -> DataFrame:
-    """An inner or left join in which the rows of a key in ``count_salts`` are dealt out by the number ``spread``.
 
-    Adaptive execution judges skew by bytes, and so misses a hot key whose rows compress well or multiply in the
-    join. The lookup's rows for such a key are repeated for each salt, so it must have few rows per key.
+def salted_join(rows: DataFrame, lookup: DataFrame, salts: Salts, spread: Column, how: str = "inner") -> DataFrame:
+    """An inner or left join on the keys of ``salts``, in which a hot key's rows are dealt out by ``spread``.
+
+    The lookup's rows for such a key are repeated for each salt, so it must have few rows per key.
     """
     if not salts:
-        return rows.join(lookup, list(keys), how)
-    by_hash = F.map_from_arrays(*(constant(list(part), "array<bigint>") for part in zip(*salts.items())))
-    key_hash = F.xxhash64(*(F.col(key).cast(dict(rows.dtypes)[key]) for key in keys))
-    n_salts = F.coalesce(F.try_element_at(by_hash, key_hash), F.lit(1))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return rows.withColumn("_salt", F.pmod(spread, n_salts)).join(repeated, [*keys, "_salt"], how).drop("_salt")
+        return rows.join(lookup, salts.keys, how)
+    return salts.deal(rows, spread).join(salts.repeat(lookup), [*salts.keys, "_salt"], how).drop("_salt")
+
+
+def join_sums(rows: DataFrame, lookup: DataFrame, measures: Sequence[str], salts: Salts, spread: Column) -> DataFrame:
+    """``salted_join`` of two large tables, each of which is first ``summed`` over its own ``measures``.
+
+    Where most keys have a row or two, summing before the shuffle would save nothing and cost a second one. So each
+    side is shuffled once, by the join's keys, and summed there. Only hot keys are summed beforehand as well.
+    """
+    own, other = ([name for name in measures if name in side.columns] for side in (rows, lookup))
+    keys = salts.keys
+    if salts:
+        rows, lookup = salts.deal(salts.presummed(rows, own), spread), salts.repeat(salts.presummed(lookup, other))
+        keys = [*keys, "_salt"]
+    return summed(rows.repartition(*keys), own).join(summed(lookup.repartition(*keys), other), keys).drop("_salt")
 
 
 def split_hot_keys(

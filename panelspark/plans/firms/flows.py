@@ -16,7 +16,7 @@ from panelspark.functions.numeric import flag, or_zero, total
 from panelspark.functions.periods import date_number, event_date, year_of_date
 from panelspark.functions.sectors import DEFAULT_TO_SERVICES, leading_division
 from panelspark.operators.panel import running_sum
-from panelspark.operators.skew import count_salts, salted_join
+from panelspark.operators.skew import count_salts, join_sums, summed
 from panelspark.plans.design import STUDY_YEARS
 from panelspark.plans.workspace import Workspace
 
@@ -35,38 +35,37 @@ def site_sector() -> Column:
     return DEFAULT_TO_SERVICES.classify(leading_division(F.col("cnae")))
 
 
-def count_events(
+def spell_events(
     spells: DataFrame, period: str = "ano", period_of: Callable[[Column], Column] = year_of_date, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Entries and exits per firm and period. A start and an end count independently of each other."""
+    """One row for each entry and each exit, with its firm and period. The two count independently of each other."""
     start, end = (period_of(event_date(F.col(date))).alias(period) for date in ("data_ini", "data_fim"))
-    events = spells.select("cnpj_basico", *by, F.posexplode(F.array(start, end)).alias("is_exit", period))
-    return (
-        events.where(F.col(period).isNotNull())
-        .groupBy("cnpj_basico", *by, period)
-        .agg(F.sum(1 - F.col("is_exit")).alias("entradas"), F.sum("is_exit").alias("saidas"))
-    )
+    events = spells.select("cnpj_basico", *by, F.posexplode(F.array(start, end)).alias("saidas", period))
+    return events.where(F.col(period).isNotNull()).withColumn("entradas", 1 - F.col("saidas"))
 
 
-def count_sites(sites: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``n_sites`` per firm and ``by``, which may name ``setor``. Sites without a municipality never count."""
+def with_sites(facts: DataFrame, measures: Sequence[str], sites: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each firm's summed ``facts`` beside its ``n_sites`` per ``by``, which may name ``setor``.
+
+    Either table is shuffled once. A chain still has a row for every municipality that it is in, so hot firms are
+    split by ``by``. Sites without a municipality never count.
+    """
     located = sites.where(F.col("mun").isNotNull()).withColumn("setor", site_sector())
-    return located.groupBy("cnpj_basico", *by).agg(F.count("*").alias("n_sites"))
+    located = located.select("cnpj_basico", *by, F.lit(1).alias("n_sites"))
+    salts = count_salts(sites.select("cnpj_basico").union(facts.select("cnpj_basico")), ["cnpj_basico"])
+    return join_sums(located, facts, [*measures, "n_sites"], salts, F.xxhash64(*by))
 
 
 def count_flows(events: DataFrame, sites: DataFrame, keys: Sequence[str] = FLOW_KEYS) -> DataFrame:
-    """Entries and exits by ``keys``, which include ``mun``. A firm's ``count_events`` count once per site."""
-    site_counts = count_sites(sites, [key for key in keys if key not in events.columns])
-    weighted = [F.sum(F.col(flow) * F.col("n_sites")).alias(flow) for flow in FLOWS]
-    # A chain still has a row for every municipality that it is in, so the largest chains are split by municipality.
-    salts = count_salts(sites, ["cnpj_basico"])
-    return salted_join(site_counts, events, ["cnpj_basico"], salts, F.xxhash64("mun")).groupBy(*keys).agg(*weighted)
+    """Entries and exits by ``keys``, which include ``mun``. A firm's ``spell_events`` count once per site."""
+    firms = with_sites(events, FLOWS, sites, [key for key in keys if key not in events.columns])
+    return firms.groupBy(*keys).agg(*(F.sum(F.col(flow) * F.col("n_sites")).alias(flow) for flow in FLOWS))
 
 
 @contextmanager
 def resident_events(registry: DataFrame) -> Iterator[DataFrame]:
-    """The members' ``count_events``, cached by firm, so that many batches of sites can join them without a shuffle."""
-    events = count_events(members(registry)).repartition("cnpj_basico").sortWithinPartitions("cnpj_basico").persist()
+    """The members' summed events, cached by firm, so that many batches of sites can join them without a shuffle."""
+    events = summed(spell_events(members(registry)), FLOWS).repartition("cnpj_basico").persist()
     try:
         yield events
     finally:
@@ -75,7 +74,7 @@ def resident_events(registry: DataFrame) -> Iterator[DataFrame]:
 
 def yearly_flows(workspace: Workspace) -> DataFrame:
     """The members' entries and exits by municipality, sector and year, from the raw tables."""
-    return count_flows(count_events(members(workspace.raw("firm_registry"))), workspace.raw("firm_sites"))
+    return count_flows(spell_events(members(workspace.raw("firm_registry"))), workspace.raw("firm_sites"))
 
 
 def with_stock(flows: DataFrame, series: Sequence[str] = ("mun", "setor"), time: str = "ano") -> DataFrame:
@@ -111,8 +110,7 @@ def firm_flows_counting_rules(spark: SparkSession, source_dir: str) -> DataFrame
     """
     workspace = Workspace(spark, source_dir)
     registry = workspace.raw("firm_registry").withColumn("is_member", flag(F.col("opcao_mei").isin(*MEMBER_FLAGS)))
-    events = count_events(registry, by=["is_member"])
-    firms = count_sites(workspace.raw("firm_sites"), ["setor"]).join(events, "cnpj_basico")
+    firms = with_sites(spell_events(registry, by=["is_member"]), FLOWS, workspace.raw("firm_sites"), ["setor"])
 
     is_member, n_sites = F.col("is_member"), F.col("n_sites")
     rules = {
@@ -145,12 +143,10 @@ def firm_cohort_survival(spark: SparkSession, source_dir: str, years: range = ST
         .withColumn("ano_ini", year_of_date(event_date(F.col("data_ini"))))
         .withColumn("ano_fim", year_of_date(event_date(F.col("data_fim"))))
         .where(entry.between(years[0], years[-1]) & F.coalesce(end >= entry, F.lit(True)))
-        .groupBy("cnpj_basico", "ano_ini", "ano_fim")
-        .agg(F.count("*").alias("n_spells"))
+        .select("cnpj_basico", "ano_ini", "ano_fim", F.lit(1).alias("n_spells"))
     )
     lifetimes = (
-        count_sites(workspace.raw("firm_sites"), ["setor"])
-        .join(spells, "cnpj_basico")
+        with_sites(spells, ["n_spells"], workspace.raw("firm_sites"), ["setor"])
         .groupBy("setor", "ano_ini", "ano_fim")
         .agg(F.sum(F.col("n_spells") * F.col("n_sites")).alias("n"))
     )

@@ -10,7 +10,7 @@ from panelspark.functions.parsing import UNREADABLE_ID, id_from_number, id_from_
 from panelspark.functions.periods import event_date
 from panelspark.functions.sectors import DEFAULT_TO_SERVICES, MERGED_SERVICES, STRICT, leading_division
 from panelspark.operators.panel import stack
-from panelspark.operators.skew import count_salts, salted_join
+from panelspark.operators.skew import ROWS_PER_SALT, Salts, salted_join
 from panelspark.plans.employment.extracts import JOBS
 from panelspark.plans.firms.flows import MEMBER_FLAGS
 from panelspark.plans.workspace import Workspace
@@ -55,24 +55,32 @@ def site_checks() -> dict[str, Column]:
 def failing_firm_rows(registry: DataFrame, sites: DataFrame, municipalities: DataFrame) -> DataFrame:
     """The rows of both registries that fail a check, with their ``source_table`` and ``failed_checks``.
 
-    Checks across rows are first reduced to tables of just the offending keys. Those are written out, so that
-    Spark can broadcast them if they turn out small.
+    Checks across rows are first reduced to tables of just the offending keys and the hot ones. Those are written
+    out, so that Spark can broadcast them if they turn out small, and their counts tell how far to split a hot key.
     """
+    is_hot = F.col("n_sites") > ROWS_PER_SALT
     rows_per_firm = stack([registry.selectExpr("cnpj_basico", "true AS is_registry"), sites.select("cnpj_basico")])
-    unusual_firms = materialize(
+    firms = materialize(
         rows_per_firm.groupBy("cnpj_basico")
         .agg(F.count("is_registry").alias("n_registered"), F.count_if(F.col("is_registry").isNull()).alias("n_sites"))
-        .where((F.col("n_registered") != 1) | (F.col("n_sites") == 0))
+        .where((F.col("n_registered") != 1) | (F.col("n_sites") == 0) | is_hot)
     )
     # Wrapped in a struct, a null site number equals another.
     keyed_sites = sites.withColumn("site", F.struct("cnpj_basico", "cnpj_ordem"))
     repeated_sites = materialize(keyed_sites.groupBy("site").agg(F.count("*").alias("n_copies")).where("n_copies > 1"))
-    known_places = municipalities.select(F.col("id_municipio_rf").alias("mun"))
-    unknown_places = materialize(sites.select("mun").distinct().join(known_places, "mun", "left_anti"))
+    known_places = municipalities.select(F.col("id_municipio_rf").alias("mun"), F.lit(True).alias("is_known"))
+    places = materialize(
+        sites.groupBy("mun")
+        .agg(F.count("*").alias("n_sites"))
+        .join(known_places.distinct(), "mun", "left")
+        .where(F.col("is_known").isNull() | is_hot)
+        .select("mun", F.col("n_sites").alias("n_in_place"), F.col("is_known").isNull().alias("is_unknown"))
+    )
 
-    unknown_places = unknown_places.withColumn("is_unknown", F.lit(True))
-    marked_sites = _marked(keyed_sites, cnpj_basico=unusual_firms, site=repeated_sites, mun=unknown_places)
-    marked_registry = _marked(registry, cnpj_basico=unusual_firms)
+    marked_registry = _marked(registry, firms, "cnpj_basico", "n_registered")
+    marked_sites = _marked(keyed_sites, firms, "cnpj_basico", "n_sites")
+    marked_sites = _marked(marked_sites, repeated_sites, "site", "n_copies")
+    marked_sites = _marked(marked_sites, places, "mun", "n_in_place")
     return stack(
         [
             _failing(marked_registry, "firm_registry", registry_checks(), registry.columns),
@@ -145,15 +153,13 @@ def sector_rule_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _marked(rows: DataFrame, **markers: DataFrame) -> DataFrame:
-    """Left-join each table of markers on the column that names it.
+def _marked(rows: DataFrame, markers: DataFrame, key: str, n_rows: str) -> DataFrame:
+    """Left-join ``markers``, whose column ``n_rows`` counts the rows of each key.
 
     The rows of a hot key may be exact copies, which no hash tells apart, so they are spread by input split.
     """
-    marked = rows.withColumn("split", F.spark_partition_id())
-    for key, table in markers.items():
-        marked = salted_join(marked, table, [key], count_salts(rows, [key]), F.col("split"), "left")
-    return marked
+    rows = rows if "split" in rows.columns else rows.withColumn("split", F.spark_partition_id())
+    return salted_join(rows, markers, Salts(markers, [key], F.col(n_rows)), F.col("split"), "left")
 
 
 def _failing(rows: DataFrame, source: str, checks: Mapping[str, Column], columns: list[str]) -> DataFrame:

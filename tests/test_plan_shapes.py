@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from panelspark.plans.effects.counties import group_time_effects
 from panelspark.plans.employment.extracts import EXTRACT_QUERY, sum_by_sector
-from panelspark.plans.firms.flows import count_events, count_flows, count_sites, members, resident_events, yearly_flows
+from panelspark.plans.firms.flows import (
+    FLOWS,
+    count_flows,
+    members,
+    resident_events,
+    spell_events,
+    with_sites,
+    yearly_flows,
+)
 from panelspark.plans.firms.panels import stock_panel
 from panelspark.plans.payments.responses import annual_totals
 from panelspark.plans.quality.sources import failing_firm_rows
@@ -58,8 +66,15 @@ def test_filings_are_pruned_and_filtered_at_the_scan(spark, workspace):
 
 def test_a_hot_firm_reaches_the_join_as_few_rows(workspace):
     registry, sites = (with_hot_key(workspace.raw(name), "cnpj_basico", 1) for name in ("firm_registry", "firm_sites"))
-    assert count_events(members(registry)).where("cnpj_basico = 1").count() < 30
-    assert count_sites(sites, ["setor"]).where("cnpj_basico = 1").count() == 4
+    firm = with_sites(spell_events(members(registry)), FLOWS, sites, ["setor"]).where("cnpj_basico = 1")
+    rows_per_sector = [row["count"] for row in firm.groupBy("setor").count().collect()]
+    assert len(rows_per_sector) == 4 and max(rows_per_sector) < 30
+
+
+def test_each_firm_table_is_shuffled_once(spark, workspace):
+    with settings(spark, AS_IF_LARGE):
+        plan = executed_plan(yearly_flows(workspace))
+    assert plan[plan.index("SortMergeJoin") :].count("Exchange") == 2
 
 
 def test_a_batch_of_sites_does_not_shuffle_the_registry_again(spark, workspace):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelspark.operators.skew import BLOCK_COLUMNS, ROWS_PER_SALT, count_salts, salted_join, split_hot_keys
-from panelspark.plans.firms.flows import count_events, count_flows
+from panelspark.plans.firms.flows import count_flows, spell_events
 from panelspark.plans.quality.sources import failing_firm_rows
 from tests.support import raw_table, rows_of
 
@@ -29,11 +29,16 @@ def test_a_salted_join_equals_a_plain_one(spark, rows, how):
     lookup = spark.createDataFrame([(0, "a"), (0, "b"), (450, "c"), (None, "d")], "key int, label string")
     salts = count_salts(rows, ["key"], rows_per_salt=50)
 
-    assert list(salts.values()) == [8]
-    salted = salted_join(rows, lookup, ["key"], salts, F.xxhash64("id"), how)
+    assert rows_of(salts.table) == [(0, 8)]
+    salted = salted_join(rows, lookup, salts, F.xxhash64("id"), how)
     assert rows_of(salted) == rows_of(rows.join(lookup, "key", how))
 
 
+def test_every_hot_key_is_salted_however_many_there_are(spark):
+    rows = spark.range(3000).selectExpr("id % 300 AS key")
+    assert rows_of(count_salts(rows, ["key"], rows_per_salt=5).table) == [(key, 2) for key in range(300)]
+
+
 def test_a_chain_that_fills_both_registries(spark):
     n = 3 * ROWS_PER_SALT
     chain = spark.range(n, numPartitions=4).withColumn("cnpj_basico", F.lit(1).cast("bigint"))
@@ -42,6 +47,6 @@ def test_a_chain_that_fills_both_registries(spark):
     towns = raw_table(spark, "municipalities", "id_municipio_rf", [(0,), (1,)])
 
     assert count_salts(sites, ["cnpj_basico"])
-    assert rows_of(count_flows(count_events(registry), sites)) == [(m, "Agro", 2020, n * n // 3, 0) for m in range(3)]
+    assert rows_of(count_flows(spell_events(registry), sites)) == [(m, "Agro", 2020, n * n // 3, 0) for m in range(3)]
     failures = failing_firm_rows(registry, sites, towns).select(F.explode("failed_checks")).groupBy("col").count()
     assert rows_of(failures) == [("repeated_firm", n), ("repeated_site", n), ("unknown_mun", n // 3)]
