@@ -52,7 +52,7 @@ def mix_sources(
     rows = docs.select(
         F.struct(F.col(source_column).cast("string").alias("source")).alias("key"),
         F.xxhash64(F.lit(seed), id_column).alias("draw"),
-        F.struct(*own_columns(docs)).alias("doc"),
+        *(F.col(name).alias(f"own{place}") for place, name in enumerate(own_columns(docs))),
     )
     if (totals["table_bytes"] or 0) <= broadcast_bytes:
         rows = rows.join(F.broadcast(rates), "key")
@@ -61,10 +61,10 @@ def mix_sources(
 
     uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / 2.0**52
     n_copies = F.col("least") + F.size(F.filter("cdf", lambda probability: probability < uniform))
-    copies = _replicate(rows.select("doc", "draw", "rate", n_copies.alias("n_copies")), totals["most_copies"] or 0)
+    copies = _replicate(rows.withColumn("n_copies", n_copies), totals["most_copies"] or 0)
     n_partitions = partitions_for(docs.sparkSession, totals["mixed_bytes"] or 0, PARTITION_BYTES)
     added = {"repetition_rate": "rate", "copy": "copy", "shuffle_key": "shuffle_key"}
-    kept = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in added]
+    kept = [F.col(f"own{place}").alias(name) for place, name in enumerate(docs.columns) if name.lower() not in added]
     return _shuffled(copies, n_partitions).select(*kept, *(F.col(old).alias(new) for new, old in added.items()))
 
 
@@ -128,7 +128,7 @@ def _replicate(rows: DataFrame, most_copies: int) -> DataFrame:
     if most_copies > COPIES_PER_RUN:
         runs = runs.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "draw", "first")
     last = F.least(F.col("first") + COPIES_PER_RUN, F.col("n_copies")) - 1
-    return runs.select("doc", "draw", "rate", F.explode(F.sequence("first", last)).alias("copy"))
+    return runs.withColumn("copy", F.explode(F.sequence("first", last)))
 
 
 def _shuffled(copies: DataFrame, n_partitions: int) -> DataFrame:
