@@ -1,216 +1,238 @@
-"""One-to-one matching whose total distance is nearly the least possible.
+"""One-to-one matching whose total distance is proven to be nearly the least, by auction (Bertsekas, 1988).
 
-A block of bounded size is solved by auction (Bertsekas, 1988), which proves its own distance from the optimum.
-A stratum that fits in a block needs nothing more. A larger one starts from arbitrary pairs, which are dealt into
-blocks and solved again: first at random, which gets the large-scale flow right, then in ever smaller tiles. That
-cycle repeats, with tiles cut from new directions, until the total stops falling.
+The smaller side of a stratum bids for the other side's lots, at a cost of distance plus price. Prices start at zero and
+only rise, a lot that was never sold keeps its zero, and no owner pays over one ``step`` more than for its cheapest lot.
+By duality, the bidders' least costs less all prices are a lower bound on the total distance of any matching. The step
+is kept at ``TOLERANCE`` of that bound per bidder. So once every bidder owns a lot, the total is within that tolerance.
+
+The lots are cut into districts of bounded size, and the auction goes in rounds. Every bidder gets a quote from every
+district, and those without a lot go to their cheapest. Then all districts hold their sales side by side, in which each
+bidder's best quote from elsewhere limits what it will pay. Prices carry over from round to round.
 """
 
+import logging
 import math
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.numeric import linear_map
-from panelspark.operators.panel import stack
 from panelspark.operators.points import (
-    UNIT_COLUMNS,
     Edges,
     as_matrix,
     distances_between,
     no_pairs,
     pair_within_blocks,
+    spread_blocks,
     squared_distances,
     strata_of,
     take_census,
 )
 from panelspark.operators.ranking import rank_rows
 from panelspark.operators.tiling import plan_tiles, with_tile
-from panelspark.sources.scratch import Keep, materialize, scratch_tables
+from panelspark.sources.scratch import Keep, materialize, measured, scratch_tables, successive_tables
+
+log = logging.getLogger(__name__)
 
-TASK_ROWS = 50_000
-# A block's total distance exceeds its optimum by this share at most.
-BLOCK_TOLERANCE = 0.008
+TASK_ROWS = 3_000
+# A stratum's total distance exceeds its optimum by this share at most.
+TOLERANCE = 0.0095
 
+# Bids often tie. Noise in the positions' last digits, which depends on partitioning, must not decide them.
 _BIDDING_DECIMALS = 6
-_LIST_LENGTH = 32
-_FINEST_RAISE = 1e-7
-_NOTICEABLE_GAIN = 0.001
+_FINEST_STEP = 1e-7
+_SITTINGS_PER_ROUND = 8
 
 
 def optimal_pairs(units: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Pair off the smaller side of every stratum; see ``points`` for ``units``, whose gauges are not used here.
 
-    Returns the strata, ``seeker_id``, ``target_id`` and ``distance``. The same units give the same pairs.
+    Returns the strata, ``seeker_id``, ``target_id`` and ``distance``. A district has at most ``task_rows`` lots.
+    The same units give the same pairs.
     """
     strata = strata_of(units)
     census = take_census(units)
     if not census.most_pairs:
         return no_pairs(units)
     if census.largest_side <= task_rows:
-        return pair_within_blocks(units, strata, [], _assign_block, census.n_units)
-
-    with scratch_tables(units.sparkSession) as keep:
-        # By the triangle inequality, pairing off the units that coincide never costs anything.
-        twins = keep(_pair_in_order(units, [*strata, "position"], keep).withColumn("distance", F.lit(0.0)))
-        paired = twins.select(*strata, F.explode(F.array("seeker_id", "target_id")).alias("id"))
-        others = _improve_in_blocks(keep(units.join(paired, [*strata, "id"], "left_anti")), task_rows, keep)
-        return materialize(others.unionByName(twins.select(others.columns)))
-
-
-def _improve_in_blocks(units: DataFrame, task_rows: int, keep: Keep) -> DataFrame:
+        # With one district per stratum there are no quotes to exchange, so the rounds need no shuffle.
+        return pair_within_blocks(units, strata, [], _sell_stratum, census.n_units)
+
+    with scratch_tables(units.sparkSession) as keep, successive_tables(units.sparkSession) as keep_latest:
+        market = keep(_open_market(units, census.n_units, task_rows, keep))
+        is_waiting = ~F.col("is_lot") & F.col("lot_id").isNull()
+        for number in count(1):
+            after = _hold_sales(market, strata, task_rows, census.n_units)
+            market, figures = measured(after, keep_latest, n_waiting=F.count_if(is_waiting))
+            log.info("After auction round %d, %d bidders have no lot", number, figures["n_waiting"])
+            if not figures["n_waiting"]:
+                return materialize(_pairs(market, strata))
+            # The bound rises fast at first and then hardly at all.
+            if number.bit_count() == 1:
+                market = keep_latest(_with_longer_steps(market, strata))
+
+
+def _open_market(units: DataFrame, n_units: int, task_rows: int, keep: Keep) -> DataFrame:
+    """The units with their side, no price and no lot. Lots from neighbouring tiles make up a ``district``."""
     strata = strata_of(units)
-    census = take_census(units)
-    if not census.most_pairs:
-        return no_pairs(units)
-    n_levels = max(0, math.ceil(math.log(census.largest_side / task_rows, 4)))
-    cycle = [census.largest_side // 4**level for level in range(n_levels)] + [math.ceil(0.75 * task_rows)] * 2
-    dims = len(units.first()["position"])
-
-    pairs, steps, earlier = _pair_in_order(units, strata, keep), count(), []
-    while True:
-        for tile_rows, step in zip(cycle, steps):
-            parties = keep(_parties(units, pairs, dims, step))
-            tiling = plan_tiles(parties, strata, census.n_units - census.most_pairs, tile_rows)
-            blocks = _deal_into_blocks(keep(with_tile(parties, strata, tiling)), strata, step, task_rows, keep)
-            pairs = keep(pair_within_blocks(blocks, strata, ["tile", "part"], _assign_block, census.n_units))
-        totals = keep(pairs.groupBy(*strata).agg(F.sum("distance").alias("total")))
-        if earlier and _has_settled(totals, stack(earlier), strata):
-            return pairs
-        earlier.append(totals)
-
-
-def _pair_in_order(units: DataFrame, keys: list[str], keep: Keep) -> DataFrame:
-    """Among the units with equal ``keys``, the n-th seeker with the n-th target."""
-    side = ["seeker", *keys]
-    numbered = rank_rows(units.select(*side, "id"), [*side, "id"], "number", keep).rows
-    firsts = keep(numbered.groupBy(*side).agg(F.min("number").alias("first")))
-    placed = numbered.join(firsts, side).withColumn("place", F.col("number") - F.col("first"))
-    seekers = placed.where("seeker").select(*keys, "place", F.col("id").alias("seeker_id"))
-    targets = placed.where("NOT seeker").select(*keys, "place", F.col("id").alias("target_id"))
-    return seekers.join(targets, [*keys, "place"])
-
-
-def _parties(units: DataFrame, pairs: DataFrame, dims: int, step: int) -> DataFrame:
-    """One row per pair or unpaired unit, placed at its midpoint in axes that are turned anew at every step."""
-    strata = strata_of(units)
-    partners = pairs.select(*strata, F.col("target_id").alias("id"), "seeker_id")
-    parties = (
-        units.join(partners, [*strata, "id"], "left")
-        .groupBy(*strata, F.coalesce("seeker_id", "id").alias("id"))
-        .agg(F.collect_list(F.struct(*UNIT_COLUMNS)).alias("members"))
+    n_seekers, n_targets = F.count_if("seeker"), F.count_if(~F.col("seeker"))
+    sides = units.groupBy(*strata).agg(
+        (n_seekers > n_targets).alias("seekers_are_lots"),
+        F.ceil(F.greatest(n_seekers, n_targets) / task_rows).alias("n_districts"),
+        F.ceil(F.least(n_seekers, n_targets) / task_rows).alias("n_lanes"),
+    )
+    sided = units.join(sides.where("n_lanes > 0"), strata).withColumn("is_lot", F.expr("seeker = seekers_are_lots"))
+    rounded = F.transform("position", lambda value: F.round(value, _BIDDING_DECIMALS))
+    sided = keep(sided.withColumns({"exact": F.col("position"), "position": rounded}))
+    tiled = with_tile(sided, strata, plan_tiles(sided.where("is_lot"), strata, n_units, math.ceil(task_rows / 2)))
+    ranked = rank_rows(keep(tiled), ["is_lot", *strata, "tile", "id"], "number", keep).rows
+    firsts = ranked.groupBy("is_lot", *strata).agg(F.min("number").alias("first"))
+    return ranked.join(firsts, ["is_lot", *strata]).select(
+        *strata,
+        *("id", "seeker", "is_lot", "n_districts", "n_lanes"),
+        F.col("exact").alias("position"),
+        F.floor((F.col("number") - F.col("first")) / task_rows).alias("block"),
+        F.col("block").alias("district"),
+        F.lit(None).cast(units.schema["id"].dataType).alias("lot_id"),
+        *(F.lit(value).alias(name) for name, value in (("price", 0.0), ("bound", 0.0), ("step", _FINEST_STEP))),
     )
-    rotation = np.linalg.qr(np.random.default_rng(step).normal(size=(dims, dims)))[0]
-    midpoint = [f"(members[0].position[{i}] + element_at(members, -1).position[{i}]) / 2" for i in range(dims)]
-    return parties.withColumn("position", linear_map(midpoint, rotation))
-
-
-def _deal_into_blocks(tiled: DataFrame, strata: list[str], step: int, task_rows: int, keep: Keep) -> DataFrame:
-    """The parties' units with their ``tile`` and ``part``. Partners stay together, so no block can lose a pair."""
-    parts = keep(tiled.groupBy(*strata, "tile").agg(F.ceil(F.count("*") / task_rows).alias("n_parts")))
-    part = F.pmod(F.xxhash64("id", F.lit(step)), "n_parts").alias("part")
-    return tiled.join(parts, [*strata, "tile"]).select(*strata, "tile", part, F.inline("members"))
-
-
-def _has_settled(totals: DataFrame, earlier: DataFrame, strata: list[str]) -> bool:
-    """Whether no stratum's total is noticeably below the best of its earlier ones."""
-    best = earlier.groupBy(*strata).agg(F.min("total").alias("best"))
-    return totals.join(best, strata).where(F.col("total") < F.col("best") * (1 - _NOTICEABLE_GAIN)).isEmpty()
-
 
-def _assign_block(*sides: pa.Table) -> Edges:
-    seekers, targets = (as_matrix(side["position"]) for side in sides)
-    # Bids often tie. Noise in the positions' last digits, which depends on partitioning, must not decide them.
-    rounded = [side.round(_BIDDING_DECIMALS) for side in (seekers, targets)]
-    if len(seekers) <= len(targets):
-        seeker, target = _auction(*rounded)
-    else:
-        target, seeker = _auction(*reversed(rounded))
-    return seeker, target, distances_between(seekers[seeker], targets[target])
 
+def _hold_sales(market: DataFrame, strata: list[str], task_rows: int, n_units: int) -> DataFrame:
+    """The market after one round. ``bound`` is each unit's term in the lower bound at the round's opening prices."""
+    is_lot, names = F.col("is_lot"), market.columns
+    visited = F.explode(F.sequence(F.lit(0), F.when(is_lot, F.col("n_lanes")).otherwise(F.col("n_districts")) - 1))
+    meetings = market.withColumn("other", visited).withColumns(
+        {
+            "at_home": F.col("lot_id").isNotNull() & (F.col("district") == F.col("other")),
+            "district": F.when(is_lot, F.col("block")).otherwise(F.col("other")),
+            "lane": F.when(is_lot, F.col("other")).otherwise(F.col("block")),
+        }
+    )
+    district = [*strata, "district"]
+    blocks = spread_blocks(meetings, [*district, "lane"], n_units).groupBy(*district, "lane")
+    quotes = blocks.applyInArrow(_quote, meetings.schema.toNullable())
+
+    choice = Window.partitionBy(*strata, "id").orderBy(F.desc("at_home"), "bound", F.xxhash64("id", "district"))
+    bidders = quotes.withColumns({"outside": F.lead("bound").over(choice), "place": F.row_number().over(choice)})
+    bidders = bidders.where("place = 1").withColumn("bound", F.least("bound", "outside")).select(*names, "outside")
+    present = bidders.unionByName(market.where(is_lot).withColumn("bound", -F.col("price")), allowMissingColumns=True)
+
+    # The lots and their owners come first. Visitors for whom there is no room find no lot, and wait for a round.
+    arrival = Window.partitionBy(*district).orderBy(F.desc("is_lot"), F.col("lot_id").isNull(), "id")
+    room = F.ceil(F.row_number().over(arrival) / (3 * task_rows))
+    rooms = spread_blocks(present, district, n_units).withColumn("room", room).groupBy(*district, "room")
+    return rooms.applyInArrow(lambda room: _sell_district(room).select(names), market.schema.toNullable())
+
+
+def _with_longer_steps(market: DataFrame, strata: list[str]) -> DataFrame:
+    """Raise each stratum's step to what its bound allows, rounded down so that the order of a sum cannot matter."""
+    allowed = F.greatest(TOLERANCE * F.sum("bound") / F.count_if(~F.col("is_lot")), F.lit(_FINEST_STEP))
+    steps = market.groupBy(*strata).agg(F.pow(F.lit(2), F.floor(16 * F.log2(allowed)) / 16).alias("allowed"))
+    return market.join(steps, strata).withColumn("step", F.greatest("step", "allowed")).select(market.columns)
+
+
+def _pairs(market: DataFrame, strata: list[str]) -> DataFrame:
+    lots = market.where("is_lot").selectExpr(*strata, "id AS lot_id", "position AS lot_position")
+    return market.join(lots, [*strata, "lot_id"]).selectExpr(
+        *strata,
+        "if(seeker, id, lot_id) AS seeker_id",
+        "if(seeker, lot_id, id) AS target_id",
+        "sqrt(aggregate(zip_with(position, lot_position, (a, b) -> a - b), 0D, (sum, gap) -> sum + gap * gap)) distance",
+    )
 
-def _auction(bidders: np.ndarray, lots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sell a lot to every bidder, and return the row numbers of both once prices prove the total nearly least.
 
-    The first sale moves prices in coarse raises. Each further one starts a little below the last one's prices,
-    with finer raises. If the finest does not give the proof, prices are cut deeper; from zero it always does.
-    """
-    if len(lots) == 1:
-        return np.zeros(1, int), np.zeros(1, int)
-    price = np.zeros(len(lots))
-    least_raise = max(distances_between(bidders, lots[: len(bidders)]).max() / 64, _FINEST_RAISE)
-    lower_bound = discount = 0.0
-    while True:
-        sale = _Sale(bidders, lots, price, least_raise)
-        sale.run()
-        sold = np.flatnonzero(sale.owner >= 0)
-        total = distances_between(bidders[sale.owner[sold]], lots[sold]).sum()
-        lower_bound = max(lower_bound, sale.lower_bound())
-        if total <= (1 + BLOCK_TOLERANCE) * lower_bound + 2 * _FINEST_RAISE * len(bidders):
-            return sale.owner[sold], sold
-
-        fine_enough = max(0.75 * BLOCK_TOLERANCE * total / len(bidders), _FINEST_RAISE)
-        discount = 4 * (least_raise if least_raise > fine_enough else max(discount, least_raise))
-        least_raise = min(least_raise, max(least_raise / 4, 0.9 * fine_enough))
-        price = np.where(sale.owner >= 0, np.maximum(sale.price - discount, 0), 0)
+def _quote(block: pa.Table) -> pa.Table:
+    """The bidders of a lane, each with its least cost in one district as ``bound``."""
+    bidders, lots = _sides(block)
+    least = (_distances(bidders, lots) + lots["price"].to_numpy()).min(axis=1)
+    return _with_column(bidders, "bound", pa.array(least))
+
+
+def _sell_district(room: pa.Table) -> pa.Table:
+    bidders, lots = _sides(room)
+    if not len(bidders) or not len(lots):
+        return room
+    owner = pc.index_in(lots["id"], bidders["lot_id"].combine_chunks()).fill_null(-1).to_numpy()
+    outside = bidders["outside"].fill_null(math.inf).to_numpy()
+    sale = _Sale(_distances(bidders, lots), outside, lots["price"].to_numpy().copy(), owner.copy())
+    step = lots["step"][0].as_py()
+    sale.lift_prices(step)
+    for _ in range(_SITTINGS_PER_ROUND):
+        if sale.waiting:
+            sale.take_bids(step)
+            sale.lift_prices(step)
+    lot_ids = lots["id"].take(pc.index_in(np.arange(len(bidders)), pa.array(sale.owner)))
+    return pa.concat_tables([_with_column(bidders, "lot_id", lot_ids), _with_column(lots, "price", pa.array(sale.price))])
+
+
+def _sell_stratum(seekers: pa.Table, targets: pa.Table) -> Edges:
+    bidders, lots = sorted([seekers, targets], key=len)
+    sale = _Sale(_distances(bidders, lots), np.full(len(bidders), np.inf), np.zeros(len(lots)), np.full(len(lots), -1))
+    step = _FINEST_STEP
+    while sale.waiting:
+        bound = (sale.distance + sale.price).min(axis=1).sum() - sale.price.sum()
+        step = max(step, TOLERANCE * bound / len(bidders))
+        sale.take_bids(step)
+        sale.lift_prices(step)
+    sold = np.flatnonzero(sale.owner >= 0)
+    seeker, target = (sale.owner[sold], sold) if bidders is seekers else (sold, sale.owner[sold])
+    here, there = as_matrix(seekers["position"])[seeker], as_matrix(targets["position"])[target]
+    return seeker, target, distances_between(here, there)
 
 
 class _Sale:
-    """One ascending auction. A bidder's cost for a lot is their distance plus the lot's price.
-
-    Bidders work from short lists of their cheapest lots, and draw up a new one when a lot that is not on it may
-    have become cheaper. In the end each owns a lot that costs at most ``least_raise`` more than its cheapest.
-    """
-
-    def __init__(self, bidders: np.ndarray, lots: np.ndarray, price: np.ndarray, least_raise: float):
-        self.bidders, self.lots, self.least_raise = bidders, lots, least_raise
-        self.price, self.owner = price.copy(), np.full(len(lots), -1)
-        self.listed = np.zeros((len(bidders), min(_LIST_LENGTH, len(lots) - 1)), int)
-        self.distance = np.zeros(self.listed.shape)
-        self.cheapest_unlisted = np.zeros(len(bidders))
-
-    def run(self) -> None:
-        waiting = np.arange(len(self.bidders))
-        while waiting.size:
-            self._draw_up_lists(waiting)
-            waiting = self._bid(waiting)
-
-    def lower_bound(self) -> float:
-        """By duality, no assignment has a smaller total than the bidders' least costs less all prices."""
-        least_costs = np.minimum((self.distance + self.price[self.listed]).min(axis=1), self.cheapest_unlisted)
-        return least_costs.sum() - self.price.sum()
-
-    def _draw_up_lists(self, bidders: np.ndarray) -> None:
-        length = self.listed.shape[1]
-        for rows, squared in squared_distances(self.bidders[bidders], self.lots):
-            cost = np.sqrt(np.maximum(squared, 0)) + self.price
-            cheapest = np.argpartition(cost, length, axis=1)[:, : length + 1]
-            cost = np.take_along_axis(cost, cheapest, axis=1)
-            self.listed[bidders[rows]] = cheapest[:, :-1]
-            self.distance[bidders[rows]] = (cost - self.price[cheapest])[:, :-1]
-            self.cheapest_unlisted[bidders[rows]] = cost[:, -1]
-
-    def _bid(self, active: np.ndarray) -> np.ndarray:
-        """Let the ``active`` bidders, and all whom they outbid, bid until each owns a lot or needs a new list."""
-        stale = []
-        while active.size:
-            cost = self.distance[active] + self.price[self.listed[active]]
-            row, choice = np.arange(active.size), cost.argmin(axis=1)
-            best = cost[row, choice]
-            cost[row, choice] = np.inf
-            margin = np.minimum(cost.min(axis=1), self.cheapest_unlisted[active]) - best
-
-            can_bid = margin > -self.least_raise / 2
-            stale.append(active[~can_bid])
-            bidder, lot = active[can_bid], self.listed[active, choice][can_bid]
-            offer = self.price[lot] + margin[can_bid] + self.least_raise
-            by_offer = np.argsort(-offer, kind="stable")
-            winning = by_offer[np.unique(lot[by_offer], return_index=True)[1]]
-
-            outbid = self.owner[lot[winning]]
-            self.owner[lot[winning]], self.price[lot[winning]] = bidder[winning], offer[winning]
-            active = np.concatenate([np.delete(bidder, winning), outbid[outbid >= 0]])
-        return np.concatenate(stale)
+    """The ``distance`` from each bidder to each lot, each bidder's least cost ``outside``, and each lot's state."""
+
+    def __init__(self, distance: np.ndarray, outside: np.ndarray, price: np.ndarray, owner: np.ndarray):
+        self.distance, self.outside, self.price, self.owner = distance, outside, price, owner
+        self.waiting = np.setdiff1d(np.arange(len(distance)), owner).tolist()
+
+    def take_bids(self, step: float) -> None:
+        """For a while, let waiting bidders outbid the owner of their cheapest lot, or leave for a cheaper one."""
+        for _ in range(4 * len(self.distance)):
+            if not self.waiting:
+                return
+            bidder = self.waiting.pop(0)
+            cost = self.distance[bidder] + self.price
+            lot = cost.argmin()
+            best, cost[lot] = cost[lot], self.outside[bidder]
+            if best <= self.outside[bidder] + step / 2:
+                next_best = cost.min()
+                self.price[lot] += step + (next_best - best if next_best < np.inf else 0)
+                if self.owner[lot] >= 0:
+                    self.waiting.append(self.owner[lot])
+                self.owner[lot] = bidder
+
+    def lift_prices(self, step: float) -> None:
+        """Raise all sold lots as far as their owners will bear. Bids then run straight towards the unsold ones."""
+        sold = np.flatnonzero(self.owner >= 0)
+        owners = self.owner[sold]
+        slack, from_lots = step - self.distance[owners, sold], np.ascontiguousarray(self.distance[owners].T)
+        highest = self.price.copy()
+        highest[sold] = np.maximum(self.outside[owners] + slack, self.price[sold])
+        changed = np.flatnonzero(np.isfinite(highest))
+        while changed.size:
+            least_cost = (from_lots[changed] + highest[changed, None]).min(axis=0)
+            bearable = np.maximum(least_cost + slack, self.price[sold])
+            changed = sold[bearable < highest[sold] - 1e-12]
+            highest[sold] = np.minimum(highest[sold], bearable)
+        if np.isfinite(highest).all():
+            self.price = highest
+
+
+def _sides(block: pa.Table) -> tuple[pa.Table, pa.Table]:
+    block = block.sort_by("id")
+    return block.filter(pc.invert(block["is_lot"])), block.filter(block["is_lot"])
+
+
+def _distances(bidders: pa.Table, lots: pa.Table) -> np.ndarray:
+    here, there = (as_matrix(side["position"]).round(_BIDDING_DECIMALS) for side in (bidders, lots))
+    return np.vstack([np.sqrt(np.maximum(squared, 0)) for _, squared in squared_distances(here, there)])
+
+
+def _with_column(table: pa.Table, name: str, values: pa.Array | pa.ChunkedArray) -> pa.Table:
+    return table.set_column(table.schema.get_field_index(name), name, values)

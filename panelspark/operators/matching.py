@@ -1,22 +1,31 @@
 """Greedy one-to-one matching without replacement.
 
-Seekers choose in ascending id, and each takes its nearest eligible target that is still free. Strata of bounded
-size follow that rule literally, in one task each. Larger ones reach exactly the same pairs in passes:
+Seekers choose in ascending id, and each takes its nearest eligible target that is still free. With one order of
+priority for all targets, that is the outcome of deferred acceptance (Gale and Shapley, 1962), which needs no turns:
 
-1. The next window of seekers list their nearest free targets, by the distributed search of ``neighbours``.
-2. They take turns on those lists, in bounded groups, until no two of them claim the same target.
-3. Claims are final up to the first seeker whose list was cut off and ran out. The next pass starts with that
-   seeker, from the targets still free and with longer lists.
+1. All seekers list their nearest targets at once, by the distributed search of ``neighbours``.
+2. Groups of seekers make claims on those lists side by side. A claimed target can only pass to an earlier seeker.
+3. Only the lists that ran out or ran low are filled again, with targets that no earlier seeker has claimed.
+
+Late seekers would mostly list targets that they cannot get. So half of a stratum is settled at a time and leaves the
+search, until the rest fits in a block. Units that coincide count as one spot: seekers on it share one long list, and
+targets on it are one entry, from which they are handed out by rank.
 """
 
+import logging
+from collections import defaultdict
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.operators.neighbours import BLOCK_ROWS, nearest
+from panelspark.operators.neighbours import nearest
 from panelspark.operators.panel import stack
 from panelspark.operators.points import (
+    UNIT_COLUMNS,
     Edges,
     Points,
     closest_targets,
@@ -26,19 +35,26 @@ from panelspark.operators.points import (
     take_census,
 )
 from panelspark.operators.ranking import rank_rows
-from panelspark.sources.scratch import Keep, materialize, scratch_tables
+from panelspark.sources.scratch import Keep, counted, materialize, measured, scratch_tables
+
+log = logging.getLogger(__name__)
+
+TASK_ROWS = 16_384
 
-TASK_ROWS = 200_000
 _TURNS_AT_ONCE = 64
-_FIRST_LIST_LENGTH = 16
-_MAX_LIST_LENGTH = 512
-_LIST_ENTRIES_PER_TASK_ROW = 16
+_SPARE_ENTRIES = 14
+_FEW_SPARES = 4
+# Making claims needs no geometry, so a task can take several blocks of seekers.
+_BLOCKS_PER_GROUP = 4
+_EXTRA_ENTRIES_PER_GROUP = 2_000_000
+# A power of two above every unit's number, which turns numbers into gauges without rounding.
+_NUMBER_SPAN = 2.0**48
 
 
 def greedy_pairs(units: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """The strata, ``seeker_id``, ``target_id`` and ``distance`` of every pair; see ``points`` for ``units``.
 
-    No task gets more than ``task_rows`` units of a side. The result does not depend on that limit.
+    Distances are worked out in blocks of about ``task_rows`` units a side. The result does not depend on that size.
     """
     strata = strata_of(units)
     census = take_census(units)
@@ -47,99 +63,176 @@ def greedy_pairs(units: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     if census.largest_side <= task_rows:
         return pair_within_blocks(units, strata, [], _match_block, census.n_units)
 
+    is_seeker, number = F.col("seeker"), F.col("number")
     with scratch_tables(units.sparkSession) as keep:
-        # Consecutive numbers in id order stand in for the ids, which makes a window of seekers a range of numbers.
-        numbered = rank_rows(units, ["seeker", *strata, "id"], "number", keep).rows
-        pairs = _match_in_passes(numbered.drop("id").withColumnRenamed("number", "id"), task_rows, keep)
-        for side in ("seeker_id", "target_id"):
-            ids = numbered.select(F.col("number").alias(side), "id")
-            pairs = pairs.join(ids, side).withColumn(side, F.col("id")).drop("id")
-        return materialize(pairs.select(*strata, "seeker_id", "target_id", "distance"))
-
-
-def _take_turns(seekers: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Given list entries in order of turn and preference, the entries by which seekers get a free target."""
-    taken, chosen, served = set(), [], None
-    for entry, (seeker, target) in enumerate(zip(seekers.tolist(), targets.tolist())):
-        if seeker != served and target not in taken:
-            taken.add(target)
-            chosen.append(entry)
-            served = seeker
-    return np.array(chosen, dtype=int)
+        # Seekers are numbered by their turn, and targets so that those on one spot have consecutive numbers.
+        located = units.withColumn("spot", F.when(~is_seeker, F.concat("position", "gauge")))
+        pool = rank_rows(located, ["seeker", *strata, "spot", "id"], "number", keep).rows.drop("spot")
+        settled = []
+        while True:
+            halves, figures = measured(_first_halves(pool, strata, task_rows), keep, n_large=F.count("end"))
+            pool = pool.join(halves, strata)
+            if not figures["n_large"]:
+                rest = pair_within_blocks(pool.drop("number", "end"), strata, [], _match_block, census.n_units)
+                return materialize(stack([rest, *settled]).select(rest.columns))
+            chooses_now = is_seeker & (number < F.col("end")).eqNullSafe(True)
+            front = pool.where(chooses_now | (~is_seeker & F.col("end").isNotNull())).drop("end")
+            with scratch_tables(units.sparkSession) as scratch:
+                settled.append(keep(_settle(front, strata, task_rows, scratch)))
+            taken = settled[-1].select(F.col("target").alias("number"))
+            pool = keep(pool.where(~chooses_now).drop("end").join(taken, "number", "left_anti"))
 
 
 def _match_block(*sides: pa.Table) -> Edges:
-    """A few seekers at a time list as many free targets as they number, so that no list can run out."""
+    """Seekers list free targets in batches and take turns. A batch ends early where a list runs out."""
     seekers, targets = map(Points.of, sides)
     spot, copy_no = targets.number_copies()
     n_taken = np.zeros_like(spot)
-    pairs = []
-    for first in range(0, seekers.size, _TURNS_AT_ONCE):
+    pairs, first, batch = [], 0, _TURNS_AT_ONCE
+    while first < seekers.size:
         # Targets on one spot are taken in id order, so only the next few of them need to be on offer.
         ahead = copy_no - n_taken[spot]
         free = np.flatnonzero((ahead >= 0) & (ahead < _TURNS_AT_ONCE))
         if not free.size:
             break
-        choosing = seekers.take(slice(first, first + _TURNS_AT_ONCE))
+        choosing = seekers.take(slice(first, first + batch))
         seeker, target, distance = closest_targets(choosing, targets.take(free), _TURNS_AT_ONCE)
-        chosen = _take_turns(seeker, target)
+        chosen, n_served = _take_turns(np.searchsorted(seeker, np.arange(choosing.size + 1)).tolist(), target.tolist())
         pairs.append((first + seeker[chosen], free[target[chosen]], distance[chosen]))
         np.add.at(n_taken, spot[free[target[chosen]]], 1)
+        first, batch = first + n_served, 2 * batch if n_served == batch else n_served
     return tuple(np.concatenate(parts) for parts in zip(*pairs))
 
 
-def _match_in_passes(pool: DataFrame, task_rows: int, keep: Keep) -> DataFrame:
-    strata, columns = strata_of(pool), pool.columns
-    is_seeker, number = F.col("seeker"), F.col("id")
-    window, list_length = min(task_rows, BLOCK_ROWS), _FIRST_LIST_LENGTH
-    settled = []
-    while not (queues := keep(_open_queues(pool))).isEmpty():
-        with scratch_tables(pool.sparkSession) as scratch:
-            front = pool.join(queues, strata).where(~is_seeker | (number < F.col("head") + window)).select(columns)
-            lists = scratch(nearest(front, list_length, block_rows=min(task_rows, BLOCK_ROWS), keep=scratch))
-            claims = _settle_claims(lists, max(1, task_rows * _LIST_ENTRIES_PER_TASK_ROW // list_length), scratch)
-
-            ran_out = lists.where(F.col("place") == list_length).join(claims, "seeker_id", "left_anti")
-            stalls = ran_out.groupBy(*strata).agg(F.min("seeker_id").alias("stall"))
-            ends = scratch(
-                queues.join(stalls, strata, "left").withColumn("end", F.coalesce("stall", F.col("head") + window))
-            )
-            final = claims.join(ends, strata).where(F.col("seeker_id") < F.col("end"))
-            settled.append(keep(final.select(*strata, "seeker_id", "target_id", "distance")))
-            waiting = pool.join(ends, strata).where(~is_seeker | (number >= F.col("end"))).select(columns)
-            pool = keep(waiting.join(settled[-1].select(F.col("target_id").alias("id")), "id", "left_anti"))
-
-            advance, n_stalled = ends.agg(F.max(F.col("end") - F.col("head")), F.count("stall")).first()
-        window = 2 * advance
-        if n_stalled:
-            list_length = min(4 * list_length, _MAX_LIST_LENGTH)
-    return stack(settled)
-
-
-def _open_queues(pool: DataFrame) -> DataFrame:
-    """The strata that still have both sides, with the number of the seeker at the ``head`` of each."""
-    queues = pool.groupBy(*strata_of(pool)).agg(
-        F.min(F.when(F.col("seeker"), F.col("id"))).alias("head"), F.bool_and("seeker").alias("no_targets")
-    )
-    return queues.where(F.col("head").isNotNull() & ~F.col("no_targets")).drop("no_targets")
+def _take_turns(bounds: list[int], targets: list[int]) -> tuple[list[int], int]:
+    """The entries by which the lists between ``bounds`` get a target, and how many lists precede one that runs out."""
+    chosen = {}
+    for seeker, entries in enumerate(map(range, bounds, bounds[1:])):
+        entry = next((entry for entry in entries if targets[entry] not in chosen), None)
+        if entry is not None:
+            chosen[targets[entry]] = entry
+        elif len(entries) == _TURNS_AT_ONCE:
+            return list(chosen.values()), seeker
+    return list(chosen.values()), len(bounds) - 1
+
+
+def _first_halves(pool: DataFrame, strata: list[str], task_rows: int) -> DataFrame:
+    """The strata that still have both sides. In one that exceeds a block, the seekers before ``end`` choose next."""
+    n_seekers, n_targets = F.count_if("seeker"), F.count_if(~F.col("seeker"))
+    head, larger = F.min(F.when(F.col("seeker"), F.col("number"))), F.greatest(n_seekers, n_targets)
+    end = F.when(larger > task_rows, head + F.ceil(larger / 2))
+    halves = pool.groupBy(*strata).agg(end.alias("end"), F.least(n_seekers, n_targets).alias("smaller"))
+    return halves.where("smaller > 0").drop("smaller")
+
+
+def _settle(front: DataFrame, strata: list[str], task_rows: int, keep: Keep) -> DataFrame:
+    """The final claims of all seekers. A ``spot`` is named by the number of its first unit."""
+    group_rows = _BLOCKS_PER_GROUP * task_rows
+    front = front.withColumn("group", F.when(F.col("seeker"), F.floor(F.col("number") / group_rows)).otherwise(-1))
+    alike = [*strata, "seeker", "group", "position", "gauge"]
+    spots = keep(front.groupBy(*alike).agg(F.min("number").alias("spot"), F.count("*").alias("copies")))
+    members = keep(front.join(spots, alike).select(*strata, "id", "seeker", "group", "number", "spot"))
+    targets = spots.where("NOT seeker")
+
+    wanted = spots.where("seeker").select("spot", (2 * F.col("copies") + _SPARE_ENTRIES).alias("quota"))
+    lists = claims = None
+    for number in count(1):
+        if wanted is not None:
+            fresh = _draw_up_lists(spots.join(wanted, "spot"), targets, claims, strata, task_rows, keep)
+            lists = keep(fresh if lists is None else lists.join(wanted, "spot", "left_anti").unionByName(fresh))
+        entries = lists.withColumn("group", F.floor(F.col("spot") / group_rows))
+        offers = _offers(entries, targets, claims, group_rows).join(members.drop("group"), "number")
+        claims, figures = measured(
+            _make_claims(members.where("seeker").unionByName(offers), entries), keep, n_ran_out=F.count_if("ran_out")
+        )
+        log.info("In matching pass %d, the lists of %d seekers ran out", number, figures["n_ran_out"])
+        wanted = claims.select("spot", "quota").dropna().distinct() if figures["n_ran_out"] else None
+        claims = claims.where(F.col("target").isNotNull())
+        if wanted is None and not counted(claims.groupBy("target").count().where("count > 1"), keep)[1]:
+            return claims
 
 
-def _settle_claims(lists: DataFrame, group_size: int, keep: Keep) -> DataFrame:
-    """The entry that each seeker gets when all take turns on their lists.
+def _draw_up_lists(
+    seekers: DataFrame, targets: DataFrame, claims: DataFrame | None, strata: list[str], task_rows: int, keep: Keep
+) -> DataFrame:
+    """For each seeking ``spot``, its ``quota`` of the nearest ``listed`` spots that earlier seekers have not emptied.
 
-    Groups of seekers take turns apart. A target that is claimed can only pass to an earlier seeker, so it is
-    struck from the lists of all later ones, and the groups try again until their claims no longer clash.
+    That condition is one more gauge: a seeker's number and that of a spot's last claimant are within 1 of each other
+    just if the seeker's is not the greater.
     """
-
-    def claim(entries: pa.Table) -> pa.Table:
-        entries = entries.sort_by([("seeker_id", "ascending"), ("place", "ascending")])
-        return entries.take(_take_turns(entries["seeker_id"].to_numpy(), entries["target_id"].to_numpy()))
-
-    remaining = lists = lists.withColumn("group", F.floor(F.col("seeker_id") / group_size))
-    while True:
-        claims = keep(remaining.groupBy("group").applyInArrow(claim, lists.schema))
-        holders = claims.groupBy("target_id").agg(F.min("seeker_id").alias("holder"), F.count("*").alias("n_claims"))
-        if holders.where(F.col("n_claims") > 1).isEmpty():
-            return claims
-        may_win = F.col("holder").isNull() | (F.col("seeker_id") <= F.col("holder"))
-        remaining = lists.join(keep(holders), "target_id", "left").where(may_win).select(lists.columns)
+    if claims is not None:
+        last_claimants = claims.groupBy("target").agg(F.min("number").alias("until"))
+        targets = targets.join(last_claimants, F.col("target") == F.col("spot") + F.col("copies") - 1, "left")
+        targets = targets.withColumn("gauge", F.array_append("gauge", F.nvl(F.col("until") / _NUMBER_SPAN, F.lit(1.0))))
+        seekers = seekers.withColumn("gauge", F.array_append("gauge", 1 + F.col("spot") / _NUMBER_SPAN))
+    units = stack([seekers, targets]).withColumnRenamed("spot", "id").select(*strata, *UNIT_COLUMNS, "quota")
+    edges = nearest(keep(units), "quota", block_rows=2 * task_rows, tile_rows=task_rows, keep=keep)
+    return edges.selectExpr("seeker_id AS spot", "target_id AS listed", "distance", "quota")
+
+
+def _offers(entries: DataFrame, targets: DataFrame, claims: DataFrame | None, group_rows: int) -> DataFrame:
+    """The ``number`` of every target that a ``group`` may need: on each listed spot, those next in line for it."""
+    demands = entries.select("group", "listed", "quota", F.lit(None).cast("bigint").alias("target"))
+    if claims is not None:
+        demands = stack([demands, claims.select("group", "listed", "target")])
+    demands = demands.groupBy("group", F.col("listed").alias("spot")).agg(
+        F.least(F.sum("quota"), F.lit(group_rows)).alias("demand"), F.max("target").alias("last_claimed")
+    )
+    earlier_groups = Window.partitionBy("spot").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.coalesce(F.max("last_claimed").over(earlier_groups) + 1, "spot")
+    end = F.least(F.col("first") + F.col("demand"), F.col("spot") + F.col("copies"))
+    in_line = demands.withColumn("first", first).join(targets.select("spot", "copies"), "spot")
+    return in_line.where(F.col("first") < end).select("group", F.explode(F.sequence("first", end - 1)).alias("number"))
+
+
+def _make_claims(members: DataFrame, entries: DataFrame) -> DataFrame:
+    """Every seeker with its claim, if any, whether its list ``ran_out``, and the ``quota`` for a new list if due."""
+    seekers = members.drop("seeker").withColumnRenamed("id", "seeker_id")
+    claim = f"target_id {dict(members.dtypes)['id']}, target bigint, listed bigint, distance double"
+    schema = f"{seekers.schema.toNullable().toDDL()}, {claim}, ran_out boolean, quota bigint"
+    return members.groupBy("group").cogroup(entries.groupBy("group")).applyInArrow(_claim_in_turn, schema)
+
+
+def _claim_in_turn(members: pa.Table, entries: pa.Table) -> pa.Table:
+    members = members.sort_by("number")
+    seekers, offers = members.filter(members["seeker"]), members.filter(pc.invert(members["seeker"]))
+    entries = entries.sort_by([("spot", "ascending"), ("distance", "ascending")])
+    spots, own_list, copies = np.unique(seekers["spot"].to_numpy(), return_inverse=True, return_counts=True)
+    starts, ends = (np.searchsorted(entries["spot"].to_numpy(), spots, side) for side in ("left", "right"))
+    is_cut = ends - starts == np.append(entries["quota"].to_numpy(), -1)[starts]
+    listed, distance, ids = entries["listed"].to_pylist(), entries["distance"].to_pylist(), offers["id"].to_pylist()
+
+    in_line = defaultdict(list)
+    for offer, spot in reversed(list(enumerate(offers["spot"].to_pylist()))):
+        in_line[spot].append(offer)
+    heads, stops, n_spares = starts.tolist(), ends.tolist(), np.zeros(len(spots), int)
+    for cut in np.flatnonzero(is_cut).tolist():
+        # A spot that the list leaves out may tie with its last ones, and win by its id.
+        stops[cut] = distance.index(distance[stops[cut] - 1], heads[cut])
+    chosen_entries, chosen_offers = [], []
+    for own in own_list.tolist():
+        open_entries = []
+        for entry in range(heads[own], stops[own]):
+            if len(open_entries) > _FEW_SPARES and distance[entry] > distance[open_entries[0]]:
+                break
+            if in_line[listed[entry]]:
+                open_entries.append(entry)
+        heads[own], n_spares[own] = min(open_entries, default=stops[own]), len(open_entries) - 1
+        best = min(open_entries, key=lambda entry: (distance[entry], ids[in_line[listed[entry]][-1]]), default=None)
+        chosen_entries.append(best)
+        chosen_offers.append(None if best is None else in_line[listed[best]].pop())
+
+    # The earliest of the lists that ran out grow, as far as the group's budget goes.
+    longer = np.where(n_spares < 0, 4 * (ends - starts), 0) * is_cut
+    quotas = np.maximum(longer * (np.cumsum(longer) - longer < _EXTRA_ENTRIES_PER_GROUP), 2 * copies + _SPARE_ENTRIES)
+    won = offers.take(pa.array(chosen_offers, pa.int64()))
+    claims = {
+        "target_id": won["id"],
+        "target": won["number"],
+        "listed": won["spot"],
+        "distance": entries["distance"].take(pa.array(chosen_entries, pa.int64())),
+        "ran_out": is_cut[own_list] & won["id"].is_null().to_numpy(),
+        "quota": pa.array(quotas[own_list], mask=~(is_cut & (n_spares < _FEW_SPARES))[own_list]),
+    }
+    seekers = seekers.drop_columns("seeker").rename_columns({"id": "seeker_id"})
+    return pa.table(dict(zip(seekers.column_names, seekers.columns)) | claims)

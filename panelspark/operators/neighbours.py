@@ -1,13 +1,14 @@
 """Exact nearest neighbours within strata of any size.
 
-If every stratum fits in a block, its seekers are dealt into lanes that each get a copy of its targets. Otherwise
-the targets are cut into tiles and the search takes two steps. A seeker first searches its own tile, which bounds
-how far its neighbours can be. It then visits only the tiles within that bound. No group holds more than a block of
-either side, and no candidate is ever lost.
+The targets are cut into tiles and the search takes two steps. A seeker first searches its own tile, which bounds how
+far its neighbours can be. It then visits only the tiles within that bound. No group holds more than a block of either
+side, and no candidate is ever lost. If the search is exact and every stratum fits in a block, the same neighbours
+come from a single step: the seekers are dealt into lanes that each get a copy of the targets.
 """
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,89 +28,101 @@ from panelspark.operators.points import (
 )
 from panelspark.operators.skew import BLOCK_COLUMNS, split_hot_keys
 from panelspark.operators.tiling import Tiling, measure_tiles, plan_tiles, stratum_key, with_tile
-from panelspark.sources.scratch import Keep, materialize, scratch_tables
+from panelspark.sources.scratch import Keep, counted, materialize, scratch_tables
 
 BLOCK_ROWS = 32_768
-_SEEKERS_PER_LANE = 4_096
+_SEEKERS_PER_LANE = 2_048
 _TILE_ROWS = 2_048
 _ROUTING_ROWS = 1_024
 
 
 def nearest(
     units: DataFrame,
-    k: int = 1,
+    k: int | str = 1,
     within: float = math.inf,
     tolerance: float = 0.0,
     block_rows: int = BLOCK_ROWS,
+    tile_rows: int | None = None,
     keep: Keep = materialize,
 ) -> DataFrame:
     """Each seeker's ``k`` nearest eligible targets strictly closer than ``within``; see ``points`` for ``units``.
 
-    Returns the strata, ``seeker_id``, ``target_id``, ``distance`` and ``place``, counted from 1. A ``tolerance``
-    skips tiles that could improve a distance by no more than that share, so every distance is then at most
-    ``1 + tolerance`` times the true one.
+    Returns the strata, ``seeker_id``, ``target_id``, ``distance`` and ``place``, counted from 1. ``k`` may name a
+    column that gives each seeker its own number, which is then returned too. A ``tolerance`` skips tiles that could
+    improve a distance by no more than that share, so every distance is then at most ``1 + tolerance`` times the true
+    one. Such a search goes through tiles at every size.
     """
-    strata = strata_of(units)
-    census = take_census(units)
+    units = units.withColumnRenamed(k, "quota") if isinstance(k, str) else units.withColumn("quota", F.lit(k))
+    strata, census = strata_of(units.drop("quota")), take_census(units.drop("quota"))
+    search = _Search(strata, k, census.n_units)
     if not census.most_pairs:
-        return _best(no_pairs(units), strata, k)
-    if census.largest_side > block_rows:
+        edges = search.best(no_pairs(units))
+    elif tolerance or census.largest_side > block_rows:
+        tile_rows = tile_rows or math.ceil(min(_TILE_ROWS, block_rows / 4, math.sqrt(census.n_units)))
         with scratch_tables(units.sparkSession) as scratch:
-            return keep(_search_tiles(units, k, within, tolerance, block_rows, census.n_units, scratch))
-
-    n_lanes = 2 + census.largest_side // _SEEKERS_PER_LANE
-    own_lane = F.array(F.pmod(F.hash("id"), F.lit(n_lanes)))
-    lanes = F.when(F.col("seeker"), own_lane).otherwise(F.sequence(F.lit(0), F.lit(n_lanes - 1)))
-    blocks = units.select("*", F.lit(within).alias("reach"), F.explode(lanes).alias("lane"))
-    edges = _search_blocks(blocks, strata, ["lane"], k, census.n_units)
-    return edges.withColumn("place", F.lit(1)) if k == 1 else _best(edges, strata, k)
-
-
-def _search_blocks(units: DataFrame, strata: list[str], block_keys: list[str], k: int, n_units: int) -> DataFrame:
-    """In every block, each seeker's ``k`` nearest targets that are strictly within its ``reach``."""
-
-    def search(seekers: pa.Table, targets: pa.Table) -> Edges:
-        reach, candidates = seekers["reach"].to_numpy(), Points.of(targets)
-        offered = np.flatnonzero(candidates.number_copies()[1] < k)
-        seeker, target, distance = closest_targets(Points.of(seekers), candidates.take(offered), k, reach)
-        near = distance < reach[seeker]
-        return seeker[near], offered[target[near]], distance[near]
-
-    return pair_within_blocks(units, strata, block_keys, search, n_units)
-
-
-def _search_tiles(
-    units: DataFrame, k: int, within: float, tolerance: float, block_rows: int, n_units: int, keep: Keep
-) -> DataFrame:
-    strata = strata_of(units)
-    distinct_targets = keep(_first_copies(units.where("NOT seeker"), k))
-    tile_rows = min(_TILE_ROWS, math.ceil(block_rows / 4))
-    tiling = plan_tiles(distinct_targets, strata, distinct_targets.count(), tile_rows)
-    tiled = keep(with_tile(units.where("seeker").unionByName(distinct_targets), strata, tiling))
-    seekers, targets = tiled.where("seeker"), tiled.where("NOT seeker")
-
-    def search(visitors: DataFrame) -> DataFrame:
-        blocks = stack(split_hot_keys(visitors, targets, [*strata, "tile"], block_rows, keep))
-        return _search_blocks(blocks, strata, ["tile", *BLOCK_COLUMNS], k, n_units)
-
-    at_home = keep(_best(search(seekers.withColumn("reach", F.lit(within))), strata, k))
-    bounds = at_home.where(F.col("place") == k).select(*strata, F.col("seeker_id").alias("id"), "distance")
-    # The reach extends just past the bound, because a target at the same distance may win by its id.
-    reach = F.least(F.col("distance") / (1 + tolerance) + 10.0 ** (1 - DISTANCE_DECIMALS), F.lit(within))
-    bounded = seekers.join(bounds, [*strata, "id"], "left").select(*seekers.columns, reach.alias("reach"))
-    visits = keep(_visit_other_tiles(bounded, strata, measure_tiles(tiling, targets)))
-    return _best(at_home.drop("place").unionByName(search(visits)), strata, k)
-
-
-def _first_copies(targets: DataFrame, k: int) -> DataFrame:
-    """Of targets that coincide, only the ``k`` smallest ids can be among anyone's ``k`` nearest."""
-    copies = Window.partitionBy(*strata_of(targets), "position", "gauge").orderBy("id")
-    return targets.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k).drop("copy")
-
-
-def _best(edges: DataFrame, strata: list[str], k: int) -> DataFrame:
-    preference = Window.partitionBy(*strata, "seeker_id").orderBy("distance", "target_id")
-    return edges.withColumn("place", F.row_number().over(preference)).where(F.col("place") <= k)
+            edges = keep(search.in_tiles(units, within, tolerance, block_rows, tile_rows, scratch))
+    else:
+        edges = search.in_lanes(units, within, 2 + census.largest_side // _SEEKERS_PER_LANE)
+    return edges.withColumnRenamed("quota", k) if isinstance(k, str) else edges.drop("quota")
+
+
+class _Search(NamedTuple):
+    """The steps of a search among units that have a ``quota``, which is ``k`` for all if that is a number."""
+
+    strata: list[str]
+    k: int | str
+    n_units: int
+
+    def in_lanes(self, units: DataFrame, within: float, n_lanes: int) -> DataFrame:
+        own_lane = F.array(F.pmod(F.hash("id"), F.lit(n_lanes)))
+        lanes = F.when(F.col("seeker"), own_lane).otherwise(F.sequence(F.lit(0), F.lit(n_lanes - 1)))
+        edges = self.in_blocks(units.select("*", F.lit(within).alias("reach"), F.explode(lanes).alias("lane")), "lane")
+        return edges.withColumn("place", F.lit(1)) if self.k == 1 else self.best(edges)
+
+    def in_tiles(
+        self, units: DataFrame, within: float, tolerance: float, block_rows: int, tile_rows: int, keep: Keep
+    ) -> DataFrame:
+        strata = self.strata
+        distinct_targets, n_targets = counted(self.first_copies(units.where("NOT seeker")), keep)
+        tiling = plan_tiles(distinct_targets, strata, n_targets, tile_rows)
+        tiled = keep(with_tile(units.where("seeker").unionByName(distinct_targets), strata, tiling))
+        seekers, targets = tiled.where("seeker"), tiled.where("NOT seeker")
+
+        def search(visitors: DataFrame) -> DataFrame:
+            blocks = stack(split_hot_keys(visitors, targets, [*strata, "tile"], block_rows, keep))
+            return self.in_blocks(blocks, "tile", *BLOCK_COLUMNS)
+
+        at_home = keep(self.best(search(seekers.withColumn("reach", F.lit(within)))))
+        bounds = at_home.where("place = quota").select(*strata, F.col("seeker_id").alias("id"), "distance")
+        # The reach extends just past the bound, because a target at the same distance may win by its id.
+        reach = F.least(F.col("distance") / (1 + tolerance) + 10.0 ** (1 - DISTANCE_DECIMALS), F.lit(within))
+        bounded = seekers.join(bounds, [*strata, "id"], "left").select(*seekers.columns, reach.alias("reach"))
+        visits = keep(_visit_other_tiles(bounded, strata, measure_tiles(tiling, targets)))
+        return self.best(at_home.drop("place").unionByName(search(visits)))
+
+    def in_blocks(self, units: DataFrame, *block_keys: str) -> DataFrame:
+        return pair_within_blocks(units, self.strata, block_keys, _search_block, self.n_units, carried=["quota"])
+
+    def first_copies(self, targets: DataFrame) -> DataFrame:
+        """Of targets that coincide, only the ``k`` smallest ids can be among anyone's ``k`` nearest."""
+        if isinstance(self.k, str):
+            return targets
+        copies = Window.partitionBy(*self.strata, "position", "gauge").orderBy("id")
+        return targets.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= self.k).drop("copy")
+
+    def best(self, edges: DataFrame) -> DataFrame:
+        preference = Window.partitionBy(*self.strata, "seeker_id").orderBy("distance", "target_id")
+        limit = F.col("quota") if isinstance(self.k, str) else self.k
+        return edges.withColumn("place", F.row_number().over(preference)).where(F.col("place") <= limit)
+
+
+def _search_block(seekers: pa.Table, targets: pa.Table) -> Edges:
+    """Each seeker's ``quota`` of nearest targets that are strictly within its ``reach``."""
+    quota, reach, candidates = seekers["quota"].to_numpy(), seekers["reach"].to_numpy(), Points.of(targets)
+    offered = np.flatnonzero(candidates.number_copies()[1] < quota.max())
+    seeker, target, distance = closest_targets(Points.of(seekers), candidates.take(offered), quota, reach)
+    near = distance < reach[seeker]
+    return seeker[near], offered[target[near]], distance[near]
 
 
 def _visit_other_tiles(seekers: DataFrame, strata: list[str], tiling: Tiling) -> DataFrame:

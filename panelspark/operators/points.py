@@ -25,6 +25,7 @@ UNIT_COLUMNS = ("id", "seeker", "position", "gauge")
 DISTANCE_DECIMALS = 12
 
 _MATRIX_CELLS = 1 << 19
+_CELLS_WORTH_PRUNING = 1 << 13
 _FEWEST_TASKS = 4
 _ROWS_WORTH_A_TASK = 2_000
 
@@ -89,11 +90,14 @@ def pair_within_blocks(
     block_keys: Sequence[str],
     choose: Callable[[pa.Table, pa.Table], Edges],
     n_units: int,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Apply ``choose`` to the seekers and targets, each in id order, of every block of a stratum.
 
-    The caller keeps the blocks bounded. Returns the strata with ``seeker_id``, ``target_id`` and ``distance``.
+    The caller keeps the blocks bounded. Returns the strata and the seeker's ``carried`` columns, with ``seeker_id``,
+    ``target_id`` and ``distance``.
     """
+    passed_on = [*strata, *carried]
 
     def pair_block(block: pa.Table) -> pa.Table:
         block = block.sort_by("id")
@@ -103,16 +107,19 @@ def pair_within_blocks(
         if len(seekers) and len(targets):
             rows, columns, distances = choose(seekers, targets)
         pairs = {"seeker_id": seekers["id"].take(rows), "target_id": targets["id"].take(columns), "distance": distances}
-        return pa.table({name: seekers[name].take(rows) for name in strata} | pairs)
+        return pa.table({name: seekers[name].take(rows) for name in passed_on} | pairs)
 
     types = dict(units.dtypes)
-    fields = [f"{name} {types[name]}" for name in strata]
+    fields = [f"{name} {types[name]}" for name in passed_on]
     schema = ", ".join([*fields, f"seeker_id {types['id']}", f"target_id {types['id']}", "distance double"])
-    # The blocks are small in bytes but costly to work on, so adaptive execution must not merge them into few tasks.
-    most_tasks = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [*strata, *block_keys]
-    spread = units.repartition(min(_FEWEST_TASKS + n_units // _ROWS_WORTH_A_TASK, most_tasks), *keys)
-    return spread.groupBy(*keys).applyInArrow(pair_block, schema)
+    return spread_blocks(units, keys, n_units).groupBy(*keys).applyInArrow(pair_block, schema)
+
+
+def spread_blocks(units: DataFrame, keys: Sequence[str], n_units: int) -> DataFrame:
+    """Partition by ``keys``. Blocks are small in bytes but costly, so adaptive execution must not merge them."""
+    most_tasks = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return units.repartition(min(_FEWEST_TASKS + n_units // _ROWS_WORTH_A_TASK, most_tasks), *keys)
 
 
 def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -138,31 +145,62 @@ def squared_distances(seekers: np.ndarray, targets: np.ndarray) -> Iterator[tupl
         yield rows, squared
 
 
-def closest_targets(seekers: Points, targets: Points, k: int, reach: np.ndarray | None = None) -> Edges:
+def closest_targets(seekers: Points, targets: Points, k: int | np.ndarray, reach: float | np.ndarray = np.inf) -> Edges:
     """Each seeker's ``k`` nearest eligible targets, ordered by seeker, distance and target.
 
-    Targets that are clearly beyond a seeker's ``reach`` are left out.
+    Targets that are clearly beyond a seeker's caliper or ``reach`` are left out before any distance is computed.
     """
+    k, reach = (np.broadcast_to(value, seekers.size) for value in (k, reach))
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    magnitude = np.log2(k).astype(int)
+    for alike in (np.flatnonzero(magnitude == value) for value in np.unique(magnitude)):
+        for rows, columns in _neighbourhoods(seekers, targets, reach, alike):
+            for seeker, target, distance in _closest(seekers.take(rows), targets.take(columns), k[rows], reach[rows]):
+                found.append((rows[seeker], columns[target], distance))
+    edges = [np.concatenate(parts) for parts in zip(*found)]
+    order = np.argsort(edges[0], kind="stable")
+    return tuple(part[order] for part in edges)
+
+
+def _neighbourhoods(
+    seekers: Points, targets: Points, reach: np.ndarray, rows: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Halve the seekers ``rows`` into compact groups, each with the targets in the box that its members can reach."""
+    own, other = np.hstack(seekers), np.hstack(targets)
+    width = np.hstack([np.broadcast_to(reach[:, None], seekers.position.shape), np.ones_like(seekers.gauge)])
+    width = width + 1e-9 * (1 + np.abs(own))
+    low, high = own - width, own + width
+    groups = [(rows, np.arange(targets.size))]
+    while groups:
+        rows, columns = groups.pop()
+        near = other[columns]
+        columns = columns[((near >= low[rows].min(axis=0)) & (near <= high[rows].max(axis=0))).all(axis=1)]
+        spread = np.ptp(own[rows], axis=0) * (1 / width[rows]).mean(axis=0)
+        if rows.size * columns.size > _CELLS_WORTH_PRUNING and spread.max() > 1:
+            halves = np.array_split(rows[np.argsort(own[rows, spread.argmax()], kind="stable")], 2)
+            groups += [(half, columns) for half in halves]
+        elif columns.size:
+            yield rows, columns
+
+
+def _closest(seekers: Points, targets: Points, k: np.ndarray, reach: np.ndarray) -> Iterator[Edges]:
     target_gauges = np.ascontiguousarray(targets.gauge.T)
-    found = []
+    last = min(k.max(), targets.size) - 1
     for rows, squared in squared_distances(seekers.position, targets.position):
         if target_gauges.size:
             eligible = np.ones(squared.shape, bool)
             for own, other in zip(seekers.gauge[rows].T[:, :, None], target_gauges):
                 eligible &= (own - 1 <= other) & (other <= own + 1)
             squared = np.where(eligible, squared, np.inf)
-        last = min(k, targets.size) - 1
         kth = np.partition(squared, last, axis=1)[:, last] if last else squared.min(axis=1)
-        if reach is not None:
-            kth = np.minimum(kth, np.square(reach[rows]))
+        kth = np.minimum(kth, np.square(reach[rows]))
         noise = 1e-10 * (1 + kth + np.square(seekers.position[rows]).sum(axis=1))
-        seeker, target = np.nonzero(squared < (kth + noise)[:, None])
+        seeker, target = np.divmod(np.flatnonzero(squared < (kth + noise)[:, None]), targets.size)
         seeker += rows.start
 
         distance = distances_between(seekers.position[seeker], targets.position[target])
-        best = np.lexsort((distance, seeker))[_places_in_runs(seeker) < k]
-        found.append((seeker[best], target[best], distance[best]))
-    return tuple(np.concatenate(parts) for parts in zip(*found))
+        best = np.lexsort((distance, seeker))[_places_in_runs(seeker) < k[seeker]]
+        yield seeker[best], target[best], distance[best]
 
 
 def _places_in_runs(sorted_values: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, wraps
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,21 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
         yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
+@contextmanager
+def successive_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Like ``scratch_tables`` for the states of an iteration: each table is removed once the next is written."""
+    with scratch_folder(spark) as folder:
+        numbers = count()
+
+        def keep_latest(rows: DataFrame) -> DataFrame:
+            number = next(numbers)
+            kept = _write_and_read(rows, f"{folder}/{number}")
+            _remove(spark, f"{folder}/{number - 1}")
+            return kept
+
+        yield keep_latest
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """Yield a new shared path, and remove whatever was written under it when the block ends."""
@@ -90,15 +106,31 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove all that was materialized on the way to it."""
+    with scratch_tables(spark) as keep:
+        with _materializing_by(keep):
+            result = build()
+        return materialize(result)
+
+
 def cleans_up(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Let a job leave nothing behind but its result: that is written, and its intermediate tables are removed."""
+    """Let a job leave nothing behind but its result, which is materialized for that purpose."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        return materialize_result(spark, lambda: job(spark, *args, **kwargs))
+
+    return run
+
+
+def stores_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Like ``cleans_up`` for a job that returns tables which it has stored itself, so that nothing is written twice."""
 
     @wraps(job)
     def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
-        with scratch_tables(spark) as keep:
-            with _materializing_by(keep):
-                result = job(spark, *args, **kwargs)
-            return materialize(result)
+        with scratch_scope(spark):
+            return job(spark, *args, **kwargs)
 
     return run
 

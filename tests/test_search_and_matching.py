@@ -9,11 +9,14 @@ from panelspark.operators.assignment import optimal_pairs
 from panelspark.operators.mahalanobis import sample_moments
 from panelspark.operators.matching import greedy_pairs
 from panelspark.operators.neighbours import nearest
+from panelspark.operators.points import Points, closest_targets, squared_distances
+from panelspark.session import overridden
 from tests import brute_force
 from tests.support import rows_of
 
 UNIT_SCHEMA = "stratum string, id string, seeker boolean, position array<double>, gauge array<double>"
 ONE_TASK = 10_000
+SHORT_ROUNDS = {"spark.sql.shuffle.partitions": "4", "spark.sql.adaptive.enabled": "false"}
 
 
 def make_units(n: int, seed: int, caliper: float | None = None, shift: float = 0.5) -> pd.DataFrame:
@@ -85,7 +88,8 @@ def test_greedy_pairs_equal_brute_force(spark, task_rows, caliper):
 @pytest.mark.parametrize("task_rows", [ONE_TASK, 120])
 def test_optimal_pairs_are_within_a_percent_of_the_optimum(spark, task_rows):
     units = make_units(900, seed=3)
-    pairs = optimal_pairs(spark.createDataFrame(units, UNIT_SCHEMA), task_rows).toPandas()
+    with overridden(spark, SHORT_ROUNDS):
+        pairs = optimal_pairs(spark.createDataFrame(units, UNIT_SCHEMA), task_rows).toPandas()
 
     assert pairs.seeker_id.is_unique and pairs.target_id.is_unique
     assert set(pairs.stratum) == {"hot", "lattice"}
@@ -97,6 +101,30 @@ def test_optimal_pairs_are_within_a_percent_of_the_optimum(spark, task_rows):
         assert found.distance.sum() <= 1.01 * brute_force.least_total(cost)
 
 
+def test_optimal_pairs_keep_their_bound_across_sixteen_districts(spark):
+    position = np.random.default_rng(0).normal(size=(1_600, 5))
+    rows = [("a", f"{i:04d}", i < 800, point, []) for i, point in enumerate(position.tolist())]
+
+    with overridden(spark, SHORT_ROUNDS):
+        pairs = optimal_pairs(spark.createDataFrame(rows, UNIT_SCHEMA), task_rows=50).toPandas()
+    cost = brute_force.distance_matrix(position[:800], position[800:])
+    assert pairs.seeker_id.nunique() == pairs.target_id.nunique() == 800
+    np.testing.assert_allclose(pairs.distance, cost[pairs.seeker_id.astype(int), pairs.target_id.astype(int) - 800])
+    assert pairs.distance.sum() <= 1.01 * brute_force.least_total(cost)
+
+
+def test_a_caliper_spares_most_distances(monkeypatch):
+    position, n_computed = np.random.default_rng(0).normal(size=(8_000, 5)), []
+
+    def counting(seekers, targets):
+        n_computed.append(len(seekers) * len(targets))
+        return squared_distances(seekers, targets)
+
+    monkeypatch.setattr("panelspark.operators.points.squared_distances", counting)
+    closest_targets(*(Points(side, side / 0.25) for side in np.split(position, 2)), k=16)
+    assert 0 < sum(n_computed) < 0.1 * 4_000**2
+
+
 def test_optimal_pairs_between_tight_clusters_of_unequal_size(spark):
     rng = np.random.default_rng(4)
     position = rng.normal(size=(6, 3))[rng.integers(0, 6, 400)] + rng.normal(0, 1e-6, (400, 3))
