@@ -14,7 +14,7 @@ from panelspark.llm.quality import keep_good_documents
 from panelspark.llm.simhash import drop_near_duplicates
 from panelspark.llm.substrings import drop_repeats
 from panelspark.llm.tables import read_table
-from panelspark.sources.scratch import cleans_up
+from panelspark.sources.scratch import materialize_result
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -53,13 +53,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
-    return _after_stages(spark, source_dir, len(STAGES))
+    """Apply all stages to the folder's ``documents``. Each one's table is removed once the next one's is complete."""
 
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read_table(spark, source_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return materialize_result(spark, lambda: stage(spark, after(n_stages - 1), source_dir))
 
-@cleans_up
-def _after_stages(spark: SparkSession, source_dir: str, n_stages: int) -> DataFrame:
-    """The written result of the first stages. Each one's table is removed as soon as the next one's is complete."""
-    docs = _after_stages(spark, source_dir, n_stages - 1) if n_stages > 1 else read_table(spark, source_dir, "documents")
-    _, stage = STAGES[n_stages - 1]
-    return stage(spark, docs, source_dir)
+    return after(len(STAGES))
