@@ -19,6 +19,7 @@ from panelspark.operators.panel import running_sum
 from panelspark.operators.skew import count_salts, join_sums, summed
 from panelspark.plans.design import STUDY_YEARS
 from panelspark.plans.workspace import Workspace
+from panelspark.sources.scratch import cleans_up, stores_result
 
 MEMBER_FLAGS = ("S",)
 FLOW_KEYS = ("mun", "setor", "ano")
@@ -52,7 +53,9 @@ def with_sites(facts: DataFrame, measures: Sequence[str], sites: DataFrame, by:
     """
     located = sites.where(F.col("mun").isNotNull()).withColumn("setor", site_sector())
     located = located.select("cnpj_basico", *by, F.lit(1).alias("n_sites"))
-    salts = count_salts(sites.select("cnpj_basico").union(facts.select("cnpj_basico")), ["cnpj_basico"])
+    firms = sites.select("cnpj_basico")
+    # Resident events are summed already, so they hold no hot firm.
+    salts = count_salts(firms if facts.is_cached else firms.union(facts.select("cnpj_basico")), ["cnpj_basico"])
     return join_sums(located, facts, [*measures, "n_sites"], salts, F.xxhash64(*by))
 
 
@@ -62,10 +65,15 @@ def count_flows(events: DataFrame, sites: DataFrame, keys: Sequence[str] = FLOW_
     return firms.groupBy(*keys).agg(*(F.sum(F.col(flow) * F.col("n_sites")).alias(flow) for flow in FLOWS))
 
 
+def sum_flows(flows: DataFrame) -> DataFrame:
+    """Entries and exits, summed over rows that agree in all other columns."""
+    return summed(flows, FLOWS)
+
+
 @contextmanager
 def resident_events(registry: DataFrame) -> Iterator[DataFrame]:
     """The members' summed events, cached by firm, so that many batches of sites can join them without a shuffle."""
-    events = summed(spell_events(members(registry)), FLOWS).repartition("cnpj_basico").persist()
+    events = sum_flows(spell_events(members(registry))).repartition("cnpj_basico").persist()
     try:
         yield events
     finally:
@@ -90,6 +98,7 @@ def store_firm_flows(workspace: Workspace, flows: DataFrame | None = None) -> Da
     return workspace.store("firm_flows", ordered)
 
 
+@stores_result
 def firm_flows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Micro-firm entries, exits and running stock for every municipality, sector and year with an event."""
     return store_firm_flows(Workspace(spark, source_dir, output_dir))
@@ -102,6 +111,7 @@ def firm_spells(spark: SparkSession, source_dir: str, flags: Sequence[str] = MEM
     return spells.select("cnpj_basico", start.alias("ano_ini"), end.alias("ano_fim"))
 
 
+@cleans_up
 def firm_flows_counting_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """National entries and exits by sector and year, under three ways of counting them.
 
@@ -130,6 +140,7 @@ def firm_flows_counting_rules(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
+@cleans_up
 def firm_cohort_survival(spark: SparkSession, source_dir: str, years: range = STUDY_YEARS) -> DataFrame:
     """How many of each year's entrants are still active at every age, by sector.
 

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators.bounded import distinct_values
-from panelspark.plans.firms.flows import FLOW_KEYS, count_flows, resident_events
+from panelspark.operators.skew import summed
+from panelspark.plans.firms.flows import FLOWS, count_flows, resident_events
 from panelspark.plans.workspace import Workspace
-from panelspark.sources.versioned import VersionedTable, adding
+from panelspark.sources.scratch import scratch_scope
+from panelspark.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -20,14 +22,18 @@ def merge_shards(registry: DataFrame, shards: Mapping[int, DataFrame], table_dir
     """Add each shard's entries and exits to the table in ``table_dir``, and return that table.
 
     A shard's counts and the record that it is finished are stored in one step. So after a stop, offer all shards
-    again: each counts exactly once. ``n_shards`` tells how many of them contributed to a row.
+    again: each counts exactly once, and a finished one is not even read. ``n_shards`` tells how many of them
+    contributed to a row.
     """
-    table = VersionedTable(registry.sparkSession, table_dir, SCHEMA)
+    spark = registry.sparkSession
+    table = VersionedTable(spark, table_dir, SCHEMA, fold=lambda rows: summed(rows, [*FLOWS, "n_shards"]))
     with resident_events(registry) as events:
         for shard_no, sites in shards.items():
-            counts = count_flows(events, sites).withColumn("n_shards", F.lit(1))
-            if not table.merge(counts, adding(*FLOW_KEYS), feed=f"shard-{shard_no}"):
+            if table.holds(f"shard-{shard_no}"):
                 log.info("Shard %s is already finished", shard_no)
+                continue
+            with scratch_scope(spark):
+                table.append(count_flows(events, sites).withColumn("n_shards", F.lit(1)), f"shard-{shard_no}")
     return table.read()
 
 

@@ -8,7 +8,7 @@ from panelspark.functions.geo import point_coordinates
 from panelspark.functions.numeric import clip, finite, flag, per_capita
 from panelspark.plans.design import CENSUS_YEAR, COVARIATE_YEAR
 from panelspark.plans.workspace import Workspace
-from panelspark.sources.scratch import materialize
+from panelspark.sources.scratch import cleans_up, materialize
 
 SOURCES = ("municipalities", "municipal_gdp", "municipal_population", "phone_density", "human_development")
 
@@ -91,6 +91,7 @@ def covariate_table(spark: SparkSession, source_dir: str, output_dir: str | None
     return store_covariate_table(Workspace(spark, source_dir, output_dir))
 
 
+@cleans_up
 def covariate_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
     """A learned education index for the municipalities that lack one, where the master file would put a zero."""
     return impute_education(build_covariates(Workspace(spark, source_dir)))

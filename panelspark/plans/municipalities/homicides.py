@@ -4,10 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.parsing import clean_id, parse_decimal
+from panelspark.plans.workspace import Workspace
 from panelspark.sources.delimited import read_below_title
+from panelspark.sources.scratch import stores_result
 
 # Header names of the export, with the raw table's names for the same columns.
-EXPORT_COLUMNS = {"Código": "codigo", "Município": "municipio", "2019": "taxa_2019"}
+EXPORT_COLUMNS = {
+    "Sigla": "sigla",
+    "Código": "codigo",
+    "Município": "municipio",
+    "2018": "taxa_2018",
+    "2019": "taxa_2019",
+}
 
 
 def clean_homicide_rates(rates: DataFrame) -> DataFrame:
@@ -21,4 +29,11 @@ def clean_homicide_rates(rates: DataFrame) -> DataFrame:
 
 def read_homicide_export(spark: SparkSession, path: str) -> DataFrame:
     """``clean_homicide_rates`` from CSV files that have a title line above their header."""
-    return clean_homicide_rates(read_below_title(spark, path, EXPORT_COLUMNS))
+    needed = {header: EXPORT_COLUMNS[header] for header in ("Código", "Município", "2019")}
+    return clean_homicide_rates(read_below_title(spark, path, needed))
+
+
+@stores_result
+def ingest_homicides(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
+    """Load such files as the raw table ``homicide_rates``, with all of its columns."""
+    return Workspace(spark, None, output_dir).store("homicide_rates", read_below_title(spark, path, EXPORT_COLUMNS))

@@ -10,6 +10,7 @@ from panelspark.operators.ranking import outer_bin_label, quantile_bin, rank_row
 from panelspark.plans.design import CUTS, EARLY_MONTHS, POPULATION_YEAR
 from panelspark.plans.payments.months import earliest_months, identified, latest_versions
 from panelspark.plans.workspace import Workspace
+from panelspark.sources.scratch import cleans_up, stores_result
 
 # A municipality has adopted once it makes this many payments per resident in a month.
 ADOPTION_THRESHOLD = 10
@@ -71,12 +72,14 @@ def store_adoption_treatment(workspace: Workspace, population: DataFrame | None
     return workspace.store("adoption_treatment", labelled, max_intensity=F.max("intensidade_relativa"))
 
 
+@stores_result
 def adoption_treatment(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Early payments per resident, with the outer terciles, quartiles and quintiles as controls and treated."""
     workspace = Workspace(spark, source_dir, output_dir)
     return store_adoption_treatment(workspace, workspace.raw("municipal_population"))
 
 
+@cleans_up
 def intensity_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every municipality's exact adoption rank and its tercile, quartile and quintile."""
     ranked = rank_intensity(_raw_intensity(Workspace(spark, source_dir)))

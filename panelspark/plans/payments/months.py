@@ -1,5 +1,7 @@
 """The main payment feed: one count per municipality and month, which later fetches repeat or revise."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,17 @@ from panelspark.functions.periods import month_range, year_of_month
 from panelspark.plans.design import EARLY_MONTHS, LAST_MONTH, LAUNCH_MONTH
 from panelspark.plans.workspace import Workspace
 from panelspark.sources.envelopes import read_envelope_folders
+from panelspark.sources.scratch import materialize, stores_result
 from panelspark.sources.sinks import overwrite_table
 from panelspark.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 MONTH_SCHEMA = "id_municipio string, anomes int, qt_pagadorpf bigint, fetched_at timestamp"
 # The members of a record in a response file.
-RECORD_SCHEMA = "AnoMes int, Municipio_Ibge double, Municipio string, Estado string, QT_PagadorPF bigint"
+RECORD_SCHEMA = (
+    "AnoMes int, Municipio_Ibge double, Municipio string, Estado string, QT_PagadorPF bigint, FetchedAt timestamp"
+)
 
 
 def municipality_id() -> Column:
@@ -77,12 +84,30 @@ def ingest_month_folders(
     first_month: int = LAUNCH_MONTH,
     last_month: int = LAST_MONTH,
 ) -> DataFrame:
-    """Load the response files in ``<folder>/anomes=YYYYMM`` for a range of months, skipping absent months."""
+    """``ingest_responses`` from the folders ``<folder>/anomes=YYYYMM`` of a range of months, skipping absent ones."""
     folders = [f"{folder}/anomes={month}" for month in month_range(first_month, last_month)]
-    records = read_envelope_folders(spark, folders, RECORD_SCHEMA)
-    month, *others = [F.col(member).alias(member.lower()) for member in records.columns]
-    typed = records.select(month, year_of_month(F.col("AnoMes")).alias("ano"), *others)
-    return Workspace(spark, None, output_dir).store_unless_empty("payment_months", typed)
+    return ingest_responses(spark, folders, output_dir)
+
+
+@stores_result
+def ingest_responses(spark: SparkSession, folders: list[str], output_dir: str | None = None) -> DataFrame:
+    """Load folders of response files as the raw table ``payment_months``, with each month's year as ``ano``.
+
+    A record without ``FetchedAt`` was fetched when its file was last modified. Broken files are counted, and listed
+    in ``payment_months_quarantine``.
+    """
+    workspace = Workspace(spark, None, output_dir)
+    files = materialize(read_envelope_folders(spark, folders, RECORD_SCHEMA))
+    quarantine = workspace.path("payment_months_quarantine")
+    if n_broken := overwrite_table(files.where("is_broken").select("file", "modified_at"), quarantine)["n_rows"]:
+        log.warning("Skipped %d broken response files, which %s lists", n_broken, quarantine)
+    typed = files.select("modified_at", F.inline("value")).select(
+        F.col("AnoMes").alias("anomes"),
+        year_of_month(F.col("AnoMes")).alias("ano"),
+        *(F.col(member).alias(member.lower()) for member in ("Municipio_Ibge", "Municipio", "Estado", "QT_PagadorPF")),
+        F.coalesce("FetchedAt", "modified_at").alias("fetched_at"),
+    )
+    return workspace.store_unless_empty("payment_months", typed)
 
 
 def early_payment_months(spark: SparkSession, source_dir: str, n_months: int = EARLY_MONTHS) -> DataFrame:

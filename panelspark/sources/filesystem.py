@@ -52,6 +52,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
+def parquet_columns(spark: SparkSession, path: str) -> set[str]:
+    """The columns in the footer of a table's first file, if any. Unlike inferring a schema, this starts no job."""
+    filesystem, location = resolve(spark, path)
+    entries = filesystem.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        if entry.isFile() and not entry.getPath().getName().startswith(("_", ".")):
+            reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+            schema = reader.readFooter(spark._jsc.hadoopConfiguration(), entry).getFileMetaData().getSchema()
+            return {schema.getFieldName(number) for number in range(schema.getFieldCount())}
+    return set()
+
+
 def read_marker(spark: SparkSession, path: str) -> dict:
     """Read a file that ``publish_marker`` wrote."""
     filesystem, location = resolve(spark, path)

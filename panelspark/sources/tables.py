@@ -1,6 +1,7 @@
 """Parquet inputs: the study's raw tables and the tables that its stages store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelspark.errors import MissingInputError
 from panelspark.sources import filesystem
@@ -35,13 +36,21 @@ RAW_SCHEMAS = {
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a raw table with its declared schema: ``<name>.parquet`` as delivered, or ``<name>`` as ingested."""
+    """Read a raw table with its declared schema: ``<name>.parquet`` as delivered, or ``<name>`` as ingested.
+
+    A column that the files lack is not read as null: a job that needs it fails, and names it.
+    """
     path = f"{folder}/{name}.parquet"
     if not filesystem.exists(spark, path):
         path = f"{folder}/{name}"
         if not is_complete(spark, path):
             raise MissingInputError(f"Input table {name} is missing from {folder}")
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+    table = spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+    if set(table.columns) <= filesystem.parquet_columns(spark, path):
+        return table
+    stored = {column.lower() for column in spark.read.parquet(path).columns}
+    absent = [(column, kind) for column, kind in table.dtypes if column not in stored]
+    return table.withColumns({name: F.raise_error(f"{path} has no column {name}").cast(kind) for name, kind in absent})
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,12 @@ from panelspark.sources.scratch import scratch_tables
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+RETAINED_VERSIONS = 3
+DELTAS_PER_COMPACTION = 8
+
 _WHOLE_TABLE = "all"
+# The markers and data folders that this process wrote. No others are ever removed.
+_own_paths: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -24,12 +30,16 @@ class VersionedTable:
     marker under ``versions/``. The marker names the current folder of every partition and the last batch taken
     from every feed, so the rows and the record of what they contain change in one step. An update that fails
     publishes nothing. There must be one writer at a time. ``partition_by`` is a non-null integer column.
+
+    A table with a ``fold``, which reduces rows to one per key, is updated by ``append`` and folded when it is read.
+    What this process wrote is removed once none of the last ``RETAINED_VERSIONS`` uses it.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: str | None = None
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
     def read(self, partitions: Iterable[int | str] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of the given ones."""
@@ -38,41 +48,75 @@ class VersionedTable:
         paths = [f"{self.path}/data/{folder}" for value, folder in folders.items() if value in wanted]
         if not paths:
             return small_table(self.spark, [], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return self.fold(rows) if self.fold and len(paths) > 1 else rows
 
     def last_batches(self) -> dict[str, int]:
         """The number of the last batch merged from each feed."""
         return self._current()["feeds"]
 
+    def holds(self, feed: str | None, batch: int = 0) -> bool:
+        """Whether that batch of a feed, or a newer one, is in the table."""
+        return batch <= self.last_batches().get(feed, -1)
+
     def merge(self, changes: DataFrame, combine: Combine, feed: str | None = None, batch: int = 0) -> list[str]:
         """Store ``combine(stored rows, changes)`` for the partitions that have changes, and return those partitions.
 
-        If a ``feed`` is named, a ``batch`` that is not newer than its last one is skipped, which makes it safe
-        to retry merges that add up counts.
+        A batch that the table already ``holds`` is skipped, which makes it safe to retry merges that add up counts.
         """
-        current = self._current()
-        if batch <= current["feeds"].get(feed, -1):
+        if self.holds(feed, batch):
             return []
-        version = current["version"] + 1
+        current = self._current()
         with scratch_tables(self.spark) as keep:
             touched = None
             if self.partition_by:
                 changes = keep(changes)
                 touched = distinct_values(changes, self.partition_by)
-            written = self._write(combine(self.read(touched), changes), f"{version}-{uuid.uuid4().hex}")
-        feeds = current["feeds"] | ({feed: batch} if feed else {})
-        marker = {"version": version, "folders": current["folders"] | written, "feeds": feeds}
-        filesystem.publish_marker(self.spark, f"{self.path}/versions/{version:012d}.json", marker)
+            written = self._write(combine(self.read(touched), changes), current)
+        self._publish(current, current["folders"] | written, feed, batch)
         return list(written)
 
-    def obsolete_folders(self) -> list[str]:
-        """Data folders that the current version does not use, for a retention job to clear between updates."""
-        in_use = {folder.split("/")[0] for folder in self._current()["folders"].values()}
+    def append(self, changes: DataFrame, feed: str | None = None, batch: int = 0) -> None:
+        """Store folded ``changes`` as a delta, at a cost that follows their size and not that of the table.
+
+        Every ``DELTAS_PER_COMPACTION`` deltas of one generation are folded into one of the next. So a row is rewritten
+        once per generation, and a reader meets few folders.
+        """
+        if self.holds(feed, batch):
+            return
+        current, compacted = self._current(), []
+        for generation in count():
+            peers = [name for name in current["folders"] if name.startswith(f"{generation}:")]
+            if len(peers) + 1 < DELTAS_PER_COMPACTION:
+                break
+            compacted += peers
+        rows = self.read(compacted).unionByName(changes)
+        (delta,) = self._write(self.fold(rows) if compacted else rows, current).values()
+        untouched = {name: folder for name, folder in current["folders"].items() if name not in compacted}
+        self._publish(current, untouched | {f"{generation}:{current['version']}": delta}, feed, batch)
+
+    def obsolete_folders(self, retained: int = 1) -> list[str]:
+        """Data folders that none of the last versions uses. Those of earlier runs are left to a retention job."""
+        markers = [filesystem.read_marker(self.spark, path) for path in self._markers()[-retained:]]
+        in_use = {folder.split("/")[0] for marker in markers for folder in marker["folders"].values()}
         names = filesystem.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in in_use]
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+    def _publish(self, current: dict, folders: dict[str, str], feed: str | None, batch: int) -> None:
+        version, feeds = current["version"] + 1, current["feeds"] | ({feed: batch} if feed else {})
+        marker = f"{self.path}/versions/{version:012d}.json"
+        filesystem.publish_marker(self.spark, marker, {"version": version, "folders": folders, "feeds": feeds})
+        _own_paths.add(marker)
+        expired = [*self._markers()[:-RETAINED_VERSIONS], *self.obsolete_folders(RETAINED_VERSIONS)]
+        for path in _own_paths.intersection(expired):
+            files, location = filesystem.resolve(self.spark, path)
+            files.delete(location, True)
+            _own_paths.remove(path)
+
+    def _write(self, rows: DataFrame, current: dict) -> dict[str, str]:
+        folder = f"{current['version'] + 1}-{uuid.uuid4().hex}"
         target = f"{self.path}/data/{folder}"
+        _own_paths.add(target)
         if self.partition_by is None:
             rows.write.parquet(target, compression="snappy")
             return {_WHOLE_TABLE: folder}
@@ -82,12 +126,14 @@ class VersionedTable:
         names = filesystem.list_names(self.spark, target)
         return {name.removeprefix("part="): f"{folder}/{name}" for name in names if name.startswith("part=")}
 
-    def _current(self) -> dict:
+    def _markers(self) -> list[str]:
         names = filesystem.list_names(self.spark, f"{self.path}/versions")
-        markers = [name for name in names if name.endswith(".json")]
-        if not markers:
-            return {"version": 0, "folders": {}, "feeds": {}}
-        return filesystem.read_marker(self.spark, f"{self.path}/versions/{markers[-1]}")
+        return [f"{self.path}/versions/{name}" for name in names if name.endswith(".json")]
+
+    def _current(self) -> dict:
+        if markers := self._markers():
+            return filesystem.read_marker(self.spark, markers[-1])
+        return {"version": 0, "folders": {}, "feeds": {}}
 
 
 def replacing(*keys: str) -> Combine:

@@ -5,11 +5,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.session import overridden
 from panelspark.sources.filesystem import present_paths
+from panelspark.sources.scratch import scratch_scope
 from panelspark.sources.tables import RAW_SCHEMAS
 from panelspark.sources.versioned import VersionedTable
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -37,24 +44,27 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(*present_paths(self.spark, [self.landing_dir]))
 
-    def table(self, name: str, schema: str, partition_by: str | None = None) -> VersionedTable:
+    def table(self, name: str, schema: str, **layout) -> VersionedTable:
         """One of the tables that the feed maintains."""
-        return VersionedTable(self.spark, f"{self.table_dir}/{name}", schema, partition_by)
+        return VersionedTable(self.spark, f"{self.table_dir}/{name}", schema, **layout)
 
     def run(self, stream: DataFrame, apply: Callable[[DataFrame, int], object]) -> None:
         """Call ``apply`` with the new or updated rows of each micro-batch and its number.
 
-        After a stop, the last batch may come again under the same number.
+        After a stop, the last batch may come again under the same number. Any state is kept in RocksDB, off the heap,
+        and a batch checkpoints only its own changes to it.
         """
+
+        def apply_and_clean_up(rows: DataFrame, batch: int) -> None:
+            with scratch_scope(self.spark):
+                apply(rows, batch)
+
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
+        writer = stream.writeStream.outputMode("update").foreachBatch(apply_and_clean_up).trigger(**trigger)
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
         # A stream copies the session's settings as it starts, so the session can have its own back at once.
-        partitions = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or partitions)
-        try:
+        with overridden(self.spark, _OFF_HEAP_STATE | partitions):
             query = writer.start(checkpointLocation=f"{self.table_dir}/checkpoint")
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
         try:
             query.awaitTermination()
         finally:

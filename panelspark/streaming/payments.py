@@ -22,8 +22,7 @@ EARLY_SCHEMA = (
 def track_annual_payments(feed: Feed) -> DataFrame:
     """Yearly totals per municipality from the responses landed so far, with equal records counted once.
 
-    A page may come again after any delay, so the stream's state holds every distinct record. For a large feed, use
-    the RocksDB state store.
+    A page may come again after any delay, so the stream's state holds every distinct record, on the executors' disks.
     """
     table = feed.table("payments_annual", ANNUAL_SCHEMA, partition_by="ano")
 
@@ -64,15 +63,18 @@ def track_early_intensity(feed: Feed, n_months: int = EARLY_MONTHS) -> DataFrame
     """Each municipality's mean count over its first ``n_months`` reported months.
 
     Its stored row holds just those months. That is enough: a month that is displaced by an earlier one can never
-    be among the first again.
+    be among the first again. A batch writes the rows of its own municipalities only.
     """
-    table = feed.table("early_intensity", EARLY_SCHEMA)
 
-    def fold_in(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        kept = stored.select("id_municipio", F.inline("months"))
-        return earliest_months(keep_latest(kept, arrived.select(kept.columns)), n_months)
+    def earliest(fetches: DataFrame) -> DataFrame:
+        return earliest_months(latest_versions(fetches), n_months)
 
-    feed.run(identified(feed.read("payment_months")), lambda fetches, _batch: table.merge(fetches, fold_in))
+    def fold(rows: DataFrame) -> DataFrame:
+        return earliest(rows.select("id_municipio", F.inline("months")))
+
+    table = feed.table("early_intensity", EARLY_SCHEMA, fold=fold)
+    arrivals = identified(feed.read("payment_months"))
+    feed.run(arrivals, lambda fetches, batch: table.append(earliest(fetches), "fetches", batch))
     return table.read().select(
         "id_municipio",
         F.size("months").alias("n_months"),

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from panelspark.plans.employment.extracts import SECTOR_KEYS, sum_by_sector, with_municipality_name
-from panelspark.plans.firms.flows import FLOW_KEYS, count_flows, resident_events
-from panelspark.sources.versioned import adding, replacing
+from panelspark.plans.firms.flows import count_flows, resident_events, sum_flows
+from panelspark.sources.versioned import replacing
 from panelspark.streaming.feed import Feed
 
 FLOW_SCHEMA = "mun bigint, setor string, ano int, entradas bigint, saidas bigint"
@@ -18,13 +18,13 @@ def track_firm_flows(feed: Feed, registry: DataFrame) -> DataFrame:
     """Entries and exits by municipality, sector and year, for the sites landed so far and a fixed registry.
 
     Each batch is counted per firm before it meets the registry, which a streaming join could not do for a large
-    chain. The counts are then added to the table, which records the batch so that none is added twice.
+    chain. The counts go into the table as a delta, which records the batch so that none is added twice.
     """
-    table = feed.table("firm_flows", FLOW_SCHEMA)
+    table = feed.table("firm_flows", FLOW_SCHEMA, fold=sum_flows)
     with resident_events(registry) as events:
 
         def add_batch(sites: DataFrame, batch: int) -> None:
-            table.merge(count_flows(events, sites), adding(*FLOW_KEYS), feed="sites", batch=batch)
+            table.append(count_flows(events, sites), "sites", batch)
 
         feed.run(feed.read("firm_sites"), add_batch)
     return table.read()
