@@ -1,4 +1,4 @@
-"""The command line: ``python -m panelspark {list,run,study,ingest,stream}``."""
+"""The command line: ``python -m panelspark {list,run,study,prepare,ingest,stream}``."""
 
 import argparse
 import inspect
@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from panelspark.errors import InvalidInputError, PanelsparkError
 from panelspark.plans.firms.files import ingest_registry, ingest_sites
 from panelspark.plans.index import all_jobs
+from panelspark.plans.municipalities.homicides import ingest_homicides
 from panelspark.plans.payments.months import ingest_month_folders
-from panelspark.plans.study import run_study
+from panelspark.plans.study import run_study, study_from_files
 from panelspark.plans.workspace import Workspace
 from panelspark.session import build_session
-from panelspark.sources.scratch import discard_materialized
+from panelspark.sources.scratch import scratch_scope
 from panelspark.streaming import payments, registries
 from panelspark.streaming.feed import Feed
 
@@ -42,8 +43,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("panelspark").setLevel(logging.INFO)
     spark = build_session()
     try:
-        arguments.action(spark, arguments).show(truncate=False)
-        discard_materialized(spark)
+        with scratch_scope(spark):
+            arguments.action(spark, arguments).show(truncate=False)
     except PanelsparkError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -69,11 +70,19 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--stop-after", type=int, metavar="STAGE_NO")
     study.set_defaults(action=_run_study)
 
+    prepare = commands.add_parser("prepare", parents=[source, output], help="from landed files to the analysis panel")
+    prepare.add_argument("landed", help="folder of the landed files, and by default of the other raw tables")
+    prepare.set_defaults(action=_prepare)
+
+    records = argparse.ArgumentParser(add_help=False)
+    records.add_argument("--multi-line", action="store_true", help="allow line breaks inside quotes")
+    records.add_argument("--strict", action="store_true", help="fail on a damaged record instead of setting it aside")
     ingest = commands.add_parser("ingest", help="load published files into a raw table")
     kinds = ingest.add_subparsers(dest="kind", required=True)
-    kinds.add_parser("registry", parents=[output], help="the tax-regime CSV").add_argument("path")
+    kinds.add_parser("registry", parents=[output, records], help="the tax-regime CSV").add_argument("path")
     kinds.add_parser("months", parents=[output], help="a folder of anomes=YYYYMM folders of JSON").add_argument("path")
-    sites = kinds.add_parser("sites", parents=[output], help="the establishment CSV shards")
+    kinds.add_parser("homicides", parents=[output], help="the spreadsheet export").add_argument("path")
+    sites = kinds.add_parser("sites", parents=[output, records], help="the establishment CSV shards")
     sites.add_argument("paths", nargs="+")
     sites.add_argument("--allow-missing", action="store_true", help="skip absent shards")
     ingest.set_defaults(action=_ingest)
@@ -113,11 +122,18 @@ def _run_study(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return run_study(spark, arguments.source, arguments.output, arguments.stop_after)
 
 
+def _prepare(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return study_from_files(spark, arguments.landed, arguments.output, arguments.source)
+
+
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    if arguments.kind in ("months", "homicides"):
+        load = ingest_month_folders if arguments.kind == "months" else ingest_homicides
+        return load(spark, arguments.path, arguments.output)
+    options = {"multi_line": arguments.multi_line, "strict": arguments.strict}
     if arguments.kind == "sites":
-        return ingest_sites(spark, arguments.paths, arguments.output, arguments.allow_missing)
-    load = ingest_registry if arguments.kind == "registry" else ingest_month_folders
-    return load(spark, arguments.path, arguments.output)
+        return ingest_sites(spark, arguments.paths, arguments.output, arguments.allow_missing, **options)
+    return ingest_registry(spark, arguments.path, arguments.output, **options)
 
 
 def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

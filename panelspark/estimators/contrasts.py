@@ -36,9 +36,16 @@ def mean_contrast(changes: DataFrame, keys: Sequence[str], *extra: Column) -> Da
     return effects.where(F.least("n_treated", "n_control") > 0)
 
 
-def with_interval(effects: DataFrame, alpha: float = 0.05) -> DataFrame:
+def influence() -> Column:
+    """A unit's term in the error of a ``mean_contrast``, on its row joined to that contrast and its ``group_means``."""
+    of_treated = (F.col("change") - F.col("mean_treated")) / F.col("n_treated")
+    of_control = (F.col("mean_control") - F.col("change")) / F.col("n_control")
+    return F.when(F.col("treated"), of_treated).otherwise(of_control)
+
+
+def with_interval(effects: DataFrame, alpha: float = 0.05, error: str = "se") -> DataFrame:
     """Add the pointwise normal interval ``ci_low`` to ``ci_high``. The quantile is taken to six decimals."""
-    margin = F.col("se") * round(NormalDist().inv_cdf(1 - alpha / 2), 6)
+    margin = F.col(error) * round(NormalDist().inv_cdf(1 - alpha / 2), 6)
     return effects.withColumns({"ci_low": F.col("att") - margin, "ci_high": F.col("att") + margin})
 
 

@@ -19,32 +19,35 @@ from panelspark.sources.scratch import materialize
 
 MAX_PERIODS = 1_000
 
+_MEASURES = ("n", "d", "y", "dd", "dy")
 _NO_VARIATION = 1e-11
 _MAX_NEWTON_STEPS = 200
 
 
-def two_way_fixed_effects(panel: DataFrame, unit: str, time: str, outcome: str, treatment: Column) -> DataFrame:
-    """One row with the least-squares coefficient ``beta`` of ``treatment``, ``se``, ``n_units`` and ``n_obs``.
+def two_way_fixed_effects(
+    panel: DataFrame, unit: str, time: str, outcome: str, treatment: Column, by: Sequence[str] = ()
+) -> DataFrame:
+    """The least-squares coefficient ``beta`` of ``treatment``, ``se``, ``n_units`` and ``n_obs``, per ``by`` if given.
 
     The panel may have gaps, but at most one row per unit and period and no null outcome. The error is clustered
     by unit, without small-sample correction. Both figures are null if the effects leave no variation in treatment.
     """
     observation = F.struct(F.col(time).alias("t"), treatment.cast("double").alias("d"), F.col(outcome).alias("y"))
-    grouped = panel.groupBy(unit).agg(F.sort_array(F.collect_list(observation)).alias("rows"))
-    units = materialize(_demeaned(grouped.select("rows.t", "rows.d", "rows.y"), "d", "y"))
-    periods, period_effects, beta = _solve_periods(units)
+    grouped = panel.groupBy(unit, *by).agg(F.sort_array(F.collect_list(observation)).alias("rows"))
+    series = F.xxhash64(F.lit(0), *by).cast("string").alias("series")
+    units = materialize(_demeaned(grouped.select(*by, series, "rows.t", "rows.d", "rows.y"), "d", "y"))
+    fit_type = f"struct<beta: double, t: {dict(units.dtypes)['t']}, d: array<double>, y: array<double>>"
+    fits = {name: _solve_periods(sums) for name, sums in _period_sums(units).groupby("series")}
+    fit = constant(fits, f"map<string, {fit_type}>")[F.col("series")]
 
     def net_of_periods(name: str) -> Column:
-        keys, values = constant(periods, dict(units.dtypes)["t"]), constant(period_effects[name], "array<double>")
-        effect = F.map_from_arrays(keys, values)
-        return F.zip_with(name, "t", lambda value, period: value - effect[period])
+        return F.zip_with(name, "t", lambda value, period: value - fit[name][F.array_position(fit["t"], period) - 1])
 
     residuals = _demeaned(units.withColumns({name: net_of_periods(name) for name in ("d", "y")}), "d", "y")
-    slope = F.lit(beta).cast("double")
-    score = _array_sum(F.zip_with("d", "y", lambda d, y: d * (y - slope * d)))
+    score = _array_sum(F.zip_with("d", "y", lambda d, y: d * (y - fit["beta"] * d)))
     variation = _array_sum(F.transform("d", lambda d: d * d))
-    return residuals.agg(
-        slope.alias("beta"),
+    return residuals.groupBy(*by).agg(
+        F.max(fit["beta"]).alias("beta"),
         F.try_divide(F.sqrt(F.sum(F.pow(score, 2))), F.sum(variation)).alias("se"),
         F.count("*").alias("n_units"),
         total(F.size("t")).alias("n_obs"),
@@ -120,34 +123,34 @@ def _demeaned(units: DataFrame, *arrays: str) -> DataFrame:
     return units.withColumns({name: less_mean(name) for name in arrays})
 
 
-def _solve_periods(units: DataFrame) -> tuple[list, dict[str, Sequence[float]], float | None]:
-    """The periods, their effects on the demeaned ``d`` and ``y``, and the coefficient that remains (Frisch-Waugh)."""
-    measures = ["n", "d", "y", "dd", "dy"]
+def _period_sums(units: DataFrame) -> pd.DataFrame:
+    """Per series and pair of periods, their ``overlap`` in units, and on the diagonal the sums of ``_MEASURES``."""
     # Units that were observed in the same periods are summed first, before those periods are set against each other.
     by_pattern = (
-        units.select(F.col("t").alias("pattern"), F.inline(F.arrays_zip("t", "d", "y")))
+        units.select("series", F.col("t").alias("pattern"), F.inline(F.arrays_zip("t", "d", "y")))
         .selectExpr("*", "1D AS n", "d * d AS dd", "d * y AS dy")
-        .groupBy("pattern", "t")
-        .agg(*(F.sum(name).alias(name) for name in measures))
+        .groupBy("series", "pattern", "t")
+        .agg(*(F.sum(name).alias(name) for name in _MEASURES))
     )
     on_diagonal = F.col("t") == F.col("other")
     entries = (
         by_pattern.withColumn("other", F.explode("pattern"))
-        .groupBy("t", "other")
-        .agg(F.sum(F.col("n") / F.size("pattern")), *(total(F.when(on_diagonal, F.col(name))) for name in measures))
+        .groupBy("series", "t", "other")
+        .agg(F.sum(F.col("n") / F.size("pattern")), *(total(F.when(on_diagonal, F.col(name))) for name in _MEASURES))
     )
     collected = collect_bounded(entries, MAX_PERIODS**2, "pairs of periods")
-    if not collected:
-        return [], {"d": [], "y": []}, None
+    return pd.DataFrame(collected, columns=["series", "t", "other", "overlap", *_MEASURES])
 
-    table = pd.DataFrame(collected, columns=["t", "other", "overlap", *measures])
-    sums = table.groupby("t")[measures].sum()
+
+def _solve_periods(table: pd.DataFrame) -> dict:
+    """The periods ``t``, their effects on the demeaned ``d`` and ``y``, and the ``beta`` that remains (Frisch-Waugh)."""
+    sums = table.groupby("t")[list(_MEASURES)].sum()
     normal = np.diag(sums["n"]) - table.pivot(index="t", columns="other", values="overlap").fillna(0).to_numpy()
     on_d, on_y = np.linalg.lstsq(normal, sums[["d", "y"]].to_numpy(), rcond=1e-12)[0].T
     variation = sums["dd"].sum() - on_d @ sums["d"]
     has_variation = variation > _NO_VARIATION * sums["dd"].sum()
     beta = float((sums["dy"].sum() - on_d @ sums["y"]) / variation) if has_variation else None
-    return sums.index.tolist(), {"d": on_d.tolist(), "y": on_y.tolist()}, beta
+    return {"beta": beta, "t": sums.index.tolist(), "d": on_d.tolist(), "y": on_y.tolist()}
 
 
 def _can_shift_events(events: np.ndarray, gain: np.ndarray) -> bool:

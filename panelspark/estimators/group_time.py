@@ -72,9 +72,9 @@ def cell_effects(changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return mean_contrast(changes, [*by, *CELL], is_post())
 
 
-def cohort_sizes(histories: DataFrame) -> DataFrame:
+def cohort_sizes(histories: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``weight`` of each cohort: its number of units, with or without outcomes."""
-    return histories.groupBy(F.col("own_cohort").alias("cohort")).agg(F.count("*").alias("weight"))
+    return histories.groupBy(*by, F.col("own_cohort").alias("cohort")).agg(F.count("*").alias("weight"))
 
 
 def summaries_of_cell() -> Column:

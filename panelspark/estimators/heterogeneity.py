@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.estimators.regression import cross_fit, fit_logistic, probability
+from panelspark.estimators.regression import FOLDS, cross_fit, fit_logistic, fold_of, probability
 from panelspark.functions.numeric import clip, or_zero
 from panelspark.sources.scratch import materialize
 
@@ -37,10 +37,15 @@ def learn_effects(
         for name, (mean, deviation) in zip(features, moments)
         if deviation
     }
-    log_odds = fit_logistic(labelled.withColumns(scaled), F.col(treatment), list(scaled), ridge=1.0)
-    rows = units.withColumns(scaled).withColumns(
+    # Like the two models below, each fold's propensity is learned from the other folds alone.
+    own_fold = fold_of(unit)
+    others = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), own_fold))
+    teaching = labelled.withColumns(scaled).withColumn("_model", others)
+    log_odds = fit_logistic(teaching, F.col(treatment), list(scaled), F.col("_model"), ridge=1.0, may_separate=True)
+    propensity = F.coalesce(probability(log_odds), F.lit(share_treated))
+    rows = units.withColumns(scaled | {"_model": own_fold}).withColumns(
         {
-            "propensity": clip(probability(log_odds), _LEAST_PROPENSITY, 1 - _LEAST_PROPENSITY),
+            "propensity": clip(propensity, _LEAST_PROPENSITY, 1 - _LEAST_PROPENSITY),
             "_observed": F.when(F.col(treatment).isNotNull(), F.col(change)),
         }
     )

@@ -5,7 +5,7 @@ unit's influence on each cell. They read the ``changes`` of ``group_time.cell_ch
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.estimators.contrasts import group_means, mean_contrast
+from panelspark.estimators.contrasts import group_means, influence, mean_contrast
 from panelspark.estimators.group_time import CELL, summaries_of_cell
 from panelspark.estimators.resampling import signed_sums
 from panelspark.operators.bounded import collect_bounded, small_table
@@ -45,21 +45,31 @@ def simultaneous_bands(changes: DataFrame, alpha: float = 0.05, draws: int = 2_0
     )
 
 
-def summaries_with_errors(changes: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The means of ``group_time.summarize_effects`` with their ``se``. The cohort ``sizes`` count as fixed."""
-    summary = ["kind", "at_value"]
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy(*summary))
-    members = _effects(changes).join(sizes, "cohort").select("*", summaries_of_cell())
-    members = materialize(members.withColumn("share", share))
+def summaries_with_errors(
+    changes: DataFrame, sizes: DataFrame, by: Sequence[str] = (), units: DataFrame | None = None
+) -> DataFrame:
+    """The means of ``group_time.summarize_effects`` with their ``se``, per ``by`` if given.
 
+    The cohort ``sizes`` count as fixed, unless the ``units`` behind them are given, each with its ``own_cohort``.
+    Then a unit also pulls each mean towards the effects of its cohort, by adding to that cohort's weight.
+    """
+    summary, cohort = [*by, "kind", "at_value"], [*by, "cohort"]
+    in_summary = Window.partitionBy(*summary)
+    members = _effects(changes, by).join(sizes, cohort).select("*", summaries_of_cell())
+    members = members.withColumn("share", F.col("weight") / F.sum("weight").over(in_summary))
+    members = materialize(members.withColumn("mean", F.sum(F.col("share") * F.col("att")).over(in_summary)))
+
+    terms = _with_influence(changes, members, by).selectExpr("unit", *summary, "share * influence AS influence")
+    if units is not None:
+        pulls = units.selectExpr("unit", *by, "own_cohort AS cohort").join(members, cohort)
+        terms = terms.union(pulls.selectExpr("unit", *summary, "(att - mean) * share / weight"))
     errors = (
-        _with_influence(changes, members)
-        .groupBy("unit", *summary)
-        .agg(F.sum(F.col("share") * F.col("influence")).alias("influence"))
+        terms.groupBy("unit", *summary)
+        .agg(F.sum("influence").alias("influence"))
         .groupBy(*summary)
         .agg(F.sqrt(F.sum(F.pow("influence", 2))).alias("se"))
     )
-    return members.groupBy(*summary).agg(F.sum(F.col("share") * F.col("att")).alias("att")).join(errors, summary)
+    return members.groupBy(*summary).agg(F.max("mean").alias("att")).join(errors, summary)
 
 
 def pretrend_wald_test(changes: DataFrame) -> DataFrame:
@@ -93,16 +103,13 @@ def chi_squared_tail(statistic: float, degrees: int) -> float:
     return min(1.0, series + degrees % 2 * math.erfc(math.sqrt(half)))
 
 
-def _effects(changes: DataFrame) -> DataFrame:
-    return mean_contrast(changes, CELL, *group_means("change"))
+def _effects(changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return mean_contrast(changes, [*by, *CELL], *group_means("change"))
 
 
-def _with_influence(changes: DataFrame, effects: DataFrame) -> DataFrame:
+def _with_influence(changes: DataFrame, effects: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Join changes to their cell, and add each one's ``influence``: its term in the error of the cell's effect."""
-    of_treated = (F.col("change") - F.col("mean_treated")) / F.col("n_treated")
-    of_control = (F.col("mean_control") - F.col("change")) / F.col("n_control")
-    influence = F.when(F.col("treated"), of_treated).otherwise(of_control)
-    return changes.join(effects, list(CELL)).withColumn("influence", influence)
+    return changes.join(effects, [*by, *CELL]).withColumn("influence", influence())
 
 
 def _sum_of_outer_products(scores: DataFrame, n_cells: int) -> np.ndarray:

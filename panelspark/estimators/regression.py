@@ -16,6 +16,7 @@ FOLDS = 10
 
 _MAX_NEWTON_STEPS = 100
 _SETTLED_STEP = 1e-6
+_NO_CURVATURE = 1e-11
 
 
 def linear_predictor(coefficients: Mapping[int, np.ndarray], model: Column, features: Sequence[str]) -> Column:
@@ -28,37 +29,51 @@ def linear_predictor(coefficients: Mapping[int, np.ndarray], model: Column, feat
 
 
 def fit_logistic(
-    rows: DataFrame, label: Column, features: Sequence[str], model: Column | None = None, ridge: float = 0.0
+    rows: DataFrame,
+    label: Column,
+    features: Sequence[str],
+    model: Column | None = None,
+    ridge: float = 0.0,
+    may_separate: bool = False,
 ) -> Column:
     """Fit logistic models by Newton's method and return each row's log odds as an expression.
 
     ``model`` numbers separate fits from 0. Each minimises its summed log loss plus ``ridge`` times half its
     squared slopes, and must have a single finite optimum. A step reads ``rows`` once, so materialize them first.
+
+    With ``may_separate``, a model on standardized features that has no such optimum gives null. It shows itself by
+    classifying every row right, or by a likelihood that becomes flat in some direction.
     """
     model = F.lit(0) if model is None else model
-    terms = _terms(features)
+    terms = with_intercept(features)
     penalty = np.diag([0.0] + [ridge] * len(features))
     statistics = [
         F.expr("sum(greatest(_odds, 0D) + log1p(exp(-abs(_odds))) - _label * _odds)"),
         _sums("(_chance - _label)", terms),
-        _cross_products("_chance * (1 - _chance)", terms),
+        cross_products("_chance * (1 - _chance)", terms),
     ]
     labelled = rows.select(model.alias("_model"), label.cast("int").alias("_label"), *features)
 
     trial: dict[int, np.ndarray] = {}
     best: dict[int, tuple[float, np.ndarray]] = {}
+    unfit: set[int] = set()
     for _ in range(_MAX_NEWTON_STEPS):
         scored = labelled.withColumn("_odds", or_zero(linear_predictor(trial, F.col("_model"), features)))
         summary = scored.withColumn("_chance", F.expr("1 / (1 + exp(-_odds))")).groupBy("_model").agg(*statistics)
         longest_step = 0.0
         for number, loss, gradient, curvature in collect_bounded(summary, MAX_MODELS, "models"):
+            if may_separate and (loss < math.log(2) or _is_flat(square(curvature))):
+                unfit.add(number)
+            if number in unfit:
+                trial.pop(number, None)
+                continue
             at = trial.get(number, np.zeros(len(terms)))
             loss += at @ penalty @ at / 2
             if number in best and loss > best[number][0] * (1 + 1e-9):
                 trial[number] = (at + best[number][1]) / 2
             else:
                 best[number] = loss, at
-                trial[number] = at - np.linalg.lstsq(_square(curvature) + penalty, gradient + penalty @ at)[0]
+                trial[number] = at - np.linalg.lstsq(square(curvature) + penalty, gradient + penalty @ at)[0]
             longest_step = max(longest_step, np.abs(trial[number] - at).max() / max(1, np.abs(at).max()))
         if longest_step < _SETTLED_STEP:
             return linear_predictor(trial, model, features)
@@ -70,6 +85,11 @@ def probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-clip(log_odds, -700, 36)))
 
 
+def fold_of(unit: str, folds: int = FOLDS) -> Column:
+    """The fold, from 0, that a unit is hashed into."""
+    return F.pmod(F.xxhash64(unit), F.lit(folds)).cast("int")
+
+
 def cross_fit(
     rows: DataFrame,
     unit: str,
@@ -85,7 +105,7 @@ def cross_fit(
     model for just the features that it has. ``ridge`` shrinks the slopes like that many rows with no signal. The
     prediction is null only if the other folds have no target at all. All models come from one pass over ``rows``.
     """
-    fold = F.pmod(F.xxhash64(unit), F.lit(folds)).cast("int")
+    fold = fold_of(unit, folds)
     present = sum((F.col(name).isNotNull().cast("int") * 2**i for i, name in enumerate(features)), start=F.lit(0))
     has_target = F.col(target).isNotNull()
     filled = rows.select(
@@ -95,14 +115,14 @@ def cross_fit(
         *(or_zero(name).alias(name) for name in (*features, target)),
     )
     summary = filled.groupBy("_fold", "_present").agg(
-        F.count_if(F.col("_weight") > 0), _cross_products("_weight", _terms([*features, target]))
+        F.count_if(F.col("_weight") > 0), cross_products("_weight", with_intercept([*features, target]))
     )
     groups = sorted(collect_bounded(summary, MAX_MODELS, "folds and patterns of missing features"))
 
     coefficients = {}
     for own_fold, own_pattern, _, _ in groups:
         for pattern in (own_pattern, 0):
-            known = [(n, _square(sums)) for f, p, n, sums in groups if n and f != own_fold and p & pattern == pattern]
+            known = [(n, square(sums)) for f, p, n, sums in groups if n and f != own_fold and p & pattern == pattern]
             if known:
                 used = [i + 1 for i in range(len(features)) if pattern >> i & 1]
                 n_rows, products = (sum(part) for part in zip(*known))
@@ -111,6 +131,11 @@ def cross_fit(
     return linear_predictor(coefficients, present * folds + fold, features)
 
 
+def _is_flat(curvature: np.ndarray) -> bool:
+    bends = np.linalg.eigvalsh(curvature)
+    return bends.min() < _NO_CURVATURE * max(bends.max(), 1)
+
+
 def _least_squares(products: np.ndarray, used: Sequence[int], shrinkage: float) -> np.ndarray:
     """Coefficients from the cross products of (1, features, target). Those not ``used`` or constant are 0."""
     means = products[0] / products[0, 0]
@@ -125,7 +150,8 @@ def _least_squares(products: np.ndarray, used: Sequence[int], shrinkage: float)
     return coefficients
 
 
-def _terms(features: Sequence[str]) -> list[str]:
+def with_intercept(features: Sequence[str]) -> list[str]:
+    """SQL terms for a constant and the features."""
     return ["1D", *(f"`{name}`" for name in features)]
 
 
@@ -133,10 +159,11 @@ def _sums(weight: str, terms: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'sum({weight} * {term})' for term in terms)})")
 
 
-def _cross_products(weight: str, terms: Sequence[str]) -> Column:
-    """The full matrix, row by row. Mirrored entries are the same expression, which Spark computes once."""
+def cross_products(weight: str, terms: Sequence[str]) -> Column:
+    """Weighted sums of all products of two terms, row by row. Mirrored entries are one expression, computed once."""
     return _sums(weight, [" * ".join(sorted((a, b))) for a in terms for b in terms])
 
 
-def _square(values: Sequence[float]) -> np.ndarray:
+def square(values: Sequence[float]) -> np.ndarray:
+    """Collected ``cross_products`` as a matrix."""
     return np.reshape(values, (math.isqrt(len(values)), -1))

@@ -18,9 +18,12 @@ from panelspark.plans.firms.flows import FLOWS, count_flows, members, spell_even
 from panelspark.plans.sample.master import build_master
 from panelspark.plans.sample.selection import flag_matches
 from panelspark.plans.workspace import Workspace
-from panelspark.sources.scratch import materialize
+from panelspark.sources.scratch import counted, stores_result
 
 PANEL_KEYS = ("id_municipio", "setor", "ano")
+UNIT_LABELS = ("cod_regiao", "populacao", *(f"treat_{cut}" for cut in CUTS), "keep_match_quintil")
+_AXES = {"setor": SECTORS_AND_TOTAL, "ano": STUDY_YEARS}
+_OUTCOMES = ("entradas", "estoque_mei", "log_estoque", "vinculos", "log_vinculos")
 
 
 def is_after_launch() -> Column:
@@ -28,6 +31,11 @@ def is_after_launch() -> Column:
     return F.col("ano") >= FIRST_POST_YEAR
 
 
+def tax_codes(workspace: Workspace) -> DataFrame:
+    """Each ``id_municipio`` of the directory with the tax code ``mun``, which several may share."""
+    return workspace.raw("municipalities").select("id_municipio", F.col("id_municipio_rf").alias("mun"))
+
+
 def outcome_panel(
     workspace: Workspace, units: DataFrame, with_jobs: bool = True, only_with_firms: bool = False
 ) -> DataFrame:
@@ -37,9 +45,7 @@ def outcome_panel(
     source lacks is 0, unless ``only_with_firms`` drops the municipalities that never had a firm enter or exit.
     The sources are linked while sparse and cut down to the units; the dense panel is made once, at the end.
     """
-    codes = workspace.raw("municipalities").select("id_municipio", F.col("id_municipio_rf").alias("mun"))
-    linked = materialize(units.join(codes, "id_municipio"))
-    n_units = linked.count()
+    linked, n_units = counted(units.join(tax_codes(workspace), "id_municipio"))
 
     sites = prefilter(workspace.raw("firm_sites"), linked.select("mun"), n_units)
     flows = count_flows(spell_events(members(workspace.raw("firm_registry"))), sites)
@@ -65,22 +71,27 @@ def stock_changes(workspace: Workspace, units: DataFrame, only_with_firms: bool
     return before_after_changes(panel, [*units.columns, "setor"], "log_estoque", is_after_launch())
 
 
+@stores_result
 def analysis_panel(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The one table that estimations need: outcomes, treatment labels and the sample flag, checked for balance."""
     workspace = Workspace(spark, source_dir, output_dir)
-    labels = ["cod_regiao", "populacao", *(f"treat_{cut}" for cut in CUTS), "keep_match_quintil"]
-    units = flag_matches(build_master(workspace)).select("id_municipio", *labels)
-    panel = outcome_panel(workspace, units).select(
-        *PANEL_KEYS,
-        *labels,
-        "entradas",
-        "estoque_mei",
-        "log_estoque",
-        "vinculos",
-        "log_vinculos",
-        share_of_positive(F.col("estoque_mei") * 1000, F.col("populacao")).alias("mei_por_mil"),
-        flag(is_after_launch()).alias("post"),
-    )
+    units = flag_matches(build_master(workspace)).select("id_municipio", *UNIT_LABELS)
+    return _store_analysis_panel(workspace, outcome_panel(workspace, units))
+
+
+def link_stored_panels(workspace: Workspace) -> DataFrame:
+    """Write the ``analysis_panel`` from the stored firm panel, jobs panel and flagged sample."""
+    units = workspace.stored("matched_flags").join(tax_codes(workspace), "id_municipio")
+    for axis, domain in _AXES.items():
+        units = units.withColumn(axis, F.explode(F.lit(list(domain))))
+    jobs = workspace.stored("jobs_panel").withColumnsRenamed({JOBS: "vinculos", "log_estoque": "log_vinculos"})
+    with_firms = units.join(workspace.stored("firm_stock_panel"), ["mun", *_AXES], "left")
+    return _store_analysis_panel(workspace, with_firms.join(jobs, list(PANEL_KEYS), "left").fillna(0, list(_OUTCOMES)))
+
+
+def _store_analysis_panel(workspace: Workspace, outcomes: DataFrame) -> DataFrame:
+    per_thousand = share_of_positive(F.col("estoque_mei") * 1000, F.col("populacao")).alias("mei_por_mil")
+    panel = outcomes.select(*PANEL_KEYS, *UNIT_LABELS, *_OUTCOMES, per_thousand, flag(is_after_launch()).alias("post"))
     stored = workspace.store("analysis_panel", panel)
-    require_balanced(stored, "id_municipio", {"setor": SECTORS_AND_TOTAL, "ano": STUDY_YEARS}, "analysis_panel")
+    require_balanced(stored, "id_municipio", _AXES, "analysis_panel")
     return stored

@@ -19,7 +19,7 @@ from panelspark.operators.bounded import distinct_values
 from panelspark.operators.panel import require_balanced
 from panelspark.plans.workspace import Workspace
 from panelspark.sources.delimited import read_with_header
-from panelspark.sources.scratch import materialize
+from panelspark.sources.scratch import cleans_up, counted, materialize
 
 
 def read_county_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -63,6 +63,7 @@ def effect_aggregates(spark: SparkSession, source_dir: str) -> DataFrame:
     return summarize_effects(cell_effects(_changes(panel)), cohort_sizes(_histories(panel)))
 
 
+@cleans_up
 def effect_aggregate_intervals(spark: SparkSession, source_dir: str, alpha: float = 0.05) -> DataFrame:
     """``effect_aggregates`` with errors and intervals that allow for the counties which their cells share."""
     histories = materialize(_histories(_panel(spark, source_dir)))
@@ -70,11 +71,13 @@ def effect_aggregate_intervals(spark: SparkSession, source_dir: str, alpha: floa
     return with_interval(summaries_with_errors(changes, cohort_sizes(histories)), alpha)
 
 
+@cleans_up
 def pretrend_test(spark: SparkSession, source_dir: str) -> DataFrame:
     """A joint test of parallel trends before treatment, for each cohort and, as cohort 0, for all together."""
     return pretrend_wald_test(_reusable_changes(_panel(spark, source_dir)))
 
 
+@cleans_up
 def effect_bootstrap_bands(
     spark: SparkSession, source_dir: str, alpha: float = 0.05, draws: int = 2_048, seed: int = 0
 ) -> DataFrame:
@@ -82,18 +85,20 @@ def effect_bootstrap_bands(
     return _by_year(simultaneous_bands(_reusable_changes(_panel(spark, source_dir)), alpha, draws, seed))
 
 
+@cleans_up
 def doubly_robust_effects(spark: SparkSession, source_dir: str) -> DataFrame:
     """``group_time_effects`` adjusted for county size, by both a propensity model and an outcome model."""
     return _by_year(doubly_robust_cells(_reusable_changes(_panel(spark, source_dir), covariate="lpop")))
 
 
+@cleans_up
 def twfe_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     """The two-way fixed-effects estimate on the counties observed in every year; ``n_dropped`` counts the rest."""
-    histories = materialize(_histories(_panel(spark, source_dir)))
-    estimate = _twfe(_complete_counties(histories))
-    return estimate.withColumn("n_dropped", histories.count() - F.col("n_units"))
+    histories, n_counties = counted(_histories(_panel(spark, source_dir)))
+    return _twfe(_complete_counties(histories)).withColumn("n_dropped", n_counties - F.col("n_units"))
 
 
+@cleans_up
 def twfe_decomposition(spark: SparkSession, source_dir: str) -> DataFrame:
     """The two-by-two comparisons of cohorts that ``twfe_effect`` averages, with their weights.
 
@@ -103,6 +108,7 @@ def twfe_decomposition(spark: SparkSession, source_dir: str) -> DataFrame:
     return timing_comparisons(_complete_counties(histories), "period", "y", "own_cohort")
 
 
+@cleans_up
 def twfe_unbalanced(spark: SparkSession, source_dir: str) -> DataFrame:
     """The two-way fixed-effects estimate on all observations, keeping the counties that have gaps."""
     return _twfe(_observations(_histories(_panel(spark, source_dir))))

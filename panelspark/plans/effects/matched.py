@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from panelspark.estimators.contrasts import before_after_changes, group_means, mean_contrast, with_interval
 from panelspark.estimators.resampling import sign_flip_test
+from panelspark.estimators.spatial_errors import spatial_errors
 from panelspark.functions.numeric import constant, or_zero
 from panelspark.operators.ranking import exact_median
 from panelspark.plans.design import COVARIATE_YEAR, CUTS, FIRST_POST_YEAR, LAUNCH_MONTH
 from panelspark.plans.effects.analysis import is_after_launch, outcome_panel, stock_changes
 from panelspark.plans.employment.extracts import JOBS, sum_by_sector
+from panelspark.plans.sample.geography import is_located
 from panelspark.plans.sample.master import build_master
 from panelspark.plans.sample.selection import MatchingSample, flag_matches, pair_members
 from panelspark.plans.workspace import Workspace
-from panelspark.sources.scratch import materialize
+from panelspark.sources.scratch import cleans_up, materialize, stores_result
 
 OUTCOMES = {"firms": "log_estoque", "jobs": "log_vinculos"}
 
@@ -30,14 +32,27 @@ def matched_units(master: DataFrame) -> DataFrame:
     return members.select("id_municipio", "pair_id", (F.col("id_municipio") == F.col("pair_id")).alias("treated"))
 
 
+@stores_result
 def matched_did_by_sector(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main result: the effect on micro-firm stock and on formal jobs per sector, with 95% intervals."""
     workspace = Workspace(spark, source_dir, output_dir)
-    series = ["id_municipio", "treated", "outcome", "setor"]
-    changes = before_after_changes(_both_outcomes(workspace), series, "value", is_after_launch())
+    changes = _launch_changes(workspace, build_master(workspace))
     return workspace.store("matched_did_by_sector", with_interval(mean_contrast(changes, ["outcome", "setor"])))
 
 
+@cleans_up
+def matched_did_spatial_errors(
+    spark: SparkSession, source_dir: str, cutoffs_km: Sequence[int] = (30, 100, 200)
+) -> DataFrame:
+    """The main result with errors and 95% intervals that allow for correlation between nearby municipalities."""
+    workspace = Workspace(spark, source_dir)
+    master = build_master(workspace)
+    changes = _launch_changes(workspace, master).withColumnRenamed("id_municipio", "id")
+    places = master.where(is_located()).select(F.col("id_municipio").alias("id"), "longitude", "latitude")
+    return with_interval(spatial_errors(changes, ["outcome", "setor"], places, cutoffs_km), error="se_spatial")
+
+
+@stores_result
 def matched_event_study(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Yearly means of both groups and their gap relative to the last year before treatment.
 
@@ -46,12 +61,13 @@ def matched_event_study(spark: SparkSession, source_dir: str, output_dir: str |
     workspace = Workspace(spark, source_dir, output_dir)
     in_base_year = F.when(F.col("ano") == FIRST_POST_YEAR - 1, F.col("value"))
     base = F.max(in_base_year).over(Window.partitionBy("id_municipio", "setor", "outcome"))
-    changes = _both_outcomes(workspace).withColumn("change", F.col("value") - base)
+    changes = _both_outcomes(workspace, build_master(workspace)).withColumn("change", F.col("value") - base)
     event_time = (F.col("ano") - FIRST_POST_YEAR).alias("event_time")
     series = mean_contrast(changes, ["outcome", "setor", "ano"], event_time, *group_means("value"))
     return workspace.store("matched_event_study", series)
 
 
+@cleans_up
 def placebo_launch_years(
     spark: SparkSession, source_dir: str, placebo_years: Sequence[int] = (2017, 2018, 2019)
 ) -> DataFrame:
@@ -67,6 +83,7 @@ def placebo_launch_years(
     return mean_contrast(changes, ["placebo_year", "setor"])
 
 
+@cleans_up
 def did_by_formal_employment(spark: SparkSession, source_dir: str) -> DataFrame:
     """The effect on firm stock where formal jobs per resident were above the sample's median, and where not."""
     workspace = Workspace(spark, source_dir)
@@ -84,6 +101,7 @@ def did_by_formal_employment(spark: SparkSession, source_dir: str) -> DataFrame:
     return mean_contrast(stock_changes(workspace, split), ["stratum", "setor"])
 
 
+@cleans_up
 def treatment_cut_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
     """The effect on firm stock under each treatment cut, in its matched sample and among all whom it labels."""
     workspace = Workspace(spark, source_dir)
@@ -104,6 +122,7 @@ def treatment_cut_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame
     return mean_contrast(changes, ["cut", "design", "setor"])
 
 
+@cleans_up
 def matched_permutation_test(spark: SparkSession, source_dir: str, draws: int = 8_192, seed: int = 0) -> DataFrame:
     """Each sector's mean gap within pairs, and how often swapping treatment within pairs gives one as large."""
     workspace = Workspace(spark, source_dir)
@@ -113,8 +132,13 @@ def matched_permutation_test(spark: SparkSession, source_dir: str, draws: int =
     return sign_flip_test(gaps, "pair_id", ["setor"], "gap", draws, seed)
 
 
-def _both_outcomes(workspace: Workspace) -> DataFrame:
+def _launch_changes(workspace: Workspace, master: DataFrame) -> DataFrame:
+    series = ["id_municipio", "treated", "outcome", "setor"]
+    return before_after_changes(_both_outcomes(workspace, master), series, "value", is_after_launch())
+
+
+def _both_outcomes(workspace: Workspace, master: DataFrame) -> DataFrame:
     """The matched municipalities' panel with one row per ``outcome``, whose log is ``value``."""
-    panel = outcome_panel(workspace, matched_units(build_master(workspace)).drop("pair_id"))
+    panel = outcome_panel(workspace, matched_units(master).drop("pair_id"))
     outcomes = F.map_from_arrays(F.lit(list(OUTCOMES)), F.array(*OUTCOMES.values()))
     return panel.select("id_municipio", "treated", "setor", "ano", F.explode(outcomes).alias("outcome", "value"))

@@ -17,13 +17,15 @@ from panelspark.operators.spatial import nearest_place
 from panelspark.plans.design import COVARIATE_YEAR, CUTS, MAIN_TREATMENT
 from panelspark.plans.effects.analysis import outcome_panel, stock_changes
 from panelspark.plans.employment.extracts import JOBS, sum_by_sector
+from panelspark.plans.municipalities.homicides import clean_homicide_rates
 from panelspark.plans.payments.adoption import build_cohorts, intensity_ranks
 from panelspark.plans.sample.geography import is_located
 from panelspark.plans.sample.master import build_master
 from panelspark.plans.workspace import Workspace
-from panelspark.sources.scratch import materialize
+from panelspark.sources.scratch import cleans_up, materialize, stores_result
 
 
+@stores_result
 def staggered_firm_effects(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The effect on log firm stock per sector, adoption cohort and year, against those that never adopt."""
     workspace = Workspace(spark, source_dir, output_dir)
@@ -34,6 +36,7 @@ def staggered_firm_effects(spark: SparkSession, source_dir: str, output_dir: str
     return workspace.store("staggered_firm_effects", effects.withColumnRenamed("period", "ano"))
 
 
+@cleans_up
 def poisson_entry_effects(spark: SparkSession, source_dir: str) -> DataFrame:
     """The proportional effect of adoption on firm entries per sector. Counts need no log, so zeros stay zeros."""
     workspace = Workspace(spark, source_dir)
@@ -44,6 +47,7 @@ def poisson_entry_effects(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.withColumn("pct_change", F.expm1("beta") * 100)
 
 
+@cleans_up
 def adoption_dose_response(spark: SparkSession, source_dir: str, cut: str = "quintil") -> DataFrame:
     """Firm growth across the launch in every higher bin of early adoption, against the lowest bin.
 
@@ -58,6 +62,7 @@ def adoption_dose_response(spark: SparkSession, source_dir: str, cut: str = "qui
     return mean_contrast(changes.withColumn("bin", F.explode(compared_in)), ["setor", "bin"])
 
 
+@cleans_up
 def spillover_rings(spark: SparkSession, source_dir: str, rings_km: Sequence[int] = (0, 15, 30, 60)) -> DataFrame:
     """Firm growth of controls by distance to the nearest treated municipality.
 
@@ -82,8 +87,12 @@ def spillover_rings(spark: SparkSession, source_dir: str, rings_km: Sequence[int
     return rings.withColumn("excess", F.col("mean_change") - outermost)
 
 
-def effect_features(master: DataFrame, job_records: DataFrame) -> DataFrame:
-    """Each municipality's covariates and job market before the launch. Zero fills are read as the gaps they are."""
+def effect_features(master: DataFrame, job_records: DataFrame, homicide_rates: DataFrame) -> DataFrame:
+    """Each municipality's covariates and job market before the launch. Zero fills are read as the gaps they are.
+
+    A homicide rate can really be zero, so it is taken from its source, where a gap is still null.
+    """
+    rates = clean_homicide_rates(homicide_rates).groupBy("id_municipio").agg(F.max("taxa_homicidio").alias("rate"))
     shares = {"share_farming": "Agro", "share_industry": "Industria", "share_public": "Setor Publico"}
     job_market = (
         sum_by_sector(job_records, COVARIATE_YEAR, COVARIATE_YEAR)
@@ -96,18 +105,20 @@ def effect_features(master: DataFrame, job_records: DataFrame) -> DataFrame:
             ),
         )
     )
-    return master.join(job_market, "id_municipio", "left").select(
+    sources = master.join(job_market, "id_municipio", "left").join(rates, "id_municipio", "left")
+    return sources.select(
         "id_municipio",
         F.nullifzero("idhm_e").alias("idhm_e"),
         F.nullifzero("densidade_tel").alias("densidade_tel"),
         F.log("populacao").alias("log_populacao"),
         F.log("pib_per_capita").alias("log_pib_per_capita"),
-        F.log1p("taxa_homicidio").alias("log_homicidio"),
+        F.log1p("rate").alias("log_homicidio"),
         F.log1p(share_of_positive(or_zero("jobs") * 1000, F.col("populacao"))).alias("log_jobs_per_thousand"),
         *shares,
     )
 
 
+@cleans_up
 def municipal_effect_model(spark: SparkSession, source_dir: str, treatment: str = MAIN_TREATMENT) -> DataFrame:
     """The predicted effect of high adoption on each municipality's log micro-firm stock, all sectors together.
 
@@ -116,7 +127,7 @@ def municipal_effect_model(spark: SparkSession, source_dir: str, treatment: str
     """
     workspace = Workspace(spark, source_dir)
     master = build_master(workspace)
-    features = effect_features(master, workspace.raw("job_records"))
+    features = effect_features(master, workspace.raw("job_records"), workspace.raw("homicide_rates"))
     changes = stock_changes(workspace, master.select("id_municipio")).where(F.col("setor") == TOTAL)
     units = materialize(
         master.select("id_municipio", "cod_regiao", treatment)

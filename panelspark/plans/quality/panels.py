@@ -9,9 +9,10 @@ from panelspark.plans.employment.panels import balance_jobs, panel_facts
 from panelspark.plans.firms.flows import with_stock, yearly_flows
 from panelspark.plans.firms.panels import stock_panel
 from panelspark.plans.workspace import Workspace
-from panelspark.sources.scratch import materialize
+from panelspark.sources.scratch import cleans_up, materialize
 
 
+@cleans_up
 def panel_balance_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """The missing and repeated cells of the jobs table, the jobs panel and the county panel."""
     workspace = Workspace(spark, source_dir)
@@ -30,6 +31,7 @@ def panel_balance_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return cells.withColumn("problem", F.when(F.col("n_rows") == 0, "missing").otherwise("repeated"))
 
 
+@cleans_up
 def panel_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Size, axis lengths and greatest value of the sparse and the balanced form of both panels."""
     workspace = Workspace(spark, source_dir)

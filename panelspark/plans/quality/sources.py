@@ -14,7 +14,7 @@ from panelspark.operators.skew import ROWS_PER_SALT, Salts, salted_join
 from panelspark.plans.employment.extracts import JOBS
 from panelspark.plans.firms.flows import MEMBER_FLAGS
 from panelspark.plans.workspace import Workspace
-from panelspark.sources.scratch import materialize
+from panelspark.sources.scratch import materialize, stores_result
 
 # The column in which each source holds the municipality's statistical code.
 ID_COLUMNS = {
@@ -89,6 +89,7 @@ def failing_firm_rows(registry: DataFrame, sites: DataFrame, municipalities: Dat
     )
 
 
+@stores_result
 def firm_source_checks(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The number of firm rows that fail each check. The rows themselves are written to ``firm_quarantine``."""
     workspace = Workspace(spark, source_dir, output_dir)

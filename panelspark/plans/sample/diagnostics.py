@@ -12,9 +12,10 @@ from panelspark.plans.sample.geography import with_treated_neighbour
 from panelspark.plans.sample.master import build_master
 from panelspark.plans.sample.selection import COVARIATES, MatchingSample, has_covariates, pair_members
 from panelspark.plans.workspace import Workspace
-from panelspark.sources.scratch import materialize
+from panelspark.sources.scratch import cleans_up, materialize
 
 
+@cleans_up
 def covariate_balance(
     spark: SparkSession, source_dir: str, calipers: Sequence[float | None] = (0.25, 0.5, 1, None)
 ) -> DataFrame:
@@ -54,6 +55,7 @@ def covariate_balance(
     )
 
 
+@cleans_up
 def sample_attrition(spark: SparkSession, source_dir: str) -> DataFrame:
     """Municipalities and residents by region, arm and the first step that keeps them out of the matched sample."""
     master = build_master(Workspace(spark, source_dir))

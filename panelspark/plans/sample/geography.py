@@ -13,7 +13,7 @@ from panelspark.operators.spatial import count_within, link_places, nearest_plac
 from panelspark.plans.design import BUFFER_KM, CUTS, MAIN_TREATMENT
 from panelspark.plans.sample.master import build_master
 from panelspark.plans.workspace import Workspace
-from panelspark.sources.scratch import materialize
+from panelspark.sources.scratch import cleans_up, materialize
 
 _PLACE = ("id", "longitude", "latitude")
 
@@ -38,6 +38,7 @@ def with_treated_neighbour(master: DataFrame, treatments: Sequence[str], within_
     return labelled.join(distances, ["treatment", "id_municipio"], "left")
 
 
+@cleans_up
 def spatial_buffer(
     spark: SparkSession, source_dir: str, treatment: str = MAIN_TREATMENT, radius_km: float = BUFFER_KM
 ) -> DataFrame:
@@ -47,6 +48,7 @@ def spatial_buffer(
     return kept.select("id_municipio", treatment, "cod_regiao", "longitude", "latitude")
 
 
+@cleans_up
 def buffer_sensitivity(
     spark: SparkSession, source_dir: str, radii_km: Sequence[int] = (10, 20, 30, 50, 100)
 ) -> DataFrame:
@@ -66,6 +68,7 @@ def buffer_sensitivity(
     return report.withColumn("share_removed", F.try_divide("n_removed", "n_control"))
 
 
+@cleans_up
 def treated_control_close_pairs(
     spark: SparkSession, source_dir: str, treatment: str = MAIN_TREATMENT, radius_km: float = BUFFER_KM
 ) -> DataFrame:
@@ -76,6 +79,7 @@ def treated_control_close_pairs(
     return pairs.withColumn("same_region", flag(region_of("treated_id") == region_of("control_id")))
 
 
+@cleans_up
 def nearest_treated_distance(
     spark: SparkSession, source_dir: str, treatment: str = MAIN_TREATMENT, radius_km: float = BUFFER_KM
 ) -> DataFrame:
@@ -93,6 +97,7 @@ def nearest_treated_distance(
     )
 
 
+@cleans_up
 def treated_spatial_clusters(
     spark: SparkSession, source_dir: str, treatment: str = MAIN_TREATMENT, radius_km: float = BUFFER_KM
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from panelspark.plans.municipalities.covariates import build_covariates, store_c
 from panelspark.plans.municipalities.homicides import clean_homicide_rates, read_homicide_export
 from panelspark.plans.payments.adoption import NAMES, assign_treatment, store_adoption_treatment
 from panelspark.plans.workspace import Workspace
-from panelspark.sources.scratch import materialize
+from panelspark.sources.scratch import materialize, stores_result
 
 ADDED_COLUMNS = ("longitude", "latitude", "densidade_tel", "idhm_e", "pib_per_capita", "taxa_homicidio")
 
@@ -46,6 +46,7 @@ def store_matching_master(workspace: Workspace, homicide_csv: str | None = None)
     return workspace.store("matching_master", assemble_master(treatment, covariates, homicides))
 
 
+@stores_result
 def matching_master(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, homicide_csv: str | None = None
 ) -> DataFrame:

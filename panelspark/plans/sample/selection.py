@@ -25,6 +25,11 @@ def has_covariates() -> Column:
     return (F.col("populacao") > 0) & (F.col("pib_per_capita") > 0)
 
 
+def with_logs(master: DataFrame) -> DataFrame:
+    """Add the two logged covariates."""
+    return master.withColumns({"log_populacao": F.log("populacao"), "log_pib_per_capita": F.log("pib_per_capita")})
+
+
 @dataclass(frozen=True)
 class MatchingSample:
     """The municipalities that may be matched: one row per ``treatment`` column and municipality, with its ``arm``.
@@ -44,8 +49,7 @@ class MatchingSample:
     @classmethod
     def outside_buffer(cls, labelled: DataFrame) -> "MatchingSample":
         """``select`` from rows that are already ``with_treated_neighbour``."""
-        kept = labelled.where(F.col("neighbour_km").isNull() & has_covariates())
-        logged = kept.withColumns({"log_populacao": F.log("populacao"), "log_pib_per_capita": F.log("pib_per_capita")})
+        logged = with_logs(labelled.where(F.col("neighbour_km").isNull() & has_covariates()))
         return cls(materialize(logged.select("treatment", "id_municipio", "arm", "cod_regiao", *COVARIATES)))
 
     @cached_property

@@ -1,5 +1,6 @@
 """Where a job reads its raw tables and keeps the tables that it writes."""
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,11 +15,14 @@ class Workspace:
     """A folder of raw tables and a folder of outputs.
 
     Without ``source_dir``, the raw tables are those of the session's catalog. Without ``output_dir``, outputs go
-    to a new folder under ``spark.checkpoint.dir``.
+    to a new folder under ``spark.checkpoint.dir``. The raw tables named as ``ingested`` lie among the outputs.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str | None, output_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, source_dir: str | None, output_dir: str | None = None, ingested: Collection[str] = ()
+    ):
         self.spark = spark
+        self.ingested = ingested
         self.source_dir = source_dir
         self._output_dir = output_dir
 
@@ -29,6 +33,8 @@ class Workspace:
 
     def raw(self, name: str) -> DataFrame:
         """A raw table."""
+        if name in self.ingested:
+            return read_raw(self.spark, self.output_dir, name)
         if self.source_dir is not None:
             return read_raw(self.spark, self.source_dir, name)
         if not self.spark.catalog.tableExists(name):

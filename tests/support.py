@@ -1,8 +1,6 @@
 """Helpers shared by the tests."""
 
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -64,19 +62,3 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-8, err_msg=field.name)
         else:
             assert got.equals(wanted), field.name
-
-
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for a block."""
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -4,6 +4,7 @@ import math
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from panelspark.errors import InvalidInputError, MissingInputError
 from panelspark.plans.firms.files import panel_from_files
@@ -15,11 +16,13 @@ from panelspark.plans.firms.panels import (
     regional_firm_rollup,
     store_firm_stock_panel,
 )
+from panelspark.plans.firms.releases import load_release, stored_release, update_release
 from panelspark.plans.firms.shards import merge_shards
 from panelspark.plans.quality.sources import firm_source_checks
 from panelspark.plans.statements import with_inputs
 from panelspark.plans.workspace import Workspace
-from tests.support import data_dir, raw_table, rows_of, run_duckdb, settings, write_raw
+from panelspark.session import overridden
+from tests.support import data_dir, file_stamps, raw_table, rows_of, run_duckdb, write_raw
 
 SPELLS = [
     (1, "S", "20140310", "20170501"),
@@ -79,7 +82,7 @@ def test_the_stock_starts_from_zero_unless_a_balance_is_carried_in(spark, source
 
 
 def test_both_tables_are_written_in_key_order_across_files(spark, tmp_path):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         firm_stock_panel(spark, data_dir("sf0.001"), str(tmp_path))
     for table in ("firm_flows", "firm_stock_panel"):
         files = sorted((tmp_path / table).glob("*.parquet"))
@@ -115,6 +118,41 @@ def test_shards_count_once_in_any_order(spark, source, tmp_path):
     assert rows_of(table.where("n_shards > 1"), "ano", "n_shards") == [(2016, 2)]
 
 
+def test_a_finished_shard_is_not_read_again(spark, source, tmp_path):
+    registry, sites = map(Workspace(spark, source).raw, ("firm_registry", "firm_sites"))
+    merged = rows_of(merge_shards(registry, {0: sites}, str(tmp_path)))
+    unreadable = sites.where("assert_true(cnpj_basico < 0) IS NULL")
+    assert rows_of(merge_shards(registry, {0: unreadable}, str(tmp_path))) == merged
+
+
+def test_a_release_adds_revises_and_removes_rows_exactly_once(spark, tmp_path):
+    def release(*spells):
+        return raw_table(spark, "firm_registry", "cnpj_basico opcao_mei data_ini data_fim", list(spells))
+
+    steady, twice = (1, "S", "20150101", None), (2, "S", "20180101", None)
+    old = release(steady, twice, twice, (3, "S", "20170101", None))
+    new = release(steady, twice, (3, "N", "20170101", "20240101"), (4, "S", "20240101", None))
+    sites, folder = raw_table(spark, "firm_sites", "cnpj_basico mun", [(firm, 7) for firm in range(1, 5)]), str(tmp_path)
+    loaded = rows_of(load_release(old, sites, folder))
+
+    with pytest.raises(InvalidInputError, match="holds release 1"):
+        update_release(old, new, sites, folder, release=3)
+    with pytest.raises(PySparkException):
+        update_release(old, new, sites.where("assert_true(mun < 0) IS NULL"), folder, release=2)
+    assert rows_of(load_release(old, sites, folder)) == loaded and stored_release(spark, folder) == 1
+
+    assert rows_of(update_release(old, new, sites, folder, release=2).drop("mun", "setor")) == [
+        (2015, 1, 0, 1, 1, 0, 1, "same"),
+        (2017, 1, 0, 2, None, None, None, "removed"),
+        (2018, 2, 0, 4, 1, 0, 2, "revised"),
+        (2024, None, None, None, 1, 0, 3, "added"),
+    ]
+    assert rows_of(spark.read.parquet(f"{folder}/changed_firms")) == [(2, 0, 1, 2), (3, 1, 1, 2), (4, 1, 0, 2)]
+    files = file_stamps(tmp_path)
+    assert rows_of(update_release(old, new, sites, folder, release=2), "revision") == [("same",)] * 3
+    assert file_stamps(tmp_path) == files and stored_release(spark, folder) == 2
+
+
 def test_a_tax_code_listed_twice_is_not_counted_twice(spark, source):
     rollup = regional_firm_rollup(spark, source).where("setor = 'Total' AND ano = 2016")
     assert rows_of(rollup, "area", "n_municipios", "entradas") == [("3", 1, 2), ("SP", 1, 2), ("all", 1, 2)]

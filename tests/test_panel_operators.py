@@ -14,7 +14,8 @@ from panelspark.errors import InvalidInputError
 from panelspark.operators.bounded import collect_bounded, prefilter
 from panelspark.operators.panel import add_total, balance, balance_observed, require_balanced, unbalanced_cells
 from panelspark.operators.ranking import exact_median, quantile_bin, rank_rows
-from tests.support import rows_of, settings
+from panelspark.session import overridden
+from tests.support import rows_of
 
 SCHEMA = "unit int, kind string, year int, n bigint"
 AXES = {"kind": ["a", "b"], "year": [1, 2, 3]}
@@ -65,7 +66,7 @@ def test_a_repeated_cell_does_not_hide_a_missing_one(spark):
 def test_ranks_are_exact_under_any_partitioning(spark, partitions):
     values = [(None if i % 11 == 0 else min(1.0, i * 37 % 101 / 60), i) for i in range(300)]
     spread = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, spread):
+    with overridden(spark, spread):
         ranked, size = rank_rows(spark.createDataFrame(values, "value double, id int"), ["value", "id"], "rank")
 
     expected = {i: rank for rank, (_, i) in enumerate(sorted(row for row in values if row[0] is not None), start=1)}

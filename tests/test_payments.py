@@ -8,8 +8,17 @@ import pytest
 
 from panelspark.plans.payments.adoption import adoption_cohorts, approx_treatment_cutoffs, assign_treatment
 from panelspark.plans.payments.months import payment_month_gaps, upsert_fetch
-from panelspark.plans.payments.responses import annual_totals, parse_responses, payments_ingest, typed_records
+from panelspark.plans.payments.responses import (
+    annual_totals,
+    parse_responses,
+    payments_annual,
+    payments_fetch_audit,
+    payments_ingest,
+    typed_records,
+)
 from panelspark.plans.statements import statement
+from panelspark.streaming.feed import Feed
+from panelspark.streaming.payments import track_annual_payments
 from tests.support import data_dir, raw_table, rows_of, run_duckdb, write_raw
 from tests.toy_study import write_toy_study
 
@@ -61,6 +70,25 @@ def test_members_of_another_type_are_null_and_positions_count_all_elements(spark
     ]
 
 
+def test_repeated_names_and_very_large_members_lose_no_record(spark, tmp_path):
+    record = '{"MunicipioIBGE":%d,"SiglaUF":"S\\u00e3o","Quantidade":1.0,"Valor":0.10%s}'
+    bodies = [
+        '{"x":1,"x":2,"value":[%s]}' % (record % (0, "")),
+        '{"value":["{}",%s]}' % (record % (1, ',"Extra":{"a":1,"a":2},"Extra":2')),
+        '{"value":[%s],"x":"%s"}' % (record % (2, ""), "y" * 21_000_000),
+        '{"value":[%s],"x":%s}' % (record % (3, ""), "9" * 9_000),
+    ]
+    broken = [bodies[0] + "}", bodies[0][:-1], bodies[0].replace("0.10", "NaN")]
+    source = write_raw(tmp_path, payment_responses=responses(spark, [*bodies, *broken, '{"x":1,"x":2}']))
+
+    expected = [(number, int(number == 1), 202011, number, "São", None, 0.1) for number in range(4)]
+    assert rows_of(payments_ingest(spark, source)) == expected
+    assert rows_of(payments_fetch_audit(spark, source))[0] == (202011, 8, 0, 3, 1, 4, 4)
+    totals = [(number, "São", 2020, 0, 0.1) for number in range(4)]
+    assert rows_of(payments_annual(spark, source)) == totals
+    assert rows_of(track_annual_payments(Feed(spark, f"{source}/payment_responses.parquet", f"{source}/t"))) == totals
+
+
 def test_unusable_responses_are_reported(spark, tmp_path, caplog):
     source = write_raw(tmp_path, payment_responses=responses(spark, ['{"value":[{}]}', '{"value":[]}', "{}", "{"]))
     assert payments_ingest(spark, source).count() == 1

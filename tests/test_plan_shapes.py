@@ -20,9 +20,10 @@ from panelspark.plans.firms.panels import stock_panel
 from panelspark.plans.payments.responses import annual_totals
 from panelspark.plans.quality.sources import failing_firm_rows
 from panelspark.plans.workspace import Workspace
+from panelspark.session import overridden
 from panelspark.sources.catalog import run_sql_file
 from panelspark.sources.scratch import materialize
-from tests.support import data_dir, settings
+from tests.support import data_dir
 
 # Makes tables of a few kilobytes behave like ones that are too large to broadcast or to leave in one task.
 AS_IF_LARGE = {
@@ -58,7 +59,7 @@ def test_the_dense_panel_is_never_shuffled(workspace):
 
 
 def test_filings_are_pruned_and_filtered_at_the_scan(spark, workspace):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(sum_by_sector(workspace.raw("job_records")))
     assert "GreaterThanOrEqual(ano,2016), LessThanOrEqual(ano,2024)" in plan
     assert "ReadSchema: struct<ano:int,id_municipio:string,cnae_2:string,quantidade_vinculos_ativos:bigint>" in plan
@@ -72,13 +73,13 @@ def test_a_hot_firm_reaches_the_join_as_few_rows(workspace):
 
 
 def test_each_firm_table_is_shuffled_once(spark, workspace):
-    with settings(spark, AS_IF_LARGE):
+    with overridden(spark, AS_IF_LARGE):
         plan = executed_plan(yearly_flows(workspace))
     assert plan[plan.index("SortMergeJoin") :].count("Exchange") == 2
 
 
 def test_a_batch_of_sites_does_not_shuffle_the_registry_again(spark, workspace):
-    with settings(spark, AS_IF_LARGE), resident_events(workspace.raw("firm_registry")) as events:
+    with overridden(spark, AS_IF_LARGE), resident_events(workspace.raw("firm_registry")) as events:
         plan = executed_plan(count_flows(events, workspace.raw("firm_sites")))
     between_the_inputs = plan[plan.index("FileScan") : plan.index("InMemoryTableScan")]
     assert "SortMergeJoin" in plan and "Exchange" not in between_the_inputs
@@ -88,14 +89,16 @@ def test_joins_that_keep_every_row_split_their_hot_key(spark, workspace):
     workspace.named("municipalities")
     with_hot_key(workspace.raw("job_records"), "id_municipio", "1").createOrReplaceTempView("job_records")
     sites = with_hot_key(workspace.raw("firm_sites"), "mun", 1)
-    with settings(spark, AS_IF_LARGE):
+    with overridden(spark, AS_IF_LARGE):
         assert "skew=true" in executed_plan(run_sql_file(spark, EXTRACT_QUERY, first_year=2016))
         checks = failing_firm_rows(workspace.raw("firm_registry"), sites, workspace.raw("municipalities"))
         assert "skew=true) [mun" in executed_plan(checks)
 
 
 def test_a_response_is_parsed_once(workspace):
-    assert executed_plan(annual_totals(workspace.raw("payment_responses"))).count("parseJson") == 1
+    steps = executed_plan(annual_totals(workspace.raw("payment_responses"))).splitlines()
+    of_refused_bodies, of_all_bodies = (step for step in steps if "parseJson" in step)
+    assert of_all_bodies.count("parseJson") == 1 and "payload" not in of_refused_bodies
 
 
 def test_group_time_effects_need_no_join_and_no_python(spark):

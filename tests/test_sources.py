@@ -1,7 +1,10 @@
 """Readers and writers. All file contents here, the broken ones included, are made up for the tests."""
 
 import csv
+import os
+from datetime import datetime
 from itertools import product
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,16 +12,21 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from panelspark.errors import InvalidInputError, MissingInputError, PanelsparkError
-from panelspark.plans.effects.counties import read_county_csv
-from panelspark.plans.firms.files import read_registry_file, read_site_shards
+from panelspark.operators.bounded import small_table
+from panelspark.operators.skew import summed
+from panelspark.plans.effects.counties import read_county_csv, twfe_effect
+from panelspark.plans.effects.matched import matched_did_by_sector
+from panelspark.plans.firms.files import ingest_sites, read_registry_file, read_site_shards
+from panelspark.plans.firms.panels import approx_distinct_firms
 from panelspark.plans.municipalities.homicides import read_homicide_export
 from panelspark.plans.payments.months import ingest_month_folders
+from panelspark.session import overridden
 from panelspark.sources.catalog import run_sql_file
 from panelspark.sources.scratch import materialize, scratch_tables, shared_folder
 from panelspark.sources.sinks import overwrite_table, overwrite_table_unless_empty
-from panelspark.sources.tables import is_complete, read_stored
+from panelspark.sources.tables import is_complete, read_raw, read_stored
 from panelspark.sources.versioned import VersionedTable, adding, replacing
-from tests.support import file_stamps, rows_of, settings
+from tests.support import data_dir, file_stamps, rows_of
 
 
 def awkward_texts(separator: str) -> list[str]:
@@ -44,7 +52,7 @@ def test_site_shards_come_back_as_written(spark, tmp_path, caplog):
 
     expected = [(7, name, "0111301", 7107, 0) for name in sorted(names)] + [(9999999999, None, None, None, 12)] * 2
     sites = read_site_shards(spark, paths, allow_missing=True)
-    assert rows_of(sites) == expected
+    assert rows_of(sites, "cnpj_basico", "nome_fantasia", "cnae", "mun", "shard_no") == expected
     assert sites.where("mun = 7107").count() == len(names)
     assert "Sites5" in caplog.text
     assert read_site_shards(spark, paths[1:2], allow_missing=True).isEmpty()
@@ -54,7 +62,38 @@ def test_site_shards_come_back_as_written(spark, tmp_path, caplog):
 
 def test_registry_fields_are_picked_by_position(spark, tmp_path):
     (tmp_path / "registry").write_text('"00000042";"N";"1";"2";" s";"00000000";""\n', encoding="latin-1")
-    assert rows_of(read_registry_file(spark, f"{tmp_path}/registry")) == [(42, " s", "00000000", None)]
+    assert rows_of(read_registry_file(spark, f"{tmp_path}/registry")) == [(42, "N", "1", "2", " s", "00000000", None)]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_line_breaks_and_floats_are_read_and_damaged_records_set_aside(spark, tmp_path, caplog, line_end):
+    names = sorted(["a;\nb", "\r", " x\r\ny ", '"\n"', "\n"])
+    sound = [site_line("7", name, "01", "9007199254740993.0") for name in names]
+    damaged = [site_line("X7", "a\nb", "01", "1"), site_line("7", "", "01", "7.5"), '"7";"short"\n']
+    (tmp_path / "Sites3").mkdir()
+    text = "".join(line[:-1] + line_end for line in [*sound[:2], *damaged, *sound[2:]])
+    (tmp_path / "Sites3" / "part.csv").write_bytes(text.encode("latin-1"))
+    shards, out = [f"{tmp_path}/Sites3"], f"{tmp_path}/out"
+
+    sites = ingest_sites(spark, shards, out, multi_line=True)
+    assert rows_of(sites, "nome_fantasia", "mun") == [(name, 2**53 + 1) for name in names]
+    set_aside = rows_of(read_stored(spark, f"{out}/firm_sites_quarantine"), "status", "record", "file")
+    assert [(status, record.strip()) for status, record, _ in set_aside] == [
+        (status, damaged[place].strip()) for status, place in (("bad_key", 0), ("bad_length", 2), ("bad_number", 1))
+    ]
+    assert set_aside[0][2].endswith("Sites3/part.csv") and "Set 3 damaged records aside" in caplog.text
+    assert rows_of(read_stored(spark, f"{out}/firm_sites_counts"))[::3] == [(3, "bad_key", 1), (3, "ok", 5)]
+    with pytest.raises(PySparkException, match="Sites3/part.csv has a damaged record"):
+        ingest_sites(spark, shards, out, multi_line=True, strict=True)
+    with pytest.raises(PySparkException, match="bad_length"):
+        read_site_shards(spark, shards).select("mun").collect()
+
+
+def test_a_job_fails_only_if_it_needs_an_absent_column(spark, tmp_path):
+    spark.sql("SELECT 1L AS cnpj_basico, '01' AS cnae").write.parquet(f"{tmp_path}/firm_sites")
+    assert rows_of(read_raw(spark, str(tmp_path), "firm_sites"), "cnae") == [("01",)]
+    with pytest.raises(PySparkException, match="firm_sites has no column uf"):
+        approx_distinct_firms(spark, str(tmp_path)).collect()
 
 
 def test_each_export_file_is_read_by_its_own_header(spark, tmp_path):
@@ -72,12 +111,18 @@ def test_each_export_file_is_read_by_its_own_header(spark, tmp_path):
         read_homicide_export(spark, str(tmp_path))
 
 
+def test_an_export_line_with_too_few_fields_is_an_error(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Title\nCódigo,Município,2019\n1,A\n")
+    with pytest.raises(PySparkException, match="a.csv has a damaged line"):
+        read_homicide_export(spark, str(tmp_path)).collect()
+
+
 def test_export_values_come_back_as_written(spark, tmp_path):
     names = sorted([*awkward_texts(","), "\uffff", "\u2028"])
     with open(tmp_path / "rates.csv", "w", encoding="utf-8", newline="") as file:
         rows = [[], ["Sigla", "Município", "Código", "2019"], *(["", name, 1, 2] for name in names)]
         csv.writer(file, quoting=csv.QUOTE_ALL).writerows(rows)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         assert rows_of(read_homicide_export(spark, str(tmp_path))) == [("0000001", name, 2.0) for name in names]
 
 
@@ -89,7 +134,7 @@ def test_county_csv_with_a_dotted_column(spark, tmp_path):
     assert rows_of(counties) == [(1, 2019, None, None, 0), (8001, 2017, None, None, 0), (8001, 2018, None, 0.1, 2019)]
 
 
-def test_only_the_months_asked_for_are_read(spark, tmp_path):
+def test_only_the_months_asked_for_are_read(spark, tmp_path, caplog):
     bodies = {
         "202011/a.json": '{"value": [\n{"AnoMes": 202011, "Municipio_Ibge": 12, "Municipio": "SÃO", "Other": 1}\n]}',
         "202011/empty.json": '{"value": []}',
@@ -101,9 +146,12 @@ def test_only_the_months_asked_for_are_read(spark, tmp_path):
         path = tmp_path / f"anomes={name}"
         path.parent.mkdir(exist_ok=True)
         path.write_text(body, encoding="utf-8")
+        os.utime(path, (1e9, 1e9))
 
-    expected = [(202011, 2020, 12.0, "SÃO", None, None)]
+    expected = [(202011, 2020, 12.0, "SÃO", None, None, datetime.fromtimestamp(1e9))]
     assert rows_of(ingest_month_folders(spark, str(tmp_path), f"{tmp_path}/out", 202011, 202101)) == expected
+    assert read_stored(spark, f"{tmp_path}/out/payment_months_quarantine").first().file.endswith("cut.json")
+    assert "Skipped 1 broken response files" in caplog.text
     assert rows_of(ingest_month_folders(spark, str(tmp_path), f"{tmp_path}/out", 202012, 202101)) == expected
 
 
@@ -141,6 +189,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert is_complete(spark, lasting) and not is_complete(spark, temporary)
 
 
+def test_a_job_leaves_no_table_behind_but_its_result(spark, tmp_path):
+    def tables() -> set:
+        return set(Path(shared_folder(spark)).rglob("_SUCCESS"))
+
+    earlier = tables()
+    assert matched_did_by_sector(spark, data_dir("sf0.01"), str(tmp_path)).count() == 10 and tables() == earlier
+    assert twfe_effect(spark, data_dir("sf0.001")).count() == 1 and len(tables() - earlier) == 1
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(PanelsparkError, match="spark.checkpoint.dir"):
@@ -169,3 +226,21 @@ def test_a_batch_is_added_once_however_often_it_is_offered(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 11)]
     assert table.last_batches() == {"feed": 1}
     assert len(table.obsolete_folders()) == 1
+
+
+def test_deltas_leave_other_files_alone_until_they_are_compacted_and_retired(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "key string, n bigint", fold=lambda rows: summed(rows, ["n"]))
+    (tmp_path / "data" / "from-another-run").mkdir(parents=True)
+
+    def append(*batches: int) -> None:
+        for batch in batches:
+            table.append(small_table(spark, [("a", 1), (str(batch), 1)], table.schema), "feed", batch)
+
+    append(0)
+    first_delta = file_stamps(tmp_path / "data")
+    append(0, *range(1, 7))
+    assert first_delta.items() < file_stamps(tmp_path / "data").items()
+    append(*range(7, 11))
+    assert dict(rows_of(table.read())) == {"a": 11, **{str(batch): 1 for batch in range(11)}}
+    assert len(list((tmp_path / "data").iterdir())) == 5
+    assert table.obsolete_folders() == [f"{tmp_path}/data/from-another-run"]

@@ -69,6 +69,7 @@ def test_annual_payments(spark, tmp_path):
     second = [*first, (202101, 200, page[:20]), (202102, 200, page % 3)]
     table = deliver(spark, tmp_path, track_annual_payments, "payment_responses", columns, first, second)
     assert table == [(1, "SP", 2021, 5, 0.0)]
+    assert "RocksDB" in (tmp_path / "tables/checkpoint/offsets/0").read_text()
 
 
 def test_regional_payments(spark, tmp_path):

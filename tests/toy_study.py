@@ -36,7 +36,10 @@ def write_toy_study(folder: Path) -> str:
     tables["job_records"] += [(2019, None, None, None, None, None, None)]
     for name in ("payment_months", "homicide_rates", "firm_sites", "firm_registry", "job_records", "county_panel"):
         tables[name] += tables[name][::9]
+    return write_tables(folder, **tables)
 
+
+def write_tables(folder: Path, **tables: list[tuple]) -> str:
     for name, rows in tables.items():
         fields = [field.split() for field in RAW_SCHEMAS[name].split(", ")]
         schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in fields)
