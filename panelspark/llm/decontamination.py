@@ -63,15 +63,9 @@ def find_contamination(
         if n_blocks == 1:
             return rows.select(F.col("id").alias(id_column), findings.alias("found")).select(id_column, "found.*")
         found = rows.select("id", F.xxhash64("text").alias("content"), findings.alias("found"))
-        passes.append(materialize(found.groupBy("id", "content").agg(F.first("found").alias("found"), F.count("*"))))
-
-    def gathered(field: str) -> Column:
-        return F.array_sort(F.array_distinct(F.flatten(F.collect_list(f"found.{field}")))).alias(field)
-
-    merged = reduce(DataFrame.union, passes).toDF("id", "content", "found", "n_rows").groupBy("id", "content", "n_rows")
-    merged = merged.agg(F.max("found.n_words").alias("n_words"), gathered("hit_words"), gathered("matches"))
-    repeated = merged.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
-    return repeated.select(F.col("id").alias(id_column), "n_words", "hit_words", "matches")
+        once = found.groupBy("id", "content").agg(F.first("found").alias("found"), F.count("*").alias("n_rows"))
+        passes.append(materialize(once))
+    return _merged(reduce(DataFrame.union, passes)).withColumnRenamed("id", id_column)
 
 
 def decontaminate(
@@ -201,6 +195,25 @@ def _first_not_below(
     return low
 
 
+def _merged(passes: DataFrame) -> DataFrame:
+    """What all blocks ``found`` in each document, on as many rows as the document has."""
+
+    def gathered(field: str) -> Column:
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_list(f"found.{field}")))).alias(field)
+
+    def precedence(match: Column) -> Column:
+        return F.array(-match["n_words"], match["doc_start"], match["item_start"])
+
+    def is_longest(match: Column) -> Column:
+        rivals = F.filter("matches", lambda other: other["item_id"].eqNullSafe(match["item_id"]))
+        return precedence(match) == F.array_min(F.transform(rivals, precedence))
+
+    n_words = F.max("found.n_words").alias("n_words")
+    merged = passes.groupBy("id", "content", "n_rows").agg(n_words, gathered("hit_words"), gathered("matches"))
+    repeated = merged.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
+    return repeated.select("id", "n_words", "hit_words", F.filter("matches", is_longest).alias("matches"))
+
+
 def _searches(benchmark: DataFrame, text: Column, window: int, block_bytes: int) -> Iterator[tuple[Column, int]]:
     """For each block of the benchmark, the column of its findings and the number of blocks.
 
@@ -211,10 +224,11 @@ def _searches(benchmark: DataFrame, text: Column, window: int, block_bytes: int)
     spark = benchmark.sparkSession
     items = benchmark.select(*(F.col(name).cast("string") for name in ("item_id", "text"))).where("text != ''")
     with scratch_tables(spark) as keep:
-        items, totals = measured(items.distinct(), keep, n_bytes=F.sum(F.octet_length(F.concat_ws(" ", *items.columns))))
+        n_bytes = F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))
+        items, totals = measured(items.distinct(), keep, n_bytes=n_bytes)
         n_blocks = (totals["n_bytes"] or 0) // block_bytes + 1
         for number in range(n_blocks):
-            own_items = items.where(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == number).toArrow()
+            own_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow()
             block = broadcast(spark, BenchmarkBlock(own_items, window))
             yield per_text(lambda shard, block=block: block.value.search(shard), _FINDINGS, text, SHARD_BYTES), n_blocks
             if n_blocks > 1:

@@ -140,10 +140,11 @@ def _build_shards(rows: DataFrame, threshold: float, shard_bytes: int, folder: s
         n_shards = F.greatest(F.ceil(n_bytes / shard_bytes), F.lit(LEAST_SHARDS))
         plan = usable.groupBy("length").agg(n_shards.alias("n_shards"))
         plan, totals = measured(plan, keep, n_rows=F.count("*"), n_shards=F.sum("n_shards"))
-        dealt = usable.join(broadcast_if_small(plan, totals["n_rows"]), "length").withColumn("order", F.xxhash64("node"))
-        dealt = dealt.withColumn("shard", F.pmod("order", F.col("n_shards")).cast("int"))
+        dealt = usable.join(broadcast_if_small(plan, totals["n_rows"]), "length")
+        dealt = dealt.withColumn("order", F.xxhash64("node")).withColumn("shard", F.expr("int(pmod(order, n_shards))"))
         grouped = dealt.repartitionById(totals["n_shards"] or 1, "shard").groupBy("shard", "length")
         shards = grouped.applyInArrow(build, "shard int, stem string")
+        # Only the shards' numbers are paired here. Their vectors stay in the files until a task asks for them.
         numbers = shards.groupBy("stem").agg(F.collect_list("shard").alias("numbers"))
         pairs = numbers.withColumn("left", F.explode("numbers")).withColumn("right", F.explode("numbers"))
         return counted(pairs.where("left <= right").select("stem", "left", "right"))

@@ -15,7 +15,7 @@ def least_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component_id``: the least ``first_id`` that ``links`` (``a``, ``b``) lead to from each ``node``."""
     linked = connected_components(links, FINAL_LINKS)
     members = linked.join(nodes.select("node", "first_id"), "node")
-    groups = materialize(members.groupBy("component").agg(F.min("first_id").alias("leader"), F.count("*").alias("size")))
-    leaders = salted_join(linked, groups, Salts(groups, ["component"], F.col("size")), F.xxhash64("node"))
+    groups = materialize(members.groupBy("component").agg(F.min("first_id").alias("leader"), F.count("*").alias("n")))
+    leaders = salted_join(linked, groups, Salts(groups, ["component"], F.col("n")), F.xxhash64("node"))
     labelled = nodes.join(leaders.select("node", "leader"), "node", "left")
     return labelled.select(*nodes.columns, F.coalesce("leader", "first_id").alias("component_id"))

@@ -112,7 +112,8 @@ def embedding_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words every document loses to passages that occurred before, and a digest of the words that it keeps."""
     left = remove_repeats(_texts(spark, source_dir), keep_layout=False)
-    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return left.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:

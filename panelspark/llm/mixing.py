@@ -2,7 +2,7 @@
 
 A source that should fill a larger share of the mix than it has of the corpus must be repeated, and one that should
 fill less must be thinned. Both are one step: every document is copied a Poisson number of times, with its source's
-repetition rate as the mean. The draw inverts the distribution at a hash of the document's id, so it needs no
+repetition rate as the mean. The draw inverts the distribution at a hash of the document, so it needs no
 coordination, and a task that runs again gives the same copies.
 """
 
@@ -37,7 +37,7 @@ def mix_sources(
     """The documents, replicated to the ``repetition_rates`` and sorted into one random order.
 
     Adds the source's ``repetition_rate``, ``copy`` (from 0) and ``shuffle_key``, which ascends through all
-    partitions. Columns of those names are replaced. Rows that share an id, null included, share their random draw.
+    partitions. Columns of those names are replaced. Rows with equal id and text, null included, share their random draw.
     Null and empty texts are replicated like the rest of their source, and an empty table stays empty.
 
     The rates are broadcast if they measure at most ``broadcast_bytes``, and else joined with hot sources salted.
@@ -51,7 +51,7 @@ def mix_sources(
     )
     rows = docs.select(
         F.struct(F.col(source_column).cast("string").alias("source")).alias("key"),
-        F.xxhash64(F.lit(seed), id_column).alias("draw"),
+        F.xxhash64(F.lit(seed), id_column, text_column).alias("draw"),
         *(F.col(name).alias(f"own{place}") for place, name in enumerate(own_columns(docs))),
     )
     if (totals["table_bytes"] or 0) <= broadcast_bytes:
@@ -122,11 +122,12 @@ def poisson_table(rate: Column) -> tuple[Column, Column]:
 
 def _replicate(rows: DataFrame, most_copies: int) -> DataFrame:
     """Explode by ``n_copies``. The copies of a much repeated document are made by many tasks, a run each."""
-    runs = rows.where("n_copies > 0").withColumn(
-        "first", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1, F.lit(COPIES_PER_RUN)))
-    )
+    runs = rows.where(F.col("n_copies").between(1, COPIES_PER_RUN)).withColumn("first", F.lit(0))
     if most_copies > COPIES_PER_RUN:
-        runs = runs.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "draw", "first")
+        first = F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1, F.lit(COPIES_PER_RUN)))
+        many = rows.where(F.col("n_copies") > COPIES_PER_RUN).withColumn("first", first)
+        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        runs = runs.union(many.repartition(n_tasks, "draw", "first"))
     last = F.least(F.col("first") + COPIES_PER_RUN, F.col("n_copies")) - 1
     return runs.withColumn("copy", F.explode(F.sequence("first", last)))
 

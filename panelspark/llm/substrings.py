@@ -51,7 +51,7 @@ def repeated_spans(
     group_suffixes: int = GROUP_SUFFIXES,
     groups_per_wave: int = GROUPS_PER_WAVE,
 ) -> DataFrame:
-    """The id and the maximal ``spans`` (``start``, ``end``: word positions from 0, half-open) of documents with repeats.
+    """The ids of documents with repeats, and their maximal ``spans``: word positions ``start`` to ``end``, half-open.
 
     A span covers windows of ``window`` words that also start earlier: under a smaller id, or before in the same
     text. Words are separated by ASCII white space. Rows without an id take no part, and rows that share an id are
@@ -262,7 +262,7 @@ def _deep_nodes(paths: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _later_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All but the earliest leaf of each deep node of a group. A split node's earliest comes too, with ``split_node``."""
+    """All but the earliest leaf of each deep node. A split node's earliest comes too, with its ``split_node``."""
     batches = list(batches)
     if not batches:
         return
@@ -293,7 +293,9 @@ def _word_spans(words: Words, spans: pa.Array) -> tuple[np.ndarray, np.ndarray,
     return rows, words.bounds[rows] + first, words.bounds[rows] + last
 
 
-def _with_cut(docs: DataFrame, name: str, window: int, keep_layout: bool, id_column: str, text_column: str) -> DataFrame:
+def _with_cut(
+    docs: DataFrame, name: str, window: int, keep_layout: bool, id_column: str, text_column: str
+) -> DataFrame:
     """Add a struct called ``name`` with the ``text`` that is left, ``n_words`` and ``n_removed``."""
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

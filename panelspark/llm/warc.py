@@ -70,7 +70,8 @@ def write_archives(
     rows = rows.withColumn("content", F.unhex(F.sha2("html", 256)))
     with scratch_tables(spark) as keep, releasing_shuffles(spark):
         large = keep(rows.where(F.octet_length("html") >= revisit_bytes).select("id", "content"))
-        shared = keep(large.groupBy("content").agg(F.max("id").alias("original"), F.count("*").alias("n")).where("n > 1"))
+        contents = large.groupBy("content").agg(F.max("id").alias("original"), F.count("*").alias("n"))
+        shared = keep(contents.where("n > 1"))
         copies = salted_join(large, shared, Salts(shared, ["content"], F.col("n")), F.xxhash64("id"))
         revisits = keep(copies.where("id < original").select("id", "content", "original").distinct())
         records = rows.join(revisits, ["id", "content"], "left").select(_record(date))
@@ -109,7 +110,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     """Fetch the records that rows of ``read_index`` point at, so that filtering the index reads less.
 
     Returns ``record_id``, ``record_type``, ``url``, ``page_id`` (as text), ``refers_to_record`` and ``payload``, which
-    is the record's block without any HTTP head. Tasks get stretches of about ``TASK_BYTES`` of an archive.
+    is the record's block without any HTTP head. A task fetches about ``TASK_BYTES``, in stretches of a megabyte.
     """
     spark = index.sparkSession
     folder = qualified(spark, folder)
@@ -137,7 +138,8 @@ def summarise_payloads(records: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits, others = rows.where(is_revisit), rows.where(~is_revisit)
     originals = others.select(F.col("record_id").alias("refers_to_record"), F.col("own").alias("full"))
-    originals = materialize(originals.join(revisits.select("refers_to_record").distinct(), "refers_to_record").distinct())
+    referred_to = revisits.select("refers_to_record").distinct()
+    originals = materialize(originals.join(referred_to, "refers_to_record").distinct())
     salts = count_salts(revisits, ["refers_to_record"])
     revisits = salted_join(revisits, originals, salts, F.xxhash64("record_id"), "left")
     return revisits.unionByName(others.withColumn("full", F.col("own"))).select(
@@ -152,7 +154,7 @@ def summarise_payloads(records: DataFrame) -> DataFrame:
 def _record(date: str) -> Column:
     """A whole record but for its closing line breaks. A header whose value is null is left out."""
     is_revisit = F.col("original").isNotNull()
-    block = F.concat(F.format_string(_HTTP_HEAD, F.octet_length("html")), F.when(is_revisit, "").otherwise(F.col("html")))
+    block = F.concat_ws("", F.format_string(_HTTP_HEAD, F.octet_length("html")), F.when(~is_revisit, F.col("html")))
     url = F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A")
     headers = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),

@@ -47,7 +47,8 @@ def test_hits_and_longest_matches_equal_brute_force(spark, block_bytes):
     items = [(9, " ".join(first)), (10, " ".join(second)), (11, " ".join(first[:15] + second[:15])), (12, "Two words")]
     items += [(12, "again " * 12), (13, " ".join(rng.choices("ab", k=40))), (14, "?!"), (15, None), (None, "one")]
     texts = [f"{prose(20, n)} {' '.join(first[3 : 3 + n])} x{n}" for n in (9, 10, 11, 37)]
-    texts += ["-".join(second).replace("ka", "KA"), " ".join(first[:12] + ["x"] + first), " ".join(first[-5:] + second[:5])]
+    texts += ["-".join(second).replace("ka", "KA"), " ".join(first[:12] + ["x"] + first)]
+    texts += [" ".join(first[-5:] + second[:5]), "two words " + "again " * 11]
     texts += [" ".join(first[:5]), " ".join(first[5:10]), " ".join(rng.choices("ab", k=900)), *ODD_TEXTS]
     docs = documents(spark, [*texts, texts[1]], [*range(len(texts)), 1])
 

@@ -7,7 +7,15 @@ import xxhash
 
 from panelspark.llm.simhash import drop_near_duplicates, fingerprint_links, shard_masks, simhash_components
 from tests import brute_force
-from tests.llm.corpus import ODD_TEXTS, WORD, documents, keeps_clashing_columns, lower_ascii, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    WORD,
+    documents,
+    keeps_clashing_columns,
+    lower_ascii,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import rows_of
 
 
@@ -19,7 +27,7 @@ def plain_fingerprint(text: str | None) -> int:
 
 
 def close_pairs(prints: list[int], radius: int = 4) -> list[tuple[int, int]]:
-    return [(i, j) for i, a in enumerate(prints) for j, b in enumerate(prints[: i + 1]) if (a ^ b).bit_count() <= radius]
+    return [(i, j) for i, a in enumerate(prints) for j in range(i + 1) if (a ^ prints[j]).bit_count() <= radius]
 
 
 def flipped(value: int, n_bits: int, rng: np.random.Generator) -> int:
@@ -63,9 +71,9 @@ def test_close_fingerprints_always_share_a_shard(n_prints, radius):
 
 def test_one_row_of_each_group_stays_whatever_its_oddities(spark):
     text = prose(300, 1)
-    docs = documents(spark, [text, text, text.title(), None, "", "alone", text, "no id"], [7, 7, 9, 4, 2, 5, None, None])
+    texts = [text, text, text.replace("ka", "KA"), None, "", "alone", text, "no id"]
+    docs = documents(spark, texts, [7, 7, 9, 4, 2, 5, None, None])
     kept = drop_near_duplicates(with_clashing_columns(docs, "fingerprint", "component_id"))
-    expected = [2, 5, 7] + [9] * ((plain_fingerprint(text) ^ plain_fingerprint(text.title())).bit_count() > 4)
 
-    assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == expected and keeps_clashing_columns(kept)
+    assert rows_of(kept, "doc_id", "text") == [(2, ""), (5, "alone"), (7, text)] and keeps_clashing_columns(kept)
     assert drop_near_duplicates(docs.limit(0)).isEmpty()

@@ -50,7 +50,8 @@ def test_colliding_hash_prefixes_never_decide(spark, broadcast_bytes):
     rng = random.Random(0)
 
     def place() -> tuple[str, str]:
-        return ".".join(rng.choices(["a", "b", "ab"], k=rng.randint(1, 4))), "/" + "".join(rng.choices("xé/", k=rng.randint(0, 4)))
+        labels, letters = rng.choices(["a", "b", "ab"], k=rng.randint(1, 4)), rng.choices("xé/", k=rng.randint(0, 4))
+        return ".".join(labels), "/" + "".join(letters)
 
     rules = [(*place(), rng.choice(["allow", "block"])) for _ in range(300)] + [("ab", "", "block")]
     urls = ["http://" + "".join(place()) for _ in range(300)] + ["http://" + "a." * 20_000 + "b/" + "x" * 50_000]

@@ -15,8 +15,8 @@ PAGE_SCHEMA = "page_id bigint, url string, html string"
 
 
 def record(number: int, block: bytes) -> bytes:
-    head = f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x:{number}>\r\ncontent-length: {len(block)}\r\n\r\n"
-    return head.encode() + block + b"\r\n\r\n"
+    head = f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x:{number}>\r\ncontent-length: {len(block)}"
+    return b"%b\r\n\r\n%b\r\n\r\n" % (head.encode(), block)
 
 
 def round_trip(pages, folder):
@@ -37,8 +37,10 @@ def test_pages_come_back_exactly_and_large_copies_are_revisits(spark, tmp_path):
     expected = []
     for page_id, _, text in rows:
         payload, original = (text or "").encode(), len(texts) - 1
-        kind = ("revisit", str(original)) if text == at_limit and page_id not in (None, original) else ("response", None)
-        expected.append((None if page_id is None else str(page_id), len(payload), hashlib.sha1(payload).hexdigest(), *kind))
+        is_copy = text == at_limit and page_id not in (None, original)
+        kind = ("revisit", str(original)) if is_copy else ("response", None)
+        name = None if page_id is None else str(page_id)
+        expected.append((name, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
     assert sorted(rows_of(warc.summarise_payloads(records)), key=str) == sorted(expected, key=str)
     assert {row.url for row in records.collect()} == {"about:blank", "http://a.example/%0D%0AX: é"}
     assert rows_of(records.where("record_type = 'revisit'"), "payload") == [(b"",)] * 3
@@ -56,7 +58,8 @@ def test_every_record_becomes_a_member_at_its_indexed_offset(spark, tmp_path, pa
     for _ in range(2):
         (report,) = warc.normalise_archives(spark, f"{tmp_path}/in put", f"{tmp_path}/out").collect()
     archive = (tmp_path / "out" / report.archive).read_bytes()
-    entries = list(map(json.loads, (tmp_path / "out" / f"{report.archive}{warc.INDEX_SUFFIX}").read_text().splitlines()))
+    sidecar = tmp_path / "out" / f"{report.archive}{warc.INDEX_SUFFIX}"
+    entries = [json.loads(line) for line in sidecar.read_text().splitlines()]
     assert report.n_records == 3 and len(list((tmp_path / "out").iterdir())) == 2
     assert [gzip.decompress(archive[entry["offset"] :][: entry["length"]]) for entry in entries] == records
     assert gzip.decompress(archive) == b"".join(records)
