@@ -143,7 +143,7 @@ def _period_sums(units: DataFrame) -> pd.DataFrame:
 
 
 def _solve_periods(table: pd.DataFrame) -> dict:
-    """The periods ``t``, their effects on the demeaned ``d`` and ``y``, and the ``beta`` that remains (Frisch-Waugh)."""
+    """The periods ``t``, their effects on the demeaned ``d`` and ``y``, and the ``beta`` that remains."""
     sums = table.groupby("t")[list(_MEASURES)].sum()
     normal = np.diag(sums["n"]) - table.pivot(index="t", columns="other", values="overlap").fillna(0).to_numpy()
     on_d, on_y = np.linalg.lstsq(normal, sums[["d", "y"]].to_numpy(), rcond=1e-12)[0].T

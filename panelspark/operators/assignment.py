@@ -141,7 +141,7 @@ def _pairs(market: DataFrame, strata: list[str]) -> DataFrame:
         *strata,
         "if(seeker, id, lot_id) AS seeker_id",
         "if(seeker, lot_id, id) AS target_id",
-        "sqrt(aggregate(zip_with(position, lot_position, (a, b) -> a - b), 0D, (sum, gap) -> sum + gap * gap)) distance",
+        "sqrt(aggregate(zip_with(position, lot_position, (a, b) -> pow(a - b, 2)), 0D, (a, b) -> a + b)) AS distance",
     )
 
 
@@ -166,7 +166,8 @@ def _sell_district(room: pa.Table) -> pa.Table:
             sale.take_bids(step)
             sale.lift_prices(step)
     lot_ids = lots["id"].take(pc.index_in(np.arange(len(bidders)), pa.array(sale.owner)))
-    return pa.concat_tables([_with_column(bidders, "lot_id", lot_ids), _with_column(lots, "price", pa.array(sale.price))])
+    priced = _with_column(lots, "price", pa.array(sale.price))
+    return pa.concat_tables([_with_column(bidders, "lot_id", lot_ids), priced])
 
 
 def _sell_stratum(seekers: pa.Table, targets: pa.Table) -> Edges:

@@ -35,7 +35,9 @@ def load_release(registry: DataFrame, sites: DataFrame, table_dir: str, release:
     return table.read()
 
 
-def update_release(previous: DataFrame, registry: DataFrame, sites: DataFrame, table_dir: str, release: int) -> DataFrame:
+def update_release(
+    previous: DataFrame, registry: DataFrame, sites: DataFrame, table_dir: str, release: int
+) -> DataFrame:
     """Bring the table from the ``previous`` release to the next one, and compare its rows before and after.
 
     The firms whose rows differ go to ``changed_firms/release=<release>``. The flows and the record of their release

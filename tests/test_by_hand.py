@@ -122,7 +122,8 @@ def test_balance_of_a_covariate_that_is_one_higher_among_the_treated(spark, plan
 
 def test_a_missing_homicide_rate_is_not_a_rate_of_zero(spark, planted):
     workspace = Workspace(spark, planted)
-    features = municipal.effect_features(build_master(workspace), *map(workspace.raw, ("job_records", "homicide_rates")))
+    sources = map(workspace.raw, ("job_records", "homicide_rates"))
+    features = municipal.effect_features(build_master(workspace), *sources)
     assert [rate for _, rate in rows_of(features, "id_municipio", "log_homicidio")] == [None, 0] * 20
 
 
@@ -134,7 +135,8 @@ def test_staggered_effects_against_the_towns_that_never_adopt(spark, planted):
 
 def test_the_modelling_stage_finds_the_jobs_of_the_first_cohort(spark, planted, tmp_path):
     farm_jobs = "outcome = 'jobs' AND setor = 'Agro'"
-    found = doublings(staggered.study_models(spark, planted, str(tmp_path)).where(farm_jobs), "kind", "cohort", "at_value")
+    estimates = staggered.study_models(spark, planted, str(tmp_path))
+    found = doublings(estimates.where(farm_jobs), "kind", "cohort", "at_value")
     expected = {("cell", 2021, 2022): 2, ("cohort", 0, 2023): 0, ("calendar", 0, 2024): 1, ("overall", 0, 0): 2 * 4 / 6}
     assert {key: found[key] for key in expected} == approx(expected)
     events = doublings(spark.read.parquet(f"{tmp_path}/study_event_series").where(farm_jobs), "event_time")
@@ -170,7 +172,8 @@ def test_survival_months_and_counting_rules(spark, tmp_path):
 
 
 def test_the_older_education_code_wins(spark, tmp_path):
-    filings = [("1", 1, "3", "9"), ("1", 2, None, "3"), ("1", None, None, "9"), ("1", 8, None, None), ("2", 16, "3", None)]
+    filings = [("1", 1, "3", "9"), ("1", 2, None, "3"), ("1", None, None, "9")]
+    filings += [("1", 8, None, None), ("2", 16, "3", None)]
     source = write_tables(
         tmp_path,
         job_records=[(2005, "AA", town, None, *rest) for town, *rest in filings],

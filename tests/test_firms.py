@@ -132,7 +132,8 @@ def test_a_release_adds_revises_and_removes_rows_exactly_once(spark, tmp_path):
     steady, twice = (1, "S", "20150101", None), (2, "S", "20180101", None)
     old = release(steady, twice, twice, (3, "S", "20170101", None))
     new = release(steady, twice, (3, "N", "20170101", "20240101"), (4, "S", "20240101", None))
-    sites, folder = raw_table(spark, "firm_sites", "cnpj_basico mun", [(firm, 7) for firm in range(1, 5)]), str(tmp_path)
+    sites = raw_table(spark, "firm_sites", "cnpj_basico mun", [(firm, 7) for firm in range(1, 5)])
+    folder = str(tmp_path)
     loaded = rows_of(load_release(old, sites, folder))
 
     with pytest.raises(InvalidInputError, match="holds release 1"):

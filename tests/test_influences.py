@@ -24,7 +24,8 @@ def weighted_doubly_robust(x: np.ndarray, treated: np.ndarray, change: np.ndarra
         slopes += np.linalg.solve(design.T * (weight * p * (1 - p)) @ design, design.T @ (weight * (treated - p)))
     controls = design.T * weight * ~treated
     residual = change - design @ np.linalg.solve(controls @ design, controls @ change)
-    return np.average(residual, weights=weight * treated) - np.average(residual, weights=weight * ~treated * p / (1 - p))
+    odds = ~treated * p / (1 - p)
+    return np.average(residual, weights=weight * treated) - np.average(residual, weights=weight * odds)
 
 
 def cell(x: np.ndarray, treated: np.ndarray, change: np.ndarray, cohort: int = 1, period: int = 1) -> pd.DataFrame:
@@ -56,7 +57,8 @@ def test_cells_without_a_finite_fit_are_null_and_a_certain_one_has_no_band(spark
     separated = x + np.outer(np.where(treated, 1, -1) - x[:, 0] - x[:, 1], [0, 1, 0]) + rng.normal(0, 0.1, (40, 3))
     touching = np.column_stack([x[:, :2], np.where(treated, 1, -1) * (np.arange(40) % 2)])
     flat_controls = np.column_stack([x[:, :2], x[:, 2] * treated])
-    cases = (cell(case, treated, treated * 2.0, cohort) for cohort, case in enumerate([x, separated, touching, flat_controls]))
+    designs = [x, separated, touching, flat_controls]
+    cases = (cell(design, treated, treated * 2.0, cohort) for cohort, design in enumerate(designs))
 
     found = doubly_robust_bands(spark.createDataFrame(pd.concat(cases)), list("abc"), "series").drop("series", "period")
     assert rows_of(found) == [pytest.approx((0, 15, 25, 2, 0, 0, 2, 2)), *((n, 15, 25, *[None] * 5) for n in (1, 2, 3))]
