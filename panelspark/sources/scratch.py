@@ -63,7 +63,7 @@ def counted(rows: DataFrame, keep: Keep = materialize) -> tuple[DataFrame, int]:
 
 
 def discard_materialized(spark: SparkSession) -> None:
-    """Remove the tables that this process materialized outside any scope. Call it once all results are stored."""
+    """Remove what this process materialized outside any scope, such as the results of jobs, once it is stored."""
     _remove(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}/materialized")
 
 

@@ -22,7 +22,7 @@ from panelspark.plans.municipalities.homicides import read_homicide_export
 from panelspark.plans.payments.months import ingest_month_folders
 from panelspark.session import overridden
 from panelspark.sources.catalog import run_sql_file
-from panelspark.sources.scratch import materialize, scratch_tables, shared_folder
+from panelspark.sources.scratch import discard_materialized, materialize, scratch_tables, shared_folder
 from panelspark.sources.sinks import overwrite_table, overwrite_table_unless_empty
 from panelspark.sources.tables import is_complete, read_raw, read_stored
 from panelspark.sources.versioned import VersionedTable, adding, replacing
@@ -196,6 +196,8 @@ def test_a_job_leaves_no_table_behind_but_its_result(spark, tmp_path):
     earlier = tables()
     assert matched_did_by_sector(spark, data_dir("sf0.01"), str(tmp_path)).count() == 10 and tables() == earlier
     assert twfe_effect(spark, data_dir("sf0.001")).count() == 1 and len(tables() - earlier) == 1
+    discard_materialized(spark)
+    assert tables() <= earlier
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
