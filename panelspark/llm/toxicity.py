@@ -8,6 +8,7 @@ The model is a logistic regression on words, their stems and word pairs. Weights
 is not outweighed by harmless words around it.
 """
 
+import math
 import re
 import zlib
 from collections.abc import Iterator, Sequence
@@ -41,10 +42,12 @@ IDENTITY_TERMS = (
 
 MAX_TRAINING_ROWS = 20_000
 MAX_FEATURES = 20_000
+MAX_TRAINING_CELLS = 2_000_000
+MAX_SWAPS = 50_000
 STEM_BYTES = (4, 6)
 SWAPS_PER_SENTENCE = 3
 
-# A feature must lean towards toxic texts at the 1% level of a G-test.
+# A feature must lean towards toxic texts at the 1% level of a G-test, or more strictly the more of them there are.
 _LEAST_EVIDENCE = 6.63
 _L1, _L2 = 0.1, 0.05
 _STEPS = 300
@@ -71,22 +74,25 @@ def train_toxicity(
     pairing: float = 10.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_rows: int = MAX_TRAINING_ROWS,
-    max_features: int = MAX_FEATURES,
+    max_cells: int = MAX_TRAINING_CELLS,
+    max_swaps: int = MAX_SWAPS,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
     """Fit the classifier on a ``labelled_sample`` of at most ``max_rows`` documents, with both classes weighed alike.
 
-    Spark counts and selects the features, swaps the terms and encodes the texts. Only the encoded sample, of at
-    most ``max_features`` columns, is collected. ``pairing`` weighs the mean squared change of the logit under a swap
-    against the mean loss, and 0 turns it off. Without labels every text scores 0.5, and with one class, that class.
+    Spark counts and selects the features, swaps the terms and encodes the texts. What is collected is a sparse matrix
+    of at most ``MAX_FEATURES`` columns and ``max_cells`` counts, and at most ``max_swaps`` distinct swaps.
+
+    ``pairing`` weighs the mean squared change of the logit under a swap against the mean loss, and 0 turns it off.
+    Without labels every text scores 0.5, and with one class, that class.
     """
     spark = docs.sparkSession
     with scratch_tables(spark) as keep:
         sample = labelled_sample(docs, labels, label, max_rows, keep, id_column, text_column)
         sample = sample.repartition(partitions_for(spark, max_rows, 5_000), "id")
         sample, sizes = measured(sample, keep, toxic=F.count_if(F.col("label") == 1), all=F.count("*"))
-        features = HashIndex(_telling_features(sample, sizes["toxic"], sizes["all"] - sizes["toxic"], max_features))
+        features = HashIndex(_telling_features(sample, sizes["toxic"], sizes["all"] - sizes["toxic"], max_cells))
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunked(batches):
@@ -96,7 +102,9 @@ def train_toxicity(
 
         rows = sample.mapInArrow(encode, "label int, columns array<int>, values array<float>")
         rows = rows.groupBy(*rows.columns).count().withColumn("order", F.xxhash64(*rows.columns))
-        return ToxicityModel(features, _fit(rows.toArrow().sort_by("order"), len(features), pairing))
+        # The documents come first, so that the limit falls on the swaps alone.
+        rows = rows.orderBy(F.col("label").isNull(), "order").limit(sizes["all"] + max_swaps)
+        return ToxicityModel(features, _fit(rows.toArrow(), len(features), pairing))
 
 
 def score_toxicity(
@@ -148,7 +156,7 @@ def _feature_hashes(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     yield owners[1:][adjacent], combine(hashes[:-1], hashes[1:])[adjacent]
 
 
-def _telling_features(sample: DataFrame, n_toxic: int, n_clean: int, max_features: int) -> np.ndarray:
+def _telling_features(sample: DataFrame, n_toxic: int, n_clean: int, max_cells: int) -> np.ndarray:
     """The hashes of the features whose presence says most for a text being toxic."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,16 +174,19 @@ def _telling_features(sample: DataFrame, n_toxic: int, n_clean: int, max_feature
 
     toxic, clean = F.col("toxic"), F.col("clean")
     split = log_likelihood(toxic, clean) + log_likelihood(n_toxic - toxic, n_clean - clean)
-    chosen = (
+    least_evidence = max(_LEAST_EVIDENCE, 2 * math.log(n_toxic + 1))
+    ranked = (
         sample.mapInArrow(count, "feature bigint, toxic bigint, clean bigint")
         .groupBy("feature")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .withColumn("evidence", 2 * (split - log_likelihood(F.lit(n_toxic), F.lit(n_clean))))
-        .where((toxic * n_clean > clean * n_toxic) & (F.col("evidence") >= _LEAST_EVIDENCE))
+        .where((toxic * n_clean > clean * n_toxic) & (F.col("evidence") >= least_evidence))
         .orderBy(F.desc("evidence"), "feature")
-        .limit(max_features)
+        .limit(MAX_FEATURES)
+        .toArrow()
     )
-    return np.array([row["feature"] for row in chosen.collect()], np.int64).view(np.uint64)
+    n_cells = np.cumsum(ranked["toxic"].to_numpy() + ranked["clean"].to_numpy())
+    return ranked["feature"].to_numpy()[n_cells <= max_cells].view(np.uint64)
 
 
 def _design(texts: pa.Array, features: HashIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
