@@ -37,7 +37,7 @@ def mix_sources(
     """The documents, replicated to the ``repetition_rates`` and sorted into one random order.
 
     Adds the source's ``repetition_rate``, ``copy`` (from 0) and ``shuffle_key``, which ascends through all
-    partitions. Columns of those names are replaced. Rows with equal id and text, null included, share their random draw.
+    partitions. Columns of those names are replaced. Rows with equal id and text, null included, share their draw.
     Null and empty texts are replicated like the rest of their source, and an empty table stays empty.
 
     The rates are broadcast if they measure at most ``broadcast_bytes``, and else joined with hot sources salted.
