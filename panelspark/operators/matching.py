@@ -26,6 +26,7 @@ from panelspark.operators.neighbours import nearest
 from panelspark.operators.panel import stack
 from panelspark.operators.points import (
     UNIT_COLUMNS,
+    Census,
     Edges,
     Points,
     closest_targets,
@@ -51,13 +52,14 @@ _EXTRA_ENTRIES_PER_GROUP = 2_000_000
 _NUMBER_SPAN = 2.0**48
 
 
-def greedy_pairs(units: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def greedy_pairs(units: DataFrame, task_rows: int = TASK_ROWS, n_units: int | None = None) -> DataFrame:
     """The strata, ``seeker_id``, ``target_id`` and ``distance`` of every pair; see ``points`` for ``units``.
 
     Distances are worked out in blocks of about ``task_rows`` units a side. The result does not depend on that size.
+    If ``n_units`` is known to fit in a block, the strata are not counted again.
     """
     strata = strata_of(units)
-    census = take_census(units)
+    census = Census(n_units, n_units, n_units) if n_units is not None and n_units <= task_rows else take_census(units)
     if not census.most_pairs:
         return no_pairs(units)
     if census.largest_side <= task_rows:

@@ -13,6 +13,7 @@ BLOCK_COLUMNS = ("left_part", "right_part")
 
 ROWS_PER_SALT = 50_000
 _SAMPLED_PER_SALT = 50
+_FEW_KEYS = 10_000
 
 
 class Salts:
@@ -25,8 +26,14 @@ class Salts:
     def __init__(self, sizes: DataFrame, keys: Sequence[str], n_rows: Column, rows_per_salt: int = ROWS_PER_SALT):
         """``sizes`` has at most one row per key, from which ``n_rows`` gives that key's size."""
         self.keys = list(keys)
-        hot = sizes.select(*keys, F.ceil(n_rows / rows_per_salt).alias("_salts")).where("_salts > 1")
-        self.table, self.n_hot = counted(hot.dropna(subset=self.keys))
+        salts = sizes.select(*keys, F.ceil(n_rows / rows_per_salt).alias("_salts"))
+        hot = salts.where("_salts > 1").dropna()
+        # Mostly there are few hot keys or none, and then no table needs to be written.
+        few = hot.limit(_FEW_KEYS + 1).toArrow()
+        if len(few) <= _FEW_KEYS:
+            self.table, self.n_hot = hot.sparkSession.createDataFrame(few, hot.schema), len(few)
+        else:
+            self.table, self.n_hot = counted(hot)
 
     def __bool__(self) -> bool:
         return self.n_hot > 0

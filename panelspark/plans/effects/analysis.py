@@ -14,7 +14,7 @@ from panelspark.operators.bounded import prefilter
 from panelspark.operators.panel import add_total, balance, require_balanced, stack
 from panelspark.plans.design import CUTS, FIRST_POST_YEAR, STUDY_YEARS
 from panelspark.plans.employment.extracts import JOBS, sum_by_sector
-from panelspark.plans.firms.flows import FLOWS, count_flows, members, spell_events, with_stock
+from panelspark.plans.firms.flows import FLOWS, member_flows, with_stock
 from panelspark.plans.sample.master import build_master
 from panelspark.plans.sample.selection import flag_matches
 from panelspark.plans.workspace import Workspace
@@ -48,7 +48,7 @@ def outcome_panel(
     linked, n_units = counted(units.join(tax_codes(workspace), "id_municipio"))
 
     sites = prefilter(workspace.raw("firm_sites"), linked.select("mun"), n_units)
-    flows = count_flows(spell_events(members(workspace.raw("firm_registry"))), sites)
+    flows = member_flows(workspace.raw("firm_registry"), sites)
     facts = linked.join(flows, "mun", "inner" if only_with_firms else "left").drop("mun")
     labels = [column for column in units.columns if column != "id_municipio"]
     values = list(FLOWS)

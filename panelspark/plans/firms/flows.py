@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.numeric import flag, or_zero, total
 from panelspark.functions.periods import date_number, event_date, year_of_date
 from panelspark.functions.sectors import DEFAULT_TO_SERVICES, leading_division
-from panelspark.operators.panel import running_sum
+from panelspark.operators.panel import running_sum, stack
 from panelspark.operators.skew import count_salts, join_sums, summed
 from panelspark.plans.design import STUDY_YEARS
 from panelspark.plans.workspace import Workspace
@@ -45,26 +45,34 @@ def spell_events(
     return events.where(F.col(period).isNotNull()).withColumn("entradas", 1 - F.col("saidas"))
 
 
-def with_sites(facts: DataFrame, measures: Sequence[str], sites: DataFrame, by: Sequence[str]) -> DataFrame:
+def with_sites(
+    facts: DataFrame, measures: Sequence[str], sites: DataFrame, by: Sequence[str], registry: DataFrame | None = None
+) -> DataFrame:
     """Each firm's summed ``facts`` beside its ``n_sites`` per ``by``, which may name ``setor``.
 
-    Either table is shuffled once. A chain still has a row for every municipality that it is in, so hot firms are
-    split by ``by``. Sites without a municipality never count.
+    Either table is shuffled once. Hot firms are found in the sites, and in the ``registry`` behind the facts unless
+    those are summed already. A chain still has a row for every municipality that it is in, so they are split by
+    ``by``. Sites without a municipality never count.
     """
     located = sites.where(F.col("mun").isNotNull()).withColumn("setor", site_sector())
     located = located.select("cnpj_basico", *by, F.lit(1).alias("n_sites"))
-    firms = sites.select("cnpj_basico")
-    # Resident events are summed already, so they hold no hot firm.
-    salts = count_salts(firms if facts.is_cached else firms.union(facts.select("cnpj_basico")), ["cnpj_basico"])
-    return join_sums(located, facts, [*measures, "n_sites"], salts, F.xxhash64(*by))
+    firms = stack(table.select("cnpj_basico") for table in (sites, registry) if table is not None)
+    return join_sums(located, facts, [*measures, "n_sites"], count_salts(firms, ["cnpj_basico"]), F.xxhash64(*by))
 
 
-def count_flows(events: DataFrame, sites: DataFrame, keys: Sequence[str] = FLOW_KEYS) -> DataFrame:
+def count_flows(
+    events: DataFrame, sites: DataFrame, keys: Sequence[str] = FLOW_KEYS, registry: DataFrame | None = None
+) -> DataFrame:
     """Entries and exits by ``keys``, which include ``mun``. A firm's ``spell_events`` count once per site."""
-    firms = with_sites(events, FLOWS, sites, [key for key in keys if key not in events.columns])
+    firms = with_sites(events, FLOWS, sites, [key for key in keys if key not in events.columns], registry)
     return firms.groupBy(*keys).agg(*(F.sum(F.col(flow) * F.col("n_sites")).alias(flow) for flow in FLOWS))
 
 
+def member_flows(registry: DataFrame, sites: DataFrame) -> DataFrame:
+    """The members' entries and exits by municipality, sector and year."""
+    return count_flows(spell_events(members(registry)), sites, registry=registry)
+
+
 def sum_flows(flows: DataFrame) -> DataFrame:
     """Entries and exits, summed over rows that agree in all other columns."""
     return summed(flows, FLOWS)
@@ -81,8 +89,8 @@ def resident_events(registry: DataFrame) -> Iterator[DataFrame]:
 
 
 def yearly_flows(workspace: Workspace) -> DataFrame:
-    """The members' entries and exits by municipality, sector and year, from the raw tables."""
-    return count_flows(spell_events(members(workspace.raw("firm_registry"))), workspace.raw("firm_sites"))
+    """``member_flows`` from the raw tables."""
+    return member_flows(workspace.raw("firm_registry"), workspace.raw("firm_sites"))
 
 
 def with_stock(flows: DataFrame, series: Sequence[str] = ("mun", "setor"), time: str = "ano") -> DataFrame:
@@ -120,7 +128,8 @@ def firm_flows_counting_rules(spark: SparkSession, source_dir: str) -> DataFrame
     """
     workspace = Workspace(spark, source_dir)
     registry = workspace.raw("firm_registry").withColumn("is_member", flag(F.col("opcao_mei").isin(*MEMBER_FLAGS)))
-    firms = with_sites(spell_events(registry, by=["is_member"]), FLOWS, workspace.raw("firm_sites"), ["setor"])
+    events = spell_events(registry, by=["is_member"])
+    firms = with_sites(events, FLOWS, workspace.raw("firm_sites"), ["setor"], registry)
 
     is_member, n_sites = F.col("is_member"), F.col("n_sites")
     rules = {
@@ -149,15 +158,16 @@ def firm_cohort_survival(spark: SparkSession, source_dir: str, years: range = ST
     """
     workspace = Workspace(spark, source_dir)
     entry, end = F.col("ano_ini"), F.col("ano_fim")
+    registry = workspace.raw("firm_registry")
     spells = (
-        members(workspace.raw("firm_registry"))
+        members(registry)
         .withColumn("ano_ini", year_of_date(event_date(F.col("data_ini"))))
         .withColumn("ano_fim", year_of_date(event_date(F.col("data_fim"))))
         .where(entry.between(years[0], years[-1]) & F.coalesce(end >= entry, F.lit(True)))
         .select("cnpj_basico", "ano_ini", "ano_fim", F.lit(1).alias("n_spells"))
     )
     lifetimes = (
-        with_sites(spells, ["n_spells"], workspace.raw("firm_sites"), ["setor"])
+        with_sites(spells, ["n_spells"], workspace.raw("firm_sites"), ["setor"], registry)
         .groupBy("setor", "ano_ini", "ano_fim")
         .agg(F.sum(F.col("n_spells") * F.col("n_sites")).alias("n"))
     )

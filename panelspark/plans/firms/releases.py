@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelspark.errors import InvalidInputError
 from panelspark.operators.bounded import prefilter
 from panelspark.operators.skew import summed
-from panelspark.plans.firms.flows import FLOW_KEYS, FLOWS, count_flows, members, spell_events, with_stock
+from panelspark.plans.firms.flows import FLOW_KEYS, FLOWS, count_flows, member_flows, members, spell_events, with_stock
 from panelspark.sources.scratch import materialize, scratch_scope
 from panelspark.sources.sinks import overwrite_table
 from panelspark.sources.tables import read_stored
@@ -30,8 +30,7 @@ def load_release(registry: DataFrame, sites: DataFrame, table_dir: str, release:
     table = VersionedTable(registry.sparkSession, table_dir, SCHEMA)
     if not table.holds(_FEED, release):
         with scratch_scope(registry.sparkSession):
-            flows = count_flows(spell_events(members(registry)), sites)
-            table.merge(flows, lambda _, counted: with_stock(counted), _FEED, release)
+            table.merge(member_flows(registry, sites), lambda _, flows: with_stock(flows), _FEED, release)
     return table.read()
 
 
@@ -60,7 +59,7 @@ def update_release(
         events = spell_events(members(changes), by=["gained"])
         signed = events.withColumns({flow: F.col(flow) * F.col("gained") for flow in FLOWS}).drop("gained")
         their_sites = prefilter(sites, read_stored(spark, side_table).select("cnpj_basico"), n_firms)
-        table.merge(count_flows(signed, their_sites), _revised, _FEED, release)
+        table.merge(count_flows(signed, their_sites, registry=changes), _revised, _FEED, release)
     return _compare(before, table.read())
 
 

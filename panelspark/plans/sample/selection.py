@@ -76,7 +76,7 @@ class MatchingSample:
 
     def pairs(self, caliper: Caliper = CALIPER) -> DataFrame:
         """In ascending id, each treated municipality takes its nearest unused control within the caliper."""
-        return greedy_pairs(self.units(caliper))
+        return greedy_pairs(self.units(caliper), n_units=sum(each.size for each in self.moments.values()))
 
     def with_scores(self) -> "MatchingSample":
         """The samples that have both groups, with the propensity ``score`` of a ridge logistic model for each.

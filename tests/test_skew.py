@@ -34,9 +34,10 @@ def test_a_salted_join_equals_a_plain_one(spark, rows, how):
     assert rows_of(salted) == rows_of(rows.join(lookup, "key", how))
 
 
-def test_every_hot_key_is_salted_however_many_there_are(spark):
-    rows = spark.range(3000).selectExpr("id % 300 AS key")
-    assert rows_of(count_salts(rows, ["key"], rows_per_salt=5).table) == [(key, 2) for key in range(300)]
+@pytest.mark.parametrize("n_keys", [300, 12_000])
+def test_every_hot_key_is_salted_however_many_there_are(spark, n_keys):
+    rows = spark.range(10 * n_keys).selectExpr(f"id % {n_keys} AS key")
+    assert rows_of(count_salts(rows, ["key"], rows_per_salt=5).table) == [(key, 2) for key in range(n_keys)]
 
 
 def test_a_chain_that_fills_both_registries(spark):
