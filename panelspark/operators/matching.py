@@ -202,10 +202,11 @@ def _claim_in_turn(members: pa.Table, entries: pa.Table) -> pa.Table:
     spots, own_list, copies = np.unique(seekers["spot"].to_numpy(), return_inverse=True, return_counts=True)
     starts, ends = (np.searchsorted(entries["spot"].to_numpy(), spots, side) for side in ("left", "right"))
     is_cut = ends - starts == np.append(entries["quota"].to_numpy(), -1)[starts]
-    listed, distance, ids = entries["listed"].to_pylist(), entries["distance"].to_pylist(), offers["id"].to_pylist()
+    columns = entries["listed"], entries["distance"], offers["id"], offers["spot"]
+    listed, distance, ids, offered_spots = (column.to_numpy().tolist() for column in columns)
 
     in_line = defaultdict(list)
-    for offer, spot in reversed(list(enumerate(offers["spot"].to_pylist()))):
+    for offer, spot in reversed(list(enumerate(offered_spots))):
         in_line[spot].append(offer)
     heads, stops, n_spares = starts.tolist(), ends.tolist(), np.zeros(len(spots), int)
     for cut in np.flatnonzero(is_cut).tolist():
