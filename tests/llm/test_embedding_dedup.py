@@ -44,13 +44,14 @@ def test_links_and_groups_equal_brute_force(spark, shard_bytes):
 
 def test_the_beam_widens_until_fresh_queries_have_the_recall_too():
     rng = np.random.default_rng(1)
-    vectors, queries, fresh = (unit(rng.normal(size=(n, 128))).astype(np.float32) for n in (4_000, 200, 2_000))
-    graph = Graph.build(vectors, threshold=0.33)
-    beam, recall = audited_beam(graph, queries, 0.33, wanted=0.98)
+    vectors, queries, noise = (unit(rng.normal(size=(n, 256))).astype(np.float32) for n in (4_000, 200, 1_000))
+    graph = Graph.build(vectors, threshold=0.6)
+    beam, recall = audited_beam(graph, queries, 0.6, wanted=0.98)
 
     assert FIRST_BEAM < beam <= WIDEST_BEAM and recall >= 0.98
+    fresh = unit(vectors[-1_000:] + 1.2 * noise)
     reached = {pair for rows, nodes in graph.candidates(fresh, beam) for pair in zip(rows, nodes)}
-    rows, partners = np.nonzero(fresh @ vectors.T >= 0.33)
+    rows, partners = np.nonzero(fresh @ vectors.T >= 0.6)
     assert len(rows) > 100 and np.mean([pair in reached for pair in zip(rows, graph.hosts[partners])]) >= 0.9
 
 
