@@ -174,7 +174,8 @@ def _suspect_passages(texts: DataFrame, window: int, keep: Keep) -> DataFrame:
     firsts, lasts = F.collect_list("first"), F.collect_list(F.col("first") + F.col("n_more"))
     suspects = shared.groupBy("id").agg(F.sort_array(firsts).alias("firsts"), F.sort_array(lasts).alias("lasts"))
     suspects = keep(suspects.select("id", _merged(F.col("firsts"), F.col("lasts"), window).alias("spans")))
-    cut_out = texts.join(suspects, "id").mapInArrow(passages, f"id {id_type}, start int, n bigint, text binary")
+    marked = texts.join(_looked_up(suspects), "id")
+    cut_out = marked.mapInArrow(passages, f"id {id_type}, start int, n bigint, text binary")
     return cut_out.withColumnRenamed("n", "n_suffixes").withColumn("seed", F.xxhash64("id"))
 
 
@@ -285,6 +286,11 @@ def _merged(firsts: Column, lasts: Column, window: int) -> Column:
     return F.zip_with(starts, ends, lambda start, last: F.struct(start.alias("start"), (last + window).alias("end")))
 
 
+def _looked_up(spans: DataFrame) -> DataFrame:
+    """Spans grow with the corpus, so they are never broadcast. Hashing them per partition spares sorting the texts."""
+    return spans.hint("shuffle_hash")
+
+
 def _word_spans(words: Words, spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row of each span that meets its text, the number of its first word, and that of the word after it."""
     rows, flat = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0)), spans.flatten()
@@ -304,7 +310,7 @@ def _with_cut(
     spans = repeated_spans(docs, window, id_column, text_column).toDF(id_column, name)
     cutter = F.arrow_udf(cut, "struct<text: string, n_words: bigint, n_removed: bigint>")
     cut_text = cutter(F.col(text_column).cast("string"), name).alias(name)
-    return docs.join(spans, id_column, "left").select(*own_columns(docs), cut_text)
+    return docs.join(_looked_up(spans), id_column, "left").select(*own_columns(docs), cut_text)
 
 
 def _cut(texts: pa.Array, spans: pa.Array, keep_layout: bool) -> pa.Array:
