@@ -21,9 +21,10 @@ from panelspark.errors import InvalidInputError
 from panelspark.llm.groups import least_reachable
 from panelspark.llm.tables import own_columns
 from panelspark.llm.words import Words, per_text, ranges
+from panelspark.operators.bounded import broadcast_if_small
 from panelspark.operators.components import local_components
 from panelspark.operators.skew import Salts, salted_join
-from panelspark.sources.scratch import counted, materialize, scratch_tables
+from panelspark.sources.scratch import counted, materialize, measured, scratch_tables
 
 SHARD_SIZE = 4096
 TILE_SIZE = 1024
@@ -65,14 +66,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the least id in each of the ``simhash_components``, unchanged.
 
-    Of several rows with that id, the one with the least text stays. Rows without an id go.
+    Of several rows with that id, the one with the least text stays. Rows without an id go. The documents are
+    shuffled only if the ids that go are too many to broadcast, or if an id that stays is repeated.
     """
-    components = simhash_components(docs, shingle_words, radius, id_column, text_column)
-    leaders = materialize(components.select(F.col("component_id").alias("id")).distinct())
-    rows = docs.select(F.col(id_column).alias("id"), F.struct(*own_columns(docs)).alias("doc"))
-    least_text = F.min_by("doc", F.struct(F.col("doc")[text_column]))
-    kept = rows.repartition("id").join(leaders, "id", "left_semi").groupBy("id").agg(least_text.alias("doc"))
-    return kept.select("doc.*")
+    doc_id = F.col(id_column)
+    components = simhash_components(docs, shingle_words, radius, id_column, text_column).where(doc_id.isNotNull())
+    stays = F.bool_or(doc_id == F.col("component_id")).alias("stays")
+    exceptions = components.groupBy(doc_id).agg(stays, F.count("*").alias("n_rows")).where("NOT stays OR n_rows > 1")
+    exceptions, figures = measured(exceptions, n_going=F.count_if(~F.col("stays")), n_repeated=F.count_if("stays"))
+    going = broadcast_if_small(exceptions.where("NOT stays").select(doc_id), figures["n_going"])
+    kept = docs.where(doc_id.isNotNull()).join(going, id_column, "left_anti").select(own_columns(docs))
+    if not figures["n_repeated"]:
+        return kept
+    least_text = F.min_by(F.struct(*own_columns(docs)), F.struct(text_column))
+    return kept.groupBy(doc_id.alias("id")).agg(least_text.alias("doc")).select("doc.*")
 
 
 def fingerprint_links(
