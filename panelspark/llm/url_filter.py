@@ -42,7 +42,7 @@ def judge_urls(
     ``rules`` has a ``host``, a ``path`` (null: any) and a ``verdict``, allow or block. A rule fits its host and all
     subdomains, if the URL's path starts with its own. The longest rule wins, then the longer host, then block.
     A URL that no rule fits gets ``default``. Rules with no host, another verdict or a path that does not start with a
-    slash are ignored, as are other columns. Rows that are equal in id, host and path give one row, and no rows none.
+    slash are ignored, as are other columns. Every row gives one row, also if it is repeated or has no id.
 
     Rules that measure at most ``broadcast_bytes`` are broadcast. Others are shuffled, with hot hosts salted.
     """
@@ -55,21 +55,25 @@ def judge_urls(
         path_lengths=F.collect_set("path_length"),
     )
     urls = pages.select(F.col(id_column).alias("id"), *url_parts(F.col(url_column).cast("string")))
+    # Equal rows are judged once per input partition, so that no task has to repeat more of them than one task read.
+    urls = urls.groupBy(*urls.columns, F.spark_partition_id().alias("origin")).agg(F.count("*").alias("n_rows"))
     expressions = _expressions(urls, sorted(shapes["n_labels"]), sorted(shapes["path_lengths"]))
     expressions = expressions.withColumn("digest", F.sha2("expression", 256))
     # A URL without any expression gets a prefix of its own that no rule has, so that such URLs do not pile up.
-    unmatched = -1 - F.shiftrightunsigned(F.xxhash64("id"), 1)
+    spread = F.xxhash64(*urls.columns)
+    unmatched = -1 - F.shiftrightunsigned(spread, 1)
     expressions = expressions.withColumn("prefix", F.coalesce(_prefix(F.col("digest"), prefix_bytes), unmatched))
 
     rules = rules.select("prefix", "rule_digest", "ruling")
     if (shapes["n_bytes"] or 0) <= broadcast_bytes:
         met = expressions.join(F.broadcast(rules), "prefix", "left")
     else:
-        met = salted_join(expressions, rules, count_salts(expressions, ["prefix"]), F.xxhash64("id"), "left")
+        met = salted_join(expressions, rules, count_salts(expressions, ["prefix"]), spread, "left")
     confirmed = F.when(F.col("digest") == F.col("rule_digest"), F.col("ruling"))
-    decided = met.groupBy("id", "host", "path").agg(F.max(confirmed).alias("ruling"))
+    decided = met.groupBy(*urls.columns).agg(F.max(confirmed).alias("ruling"))
+    repeated = decided.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
     verdict = F.coalesce("ruling.verdict", F.lit(default)).alias("verdict")
-    return decided.select(F.col("id").alias(id_column), "host", "path", "ruling.rule", verdict)
+    return repeated.select(F.col("id").alias(id_column), "host", "path", "ruling.rule", verdict)
 
 
 def _digested_rules(rules: DataFrame, prefix_bytes: int) -> DataFrame:

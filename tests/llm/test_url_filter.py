@@ -61,9 +61,24 @@ def test_colliding_hash_prefixes_never_decide(spark, broadcast_bytes):
 
 def test_odd_rules_and_rows(spark):
     rules = [("ORG", None, "allow"), ("org", "", "block"), (None, "/", "allow"), ("com", "/", "maybe")]
-    urls = [(1, "http://a.org"), (1, "http://a.org#again"), (None, "http://a.com/")]
-    expected = [(None, "a.com", "/", None, "allow"), (1, "a.org", "", "org", "block")]
+    urls = [(1, "http://a.org"), (1, "http://a.org#again"), *[(None, "http://a.com/")] * 3]
+    expected = [(None, "a.com", "/", None, "allow")] * 3 + [(1, "a.org", "", "org", "block")] * 2
 
     assert rows_of(judged(spark, urls, rules)) == expected
-    assert rows_of(judged(spark, urls, [], default="block"), "verdict") == [("block",)] * 2
+    assert rows_of(judged(spark, urls, [], default="block"), "verdict") == [("block",)] * 5
     assert judged(spark, []).isEmpty()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_row_that_fills_a_third_of_the_table_keeps_every_copy(spark, broadcast_bytes):
+    pages = spark.range(3_000, numPartitions=7).selectExpr("if(id % 3 = 0, 0, id) AS page_id")
+    pages = pages.selectExpr("page_id", "if(page_id = 0, 'http://a.net/fr/x', 'http://a.com/' || page_id) AS url")
+    rules = small_table(spark, URL_RULES, "host string, path string, verdict string")
+    verdicts = judge_urls(pages, rules, broadcast_bytes=broadcast_bytes)
+    assert rows_of(verdicts.groupBy("rule").count()) == [("com/", 2_000), ("net/fr/", 1_000)]
+
+
+def test_broadcast_rules_cost_one_shuffle(spark):
+    pages = spark.range(10, numPartitions=2).selectExpr("id % 5 AS page_id", "'http://a.com/' || id AS url")
+    verdicts = judge_urls(pages, small_table(spark, URL_RULES, "host string, path string, verdict string"))
+    assert verdicts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
