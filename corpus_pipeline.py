@@ -1,9 +1,13 @@
 """From raw documents to a shuffled training mix, in five stages.
 
 Each stage is a function of a session, the documents so far and the corpus folder. Its result is written as Parquet and
-read back, so no stage depends on the executors that ran the one before it.
+read back, so no stage depends on the executors that ran the one before it. As a script,
+``corpus_pipeline.py --source CORPUS --output OUT`` keeps every stage's result, and resumes if it is run again.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +16,10 @@ from panelspark.llm.jobs import quality_model
 from panelspark.llm.mixing import mix_sources
 from panelspark.llm.quality import keep_good_documents
 from panelspark.llm.simhash import drop_near_duplicates
+from panelspark.llm.stages import store_stages
 from panelspark.llm.substrings import drop_repeats
 from panelspark.llm.tables import read_table
+from panelspark.session import build_session
 from panelspark.sources.scratch import materialize_result
 
 
@@ -62,3 +68,21 @@ def run(spark: SparkSession, source_dir: str) -> DataFrame:
         return materialize_result(spark, lambda: stage(spark, after(n_stages - 1), source_dir))
 
     return after(len(STAGES))
+
+
+def store(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
+    """Like ``run``, but keep every stage's table and skip the finished ones. Reports what each left, and where."""
+    return store_stages(spark, STAGES, source_dir, output_dir, other_inputs=("labels", "benchmark"))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """``store`` the stages, and show the report."""
+    parser = argparse.ArgumentParser(description="From raw documents to a shuffled training mix.")
+    parser.add_argument("--source", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the stages' tables; name it again to resume")
+    arguments = parser.parse_args(argv)
+    store(build_session(), arguments.source, arguments.output).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

@@ -7,9 +7,14 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 
+def table_path(source_dir: str, name: str) -> str:
+    """Where a folder keeps the table called ``name``."""
+    return f"{source_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a folder."""
-    return spark.read.parquet(f"{source_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(source_dir, name))
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
