@@ -37,6 +37,8 @@ AUDIT_QUERIES = 200
 _GRAPH_BYTES_PER_ROW = 160
 _MOST_TASKS = 100_000
 _VERIFIED_AT_ONCE = 1024
+# Angles from cosines in double precision are off by far less than this.
+_ANGLE_SLACK = 1e-5
 _FOUND_SCHEMA = "node bigint, root bigint, n_links bigint, beam int, recall double"
 
 
@@ -191,22 +193,44 @@ def _link(shards: list[Shard], threshold: float, recall: float) -> list[pa.Recor
 def _verify(first: np.ndarray, last: np.ndarray, n_members: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Link counts and roots in a cluster of candidates, from the cosines between its ``first`` and ``last`` members.
 
-    Within one shard, both are all of the members.
+    Within one shard, both are all of the members. They are compared in tiles, by their angle to the cluster's centre.
+    If the widest angles of two tiles add up to less than that of the threshold, all their pairs link by the triangle
+    inequality. So a large group of exact or near copies is counted without a cosine for each pair.
     """
     n_links, roots, offset = np.zeros(n_members, np.int64), np.arange(n_members), n_members - len(last)
-    for row, column in product(range(0, len(first), _VERIFIED_AT_ONCE), range(0, len(last), _VERIFIED_AT_ONCE)):
-        a, b = _scaled(first[row : row + _VERIFIED_AT_ONCE]), _scaled(last[column : column + _VERIFIED_AT_ONCE])
-        rows, columns = row + np.arange(len(a)), offset + column + np.arange(len(b))
-        cosines = a @ b.T / np.sqrt(np.outer((a * a).sum(axis=1), (b * b).sum(axis=1)))
-        linked = (cosines >= threshold) & (rows[:, None] != columns)
-        n_links[rows] += linked.sum(axis=1)
+    centre = _unit(first[:_VERIFIED_AT_ONCE]).sum(axis=0, keepdims=True)
+    centre = centre if centre.any() else first[:1]
+    tiles = _tiles(first, centre)
+    for (rows, row_angle), (others, other_angle) in product(tiles, _tiles(last, centre) if offset else tiles):
+        columns = offset + others
+        if row_angle + other_angle + _ANGLE_SLACK < math.acos(threshold):
+            per_row, per_column = len(columns) - (rows[0] == columns[0]), len(rows)
+            ends = np.append(rows, columns), np.full(len(rows) + len(columns), rows[0])
+        else:
+            linked = (_cosines(first[rows], last[others]) >= threshold) & (rows[:, None] != columns)
+            per_row, per_column = linked.sum(axis=1), linked.sum(axis=0)
+            apart = np.nonzero(linked & (roots[rows, None] != roots[columns]))
+            ends = rows[apart[0]], columns[apart[1]]
+        n_links[rows] += per_row
         if offset:
-            n_links[columns] += linked.sum(axis=0)
-        ends = np.nonzero(linked & (roots[rows, None] != roots[columns]))
-        roots = unite(roots, rows[ends[0]], columns[ends[1]])
+            n_links[columns] += per_column
+        roots = unite(roots, *ends)
     return n_links, roots
 
 
+def _tiles(vectors: np.ndarray, centre: np.ndarray) -> list[tuple[np.ndarray, float]]:
+    """The rows in tiles of ascending angle to ``centre``, each with its widest angle."""
+    starts = range(0, len(vectors), _VERIFIED_AT_ONCE)
+    cosines = np.vstack([_cosines(vectors[start : start + _VERIFIED_AT_ONCE], centre) for start in starts])
+    angles = np.arccos(np.clip(cosines.ravel(), -1, 1))
+    return [(rows, angles[rows[-1]]) for rows in np.split(np.argsort(angles, kind="stable"), starts[1:])]
+
+
+def _cosines(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    a, b = _scaled(first), _scaled(last)
+    return a @ b.T / np.sqrt(np.outer((a * a).sum(axis=1), (b * b).sum(axis=1)))
+
+
 def _scaled(vectors: np.ndarray) -> np.ndarray:
     """In double precision, and scaled by a power of two, which is exact, so that no square overflows or vanishes."""
     vectors = vectors.astype(np.float64)

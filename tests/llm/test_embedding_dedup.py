@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from panelspark.llm import embedding_dedup
 from panelspark.llm.embedding_dedup import FIRST_BEAM, audited_beam, embedding_duplicates
 from panelspark.llm.hnsw import WIDEST_BEAM, Graph
 from tests import brute_force
@@ -42,6 +43,24 @@ def test_links_and_groups_equal_brute_force(spark, shard_bytes):
     assert rows_of(embedding_duplicates(table, shard_bytes=shard_bytes)) == expected
 
 
+@pytest.mark.parametrize("n_shards", [1, 2])
+def test_a_tight_group_is_counted_exactly_from_few_cosines(monkeypatch, n_shards):
+    rng = np.random.default_rng(3)
+    spread = rng.choice([0, 0.05, 0.15, 0.3, 0.5], (2_000, 1), p=[0.3, 0.3, 0.36, 0.02, 0.02])
+    vectors = unit(np.ones((1, 16))) + spread * unit(rng.normal(size=(2_000, 16)))
+    shard = np.arange(2_000) * n_shards // 2_000 if n_shards > 1 else np.arange(2_000)
+    linked = (unit(vectors) @ unit(vectors).T >= 0.95) & (shard[:, None] != shard)
+
+    cosines, sizes = embedding_dedup._cosines, []
+    monkeypatch.setattr(embedding_dedup, "_VERIFIED_AT_ONCE", 50)
+    monkeypatch.setattr(embedding_dedup, "_cosines", lambda a, b: sizes.append(len(a) * len(b)) or cosines(a, b))
+    sides = np.split(vectors, n_shards)
+    n_links, roots = embedding_dedup._verify(sides[0], sides[-1], len(vectors), 0.95)
+
+    assert n_links.tolist() == linked.sum(axis=1).tolist() and sum(sizes) < 0.15 * len(sides[0]) ** 2
+    assert roots.tolist() == np.where(n_links > 0, np.flatnonzero(n_links)[0], np.arange(2_000)).tolist()
+
+
 def test_the_beam_widens_until_fresh_queries_have_the_recall_too():
     rng = np.random.default_rng(1)
     vectors, queries, noise = (unit(rng.normal(size=(n, 256))).astype(np.float32) for n in (4_000, 200, 1_000))
