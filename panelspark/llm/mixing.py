@@ -7,7 +7,8 @@ coordination, and a task that runs again gives the same copies.
 """
 
 import math
-from collections.abc import Mapping
+import operator
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,23 +102,27 @@ def repetition_rates(
 def poisson_table(rate: Column) -> tuple[Column, Column]:
     """The ``least`` count worth a thought, and the distribution function ``cdf`` from that count on.
 
-    It spans ten standard deviations each way, which is more than a 52-bit draw can tell apart. Each probability is
-    worked out from the one before it, so that no rate underflows.
+    It spans ten standard deviations each way, which is more than a 52-bit draw can tell apart. Probabilities are
+    worked out relative to that of ``least``, so that no rate underflows.
     """
     reach = 10 * F.sqrt(rate) + 10
     least = F.greatest(F.floor(rate - reach), F.lit(0))
+    ratios = F.transform(F.sequence(least + 1, F.ceil(rate + reach)), lambda count: rate / count)
+    masses = _running(F.array_prepend(ratios, 1.0), operator.mul)
+    cdf = _running(masses, operator.add, lambda sums: F.transform(sums, lambda part: part / F.element_at(sums, -1)))
+    return least.alias("least"), cdf.alias("cdf")
 
-    def extend(state: Column, count: Column) -> Column:
-        mass = state["mass"] * rate / count
-        sums = F.array_append(state["sums"], F.element_at(state["sums"], -1) + mass)
-        return F.struct(mass.alias("mass"), sums.alias("sums"))
 
-    def normalise(state: Column) -> Column:
-        return F.transform(state["sums"], lambda total: total / F.element_at(state["sums"], -1))
+def _running(
+    values: Column, merge: Callable[[Column, Column], Column], finish: Callable[[Column], Column] | None = None
+) -> Column:
+    """The running sums or products of an array. Each pass doubles the stretch that an element covers."""
 
-    start = F.struct(F.lit(1.0).alias("mass"), F.array(F.lit(1.0)).alias("sums"))
-    cdf = F.aggregate(F.sequence(least + 1, F.ceil(rate + reach)), start, extend, normalise)
-    return least.alias("least"), cdf.alias("cdf")
+    def double(so_far: Column, stretch: Column) -> Column:
+        return F.transform(so_far, lambda own, place: F.coalesce(merge(F.get(so_far, place - stretch), own), own))
+
+    powers = F.sequence(F.lit(0), F.floor(F.log2(F.size(values))))
+    return F.aggregate(F.transform(powers, lambda power: F.pow(F.lit(2), power).cast("int")), values, double, finish)
 
 
 def _replicate(rows: DataFrame, most_copies: int) -> DataFrame:

@@ -28,6 +28,14 @@ def test_the_table_is_the_poisson_distribution(spark, rate):
     np.testing.assert_allclose(cdf, np.cumsum(masses)[least:], atol=1e-10)
 
 
+def test_the_table_of_a_tiny_source_in_a_huge_corpus_has_poisson_moments(spark):
+    rate = 1e7
+    least, cdf = spark.range(1).select(*poisson_table(F.col("id") + rate)).first()
+    masses, deviations = np.diff(cdf, prepend=0), least - rate + np.arange(len(cdf))
+    assert masses @ deviations == pytest.approx(0, abs=1e-5)
+    assert masses @ deviations**2 == pytest.approx(rate, rel=1e-7)
+
+
 def test_sources_weigh_the_square_root_of_their_size_by_default(docs):
     shares = dict(rows_of(repetition_rates(docs), "source", "target_share"))
     assert shares == pytest.approx({"web": 9 / 13, "books": 3 / 13, None: 1 / 13})
