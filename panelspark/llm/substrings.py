@@ -156,7 +156,7 @@ def _suspect_passages(texts: DataFrame, window: int, keep: Keep) -> DataFrame:
     id_type = texts.schema["id"].dataType.simpleString()
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_anchors(chunk, window) for chunk in chunked(batches))
+        return _announced(_anchors(chunk, window) for chunk in chunked(batches))
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunked(batches):
@@ -180,7 +180,7 @@ def _suspect_passages(texts: DataFrame, window: int, keep: Keep) -> DataFrame:
 
 
 def _anchors(chunk: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """One row for each run of windows that take their anchor from the same place."""
+    """One row for each run of windows that take their anchor from the same place, with a random ``draw``."""
     words, gram = Words(chunk["text"]), (window + 1) // 2
     n_windows = np.maximum(words.counts - window + 1, 0)
     rows, starts = np.repeat(np.arange(words.n_texts), n_windows), ranges(words.bounds[:-1], n_windows)
@@ -194,13 +194,26 @@ def _anchors(chunk: pa.RecordBatch, window: int) -> pa.RecordBatch:
     firsts = np.flatnonzero(run_starts(starts + (least & (1 << place_bits) - 1).astype(np.int64)))
     n_more = (np.diff(firsts, append=len(starts)) - 1).astype(np.int32)
     anchors, rows, starts = least[firsts] >> place_bits, rows[firsts], (starts - words.bounds[rows])[firsts]
-    # An anchor that comes twice in this chunk is known to be shared. One row tells the other chunks so, and the rest
-    # take arbitrary keys, so that a passage in a third of all documents does not flood one task.
-    _, witnesses, numbers, counts = np.unique_all(anchors)
-    keys = combine(chunk["seed"].to_numpy().view(np.uint64)[rows], starts.astype(np.uint64))
-    keys[witnesses] = anchors[witnesses]
-    columns = [keys.view(np.int64), counts[numbers] > 1, chunk["id"].take(rows), starts.astype(np.int32), n_more]
-    return pa.record_batch(columns, ["anchor", "is_shared", "id", "first", "n_more"])
+    draws = combine(chunk["seed"].to_numpy().view(np.uint64)[rows], starts.astype(np.uint64))
+    columns = [anchors, draws, chunk["id"].take(rows), starts.astype(np.int32), n_more]
+    return pa.record_batch(columns, ["anchor", "draw", "id", "first", "n_more"])
+
+
+def _announced(chunks_of_runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's runs, with ``is_shared`` where an anchor comes twice in a chunk or was shared in the chunk before.
+
+    One row tells the other tasks of such an anchor, and the rest take their draws in its place. So a passage in a
+    third of all documents sends about one row per task to the same place, just as a partial aggregate would.
+    """
+    told = HashIndex(np.empty(0, np.uint64))
+    for runs in chunks_of_runs:
+        anchors, witnesses, numbers, counts = np.unique_all(runs["anchor"].to_numpy())
+        is_new, keys = told.find(anchors) < 0, runs["draw"].to_numpy().copy()
+        keys[witnesses[is_new]] = anchors[is_new]
+        is_shared = ~is_new | (counts > 1)
+        told = HashIndex(anchors[is_shared])
+        marks = {"anchor": keys.view(np.int64), "is_shared": is_shared[numbers]}
+        yield pa.record_batch(marks | {name: runs[name] for name in ("id", "first", "n_more")})
 
 
 def _depths(length: int) -> list[int]:

@@ -2,9 +2,11 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
-from panelspark.llm.substrings import drop_repeats, remove_repeats, repeated_spans
+from panelspark.llm.substrings import _announced, drop_repeats, remove_repeats, repeated_spans
+from panelspark.session import overridden
 from tests.llm.corpus import ODD_TEXTS, WORD, documents, keeps_clashing_columns, prose, with_clashing_columns
 from tests.support import rows_of
 
@@ -60,6 +62,23 @@ def test_exactly_the_repeated_words_go(spark, keep_layout):
             assert row.text == " ".join(kept)
 
 
+def test_repeats_are_found_across_the_chunks_of_a_task(spark):
+    texts = corpus()
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        found = rows_of(remove_repeats(documents(spark, texts)), "doc_id", "n_removed")
+    assert found == list(enumerate(map(len, plain_removals(texts, 20))))
+
+
+def test_a_task_announces_a_hot_anchor_once():
+    def runs(*anchors: int) -> pa.RecordBatch:
+        hashes = {"anchor": pa.array(anchors, pa.uint64()), "draw": pa.array([99] * len(anchors), pa.uint64())}
+        return pa.record_batch(hashes | dict.fromkeys(("id", "first", "n_more"), [0] * len(anchors)))
+
+    marked = pa.Table.from_batches(_announced(iter([runs(7, 1, 7), runs(7, 2), runs(3, 7, 7)])))
+    assert marked["anchor"].to_pylist() == [7, 1, 99, 99, 2, 3, 99, 99]
+    assert marked["is_shared"].to_pylist() == [True, False, True, True, False, False, True, True]
+
+
 def test_layout_emptied_documents_and_odd_ids(spark):
     rows = [(1, "a b c"), (1, "a b c"), (2, "x\ta b  c\ny"), (3, "a b c  z "), (4, "a b\nc"), (None, "a b c"), (5, "")]
     docs = documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows])
