@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -32,9 +32,14 @@ def create_file(path: str) -> Iterator[pa.NativeFile]:
     folder, _, name = location.rpartition("/")
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}.draft"
     files.create_dir(folder)
-    with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
-    files.move(draft, location)
+    try:
+        with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+            yield stream
+        files.move(draft, location)
+    except BaseException:
+        with suppress(OSError):
+            files.delete_file(draft)
+        raise
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:

@@ -9,7 +9,9 @@ import gzip
 import hashlib
 import io
 import json
+import re
 import zlib
+from collections import deque
 from collections.abc import Iterator
 from itertools import groupby
 from typing import BinaryIO
@@ -18,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.errors import InvalidInputError
 from panelspark.llm.storage import create_file, open_file, qualified
 from panelspark.llm.tables import partitions_for
 from panelspark.llm.words import slices_by_weight
@@ -30,9 +33,13 @@ REVISIT_BYTES = 1000
 RECORDS_PER_ARCHIVE = 100_000
 TASK_BYTES = 64 << 20
 INDEX_SUFFIX = ".index.jsonl"
-INDEX_SCHEMA = "archive string, offset bigint, length bigint, record_bytes bigint, record_id string, url string"
+INDEX_SCHEMA = (
+    "archive string, offset bigint, length bigint, record_bytes bigint, record_id string, url string, "
+    "source_version string"
+)
 
 _RECORD_END = b"\r\n\r\n"
+_FOLD = re.compile(r"\r\n[ \t]+")
 _BLOCK_BYTES = 1 << 20
 _BATCH_BYTES = 8 << 20
 _GZIP = 16 + zlib.MAX_WBITS
@@ -79,25 +86,41 @@ def write_archives(
         records.write.options(**options).text(folder, compression="gzip", lineSep=_RECORD_END.decode())
 
 
-def normalise_archives(spark: SparkSession, source: str, target: str, level: int = 1) -> DataFrame:
+def normalise_archives(
+    spark: SparkSession, source: str, target: str, level: int = 1, skip_damaged: bool = False
+) -> DataFrame:
     """Rewrite every archive under ``source`` into ``target``, with one gzip member per record and a sidecar index.
 
     A source may be gzipped as a whole, in members of any size, or not at all. It is streamed once, in blocks, so
-    neither archives nor records need fit in memory. Records keep their bytes. Files appear whole, and the index last,
-    so the job can simply run again. A damaged or cut-off archive is an error that names it.
+    neither archives nor records need fit in memory. Records keep their bytes. Files appear whole, and the index last.
+    A task or job that runs again skips the finished archives whose source still has its size and modification time.
 
     The index has one JSON line per record, in ``INDEX_SCHEMA``. Returns each ``source`` with the name of its new
-    ``archive`` and its ``n_records``, which may be 0.
+    ``archive`` and its ``n_records``, which may be 0. A damaged or cut-off archive is an error that names it. With
+    ``skip_damaged`` it is left out instead, and its row has only the source and that ``error``.
     """
     target = qualified(spark, target)
+    fields = {"source": pa.string(), "archive": pa.string(), "n_records": pa.int64(), "error": pa.string()}
+
+    def report(path: str, version: str) -> dict:
+        # The hash keeps archives of the same name in different folders apart.
+        stem, digest = path.rpartition("/")[2].partition(".")[0], hashlib.sha256(path.encode()).hexdigest()
+        archive = f"{stem}-{digest[:16]}.warc.gz"
+        try:
+            n_records = _finished(target, archive, version) or _normalise(path, target, archive, version, level)
+        except InvalidInputError as error:
+            if not skip_damaged:
+                raise
+            return {"source": path, "error": str(error)}
+        return {"source": path, "archive": archive, "n_records": n_records}
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path in batch["path"].to_pylist():
-                yield pa.RecordBatch.from_pylist([_normalise(path, target, level)])
+            yield pa.RecordBatch.from_pylist([report(**file) for file in batch.to_pylist()], pa.schema(fields))
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source).select("path")
-    return materialize(files.mapInArrow(normalise, "source string, archive string, n_records bigint"))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
+    files = files.select("path", F.concat_ws("@", "length", F.unix_millis("modificationTime")).alias("version"))
+    return materialize(files.mapInArrow(normalise, "source string, archive string, n_records bigint, error string"))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,9 +202,21 @@ def _record_id(page: str) -> Column:
     return F.format_string("<urn:uuid:%s-%s-3%s-8%s-%s>", *groups)
 
 
-def _normalise(path: str, target: str, level: int) -> dict:
-    # The hash keeps archives of the same name in different folders apart.
-    archive = f"{path.rpartition('/')[2].partition('.')[0]}-{hashlib.sha256(path.encode()).hexdigest()[:16]}.warc.gz"
+def _finished(target: str, archive: str, version: str) -> int:
+    """The number of records if the archive was fully written and indexed from this version of its source, else 0."""
+    try:
+        with open_file(f"{target}/{archive}{INDEX_SUFFIX}") as index, open_file(f"{target}/{archive}") as file:
+            for n_records, last_line in deque(enumerate(io.BufferedReader(index, _BLOCK_BYTES), start=1), maxlen=1):
+                entry = json.loads(last_line)
+                if entry.get("source_version") == version and entry["offset"] + entry["length"] == file.size():
+                    return n_records
+    except FileNotFoundError:
+        pass
+    return 0
+
+
+def _normalise(path: str, target: str, archive: str, version: str, level: int) -> int:
+    """Write one archive and its index, and return the number of records."""
     n_records = 0
     with (
         open_file(path) as file,
@@ -194,11 +229,11 @@ def _normalise(path: str, target: str, level: int) -> dict:
         try:
             while head := _read_head(stream):
                 entry = _copy_record(head, stream, output, level)
-                index.write(json.dumps({"archive": archive, **entry}).encode() + b"\n")
+                index.write(json.dumps({"archive": archive, **entry, "source_version": version}).encode() + b"\n")
                 n_records += 1
         except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
-            raise ValueError(f"Archive {path} is damaged after {n_records} records: {error}") from error
-    return {"source": path, "archive": archive, "n_records": n_records}
+            raise InvalidInputError(f"Archive {path} is damaged after {n_records} records: {error}") from error
+    return n_records
 
 
 def _read_head(stream: BinaryIO) -> bytes:
@@ -218,7 +253,7 @@ def _read_head(stream: BinaryIO) -> bytes:
 
 
 def _parse_head(head: bytes) -> dict[str, str]:
-    fields = (line.partition(":") for line in head.decode(errors="replace").split("\n")[1:])
+    fields = (line.partition(":") for line in _FOLD.sub(" ", head.decode(errors="replace")).split("\n")[1:])
     return {name.lower(): value.strip(" \t\r") for name, _, value in fields}
 
 

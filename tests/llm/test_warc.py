@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from panelspark.llm import warc
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
-from tests.support import rows_of
+from tests.support import file_stamps, rows_of
 
 PAGE_SCHEMA = "page_id bigint, url string, html string"
 
@@ -74,6 +74,44 @@ def test_a_damaged_archive_is_named_and_gets_no_index(spark, tmp_path, content):
     with pytest.raises(PySparkException, match="broken.warc is damaged"):
         warc.normalise_archives(spark, f"{tmp_path}/broken.warc", f"{tmp_path}/out")
     assert warc.read_index(spark, f"{tmp_path}/out").isEmpty()
+    assert not file_stamps(tmp_path / "out")
+
+
+def test_damaged_archives_can_be_reported_while_the_rest_go_on(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "broken.warc").write_bytes(record(0, b"whole") + record(1, b"cut off")[:-6])
+    (tmp_path / "in" / "sound.warc").write_bytes(record(2, b"text"))
+    reports = warc.normalise_archives(spark, f"{tmp_path}/in", f"{tmp_path}/out", skip_damaged=True)
+
+    broken, sound = reports.orderBy("source").collect()
+    assert (broken.archive, broken.n_records) == (None, None) and "damaged after 1 records" in broken.error
+    assert (sound.n_records, sound.error) == (1, None) and len(file_stamps(tmp_path / "out")) == 2
+    assert rows_of(warc.read_index(spark, f"{tmp_path}/out"), "record_id") == [("<urn:x:2>",)]
+
+
+def test_a_second_run_rewrites_only_what_changed_or_is_incomplete(spark, tmp_path):
+    source, target = tmp_path / "in", tmp_path / "out"
+    source.mkdir()
+    for number, name in enumerate(["same", "changed", "unindexed", "shortened"]):
+        (source / f"{name}.warc.gz").write_bytes(gzip.compress(record(number, name.encode()) * 2))
+    warc.normalise_archives(spark, str(source), str(target))
+    (source / "changed.warc.gz").write_bytes(record(1, b"new"))
+    next(target.glob(f"unindexed*{warc.INDEX_SUFFIX}")).unlink()
+    next(target.glob("shortened*.gz")).write_bytes(b"")
+    before = file_stamps(target)
+
+    assert rows_of(warc.normalise_archives(spark, str(source), str(target)), "n_records") == [(1,), (2,), (2,), (2,)]
+    untouched = [path.name for path, _ in before.items() & file_stamps(target).items()]
+    assert [name.partition("-")[0] for name in untouched] == ["same"] * 2
+    payloads = rows_of(warc.read_records(warc.read_index(spark, str(target)), str(target)), "payload")
+    assert [payload for (payload,) in payloads] == sorted([b"new", *[b"same", b"shortened", b"unindexed"] * 2])
+
+
+def test_a_header_may_go_on_in_the_next_line(spark, tmp_path):
+    (tmp_path / "folded.warc").write_bytes(record(0, b"text").replace(b": ", b":\r\n\t"))
+    warc.normalise_archives(spark, f"{tmp_path}/folded.warc", f"{tmp_path}/out")
+    records = warc.read_records(warc.read_index(spark, f"{tmp_path}/out"), f"{tmp_path}/out")
+    assert rows_of(records, "record_id", "record_type", "payload") == [("<urn:x:0>", "resource", b"text")]
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
