@@ -5,7 +5,10 @@ only rise, a lot that was never sold keeps its zero, and no owner pays over one
 By duality, the bidders' least costs less all prices are a lower bound on the total distance of any matching. The step
 is kept at ``TOLERANCE`` of that bound per bidder. So once every bidder owns a lot, the total is within that tolerance.
 
-The lots are cut into districts of bounded size, and the auction goes in rounds. Every bidder gets a quote from every
+Strata of bounded size are sold side by side, each in one go. Where the distances are too many to hold, bidders work
+from ``shortlists``, and the lots open at the prices that a quarter of the stratum settles on. The same bound holds.
+
+Beyond that size, the lots are cut into districts, and the auction goes in rounds. Every bidder gets a quote from every
 district, and those without a lot go to their cheapest. Then all districts hold their sales side by side, in which each
 bidder's best quote from elsewhere limits what it will pay. Prices carry over from round to round.
 """
@@ -32,12 +35,15 @@ from panelspark.operators.points import (
     take_census,
 )
 from panelspark.operators.ranking import rank_rows
+from panelspark.operators.shortlists import settle
 from panelspark.operators.tiling import plan_tiles, with_tile
 from panelspark.sources.scratch import Keep, materialize, measured, scratch_tables, successive_tables
 
 log = logging.getLogger(__name__)
 
-TASK_ROWS = 3_000
+# Shortlists take about 1.2 kB a unit, and a district's matrix 8 bytes a pair.
+TASK_ROWS = 200_000
+DISTRICT_ROWS = 3_000
 # A stratum's total distance exceeds its optimum by this share at most.
 TOLERANCE = 0.0095
 
@@ -45,12 +51,14 @@ TOLERANCE = 0.0095
 _BIDDING_DECIMALS = 6
 _FINEST_STEP = 1e-7
 _SITTINGS_PER_ROUND = 8
+_THINNING = 4
+_STEP_RATIO = 5
 
 
 def optimal_pairs(units: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Pair off the smaller side of every stratum; see ``points`` for ``units``, whose gauges are not used here.
 
-    Returns the strata, ``seeker_id``, ``target_id`` and ``distance``. A district has at most ``task_rows`` lots.
+    Returns the strata, ``seeker_id``, ``target_id`` and ``distance``. A task sells at most ``task_rows`` lots.
     The same units give the same pairs.
     """
     strata = strata_of(units)
@@ -58,9 +66,10 @@ def optimal_pairs(units: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     if not census.most_pairs:
         return no_pairs(units)
     if census.largest_side <= task_rows:
-        # With one district per stratum there are no quotes to exchange, so the rounds need no shuffle.
+        # With one sale per stratum there are no quotes to exchange, so the rounds need no shuffle.
         return pair_within_blocks(units, strata, [], _sell_stratum, census.n_units)
 
+    task_rows = min(task_rows, DISTRICT_ROWS)
     with scratch_tables(units.sparkSession) as keep, successive_tables(units.sparkSession) as keep_latest:
         market = keep(_open_market(units, census.n_units, task_rows, keep))
         is_waiting = ~F.col("is_lot") & F.col("lot_id").isNull()
@@ -172,17 +181,49 @@ def _sell_district(room: pa.Table) -> pa.Table:
 
 def _sell_stratum(seekers: pa.Table, targets: pa.Table) -> Edges:
     bidders, lots = sorted([seekers, targets], key=len)
-    sale = _Sale(_distances(bidders, lots), np.full(len(bidders), np.inf), np.zeros(len(lots)), np.full(len(lots), -1))
+    owner, _ = _sell_all(_positions(bidders), _positions(lots))
+    sold = np.flatnonzero(owner >= 0)
+    seeker, target = (owner[sold], sold) if bidders is seekers else (sold, owner[sold])
+    here, there = as_matrix(seekers["position"])[seeker], as_matrix(targets["position"])[target]
+    return seeker, target, distances_between(here, there)
+
+
+def _sell_all(bidders: np.ndarray, lots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each lot's owner, or -1, and its price, once every bidder owns a lot."""
+    if len(bidders) * len(lots) > DISTRICT_ROWS**2:
+        return _sell_by_shortlists(bidders, lots)
+    sale = _Sale(_matrix(bidders, lots), np.full(len(bidders), np.inf), np.zeros(len(lots)), np.full(len(lots), -1))
     step = _FINEST_STEP
     while sale.waiting:
         bound = (sale.distance + sale.price).min(axis=1).sum() - sale.price.sum()
         step = max(step, TOLERANCE * bound / len(bidders))
         sale.take_bids(step)
         sale.lift_prices(step)
-    sold = np.flatnonzero(sale.owner >= 0)
-    seeker, target = (sale.owner[sold], sold) if bidders is seekers else (sold, sale.owner[sold])
-    here, there = as_matrix(seekers["position"])[seeker], as_matrix(targets["position"])[target]
-    return seeker, target, distances_between(here, there)
+    return sale.owner, sale.price
+
+
+def _sell_by_shortlists(bidders: np.ndarray, lots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Settle with ever shorter steps. The mean distance less one step is a lower bound on that of any matching."""
+    spread = max(np.linalg.norm(np.vstack([bidders, lots]).std(axis=0)), _FINEST_STEP)
+    price, step, bound = _opening_prices(bidders, lots, spread), max(TOLERANCE * spread, _FINEST_STEP), 0.0
+    while True:
+        owner, price = settle(bidders, lots, price, step)
+        sold = owner >= 0
+        bound = max(bound, distances_between(bidders[owner[sold]], lots[sold]).mean() - step)
+        allowed = max(TOLERANCE * bound, _FINEST_STEP)
+        if step <= allowed:
+            return owner, price
+        price = np.maximum(price - step, 0)
+        step = allowed if step < 2 * _STEP_RATIO * allowed else step / _STEP_RATIO
+
+
+def _opening_prices(bidders: np.ndarray, lots: np.ndarray, spread: float) -> np.ndarray:
+    """For each lot, the price of its nearest in an evenly thinned sale. This saves bids, and the bound ignores it."""
+    if len(bidders) < _THINNING**4:
+        return np.zeros(len(lots))
+    few_bidders, few_lots = (side[np.lexsort((2 * side / spread).round().T)][::_THINNING] for side in (bidders, lots))
+    _, price = _sell_by_shortlists(few_bidders, few_lots)
+    return np.concatenate([price[squared.argmin(axis=1)] for _, squared in squared_distances(lots, few_lots)])
 
 
 class _Sale:
@@ -230,8 +271,15 @@ def _sides(block: pa.Table) -> tuple[pa.Table, pa.Table]:
     return block.filter(pc.invert(block["is_lot"])), block.filter(block["is_lot"])
 
 
+def _positions(units: pa.Table) -> np.ndarray:
+    return as_matrix(units["position"]).round(_BIDDING_DECIMALS)
+
+
 def _distances(bidders: pa.Table, lots: pa.Table) -> np.ndarray:
-    here, there = (as_matrix(side["position"]).round(_BIDDING_DECIMALS) for side in (bidders, lots))
+    return _matrix(_positions(bidders), _positions(lots))
+
+
+def _matrix(here: np.ndarray, there: np.ndarray) -> np.ndarray:
     return np.vstack([np.sqrt(np.maximum(squared, 0)) for _, squared in squared_distances(here, there)])
 
 
