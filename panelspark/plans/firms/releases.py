@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from panelspark.errors import InvalidInputError
 from panelspark.operators.bounded import prefilter
-from panelspark.operators.skew import summed
+from panelspark.operators.partitioning import task_count
+from panelspark.operators.skew import count_salts, summed
 from panelspark.plans.firms.flows import FLOW_KEYS, FLOWS, count_flows, member_flows, members, spell_events, with_stock
 from panelspark.sources.scratch import materialize, scratch_scope
 from panelspark.sources.sinks import overwrite_table
@@ -51,8 +52,7 @@ def update_release(
         raise InvalidInputError(f"Release {release} follows {release - 1}, but {table_dir} holds release {held}")
 
     with scratch_scope(spark):
-        both = registry.withColumn("gained", F.lit(1)).unionByName(previous.withColumn("gained", F.lit(-1)))
-        changes = materialize(summed(both, ["gained"]).where("gained != 0"))
+        changes = materialize(changed_rows(previous, registry))
         side_table = f"{table_dir}/changed_firms/release={release}"
         n_firms = overwrite_table(_changed_firms(changes), side_table)["n_rows"]
 
@@ -63,6 +63,19 @@ def update_release(
     return _compare(before, table.read())
 
 
+def changed_rows(previous: DataFrame, registry: DataFrame) -> DataFrame:
+    """The rows that two releases hold a different number of times, with the copies ``gained``; negative if lost.
+
+    Nearly all rows of a release differ, so summing them before the shuffle would fill memory and save nothing. Only
+    hot firms are summed beforehand.
+    """
+    both = registry.withColumn("gained", F.lit(1)).unionByName(previous.withColumn("gained", F.lit(-1)))
+    n_tasks = task_count(both.sparkSession, both.count())
+    if salts := count_salts(both, ["cnpj_basico"]):
+        both = salts.presummed(both, ["gained"])
+    return summed(both.repartition(n_tasks, *registry.columns), ["gained"]).where("gained != 0")
+
+
 def _changed_firms(changes: DataFrame) -> DataFrame:
     added, dropped = (F.sum(F.greatest(sign * F.col("gained"), F.lit(0))) for sign in (1, -1))
     return changes.groupBy("cnpj_basico").agg(added.alias("n_added"), dropped.alias("n_dropped"))
