@@ -14,33 +14,43 @@ from pyspark.sql import functions as F
 
 from panelspark.estimators.contrasts import mean_contrast
 from panelspark.estimators.regression import fit_logistic
-from panelspark.functions.numeric import constant, finite, flag
+from panelspark.functions.numeric import constant, finite, flag, total
+from panelspark.operators.partitioning import task_count
 from panelspark.operators.ranking import rank_rows
 from panelspark.sources.scratch import materialize
 
 NEVER_TREATED = 0
 CELL = ("cohort", "period")
 
+# A unit enters about this many summaries for each period in which it is observed.
+_SUMMARIES_PER_PERIOD = 2
+
 
 def unit_histories(
     panel: DataFrame,
     unit: str,
     time: str,
     outcome: str,
-    cohort: str,
+    cohort: str | None,
     by: Sequence[str] = (),
     covariate: str | None = None,
 ) -> DataFrame:
     """One row per ``unit`` and ``by``, with its ``own_cohort`` and the ``history`` of its finite outcomes.
 
-    A unit's cohort is its greatest. Repeated rows count once, so a history has one entry per period.
+    A unit's cohort is its greatest. Repeated rows count once, so a history has one entry per period. Without a
+    ``cohort`` column, ``own_cohort`` is left for the caller to join.
     """
     y = finite(F.col(outcome))
     x = [finite(F.col(covariate)).alias("x")] if covariate else []
     observation = F.when(y.isNotNull(), F.struct(F.col(time).alias("period"), y.alias("y"), *x))
-    return panel.groupBy(*by, F.col(unit).alias("unit")).agg(
-        F.max(cohort).alias("own_cohort"), F.collect_set(observation).alias("history")
-    )
+    own = [F.max(cohort).alias("own_cohort")] if cohort else []
+    return panel.groupBy(*by, F.col(unit).alias("unit")).agg(*own, F.collect_set(observation).alias("history"))
+
+
+def spread_histories(histories: DataFrame) -> DataFrame:
+    """Partition stored ``histories`` by unit, into tasks that can hold a sum for each of their units and summaries."""
+    n_observations = histories.agg(total(F.size("history.period"))).first()[0]
+    return histories.repartition(task_count(histories.sparkSession, n_observations * _SUMMARIES_PER_PERIOD), "unit")
 
 
 def cell_changes(histories: DataFrame, cohorts: Sequence[int], not_yet_treated: bool = False) -> DataFrame:

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.estimators.contrasts import group_means, influence, mean_contrast
-from panelspark.estimators.group_time import CELL, summaries_of_cell
+from panelspark.estimators.group_time import CELL, cohort_sizes, summaries_of_cell
 from panelspark.estimators.resampling import signed_sums
-from panelspark.operators.bounded import collect_bounded, small_table
+from panelspark.operators.bounded import broadcast_if_small, collect_bounded, small_table
 from panelspark.operators.ranking import rank_rows
-from panelspark.sources.scratch import materialize
+from panelspark.sources.scratch import counted, materialize
 
 MAX_TESTED_CELLS = 1_000
 ALL_COHORTS = 0
@@ -52,24 +52,40 @@ def summaries_with_errors(
 
     The cohort ``sizes`` count as fixed, unless the ``units`` behind them are given, each with its ``own_cohort``.
     Then a unit also pulls each mean towards the effects of its cohort, by adding to that cohort's weight.
+
+    With changes of ``group_time.spread_histories``, a unit's terms are summed in its own task, and only a few
+    moments per cohort and summary are shuffled.
     """
-    summary, cohort = [*by, "kind", "at_value"], [*by, "cohort"]
+    summary, cohort, group = [*by, "kind", "at_value"], [*by, "cohort"], ["summary_no", "own_cohort"]
     in_summary = Window.partitionBy(*summary)
-    members = _effects(changes, by).join(sizes, cohort).select("*", summaries_of_cell())
-    members = members.withColumn("share", F.col("weight") / F.sum("weight").over(in_summary))
-    members = materialize(members.withColumn("mean", F.sum(F.col("share") * F.col("att")).over(in_summary)))
-
-    terms = _with_influence(changes, members, by).selectExpr("unit", *summary, "share * influence AS influence")
-    if units is not None:
-        pulls = units.selectExpr("unit", *by, "own_cohort AS cohort").join(members, cohort)
-        terms = terms.union(pulls.selectExpr("unit", *summary, "(att - mean) * share / weight"))
-    errors = (
-        terms.groupBy("unit", *summary)
-        .agg(F.sum("influence").alias("influence"))
-        .groupBy(*summary)
-        .agg(F.sqrt(F.sum(F.pow("influence", 2))).alias("se"))
+    members, n_members = counted(
+        _effects(changes, by)
+        .join(sizes, cohort)
+        .select("*", summaries_of_cell())
+        .withColumn("member_no", F.monotonically_increasing_id())
+        .withColumn("summary_no", F.min("member_no").over(in_summary))
+        .withColumn("share", F.col("weight") / F.sum("weight").over(in_summary))
+        .withColumn("mean", F.sum(F.col("share") * F.col("att")).over(in_summary))
     )
-    return members.groupBy(*summary).agg(F.max("mean").alias("att")).join(errors, summary)
+    moments = (
+        _with_influence(changes, broadcast_if_small(members, n_members), by)
+        .groupBy("unit", *group)
+        .agg(F.sum(F.col("share") * F.col("influence")).alias("influence"))
+        .groupBy(*group)
+        .agg(F.count("*").alias("n"), F.avg("influence").alias("centre"), F.var_pop("influence").alias("spread"))
+    )
+    n, centre, spread = map(F.zeroifnull, ("n", "centre", "spread"))
+    pull, n_units = F.lit(0.0), n
+    if units is not None:
+        pulls = members.groupBy("summary_no", *cohort).agg(F.expr("sum((att - mean) * share / weight) AS pull"))
+        pulls = pulls.join(cohort_sizes(units, by), cohort).withColumnRenamed("cohort", "own_cohort")
+        moments = moments.join(pulls, group, "full")
+        pull, n_units = F.zeroifnull("pull"), F.coalesce("weight", n)
+    # All units of a cohort pull alike, also those that have no change in any of the summary's cells.
+    squares = n * (spread + F.pow(centre + pull, 2)) + (n_units - n) * F.pow(pull, 2)
+    errors = moments.groupBy("summary_no").agg(F.sqrt(F.sum(squares)).alias("se"))
+    means = members.groupBy("summary_no", *summary).agg(F.max("mean").alias("att"))
+    return means.join(errors, "summary_no").drop("summary_no")
 
 
 def pretrend_wald_test(changes: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from panelspark.estimators.group_time import (
     cell_effects,
     cohort_sizes,
     doubly_robust_cells,
+    spread_histories,
     summarize_effects,
     unit_histories,
 )
@@ -67,7 +68,7 @@ def effect_aggregates(spark: SparkSession, source_dir: str) -> DataFrame:
 def effect_aggregate_intervals(spark: SparkSession, source_dir: str, alpha: float = 0.05) -> DataFrame:
     """``effect_aggregates`` with errors and intervals that allow for the counties which their cells share."""
     histories = materialize(_histories(_panel(spark, source_dir)))
-    changes = cell_changes(histories, distinct_values(histories, "own_cohort"))
+    changes = cell_changes(spread_histories(histories), distinct_values(histories, "own_cohort"))
     return with_interval(summaries_with_errors(changes, cohort_sizes(histories)), alpha)
 
 

@@ -9,11 +9,12 @@ from panelspark.errors import InvalidInputError
 from panelspark.estimators.contrasts import with_interval
 from panelspark.estimators.doubly_robust import doubly_robust_bands
 from panelspark.estimators.fixed_effects import two_way_fixed_effects
-from panelspark.estimators.group_time import cell_changes, cell_effects, cohort_sizes, unit_histories
+from panelspark.estimators.group_time import cell_changes, cell_effects, cohort_sizes, spread_histories, unit_histories
 from panelspark.estimators.joint_inference import summaries_with_errors
 from panelspark.functions.sectors import SECTORS_AND_TOTAL
 from panelspark.operators.bounded import distinct_values
 from panelspark.operators.panel import grid_of, stack
+from panelspark.operators.partitioning import task_count
 from panelspark.plans.effects.analysis import outcome_panel, tax_codes
 from panelspark.plans.employment.panels import jobs_panel
 from panelspark.plans.firms.panels import firm_stock_panel
@@ -27,6 +28,22 @@ from panelspark.sources.tables import is_complete
 _SERIES = ("outcome", "setor")
 
 
+def outcome_histories(workspace: Workspace, cohorts: DataFrame) -> DataFrame:
+    """The ``unit_histories`` of both stored panels, for the municipalities of ``cohorts``, which has one row each.
+
+    The panels' rows set the number of tasks. They are gathered into histories first, so only those are joined.
+    """
+    firms, jobs = workspace.stored("firm_stock_panel"), workspace.stored("jobs_panel")
+    n_tasks = task_count(firms.sparkSession, firms.count() + jobs.count())
+    outcomes = {"firms": firms.join(tax_codes(workspace), "mun"), "jobs": jobs}
+    panel = stack(rows.withColumn("outcome", F.lit(name)) for name, rows in outcomes.items())
+    panel = panel.repartition(n_tasks, "id_municipio")
+    histories = unit_histories(panel, "id_municipio", "ano", "log_estoque", cohort=None, by=_SERIES)
+    # Stored, the cohorts have no partitioning of their own for the histories to be shuffled into.
+    own_cohorts = materialize(cohorts.selectExpr("id_municipio AS unit", "ano_tratamento AS own_cohort"))
+    return histories.join(own_cohorts, "unit")
+
+
 @stores_result
 def study_models(spark: SparkSession, source_dir: str, output_dir: str | None = None, alpha: float = 0.05) -> DataFrame:
     """Two-way fixed-effects and staggered estimates for micro-firm stock and formal jobs, per sector.
@@ -40,10 +57,7 @@ def study_models(spark: SparkSession, source_dir: str, output_dir: str | None =
     for build in (firm_stock_panel, jobs_panel):
         if not is_complete(spark, workspace.path(build.__name__)):
             build(spark, source_dir, workspace.output_dir)
-    firms = workspace.stored("firm_stock_panel").join(tax_codes(workspace), "mun").withColumn("outcome", F.lit("firms"))
-    panel = stack([firms, workspace.stored("jobs_panel").withColumn("outcome", F.lit("jobs"))])
-    panel = panel.join(build_cohorts(workspace), "id_municipio")
-    histories = materialize(unit_histories(panel, "id_municipio", "ano", "log_estoque", "ano_tratamento", by=_SERIES))
+    histories = materialize(outcome_histories(workspace, build_cohorts(workspace)))
 
     estimates = workspace.store("study_models", with_interval(_estimates(histories), alpha))
     events = estimates.where("kind = 'event'").drop("kind", "cohort").withColumnRenamed("at_value", "event_time")
@@ -83,11 +97,12 @@ def _estimates(histories: DataFrame) -> DataFrame:
     is_treated = F.col("own_cohort").between(1, F.col("period"))
     two_way = two_way_fixed_effects(observations, "unit", "period", "y", is_treated, by=_SERIES)
     every_series = grid_of(histories.sparkSession, outcome=["firms", "jobs"], setor=SECTORS_AND_TOTAL)
-    changes = cell_changes(histories, distinct_values(histories, "own_cohort"))
+    cohorts = distinct_values(histories, "own_cohort")
+    changes, changes_by_unit = (cell_changes(rows, cohorts) for rows in (histories, spread_histories(histories)))
     kinds = [
         every_series.join(two_way, list(_SERIES), "left").selectExpr("*", "'twfe' AS kind", "beta AS att"),
         cell_effects(changes, _SERIES).selectExpr("*", "'cell' AS kind", "period AS at_value"),
-        summaries_with_errors(changes, cohort_sizes(histories, _SERIES), _SERIES, units=histories),
+        summaries_with_errors(changes_by_unit, cohort_sizes(histories, _SERIES), _SERIES, units=histories),
     ]
     places = ["cohort", "at_value"]
     return stack(kinds).select(*_SERIES, "kind", *places, "att", "se").fillna(0, places)
