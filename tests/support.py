@@ -1,6 +1,8 @@
 """Helpers shared by the tests."""
 
 import os
+import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -42,6 +44,20 @@ def file_stamps(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of rows that Spark's tasks read from their inputs during ``action``."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    progress = context.statusTracker()
+    stages = {stage for job in progress.getJobIdsForTag(tag) for stage in progress.getJobInfo(job).get().stageIds()}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     rows = (table.select(*columns) if columns else table).collect()
