stream_firm_flows: sum the fixed registry once for all deliveries

Symptom: Each delivery of sites paid for the whole registry again, although it had not changed.
Evidence: The cached events were dropped whenever the stream stopped, so each of three starts scanned 2,263,518 registry rows and shuffled 42 MB in the same three stages.
Fix: Add sharing_events, a block that keeps the existing cache until the block ends, and start the stream inside it. The stream still resumes from its checkpoint, and a new application sums the registry anew.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 957 -> 736 s, shuffle 2.19 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.80 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4604 -> 3217 s, shuffle 13.01 -> 7.62 GB, spill 0.00 -> 0.00 GB, read 18.50 -> 17.09 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 798 -> 858 s, shuffle 2.07 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.76 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -7,7 +7,8 @@ times, costs little more than any other firm.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ MEMBER_FLAGS = ("S",)
 FLOW_KEYS = ("mun", "setor", "ano")
 FLOWS = ("entradas", "saidas")
 
+_sharing: ContextVar[ExitStack | None] = ContextVar("sharing_events", default=None)
+
 
 def members(registry: DataFrame, flags: Sequence[str] = MEMBER_FLAGS) -> DataFrame:
     """The registry rows whose micro-entrepreneur flag is exactly one of ``flags``."""
@@ -94,12 +97,26 @@ def sum_flows(flows: DataFrame) -> DataFrame:
 
 @contextmanager
 def resident_events(registry: DataFrame) -> Iterator[DataFrame]:
-    """The members' summed events, cached by firm, so that many batches of sites can join them without a shuffle."""
+    """The members' summed events, cached by firm, so that many batches of sites can join them without a shuffle.
+
+    They are released when this block ends, or inside ``sharing_events`` when that one does.
+    """
     events = sum_flows(spell_events(members(registry))).repartition("cnpj_basico").persist()
-    try:
+    with ExitStack() as block:
+        (_sharing.get() or block).callback(events.unpersist)
         yield events
-    finally:
-        events.unpersist()
+
+
+@contextmanager
+def sharing_events() -> Iterator[None]:
+    """Keep ``resident_events`` until this block ends, so that a job started once per delivery sums its registry once.
+
+    Spark finds the cached events by their plan, so a registry's files must not change within the block.
+    """
+    with ExitStack() as block:
+        token = _sharing.set(block)
+        block.callback(_sharing.reset, token)
+        yield
 
 
 def yearly_flows(workspace: Workspace) -> DataFrame:

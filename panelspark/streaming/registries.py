@@ -19,6 +19,8 @@ def track_firm_flows(feed: Feed, registry: DataFrame) -> DataFrame:
 
     Each batch is counted per firm before it meets the registry, which a streaming join could not do for a large
     chain. The counts go into the table as a delta, which records the batch so that none is added twice.
+
+    Each start sums the registry anew, unless the starts lie in one ``sharing_events`` block.
     """
     table = feed.table("firm_flows", FLOW_SCHEMA, fold=sum_flows)
     with resident_events(registry) as events:

@@ -1,16 +1,22 @@
 """How often the firm jobs read their rows. All records here, the damaged ones included, are made up for the tests."""
 
 import pytest
+from pyspark import StorageLevel
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from panelspark.errors import InvalidInputError
 from panelspark.operators.panel import require_unique
 from panelspark.plans.firms.files import panel_from_files
+from panelspark.plans.firms.flows import resident_events, sharing_events
 from panelspark.plans.firms.panels import firm_stock_panel, store_firm_stock_panel
 from panelspark.plans.workspace import Workspace
+from panelspark.sources.scratch import materialize
+from panelspark.streaming.feed import Feed
+from panelspark.streaming.registries import track_firm_flows
 from tests.support import raw_table, rows_of, rows_read, write_raw
 from tests.test_sources import site_line
+from tests.test_streaming import deliver
 
 SPELL, SITE = "cnpj_basico opcao_mei data_ini data_fim", "cnpj_basico cnae mun"
 ODD_SPELLS = [
@@ -75,3 +81,38 @@ def test_null_keys_are_unique_only_once(spark):
     assert require_unique(rows.limit(0), rows.columns, "flows") == {}
     with pytest.raises(InvalidInputError, match="'mun': None, 'ano': None"):
         require_unique(rows.union(rows.where("mun IS NULL")), rows.columns, "flows")
+
+
+def test_a_stream_that_shares_events_reads_each_registry_once(spark, tmp_path):
+    feed = Feed(spark, f"{tmp_path}/landing", f"{tmp_path}/tables")
+    old, new = (
+        materialize(raw_table(spark, "firm_registry", SPELL, [(firm, "S", start, None) for firm in range(1_000)]))
+        for start in ("20200101", "20210101")
+    )
+
+    def scans_of(registry) -> int:
+        raw_table(spark, "firm_sites", SITE, [(1, "01", 7)]).write.parquet(feed.landing_dir, mode="append")
+        return rows_read(spark, lambda: track_firm_flows(feed, registry)) // 1_000
+
+    with sharing_events():
+        assert [scans_of(old), scans_of(old), scans_of(new)] == [1, 0, 1]
+    assert scans_of(new) == 1
+    assert rows_of(track_firm_flows(feed, new)) == [(7, "Agro", 2020, 2, 0), (7, "Agro", 2021, 2, 0)]
+
+
+def test_shared_events_count_odd_rows_once_across_a_crash(spark, tmp_path):
+    registry = raw_table(spark, "firm_registry", SPELL, [*ODD_SPELLS, (None, "S", "20200101", None)])
+    sites = [*ODD_SITES, (None, "01", 7)]
+    with sharing_events():
+        table = deliver(spark, tmp_path, track_firm_flows, "firm_sites", SITE, sites, sites, registry)
+    assert table == [(7, "Agro", 2016, 8, 0), (7, "Agro", 2018, 0, 8), (9, "Servicos", 2019, 0, 2)]
+
+
+def test_shared_events_are_released_even_after_a_failure(spark):
+    registry = raw_table(spark, "firm_registry", SPELL, ODD_SPELLS)
+    with pytest.raises(RuntimeError, match="power cut"), sharing_events(), resident_events(registry) as events:
+        raise RuntimeError("power cut")
+    assert events.storageLevel == StorageLevel.NONE
+    with resident_events(registry):
+        assert events.storageLevel.useDisk
+    assert events.storageLevel == StorageLevel.NONE
