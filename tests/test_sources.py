@@ -16,12 +16,13 @@ from panelspark.operators.bounded import small_table
 from panelspark.operators.skew import summed
 from panelspark.plans.effects.counties import read_county_csv, twfe_effect
 from panelspark.plans.effects.matched import matched_did_by_sector
-from panelspark.plans.firms.files import ingest_sites, read_registry_file, read_site_shards
+from panelspark.plans.firms.files import SITE_FIELDS, SITE_WIDTH, ingest_sites, read_registry_file, read_site_shards
 from panelspark.plans.firms.panels import approx_distinct_firms
 from panelspark.plans.municipalities.homicides import read_homicide_export
 from panelspark.plans.payments.months import ingest_month_folders
 from panelspark.session import overridden
 from panelspark.sources.catalog import run_sql_file
+from panelspark.sources.delimited import read_positional
 from panelspark.sources.scratch import discard_materialized, materialize, scratch_tables, shared_folder
 from panelspark.sources.sinks import overwrite_table, overwrite_table_unless_empty
 from panelspark.sources.tables import is_complete, read_raw, read_stored
@@ -89,6 +90,18 @@ def test_line_breaks_and_floats_are_read_and_damaged_records_set_aside(spark, tm
         read_site_shards(spark, shards).select("mun").collect()
 
 
+def test_damaged_records_keep_their_text_in_code_short_enough_to_compile(spark, tmp_path):
+    names = ["", "", "".join(map(chr, range(1, 256))), *awkward_texts(";")]
+    lines = sorted(site_line(firm, name, "01", "") for firm in ("", "X") for name in names)
+    (tmp_path / "part.csv").write_bytes("".join(lines).encode("latin-1"))
+    records = read_positional(spark, [str(tmp_path)], SITE_FIELDS, SITE_WIDTH, multi_line=True)
+    assert rows_of(records, "record") == [(line[:-1],) for line in lines]
+
+    debug = spark._jvm.org.apache.spark.sql.execution.debug.package
+    stages = debug.codegenStringSeq(records._jdf.queryExecution().executedPlan())
+    assert stages.size() == 1 and stages.head()._3().maxMethodCodeSize() < 8_000
+
+
 def test_a_job_fails_only_if_it_needs_an_absent_column(spark, tmp_path):
     spark.sql("SELECT 1L AS cnpj_basico, '01' AS cnae").write.parquet(f"{tmp_path}/firm_sites")
     assert rows_of(read_raw(spark, str(tmp_path), "firm_sites"), "cnae") == [("01",)]
