@@ -77,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     records = argparse.ArgumentParser(add_help=False)
     records.add_argument("--multi-line", action="store_true", help="allow line breaks inside quotes")
     records.add_argument("--strict", action="store_true", help="fail on a damaged record instead of setting it aside")
+    records.add_argument("--expect-damage", action="store_true", help="parse once even if some records are damaged")
     ingest = commands.add_parser("ingest", help="load published files into a raw table")
     kinds = ingest.add_subparsers(dest="kind", required=True)
     kinds.add_parser("registry", parents=[output, records], help="the tax-regime CSV").add_argument("path")
@@ -130,7 +131,7 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if arguments.kind in ("months", "homicides"):
         load = ingest_month_folders if arguments.kind == "months" else ingest_homicides
         return load(spark, arguments.path, arguments.output)
-    options = {"multi_line": arguments.multi_line, "strict": arguments.strict}
+    options = {"multi_line": arguments.multi_line, "strict": arguments.strict, "expect_damage": arguments.expect_damage}
     if arguments.kind == "sites":
         return ingest_sites(spark, arguments.paths, arguments.output, arguments.allow_missing, **options)
     return ingest_registry(spark, arguments.path, arguments.output, **options)

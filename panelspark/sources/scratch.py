sites_csv_quarantine: parse damaged shards once

Symptom: One damaged record made the ingest parse every shard twice, and it then read the stored table again to count it.
Evidence: Two CSV scans each read 2,660,027 records and 347 MB, and a third scan read as many rows to produce 30 counts.
Fix: Add expect_damage, which this query sets. It parses once into an intermediate table with a folder per shard and status, so each output reads only its own folders and the counts come from Parquet footers. It is off by default, because sound files would only pay for the copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 596 -> 676 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.16 -> 5.15 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3143 -> 2989 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 49.57 -> 31.28 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 747 -> 700 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 5.13 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -8,7 +8,7 @@ checkpoint it has a measured size, which Spark checks before it decides to broad
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, wraps
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.errors import PanelsparkError
-from panelspark.session import releasing_shuffles
+from panelspark.session import overridden, releasing_shuffles
 from panelspark.sources import filesystem
 
 Keep = Callable[[DataFrame], DataFrame]
@@ -27,6 +27,12 @@ Keep = Callable[[DataFrame], DataFrame]
 _RUN_FOLDER = f"panelspark-{uuid.uuid4().hex}"
 _scope: ContextVar[Keep | None] = ContextVar("scratch_scope", default=None)
 
+# With one open file per folder, a task need not sort its rows. It sorts only what is left beyond so many.
+_OPEN_FOLDERS = {"spark.sql.maxConcurrentOutputFileWriters": "128"}
+# Spark can count rows from Parquet footers, but only with its V2 reader.
+_FOOTER_COUNTS = {"spark.sql.parquet.aggregatePushdown": "true"}
+_V2_READER = {"spark.sql.sources.useV1SourceList": ""}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. A local session without one gets a folder that ends with the process."""
@@ -89,6 +95,20 @@ def successive_tables(spark: SparkSession) -> Iterator[Keep]:
         yield keep_latest
 
 
+@contextmanager
+def partitioned_table(rows: DataFrame, by: Sequence[str]) -> Iterator[DataFrame]:
+    """Materialize ``rows`` for a block, in one folder for each of the few values of ``by``.
+
+    A filter on those columns then reads only its own folders, and a count by them reads no rows at all.
+    """
+    spark = rows.sparkSession
+    with scratch_folder(spark) as folder, overridden(spark, _FOOTER_COUNTS):
+        with overridden(spark, _OPEN_FOLDERS | _V2_READER):
+            rows.write.parquet(folder, mode="errorifexists", partitionBy=list(by))
+            table = spark.read.schema(rows.schema).parquet(folder)
+        yield table.select(*rows.columns)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """Yield a new shared path, and remove whatever was written under it when the block ends."""

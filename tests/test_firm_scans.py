@@ -1,5 +1,7 @@
 """How often the firm jobs read their rows. All records here, the damaged ones included, are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 from pyspark import StorageLevel
 from pyspark.errors import PySparkException
@@ -7,11 +9,13 @@ from pyspark.sql import functions as F
 
 from panelspark.errors import InvalidInputError
 from panelspark.operators.panel import require_unique
-from panelspark.plans.firms.files import panel_from_files
+from panelspark.plans.firms.files import ingest_registry, ingest_sites, panel_from_files
 from panelspark.plans.firms.flows import resident_events, sharing_events
 from panelspark.plans.firms.panels import firm_stock_panel, store_firm_stock_panel
 from panelspark.plans.workspace import Workspace
-from panelspark.sources.scratch import materialize
+from panelspark.session import overridden
+from panelspark.sources.scratch import materialize, shared_folder
+from panelspark.sources.tables import read_stored
 from panelspark.streaming.feed import Feed
 from panelspark.streaming.registries import track_firm_flows
 from tests.support import raw_table, rows_of, rows_read, write_raw
@@ -28,6 +32,7 @@ ODD_SPELLS = [
     (5, "S", None, None),
 ]
 ODD_SITES = [(1, "01", 7), (1, "01", 7), (1, "01", None), (2, "10", 8), (3, "10", 8), (4, None, 9), (5, "84", 10)]
+SOUND, BAD_KEY, SHORT = site_line("7", "", "", ""), site_line("", "a\r\nb", "01", "7"), '"7";"short"'
 
 
 def landed(folder, spells, sites) -> tuple[str, list[str]]:
@@ -116,3 +121,55 @@ def test_shared_events_are_released_even_after_a_failure(spark):
     with resident_events(registry):
         assert events.storageLevel.useDisk
     assert events.storageLevel == StorageLevel.NONE
+
+
+def write_shards(folder, **shards: list[str]) -> list[str]:
+    for shard, lines in shards.items():
+        (folder / shard).mkdir()
+        (folder / shard / "part.csv").write_bytes("".join(lines).encode("latin-1"))
+    return [f"{folder}/{shard}" for shard in shards]
+
+
+def ingested(spark, table: str) -> list[tuple]:
+    """The columns and rows of an ingested table, of its quarantine and of its counts."""
+    tables = [read_stored(spark, table + suffix) for suffix in ("", "_quarantine", "_counts")]
+    return [(rows.dtypes, rows_of(rows)) for rows in tables]
+
+
+def test_expected_damage_is_parsed_once_and_counted_from_footers(spark, tmp_path, caplog):
+    lines = [site_line(str(firm), "a\nb", "01", "7.0") for firm in range(1_000)]
+    shards = write_shards(tmp_path, Sites1=[*lines, site_line("X", "", "", "")])
+    scratch_files = set(Path(shared_folder(spark)).rglob("*.parquet"))
+    options = {"output_dir": f"{tmp_path}/out", "multi_line": True, "expect_damage": True}
+    # Files longer than a split still count once.
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert rows_read(spark, lambda: ingest_sites(spark, shards, **options)) // 1_000 == 2
+    assert rows_of(read_stored(spark, f"{tmp_path}/out/firm_sites_counts")) == [(1, "bad_key", 1), (1, "ok", 1_000)]
+    assert set(Path(shared_folder(spark)).rglob("*.parquet")) == scratch_files
+    assert "Set 1 damaged records aside" in caplog.text
+    with pytest.raises(PySparkException, match="Sites1/part.csv has a damaged record"):
+        ingest_sites(spark, shards, strict=True, **options)
+
+
+@pytest.mark.parametrize(
+    "shards",
+    [
+        {},
+        {"Sites1": []},
+        {"Unnumbered": [SOUND]},
+        {"Sites1": [BAD_KEY]},
+        {"Sites1": [SOUND, SOUND, BAD_KEY, BAD_KEY, SHORT], "More01": [SOUND], "Unnumbered": [SOUND, BAD_KEY]},
+    ],
+)
+def test_odd_shards_give_the_same_tables_if_damage_is_expected(spark, tmp_path, shards):
+    paths = [*write_shards(tmp_path, **shards), f"{tmp_path}/absent"]
+    ingest_sites(spark, paths, f"{tmp_path}/twice", allow_missing=True, multi_line=True)
+    ingest_sites(spark, paths, f"{tmp_path}/once", allow_missing=True, multi_line=True, expect_damage=True)
+    assert ingested(spark, f"{tmp_path}/once/firm_sites") == ingested(spark, f"{tmp_path}/twice/firm_sites")
+
+
+def test_an_odd_registry_gives_the_same_tables_if_damage_is_expected(spark, tmp_path):
+    registry, _ = landed(tmp_path, [*ODD_SPELLS, (None, "S", None, None)], [])
+    ingest_registry(spark, registry, f"{tmp_path}/twice")
+    ingest_registry(spark, registry, f"{tmp_path}/once", expect_damage=True)
+    assert ingested(spark, f"{tmp_path}/once/firm_registry") == ingested(spark, f"{tmp_path}/twice/firm_registry")
